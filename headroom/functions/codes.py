@@ -5,15 +5,17 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from headroom.functions.text import ColumnOrName, as_column, or_null, strip_text, title_case
+from headroom.functions.text import WHITESPACE, ColumnOrName, as_column, title_case
 from headroom.market import BATTERY_MARK, COMMODITY_NAMES, REGION_NAMES
 
 
 def map_codes(code: ColumnOrName, names: Mapping[str, str], other: Column | None = None) -> Column:
     """Look a code up exactly. An unknown one gives ``other``, by default the code itself."""
     code = as_column(code)
-    known = [F.when(code == key, name) for key, name in names.items()]
-    return F.coalesce(*known, code if other is None else other)
+    mapped = code if other is None else other
+    for key, name in names.items():
+        mapped = F.when(code == key, name).otherwise(mapped)
+    return mapped
 
 
 def map_region(code: ColumnOrName) -> Column:
@@ -28,7 +30,8 @@ def map_commodity(code: ColumnOrName) -> Column:
 
 def commodity_name(code: ColumnOrName) -> Column:
     """A commodity as it is stored: mapped, or else title-cased and stripped; null if blank."""
-    return map_codes(code, COMMODITY_NAMES, or_null(title_case(strip_text(code))))
+    unknown = F.btrim(code, F.lit(WHITESPACE))
+    return map_codes(code, COMMODITY_NAMES, F.when(unknown != "", title_case(unknown)))
 
 
 def battery_flag(resource_name: ColumnOrName) -> Column:

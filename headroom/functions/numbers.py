@@ -5,9 +5,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from headroom.functions.text import ColumnOrName, as_column, padded_pattern, strip_text
+from headroom.functions.text import ColumnOrName, as_column, matches, strip_text
 
-_NUMBER = padded_pattern(r"[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|(?i:infinity|inf))")
+_NUMBER = r"[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|(?i:infinity|inf))"
 
 
 def parse_price(text: ColumnOrName) -> Column:
@@ -15,7 +15,8 @@ def parse_price(text: ColumnOrName) -> Column:
 
     A bare cast would also accept ``NaN``, hexadecimal numbers and suffixes as in ``12d``.
     """
-    return F.when(as_column(text).rlike(_NUMBER), strip_text(text).try_cast("double"))
+    text = strip_text(text)
+    return F.when(matches(text, _NUMBER), text.try_cast("double"))
 
 
 def is_finite(number: ColumnOrName) -> Column:

@@ -1,7 +1,5 @@
 """Unicode-aware text cleaning."""
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,7 +7,6 @@ ColumnOrName = Column | str
 
 # Everything that ``str.strip`` removes; U+3000 is the highest such character.
 WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
-_WHITESPACE_CLASS = f"[{re.escape(WHITESPACE)}]"
 
 
 def as_column(column: ColumnOrName) -> Column:
@@ -17,14 +14,17 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
-def padded_pattern(pattern: str) -> str:
-    """A regular expression for a whole text that is ``pattern`` between optional white space."""
-    return rf"\A{_WHITESPACE_CLASS}*+(?:{pattern}){_WHITESPACE_CLASS}*+\z"
+def matches(text: ColumnOrName, pattern: str) -> Column:
+    """Whether the whole text matches a regular expression."""
+    return as_column(text).rlike(rf"\A(?:{pattern})\z")
 
 
 def strip_text(text: ColumnOrName) -> Column:
     """Remove outer white space, including the tabs and no-break spaces that ``trim`` leaves."""
-    return F.btrim(as_column(text).cast("string"), F.lit(WHITESPACE))
+    text = as_column(text).cast("string")
+    # Nearly all texts begin and end in visible ASCII, which is ten times cheaper to see than to trim.
+    is_bare = text.between("!", "~") & F.substring(text.cast("binary"), -1, 1).between(b"!", b"~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITESPACE)))
 
 
 def or_empty(text: ColumnOrName) -> Column:
@@ -49,7 +49,8 @@ def is_blank(text: ColumnOrName) -> Column:
 
 def resource_key(name: ColumnOrName) -> Column:
     """The form in which names are matched: upper case without any white space, never null."""
-    return F.translate(F.upper(or_empty(name)), WHITESPACE, "")
+    name = or_empty(name)
+    return F.upper(F.when(matches(name, "[!-~]*+"), name).otherwise(F.translate(name, WHITESPACE, "")))
 
 
 def title_case(text: ColumnOrName) -> Column:
@@ -58,4 +59,5 @@ def title_case(text: ColumnOrName) -> Column:
     ``initcap`` starts words only after a space, so each run borrows one for the conversion.
     """
     spaced = F.regexp_replace(text, r"\p{L}+", " $0")
-    return F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+    run_by_run = F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+    return F.when(matches(text, "[A-Za-z]*+"), F.initcap(text)).otherwise(run_by_run)

@@ -9,15 +9,13 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from headroom.functions.text import ColumnOrName, as_column, padded_pattern, strip_text
+from headroom.functions.text import ColumnOrName, as_column, matches, strip_text
 from headroom.market import UTC_OFFSET
 
 _YEAR = r"(?!0000)\d{4}"
 _ISO_DATE = rf"{_YEAR}-\d\d-\d\d"
-_ISO = padded_pattern(rf"{_ISO_DATE}(?:[ T]\d\d:\d\d:\d\d(?:\.\d+)?)?")
-_MONTH_FIRST = padded_pattern(
-    rf"(\d\d?)/(\d\d?)/({_YEAR})(?:( \d\d?:\d\d)|( (?:0?[1-9]|1[0-2]):\d\d:\d\d) [AP]M)?"
-)
+_ISO = rf"{_ISO_DATE}(?:[ T]\d\d:\d\d:\d\d(?:\.\d+)?)?"
+_MONTH_FIRST = rf"\d\d?/\d\d?/{_YEAR}(?: (?:1[0-2]|0?[1-9]):\d\d:\d\d [AP]M| \d\d?:\d\d)?"
 _FORMATTED_LENGTH = len("yyyy-MM-dd HH:mm:ss")
 
 
@@ -42,13 +40,15 @@ def parse_timestamp(text: ColumnOrName) -> Column:
     Each value may be ``yyyy-MM-dd`` with an optional ``HH:mm:ss`` after a space or ``T``, or
     ``M/d/yyyy`` with an optional ``H:mm`` or ``h:mm:ss AM``. Outer white space is ignored.
     """
-    text = as_column(text)
-    iso = F.substring(strip_text(text), 1, _FORMATTED_LENGTH).try_cast("timestamp_ntz")
-    face_value = F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2$4$5").try_cast("timestamp_ntz")
-    is_twelve = text.contains(" 12:") & text.contains("M")
-    half_days = text.contains("PM").cast("int") - is_twelve.cast("int")
-    month_first = F.timestamp_add("HOUR", half_days * 12, face_value)
-    return F.when(text.rlike(_ISO), iso).when(text.rlike(_MONTH_FIRST), month_first)
+    text = strip_text(text)
+    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    year_and_time = F.substring_index(F.substring_index(text, "/", -1), " ", 2)
+    year_first = F.overlay(year_and_time, F.concat(F.lit("-"), month_and_day), 5, 0)
+    is_month_first = text.contains("/") & matches(text, _MONTH_FIRST)
+    iso = F.when(is_month_first, year_first).when(matches(text, _ISO), F.substring(text, 1, _FORMATTED_LENGTH))
+    is_twelve = text.endswith("M") & text.contains(" 12:")
+    half_days = text.endswith("PM").cast("int") - is_twelve.cast("int")
+    return iso.try_cast("timestamp_ntz") + duration(timedelta(hours=12)) * half_days
 
 
 def format_timestamp(time: ColumnOrName) -> Column:
@@ -58,8 +58,7 @@ def format_timestamp(time: ColumnOrName) -> Column:
 
 def parse_formatted_timestamp(text: ColumnOrName) -> Column:
     """The strict inverse of ``format_timestamp``: any other spelling is null."""
-    text = as_column(text)
-    return F.when(text.rlike(rf"\A{_ISO_DATE} \d\d:\d\d:\d\d\z"), text.try_cast("timestamp_ntz"))
+    return F.when(matches(text, rf"{_ISO_DATE} \d\d:\d\d:\d\d"), as_column(text).try_cast("timestamp_ntz"))
 
 
 def to_market_time(utc_time: ColumnOrName, offset: timedelta = UTC_OFFSET) -> Column:
@@ -76,7 +75,7 @@ def floor_time(time: ColumnOrName, step: timedelta) -> Column:
     """Cut a time down to a multiple of ``step``, which must be whole seconds."""
     seconds = elapsed_seconds(time)
     whole_steps = seconds - F.pmod(seconds, F.lit(int(step.total_seconds())))
-    return F.timestamp_add("SECOND", whole_steps, timestamp_literal(datetime.min))
+    return timestamp_literal(datetime.min) + whole_steps.cast("interval second")
 
 
 def whole_seconds(time: ColumnOrName) -> Column:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from headroom.functions.text import ColumnOrName
 from headroom.runtime import cached
 from headroom.sources.csv_files import CsvTable, sanitize_for_export
 from headroom.sources.downloads import RECORD_ORDER, file_records_with_extras
@@ -28,7 +29,7 @@ def export_combined_csv(log: DataFrame, scan: Scan, path: str) -> CsvTable | Non
 
 
 def export_for_spreadsheet(
-    rows: DataFrame, order: Sequence[str], path: str, rows_per_file: int = SPREADSHEET_CHUNK_ROWS
+    rows: DataFrame, order: Sequence[ColumnOrName], path: str, rows_per_file: int = SPREADSHEET_CHUNK_ROWS
 ) -> CsvTable:
     """Export sorted rows in chunks that a spreadsheet can import, replacing any earlier export."""
     export = CsvTable(rows.sparkSession, path, rows_per_file)

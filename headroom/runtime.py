@@ -13,6 +13,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Spark's defaults suit remote storage. On a local disk they leave an input of a few megabytes to
+# a single core, and start a job to list a few dozen folders.
+LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+}
+
 
 def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for one machine. On a cluster, use the session that ``spark-submit`` provides."""
@@ -20,12 +28,25 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
         "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("headroom")
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map={**defaults, **LOCAL_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def fit_to_one_machine(spark: SparkSession) -> None:
+    """On a local session, apply those of ``LOCAL_SETTINGS`` that the user has not set."""
+    if _is_local(spark.sparkContext.master):
+        for key, value in LOCAL_SETTINGS.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+
+
+def _is_local(master: str) -> bool:
+    return master == "local" or master.startswith("local[")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,7 +63,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _temporary_folder(master: str) -> str:
-    if master != "local" and not master.startswith("local["):
+    if not _is_local(master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="headroom-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -1,5 +1,7 @@
 """Helpers that the tests share: small tables, and comparison of results."""
 
+import contextlib
+import io
 import math
 import os
 from datetime import date, datetime
@@ -11,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from headroom.layouts import CLEAN_SCHEMA, RAW_COLUMNS
 from headroom.sources.dataset import TABLES
+from headroom.sources.downloads import LOG_SCHEMA
 
 
 def dataset(scale: str) -> str:
@@ -73,3 +77,52 @@ def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> None:
     actual, expected = rows.toArrow(), run_sql(sql, data_dir)
     assert actual.column_names == expected.column_names
     assert_same_rows(_tuples(actual), _tuples(expected))
+
+
+def values_of(spark: SparkSession, function, inputs: list, input_type: str = "string") -> list:
+    """Apply a column function to each input, in order."""
+    rows = frame(spark, f"place int, value {input_type}", list(enumerate(inputs)))
+    return [value for _, value in rows_of(rows.select("place", function(rows["value"]).alias("result")))]
+
+
+def stored(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    """A price table whose rows differ from one ordinary row only in the given values."""
+    ordinary = {
+        "time_interval": at("2024-04-01 00:05"),
+        "region_name": "Luzon",
+        "commodity_type": "Dispatchable",
+        "resource_name": "A",
+        "marginal_price": 1000.0,
+    }
+    numbered = [{"row_id": row_id, **ordinary, **row} for row_id, row in enumerate(rows)]
+    return frame(spark, f"row_id bigint, {CLEAN_SCHEMA}", numbered)
+
+
+def csv_body(*records: str, header: str = ",".join(RAW_COLUMNS).upper()) -> str:
+    """A daily file, padded with blank lines so that it is not taken for an error message."""
+    return "\n".join([header, *records]) + "\n" * 300
+
+
+def download_log(spark: SparkSession, files: list[tuple]) -> DataFrame:
+    """Successful fetches for feed 1, each given as date, body and optionally the time of the fetch."""
+    rows = [
+        (fetch_id, 1, on(day), at(fetched[0] if fetched else f"{day} 20:00"), 200, body)
+        for fetch_id, (day, body, *fetched) in enumerate(files)
+    ]
+    return frame(spark, LOG_SCHEMA, rows)
+
+
+def workbook(spark: SparkSession, *tabs: list[list[str]]) -> DataFrame:
+    rows = [(1, index, f"Tab {index}", row_no, cells) for index, tab in enumerate(tabs) for row_no, cells in enumerate(tab)]
+    return frame(spark, "book_id bigint, tab_index int, tab_name string, row_no bigint, cells array<string>", rows)
+
+
+def sheets(spark: SparkSession, *grids: list[list[str]]) -> DataFrame:
+    rows = [(sheet_id, row_no, cells) for sheet_id, grid in enumerate(grids) for row_no, cells in enumerate(grid)]
+    return frame(spark, "sheet_id bigint, row_no bigint, cells array<string>", rows)
+
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
