@@ -33,8 +33,9 @@ def cluster_resources(stored: DataFrame, n_clusters: int = 6, seed: int = 1) ->
     profiles, n_resources = measured_checkpoint(profiles, F.count("*"))
     if n_resources < 2:
         return profiles.withColumn("cluster_no", F.lit(0)).drop("features")
-    model = KMeans(k=n_clusters, seed=seed, maxIter=50, tol=0.002, predictionCol="cluster_no").fit(profiles)
-    return model.transform(profiles).drop("features")
+    # The default solver fails when there are fewer distinct profiles than clusters.
+    k_means = KMeans(k=n_clusters, seed=seed, maxIter=50, tol=0.002, solver="row", predictionCol="cluster_no")
+    return k_means.fit(profiles).transform(profiles).drop("features")
 
 
 def infer_missing_fuel(stored: DataFrame, dimension: DataFrame) -> DataFrame:

@@ -38,31 +38,29 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """A shuffled join in which the rows of each hot key are spread over all partitions.
+    """A shuffled join in which each hot key is cut into slices of an eighth of an average partition.
 
-    Only the lookup rows of hot keys are copied. The salt is a hash of the whole fact row, so a
-    task that is run again sends every row to the same place.
+    Only the lookup rows of hot keys are copied, once per slice. A fact's slice follows from its
+    values and its input partition, so that exact copies are spread too and a task that is run
+    again sends every row to the same place.
     """
-    n_partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_types = [facts.schema[key].dataType for key in keys]
-    key_hash = F.xxhash64(*[F.col(key).cast(type_) for key, type_ in zip(keys, key_types)])
-    is_hot = key_hash.isin(_frequent_values(facts, key_hash, n_partitions))
-    row_salt = F.pmod(F.hash(*map(named, facts.columns)), F.lit(n_partitions))
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, n_partitions - 1).otherwise(0))
-    spread = facts.withColumn("_salt", F.when(is_hot, row_salt).otherwise(0))
-    copied = lookup.withColumn("_salt", F.explode(every_salt))
+    n_slices = 8 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key_hash = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys])
+    # The rollup adds the total as the greatest count. No more than n_slices keys can exceed a slice.
+    counts = facts.select(key_hash.alias("_hash")).rollup("_hash").count()
+    heaviest, n_rows = measured_checkpoint(counts.orderBy(F.desc("count")).limit(n_slices + 1), F.max("count"))
+    shares = heaviest.select("_hash", F.ceil(F.col("count") * n_slices / (n_rows or 1)).alias("_n_salts"))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        sized = rows.withColumn("_hash", key_hash).join(F.broadcast(shares), "_hash", "left")
+        return sized.withColumn("_salt", salt).drop("_hash", "_n_salts")
+
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+    spread = salted(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *map(named, facts.columns)), n_salts))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _frequent_values(rows: DataFrame, value: Column, n_partitions: int) -> list[int]:
-    """The values that would fill over a quarter of an average partition on their own."""
-    most_possible = 4 * n_partitions
-    counts = rows.select(value.alias("value")).rollup("value").count()
-    largest = dict(counts.orderBy(F.desc("count")).limit(most_possible + 1).collect())
-    n_rows = largest.pop(None, 0)
-    return [candidate for candidate, count in largest.items() if count * most_possible > n_rows]
-
-
 def _row_bytes(schema: StructType) -> Column:
     """A row's size in a hash table: a slot per field, plus the text of those that vary in length."""
     varying = (StringType, ArrayType, MapType, StructType)
