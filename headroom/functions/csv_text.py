@@ -28,13 +28,11 @@ def csv_records(document: ColumnOrName, keep_blank: bool = False) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
-def csv_fields(record: Column) -> Column:
-    """The fields of a record, still quoted."""
-    around_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, ","))
+def _quoted_fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
 
 
-def unquote(field: Column) -> Column:
+def _unquote(field: Column) -> Column:
     """The value of a field. Text after the closing quote is kept as it stands."""
     parts = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
     inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
@@ -44,7 +42,13 @@ def unquote(field: Column) -> Column:
 
 def csv_values(record: Column) -> Column:
     """The values of all fields of a record."""
-    return F.transform(csv_fields(record), unquote)
+    return F.when(record.contains('"'), F.transform(_quoted_fields(record), _unquote)).otherwise(F.split(record, ","))
+
+
+def count_fields(record: Column) -> Column:
+    """The number of fields in a record."""
+    n_commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    return F.when(record.contains('"'), F.size(_quoted_fields(record))).otherwise(n_commas + 1)
 
 
 def has_unclosed_quote(record: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headroom.operators.joins import Lookup
-from headroom.runtime import measured_checkpoint
+from headroom.runtime import scratch_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,7 +19,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         links = edges.where(F.col("a") != F.col("b"))
         ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges, n_edges = measured_checkpoint(ordered.distinct(), F.count("*"))
+        # A checkpoint would keep Catalyst's size estimate, which the joins of each pass cube.
+        edges, n_edges = scratch_table(ordered.distinct(), "edges")
         if not n_edges:
             break
         merges.append(_merge_targets(edges, seed=len(merges)))

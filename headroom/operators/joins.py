@@ -12,6 +12,9 @@ from headroom.runtime import measured_checkpoint
 BROADCAST_SETTING = "spark.headroom.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# The share of the facts from which the weight of keys is judged. It affects balance, never results.
+_SKEW_SAMPLE = 0.05
+
 
 class Lookup:
     """The smaller side of a join, computed once and measured.
@@ -47,9 +50,12 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     n_slices = 8 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys])
     # The rollup adds the total as the greatest count. No more than n_slices keys can exceed a slice.
-    counts = facts.select(key_hash.alias("_hash")).rollup("_hash").count()
-    heaviest, n_rows = measured_checkpoint(counts.orderBy(F.desc("count")).limit(n_slices + 1), F.max("count"))
-    shares = heaviest.select("_hash", F.ceil(F.col("count") * n_slices / (n_rows or 1)).alias("_n_salts"))
+    counts = facts.select(key_hash.alias("_hash")).sample(_SKEW_SAMPLE, seed=0).rollup("_hash").count()
+    sizes = F.array(F.max("count"), F.max(F.when(F.col("_hash").isNotNull(), F.col("count"))))
+    heaviest, (n_rows, n_hottest) = measured_checkpoint(counts.orderBy(F.desc("count")).limit(n_slices + 1), sizes)
+    if not n_hottest or n_hottest * n_slices <= n_rows:
+        return facts.join(lookup, list(keys), how)
+    shares = heaviest.select("_hash", F.ceil(F.col("count") * n_slices / n_rows).alias("_n_salts"))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
         sized = rows.withColumn("_hash", key_hash).join(F.broadcast(shares), "_hash", "left")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from headroom.functions.text import ColumnOrName, or_empty
 from headroom.functions.times import parse_timestamp
 from headroom.operators.joins import lookup_join
-from headroom.runtime import scratch_path
+from headroom.runtime import scratch_table
 
 
 def sort_for_ingest(rows: DataFrame, input_order: Sequence[str]) -> DataFrame:
@@ -52,9 +52,8 @@ def number_sorted(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     A sort draws new range boundaries whenever it runs, so the rows are written out once and
     numbered by where they lie in the files.
     """
-    folder = scratch_path(rows.sparkSession, "sorted")
-    rows.write.parquet(folder)
-    return number_stored(rows.sparkSession.read.schema(rows.schema).parquet(folder), by)
+    scan, _ = scratch_table(rows, "sorted")
+    return number_stored(scan, by)
 
 
 def number_stored(scan: DataFrame, by: Sequence[str] = ()) -> DataFrame:

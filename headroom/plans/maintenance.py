@@ -10,7 +10,7 @@ from headroom.operators.cleaning import finite_lines, keyed_rows
 from headroom.operators.columns import select_columns
 from headroom.operators.dedup import first_per_key
 from headroom.operators.filters import any_blank
-from headroom.operators.joins import lookup_join
+from headroom.operators.joins import salted_join
 from headroom.sources.tables import Commit, Table
 
 
@@ -19,7 +19,7 @@ def price_corrections(stored: DataFrame, lines: DataFrame) -> DataFrame:
     latest = first_per_key(finite_lines(lines), PRICE_KEY, [F.desc("fetched_at"), F.desc("line_id")])
     current = latest.select(*PRICE_KEY, F.col("marginal_price").alias("new_price"), "line_id")
     old_price = F.when(~F.isnan("marginal_price"), F.col("marginal_price")).alias("old_price")
-    matched = lookup_join(keyed_rows(stored).select("row_id", *PRICE_KEY, old_price), current, PRICE_KEY, "inner")
+    matched = salted_join(keyed_rows(stored).select("row_id", *PRICE_KEY, old_price), current, PRICE_KEY, "inner")
     changed = matched.where(~F.col("old_price").eqNullSafe(F.col("new_price")))
     return changed.select("row_id", *PRICE_KEY, "old_price", "new_price", "line_id")
 

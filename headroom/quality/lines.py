@@ -26,6 +26,12 @@ def _precedence(*carried: str) -> Column:
     return F.struct(F.col("region_name").isNull().alias("no_region"), "region_name", "line_id", *carried)
 
 
+def _contested_keys(valid: DataFrame, *aggregates: Column) -> DataFrame:
+    """The few keys that have several different lines, which alone need a closer look."""
+    is_contested = (F.min("line_id") != F.max("line_id")).alias("is_contested")
+    return valid.groupBy(*PRICE_KEY).agg(is_contested, *aggregates).where("is_contested").drop("is_contested")
+
+
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Every raw line that supplies no clean row, with the reason and the line that won instead.
 
@@ -36,17 +42,9 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
     defect = F.coalesce(*[F.when(F.col(name).isNull(), reason) for name, reason in DEFECTS.items()])
     standardized = standardize_prices(lines.withColumn("raw", F.struct(*raw_columns)))
     judged = checkpoint(standardized.select("raw", "line_id", "region_name", *PRICE_KEY, defect.alias("defect")))
-    winners = (
-        judged.where(F.col("defect").isNull())
-        .groupBy(*PRICE_KEY)
-        .agg(
-            F.min(_precedence())["line_id"].alias("winner"),
-            (F.min("line_id") != F.max("line_id")).alias("is_contested"),
-        )
-        .where("is_contested")
-    )
+    winners = _contested_keys(judged.where(F.col("defect").isNull()), F.min(_precedence())["line_id"].alias("winner"))
     return (
-        lookup_join(judged, winners.drop("is_contested"), PRICE_KEY)
+        lookup_join(judged, winners, PRICE_KEY)
         .where(F.col("defect").isNotNull() | (F.col("winner") != F.col("line_id")))
         .select(
             "raw.*",
@@ -60,10 +58,11 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
 def key_conflicts(lines: DataFrame) -> DataFrame:
     """The keys whose lines disagree on price or region, with the values that cleaning keeps."""
     price, region = F.col("marginal_price"), F.struct("region_name")
-    valid = valid_lines(lines).select(*PRICE_KEY, "line_id", "region_name", "marginal_price")
+    valid = checkpoint(valid_lines(lines).select(*PRICE_KEY, "line_id", "region_name", "marginal_price"))
     kept = F.min(_precedence("marginal_price"))
     return (
-        valid.groupBy(*PRICE_KEY)
+        lookup_join(valid, _contested_keys(valid), PRICE_KEY, "semi")
+        .groupBy(*PRICE_KEY)
         .agg(
             F.count_distinct("line_id").alias("n_lines"),
             F.count_distinct(price).alias("n_prices"),

@@ -10,6 +10,7 @@ from typing import Any
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -58,7 +59,8 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     in_use = context.getCheckpointDir()
     if in_use is None or (configured and urlparse(configured).path.rstrip("/") not in in_use):
-        context.setCheckpointDir(configured or _temporary_folder(context.master))
+        root = configured or _temporary_folder(context.master)
+        context.setCheckpointDir(root)
     return context.getCheckpointDir()
 
 
@@ -75,6 +77,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_table(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+    """Write ``rows`` as Parquet to the shared folder; return a scan of them and their number.
+
+    Unlike a checkpoint, the scan prunes columns and gives Catalyst a fresh size estimate.
+    """
+    folder, counter = scratch_path(rows.sparkSession, purpose), Observation()
+    rows.observe(counter, F.count("*").alias("n")).write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder), counter.get["n"]
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)

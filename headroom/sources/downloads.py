@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headroom.functions.cells import cells_at, leftmost_indexes, text_array, unique_names
-from headroom.functions.csv_text import csv_fields, csv_records, csv_values, has_unclosed_quote, unquote
+from headroom.functions.csv_text import count_fields, csv_records, csv_values, has_unclosed_quote
 from headroom.functions.text import or_null
 from headroom.layouts import RAW_COLUMNS
 from headroom.market import FILE_PREFIX
-from headroom.operators.columns import lowercase_columns, named
+from headroom.operators.columns import lowercase_columns
 from headroom.operators.dedup import first_per_key
 from headroom.operators.filters import where_computed
 
@@ -88,7 +88,7 @@ def judge_fetches(log: DataFrame) -> DataFrame:
     headed = split.withColumn("headings", csv_values(F.get("records", 0)))
 
     def is_broken(record: Column) -> Column:
-        return has_unclosed_quote(record) | (F.size(csv_fields(record)) > F.size("headings"))
+        return has_unclosed_quote(record) | (count_fields(record) > F.size("headings"))
 
     n_records = F.size("records") - 1
     state = (
@@ -147,11 +147,10 @@ def _records(files: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> D
     # Every file has a record. The outer form keeps Catalyst from parsing it again to check that.
     records = located.select(*keep, "indexes", F.posexplode_outer("records").alias("index", "record"))
     line_no = (F.col("index") + 1).cast("long").alias("line_no")
-    split = records.select(*keep, line_no, "indexes", csv_fields(F.col("record")).alias("fields"))
-    fields = cells_at("fields", "indexes", columns)
-    values = split.select(*keep, "line_no", *[unquote(fields[name]).alias(name) for name in columns])
-    known = [F.when(~named(name).isin(*NULL_TOKENS), named(name)).alias(name) for name in columns]
-    return values.select(*keep, "line_no", *known)
+    values = F.transform(csv_values(F.col("record")), lambda value: F.when(~value.isin(*NULL_TOKENS), value))
+    split = records.select(*keep, line_no, "indexes", values.alias("values"))
+    fields = cells_at("values", "indexes", columns)
+    return split.select(*keep, "line_no", *[field.alias(name) for name, field in fields.items()])
 
 
 def read_daily_csv(log: DataFrame) -> DataFrame:
