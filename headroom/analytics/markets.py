@@ -65,11 +65,12 @@ def regional_spread(stored: DataFrame) -> DataFrame:
         for name, region in columns.items()
     ]
     n_regions = sum(F.col(name).isNotNull().cast("int") for name in columns)
+    spread = F.when(n_regions > 1, F.greatest(*columns) - F.least(*columns))
     return (
         priced_rows(stored.where(F.col("region_name").isin(*columns.values())))
         .groupBy("commodity_type", hour_start("time_interval").alias("hour_start"))
         .agg(*means)
-        .withColumns({"n_regions": n_regions, "spread": F.when(n_regions > 1, F.greatest(*columns) - F.least(*columns))})
+        .withColumns({"n_regions": n_regions, "spread": spread})
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from headroom.functions.times import duration, hour_start, month_start
+from headroom.functions.times import date_literal, duration, hour_start, month_start
 from headroom.market import INTERVAL
 from headroom.operators.series import SERIES, interval_tracks
 from headroom.runtime import measured_checkpoint
@@ -28,7 +28,7 @@ def daily_closing_prices(series: DataFrame, max_age_days: int = 7) -> DataFrame:
     )
     closes, last_date = measured_checkpoint(closes, F.max("closed_on"))
     next_close = F.lead("closed_on").over(Window.partitionBy(*SERIES).orderBy("closed_on"))
-    valid_until = F.least(F.date_sub(next_close, 1), F.date_add("closed_on", max_age_days), F.lit(last_date))
+    valid_until = F.least(F.date_sub(next_close, 1), F.date_add("closed_on", max_age_days), date_literal(last_date))
     price_date = F.date_add("closed_on", "age_days").alias("price_date")
     return (
         closes.withColumn("oldest", F.datediff(valid_until, "closed_on"))

@@ -43,7 +43,8 @@ def approx_frequent_prices(stored: DataFrame, min_share: float = 0.0015) -> Data
     """
     n_possible = int(1 / min_share) + 1
     # Adding zero turns a negative zero, which the sketch would count apart, into zero.
-    sketch = F.call_function("approx_top_k", F.col("marginal_price") + 0.0, F.lit(2 * n_possible), F.lit(16 * n_possible))
+    price = F.col("marginal_price") + 0.0
+    sketch = F.call_function("approx_top_k", price, F.lit(2 * n_possible), F.lit(16 * n_possible))
     return (
         stored.where(is_finite("marginal_price"))
         .groupBy(or_empty("commodity_type").alias("commodity_type"))

@@ -20,7 +20,8 @@ def smoothed_prices(series: DataFrame, alpha: float = 0.1) -> DataFrame:
     if not 0 < alpha < 1:
         raise ValueError(f"alpha must lie strictly between 0 and 1, not {alpha}")
     decay, price, day = 1 - alpha, F.col("marginal_price"), [*SERIES, "day"]
-    rows = series.withColumn("day", F.to_date("time_interval"))
+    # A day that cannot be null gets no inferred filter, so both sides of the join share one shuffle.
+    rows = series.withColumn("day", F.zeroifnull(F.unix_date(F.to_date("time_interval"))))
     in_day = Window.partitionBy(*day)
 
     days = (
@@ -42,8 +43,8 @@ def smoothed_prices(series: DataFrame, alpha: float = 0.1) -> DataFrame:
     steps = rows.withColumn("step", F.row_number().over(in_day.orderBy("time_interval")))
     level = F.col("level") + F.col("opening") * F.pow(F.lit(decay), "step")
     smoothed = F.when(F.col("is_first_day") & (F.col("step") == 1), price).otherwise(level)
-    from_zero = _decayed_sum(steps, day, alpha * price, decay)
-    return from_zero.join(openings, day).select(*SERIES, "time_interval", price, smoothed.alias("smoothed_price"))
+    levels = _decayed_sum(steps, day, alpha * price, decay).join(openings.hint("merge"), day)
+    return levels.select(*SERIES, "time_interval", price, smoothed.alias("smoothed_price"))
 
 
 def _decayed_sum(rows: DataFrame, by: Sequence[str], value: Column, decay: float) -> DataFrame:

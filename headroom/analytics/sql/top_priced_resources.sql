@@ -1,6 +1,7 @@
 -- uses: priced_rows, dedup_dimension
 SELECT price_date, commodity_type,
-    (row_number() OVER (PARTITION BY price_date, commodity_type ORDER BY peak_price DESC, resource_key))::INT AS price_rank,
+    (row_number() OVER (PARTITION BY price_date, commodity_type ORDER BY peak_price DESC, resource_key))::INT
+        AS price_rank,
     resource_key, peak_price, peak_at, coalesce(plant_name, '') AS plant_name, coalesce(fuel, '') AS fuel,
     coalesce(operator_owner, '') AS operator_owner
 FROM (

@@ -12,6 +12,7 @@ from headroom.plans.catch_up import catch_up_daily_runs
 from headroom.plans.dashboard import rebuild_dashboard
 from headroom.plans.exports import SPREADSHEET_CHUNK_ROWS, export_combined_csv, export_for_spreadsheet
 from headroom.plans.ingest import run_ingest
+from headroom.plans.maintenance import compact_prices
 from headroom.plans.publish import read_published, run_enrich
 from headroom.plans.refresh import daily_refresh
 from headroom.plans.warehouse import Warehouse
@@ -76,6 +77,12 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> object:
     return report
 
 
+def compact(spark: SparkSession, args: argparse.Namespace) -> object:
+    """Rewrite the price table into one folder, with the earliest loaded row of each key."""
+    warehouse = Warehouse(spark, args.warehouse)
+    return f"Kept {compact_prices(warehouse.prices, warehouse.table('keyless_prices')).n_written} rows"
+
+
 def export_downloads(spark: SparkSession, args: argparse.Namespace) -> object:
     """Export the raw records of a lookback, or a fixed range of days, as combined CSV."""
     export = export_combined_csv(_downloads(spark, args), _scan(args), args.output)
@@ -125,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
     add(ingest, downloads, warehouse, clock, days)
     add(catch_up, downloads, warehouse)
     add(publish, workbooks, warehouse, clock)
+    add(compact, warehouse)
     add(export_downloads, downloads, clock, days, output)
     add(export_published, warehouse, output).add_argument("--rows-per-file", type=int, default=SPREADSHEET_CHUNK_ROWS)
     ready_made = add(query, output)

@@ -33,6 +33,7 @@ def score_price_anomalies(
         return F.when(F.count(name).over(past) >= min_history, (F.col(name) - F.avg(name).over(past)) / spread)
 
     own, peer, score = F.col("own_score"), F.col("peer_score"), F.col("anomaly_score")
+    agreed = F.when(own * peer > 0, F.least(F.abs(own), F.abs(peer))).when(own * peer <= 0, 0.0)
     resource = Window.partitionBy("resource_key")
     days = (
         _hourly_premiums(stored)
@@ -42,7 +43,7 @@ def score_price_anomalies(
         .repartition("resource_key")
         .withColumns({"own_score": standard_score("level"), "peer_score": standard_score("premium")})
         .withColumn("usual_price", F.exp(F.avg("level").over(past)))
-        .withColumn("anomaly_score", F.when(own * peer > 0, F.least(F.abs(own), F.abs(peer))).when(own * peer <= 0, 0.0))
+        .withColumn("anomaly_score", agreed)
         .withColumn("n_scored_days", F.count(score).over(resource))
         .withColumn("n_unusual_days", F.count_if(score >= review_score).over(resource))
     )

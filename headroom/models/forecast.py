@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from headroom.functions.times import date_literal
 from headroom.market import COMMODITY_NAMES, REGION_NAMES
 from headroom.operators.quantiles import exact_median
 from headroom.operators.series import MARKET, priced_rows
@@ -18,8 +19,10 @@ _PRIOR_DAYS = 5
 
 def daily_medians(stored: DataFrame) -> DataFrame:
     """The exact median, as ``actual_price``, of each day in the markets with known names."""
-    is_known = F.col("region_name").isin(*REGION_NAMES.values()) & F.col("commodity_type").isin(*COMMODITY_NAMES.values())
-    return exact_median(priced_rows(stored.where(is_known)), [*MARKET, "price_date"], "marginal_price", "actual_price")
+    is_region = F.col("region_name").isin(*REGION_NAMES.values())
+    is_commodity = F.col("commodity_type").isin(*COMMODITY_NAMES.values())
+    rows = priced_rows(stored.where(is_region & is_commodity))
+    return exact_median(rows, [*MARKET, "price_date"], "marginal_price", "actual_price")
 
 
 def forecast_daily_prices(stored: DataFrame, test_days: int = 28) -> DataFrame:
@@ -32,10 +35,11 @@ def forecast_daily_prices(stored: DataFrame, test_days: int = 28) -> DataFrame:
     days, last_date = measured_checkpoint(daily_medians(stored), F.max("price_date"))
     actual, season = F.col("actual_price"), F.col("season")
     history = Window.partitionBy(*MARKET).orderBy("price_date")
+    adjusted_median = F.percentile(actual / season, 0.5)
     guesses = {
         "last": F.lag(actual).over(history),
         "mean": F.avg(actual).over(history.rowsBetween(Window.unboundedPreceding, -1)),
-        **{f"median_{n}": F.percentile(actual / season, 0.5).over(history.rowsBetween(-n, -1)) * season for n in _SPANS},
+        **{f"median_{n}": adjusted_median.over(history.rowsBetween(-n, -1)) * season for n in _SPANS},
     }
     recent = history.rowsBetween(-_TRACK_RECORD, -1)
     weights = {
@@ -48,7 +52,7 @@ def forecast_daily_prices(stored: DataFrame, test_days: int = 28) -> DataFrame:
         _with_season(days)
         .withColumns(guesses)
         .withColumns(weights)
-        .where(F.col("last").isNotNull() & (F.datediff(F.lit(last_date), "price_date") < test_days))
+        .where(F.col("last").isNotNull() & (F.datediff(date_literal(last_date), "price_date") < test_days))
         .select(*MARKET, "price_date", actual, forecast.alias("forecast_price"))
     )
 

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from headroom.operators.series import priced_rows, with_resource_key
 
 _SUMS = ("weight", "target", "n_resources", "y_total")
+_EQUATION_SCHEMA = (
+    "commodity_type string, day int, other int, weight double, target double, n_resources bigint, y_total double"
+)
 
 
 def mix_adjusted_price_index(stored: DataFrame, penalty: float = 1.0) -> DataFrame:
@@ -67,8 +70,7 @@ def _normal_equations(resources: DataFrame, penalty: float) -> DataFrame:
                     }
                 )
 
-    schema = "commodity_type string, day int, other int, weight double, target double, n_resources bigint, y_total double"
-    parts = resources.mapInPandas(contributions, schema)
+    parts = resources.mapInPandas(contributions, _EQUATION_SCHEMA)
     return parts.groupBy("commodity_type", "day", "other").agg(*[F.sum(name).alias(name) for name in _SUMS])
 
 

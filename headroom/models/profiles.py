@@ -54,7 +54,9 @@ def infer_missing_fuel(stored: DataFrame, dimension: DataFrame) -> DataFrame:
     labelled, variances = measured_checkpoint(labelled, F.array(*map(F.var_pop, each_trait)))
 
     def distance_to(fuel: Column) -> Column:
-        terms = [F.pow(trait - fuel["centre"][i], 2) / variances[i] for i, trait in enumerate(each_trait) if variances[i]]
+        terms = [
+            F.pow(trait - fuel["centre"][i], 2) / variances[i] for i, trait in enumerate(each_trait) if variances[i]
+        ]
         # Without a member, the mean of n moves away from it by the factor n / (n - 1).
         left_out = F.coalesce(F.pow(F.try_divide(fuel["n"], fuel["n"] - 1), 2), F.lit(float("nan")))
         stretch = F.when(fuel["name"] == F.col("known_fuel"), left_out).otherwise(1.0)

@@ -27,7 +27,8 @@ def _trait_counts(cells: DataFrame, by: list[str]) -> DataFrame:
     }
     labelled = F.array_compact(F.array(*[F.concat(F.lit(f"{kind}:"), trait) for kind, trait in traits.items()]))
     values = drop_blank_keys(cells.groupBy(*by, "cell").count().withColumn("cell", tidy_text(text)), ["cell"])
-    return values.select(*by, "count", F.explode(labelled).alias("trait")).groupBy(*by, "trait").agg(F.sum("count").alias("n"))
+    occurrences = values.select(*by, "count", F.explode(labelled).alias("trait"))
+    return occurrences.groupBy(*by, "trait").agg(F.sum("count").alias("n"))
 
 
 def learn_column_traits(sheet_rows: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def standardize_prices(lines: DataFrame) -> DataFrame:
 
 def drop_incomplete(standardized: DataFrame, subset: Sequence[str] = ESSENTIAL_COLUMNS) -> DataFrame:
     """Drop rows without a full key or a price. Zero, negative and infinite prices stay."""
-    return where_computed(standardized, all_present(subset))
+    return where_computed(standardized, subset, all_present(subset))
 
 
 def valid_lines(lines: DataFrame) -> DataFrame:
@@ -52,7 +52,8 @@ def valid_lines(lines: DataFrame) -> DataFrame:
 
 def finite_lines(lines: DataFrame) -> DataFrame:
     """The raw lines that have a full key and a finite price, standardized."""
-    return where_computed(standardize_prices(lines), all_present(PRICE_KEY) & is_finite("marginal_price"))
+    is_usable = all_present(PRICE_KEY) & is_finite("marginal_price")
+    return where_computed(standardize_prices(lines), ESSENTIAL_COLUMNS, is_usable)
 
 
 def dedup_prices(
@@ -110,7 +111,8 @@ def existing_keys(stored: DataFrame) -> DataFrame:
 
 def new_rows_only(clean: DataFrame, stored: DataFrame) -> DataFrame:
     """The clean rows whose key is not stored. A stored key wins whatever the two prices are."""
-    return clean.join(existing_keys(stored), list(PRICE_KEY), "left_anti").select(*clean.columns)
+    # Both sides come out of a shuffle on the key, so merging them needs no further one.
+    return clean.join(existing_keys(stored).hint("merge"), list(PRICE_KEY), "left_anti").select(*clean.columns)
 
 
 def high_water_mark(stored: DataFrame) -> DataFrame:

@@ -19,9 +19,14 @@ class MissingColumnsError(ValueError):
         self.missing = list(missing)
 
 
+def quoted(name: str) -> str:
+    """A column name in a form that Spark takes literally, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.col(quoted(name))
 
 
 def require_columns(rows: DataFrame, names: Iterable[str], what: str = "the table") -> DataFrame:
@@ -59,7 +64,7 @@ def canonicalize_columns(rows: DataFrame, aliases: Mapping[str, str] = LOOKUP_AL
 
 def select_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Keep exactly these columns, in this order."""
-    return require_columns(rows, names).select(*map(named, names))
+    return require_columns(rows, names).select(*map(quoted, names))
 
 
 def drop_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -81,7 +86,7 @@ def reorder_columns(rows: DataFrame, preferred: Sequence[str]) -> DataFrame:
     """Move the preferred columns that exist to the front; the others keep their order."""
     place = {name: index for index, name in enumerate(preferred)}
     ordered = sorted(rows.columns, key=lambda name: place.get(name, len(place)))
-    return rows.select(*map(named, ordered))
+    return rows.select(*map(quoted, ordered))
 
 
 def align_to_schema(rows: DataFrame, target: StructType) -> DataFrame:

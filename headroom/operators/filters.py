@@ -8,16 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headroom.functions.text import is_blank
-from headroom.operators.columns import named
+from headroom.operators.columns import named, quoted
 
 
-def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
-    """``rows.where(condition)`` for a condition on columns that are costly to compute.
+def where_computed(rows: DataFrame, computed: Sequence[str], condition: Column) -> DataFrame:
+    """``rows.where(condition)`` for a condition on ``computed`` columns that are costly to work out.
 
-    Catalyst pushes a plain filter below the projection by copying the expressions into it, so
-    every parse would run twice. A generator of one or no row filters just as well and stays put.
+    Catalyst pushes filters, its own null checks included, below a projection by copying the
+    expressions into them, so every parse would run twice. Passing the columns through a generator
+    of one or no row filters just as well, and nothing is pushed through that.
     """
-    return rows.select("*", F.explode(F.when(condition, F.array(F.lit(0)))).alias("_kept")).drop("_kept")
+    survivor = F.inline(F.when(condition, F.array(F.struct(*computed))))
+    others = [quoted(name) for name in rows.columns if name not in computed]
+    return rows.select(*others, survivor).select(*map(quoted, rows.columns))
 
 
 def all_present(names: Sequence[str]) -> Column:
@@ -44,7 +47,7 @@ def drop_blank_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the rows in which no part of the key is null or the empty string."""
     types = dict(rows.dtypes)
     filled = [named(key) != "" for key in keys if types[key] == "string"]
-    return where_computed(rows, reduce(operator.and_, filled, all_present(keys)))
+    return where_computed(rows, keys, reduce(operator.and_, filled, all_present(keys)))
 
 
 def fill_blank(rows: DataFrame, names: Sequence[str]) -> DataFrame:

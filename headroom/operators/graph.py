@@ -1,6 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headroom.operators.joins import Lookup
@@ -37,8 +37,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _merge_targets(edges: DataFrame, seed: int) -> Lookup:
     """Where each node goes. The first pass uses the natural order, which collapses most stars at once."""
-    ends = [F.struct((F.xxhash64(end, F.lit(seed)) if seed else F.lit(0)).alias("draw"), F.col(end).alias("node")) for end in "ab"]
-    choices = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("choice"))
+
+    def ranked(end: str) -> Column:
+        draw = F.xxhash64(end, F.lit(seed)) if seed else F.lit(0)
+        return F.struct(draw.alias("draw"), F.col(end).alias("node"))
+
+    first_end = F.least(ranked("a"), ranked("b"))
+    choices = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("choice"))
     return Lookup(choices.groupBy("node").agg(F.min("choice")["node"].alias("component")), ["node"])
 
 

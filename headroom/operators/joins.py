@@ -54,7 +54,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     sizes = F.array(F.max("count"), F.max(F.when(F.col("_hash").isNotNull(), F.col("count"))))
     heaviest, (n_rows, n_hottest) = measured_checkpoint(counts.orderBy(F.desc("count")).limit(n_slices + 1), sizes)
     if not n_hottest or n_hottest * n_slices <= n_rows:
-        return facts.join(lookup, list(keys), how)
+        return facts.join(lookup.hint("merge"), list(keys), how)
     shares = heaviest.select("_hash", F.ceil(F.col("count") * n_slices / n_rows).alias("_n_salts"))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
@@ -64,7 +64,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     n_salts = F.coalesce("_n_salts", F.lit(1))
     spread = salted(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *map(named, facts.columns)), n_salts))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _row_bytes(schema: StructType) -> Column:

@@ -16,6 +16,13 @@ def sort_for_ingest(rows: DataFrame, input_order: Sequence[str]) -> DataFrame:
     return rows.orderBy(F.asc_nulls_last("time_interval"), F.asc_nulls_last("region_name"), *input_order)
 
 
+def storage_order(stored: DataFrame) -> list[str]:
+    """The columns that tell which of two stored rows came first: ``row_id``, or else the load time."""
+    if "row_id" in stored.columns:
+        return ["row_id"]
+    return [name for name in ("ingested_at_utc", "marginal_price") if name in stored.columns]
+
+
 def publish_order(rows: DataFrame) -> list[Column]:
     """Time, then whichever of region, commodity and resource the table has.
 

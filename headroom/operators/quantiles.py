@@ -5,8 +5,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A band covers about 0.4 percent of its values' magnitude.
-_BANDS_PER_LOG_UNIT = 256
+from headroom.operators.filters import where_computed
+
+# A band covers about 1.6 percent of its values' magnitude.
+_BANDS_PER_LOG_UNIT = 64
 
 
 def values_at_ranks(rows: DataFrame, by: Sequence[str], value: str, ranks: Callable[[Column], Column]) -> DataFrame:
@@ -32,12 +34,12 @@ def values_at_ranks(rows: DataFrame, by: Sequence[str], value: str, ranks: Calla
         .agg(F.sum("n").alias("n"))
         .withColumns({"up_to": F.sum("n").over(group.orderBy("band")), "n_rows": F.sum("n").over(group)})
         .withColumns({"below": F.col("up_to") - F.col("n"), "targets": F.filter(targets, holds)})
-        .where(F.size("targets") > 0)
         .drop("n", "up_to")
     )
+    wanted = where_computed(bands, ["targets"], F.size("targets") > 0)
     within_band = Window.partitionBy(*by, "band").orderBy(value)
     return (
-        counts.join(bands, [*by, "band"])
+        counts.join(wanted.hint("shuffle_hash"), [*by, "band"])
         .withColumn("up_to", F.col("below") + F.sum("n").over(within_band))
         .select(*by, "n_rows", F.explode(F.filter("targets", holds)["slot"]).alias("slot"), value)
     )

@@ -10,6 +10,7 @@ from headroom.functions.text import resource_key, tidy_text
 from headroom.functions.times import duration, floor_time
 from headroom.market import INTERVAL
 from headroom.operators.filters import drop_blank_keys, fill_blank
+from headroom.operators.ordering import storage_order
 
 MARKET = ("region_name", "commodity_type")
 SERIES = ("resource_name", "commodity_type")
@@ -38,7 +39,8 @@ def series_rows(stored: DataFrame) -> DataFrame:
 
 def price_series(stored: DataFrame) -> DataFrame:
     """One price per series and time: that of the row which was stored first."""
-    first_price = F.min_by("marginal_price", "row_id").alias("marginal_price")
+    first, *then = storage_order(stored)
+    first_price = F.min_by("marginal_price", F.struct(first, *then) if then else first).alias("marginal_price")
     return series_rows(stored).groupBy(*SERIES, "time_interval").agg(first_price)
 
 

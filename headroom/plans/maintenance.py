@@ -1,7 +1,5 @@
 """Repairs that an append-only price table needs from time to time."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from headroom.operators.columns import select_columns
 from headroom.operators.dedup import first_per_key
 from headroom.operators.filters import any_blank
 from headroom.operators.joins import salted_join
+from headroom.operators.ordering import storage_order
 from headroom.sources.tables import Commit, Table
 
 
@@ -39,7 +38,7 @@ def merge_price_corrections(prices: Table, lines: DataFrame, corrections: Table)
     return commit
 
 
-def compact_prices(prices: Table, quarantine: Table, append_order: Sequence[str] = ("row_id",)) -> Commit:
+def compact_prices(prices: Table, quarantine: Table) -> Commit:
     """Rewrite a price table with only the first row of each key, and that key in its clean form.
 
     Rows without a complete key are added to ``quarantine`` first, and only once even if the
@@ -48,4 +47,4 @@ def compact_prices(prices: Table, quarantine: Table, append_order: Sequence[str]
     stored = prices.read()
     is_keyless = F.col("time_interval").isNull() | any_blank(["resource_name", "commodity_type"])
     quarantine.append(stored.where(is_keyless), tag=f"{prices.path}@{prices.latest_commit().version}")
-    return prices.replace(first_per_key(keyed_rows(stored), PRICE_KEY, append_order))
+    return prices.replace(first_per_key(keyed_rows(stored), PRICE_KEY, storage_order(stored)))

@@ -11,7 +11,7 @@ from headroom.layouts import REQUIRED_PRICE_COLUMNS
 from headroom.operators.columns import rename_columns, reorder_columns, require_columns, restore_names
 from headroom.operators.enrichment import PREVIEW_SIZE, publishable_prices, resource_labels, unmatched_names
 from headroom.operators.metadata import publish_stamp
-from headroom.operators.ordering import first_n_sorted, number_stored, sort_for_publish
+from headroom.operators.ordering import first_n_sorted, number_stored, sort_for_publish, storage_order
 from headroom.plans.warehouse import Warehouse
 from headroom.runtime import measured_checkpoint
 from headroom.sources.workbooks import best_tabs, load_dimension, rejected_workbooks, workbook_verdicts
@@ -64,8 +64,8 @@ def run_enrich(
     commit = published.commit_tagged(tag)
     if commit is None:
         labelled = publishable_prices(prices, resource_labels(load_lookup(books, warehouse)))
-        then_by = [name for name in ("row_id", "ingested_at_utc", "marginal_price") if name in prices.columns]
-        commit = published.replace(rename_columns(sort_for_publish(labelled, then_by).drop("row_id")), tag)
+        ordered = sort_for_publish(labelled, then_by=storage_order(prices))
+        commit = published.replace(rename_columns(ordered.drop("row_id")), tag)
 
     unmatched = unmatched_names(read_published(warehouse)).orderBy("resource_name")
     n_unmatched = warehouse.unmatched.replace(unmatched, tag).n_written

@@ -107,7 +107,8 @@ def run_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily load and the publishing, and return the published table."""
     warehouse = stocked_warehouse(spark, data_dir)
-    refresh.daily_refresh(load(spark, data_dir, "daily_files"), load(spark, data_dir, "lookup_sheets"), warehouse, AS_OF)
+    log, books = load(spark, data_dir, "daily_files"), load(spark, data_dir, "lookup_sheets")
+    refresh.daily_refresh(log, books, warehouse, AS_OF)
     return publish.read_published(warehouse)
 
 

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headroom.functions.cells import missing_names
-from headroom.functions.times import hour_start
+from headroom.functions.times import date_literal, hour_start
 from headroom.layouts import RAW_COLUMNS
-from headroom.operators.dedup import first_per_key
+from headroom.operators.joins import lookup_join
 from headroom.operators.ordering import max_before
+from headroom.runtime import checkpoint
 from headroom.sources.downloads import FILE_KEY, is_good_reply, lowered_headings, mark_available, present_files
 from headroom.sources.ranges import MISSING_LIMIT
 
@@ -36,7 +37,7 @@ def feed_outages(log: DataFrame, missing_limit: int = MISSING_LIMIT) -> DataFram
     hide all older files from a lookback.
     """
     first, last = log.agg(F.min("file_date"), F.max("file_date")).first()
-    calendar = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    calendar = F.sequence(date_literal(first), date_literal(last))
     days = log.select("feed_id").distinct().withColumn("file_date", F.explode(calendar))
     is_present = F.col("file_state").eqNullSafe("present")
     present_so_far = F.count_if(is_present).over(Window.partitionBy("feed_id").orderBy("file_date"))
@@ -62,15 +63,13 @@ def file_revisions(log: DataFrame) -> DataFrame:
     Fetches are paired by their ids alone; bodies are joined in only for files that were fetched
     again, and split into lines only if they differ.
     """
-    fetches = first_per_key(log.where(is_good_reply()), ["fetch_id"], ["fetched_at"])
-    arrival = ["fetched_at", "fetch_id"]
+    successions = checkpoint(_successive_fetches(log))
+    involved = successions.select(F.explode(F.array("fetch_id", "previous_fetch_id")).alias("fetch_id"))
+    copies = lookup_join(log.select("fetch_id", "body"), involved, ["fetch_id"], "semi")
+    bodies = copies.dropDuplicates(["fetch_id"]).hint("merge")
     pairs = (
-        max_before(
-            fetches.select(*FILE_KEY, *arrival), F.struct(*arrival), "previous", arrival, hour_start("fetched_at"), FILE_KEY
-        )
-        .select("fetch_id", *FILE_KEY, F.col("previous.fetch_id").alias("previous_fetch_id"))
-        .join(fetches.select(F.col("fetch_id").alias("previous_fetch_id"), F.col("body").alias("old")), "previous_fetch_id")
-        .join(fetches.select("fetch_id", F.col("body").alias("new")), "fetch_id")
+        successions.join(bodies.toDF("previous_fetch_id", "old"), "previous_fetch_id")
+        .join(bodies.toDF("fetch_id", "new"), "fetch_id")
         .withColumn("identical", F.col("old") == F.col("new"))
     )
 
@@ -91,3 +90,12 @@ def file_revisions(log: DataFrame) -> DataFrame:
             F.sum(F.greatest(-surplus, F.lit(0))).alias("n_removed"),
         )
     )
+
+
+def _successive_fetches(log: DataFrame) -> DataFrame:
+    """Each good fetch that follows another of the same file, with its ``previous_fetch_id``."""
+    arrival = ["fetched_at", "fetch_id"]
+    fetches = checkpoint(log.where(is_good_reply()).select(*FILE_KEY, *arrival).distinct())
+    linked = max_before(fetches, F.struct(*arrival), "previous", arrival, hour_start("fetched_at"), FILE_KEY)
+    previous_fetch_id = F.col("previous.fetch_id").alias("previous_fetch_id")
+    return linked.where(F.col("previous").isNotNull()).select("fetch_id", *FILE_KEY, previous_fetch_id)

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from headroom.functions.text import ColumnOrName
 from headroom.layouts import PRICE_KEY, RAW_COLUMNS
 from headroom.market import COMMODITY_NAMES, REGION_NAMES
 from headroom.operators.cleaning import ESSENTIAL_COLUMNS, comparable_keys, standardize_prices, valid_lines
@@ -26,10 +27,14 @@ def _precedence(*carried: str) -> Column:
     return F.struct(F.col("region_name").isNull().alias("no_region"), "region_name", "line_id", *carried)
 
 
-def _contested_keys(valid: DataFrame, *aggregates: Column) -> DataFrame:
-    """The few keys that have several different lines, which alone need a closer look."""
-    is_contested = (F.min("line_id") != F.max("line_id")).alias("is_contested")
-    return valid.groupBy(*PRICE_KEY).agg(is_contested, *aggregates).where("is_contested").drop("is_contested")
+def _varies(value: ColumnOrName) -> Column:
+    return F.min(value) != F.max(value)
+
+
+def _contested_keys(valid: DataFrame, is_contested: Column, *aggregates: Column) -> DataFrame:
+    """The few keys whose lines differ, which alone need a closer look."""
+    keys = valid.groupBy(*PRICE_KEY).agg(is_contested.alias("is_contested"), *aggregates)
+    return keys.where("is_contested").drop("is_contested")
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
@@ -42,7 +47,8 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
     defect = F.coalesce(*[F.when(F.col(name).isNull(), reason) for name, reason in DEFECTS.items()])
     standardized = standardize_prices(lines.withColumn("raw", F.struct(*raw_columns)))
     judged = checkpoint(standardized.select("raw", "line_id", "region_name", *PRICE_KEY, defect.alias("defect")))
-    winners = _contested_keys(judged.where(F.col("defect").isNull()), F.min(_precedence())["line_id"].alias("winner"))
+    winner = F.min(_precedence())["line_id"].alias("winner")
+    winners = _contested_keys(judged.where(F.col("defect").isNull()), _varies("line_id"), winner)
     return (
         lookup_join(judged, winners, PRICE_KEY)
         .where(F.col("defect").isNotNull() | (F.col("winner") != F.col("line_id")))
@@ -59,9 +65,10 @@ def key_conflicts(lines: DataFrame) -> DataFrame:
     """The keys whose lines disagree on price or region, with the values that cleaning keeps."""
     price, region = F.col("marginal_price"), F.struct("region_name")
     valid = checkpoint(valid_lines(lines).select(*PRICE_KEY, "line_id", "region_name", "marginal_price"))
+    contested = _contested_keys(valid, _varies(price) | _varies(F.xxhash64("region_name")))
     kept = F.min(_precedence("marginal_price"))
     return (
-        lookup_join(valid, _contested_keys(valid), PRICE_KEY, "semi")
+        lookup_join(valid, contested, PRICE_KEY, "semi")
         .groupBy(*PRICE_KEY)
         .agg(
             F.count_distinct("line_id").alias("n_lines"),
@@ -72,7 +79,6 @@ def key_conflicts(lines: DataFrame) -> DataFrame:
             kept["marginal_price"].alias("kept_price"),
             kept["region_name"].alias("kept_region"),
         )
-        .where((F.col("n_prices") > 1) | (F.col("n_regions") > 1))
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from headroom.functions.text import resource_key, tidy_text
 from headroom.layouts import ATTRIBUTES
 from headroom.operators.enrichment import PREVIEW_SIZE, dedup_dimension, label_summary, lookup_entries
-from headroom.operators.filters import any_blank, filter_any_blank
+from headroom.operators.filters import filter_any_blank
 from headroom.operators.graph import connected_components
 from headroom.operators.joins import Lookup, lookup_join
 from headroom.operators.ordering import number_rows
@@ -39,10 +39,11 @@ def lookup_conflicts(listed: DataFrame) -> DataFrame:
         )
         for name in ATTRIBUTES
     ]
+    kept_entry_id = F.col("kept.entry_id").alias("kept_entry_id")
     kept, ignored = F.col("kept_value"), F.col("ignored_value")
     return (
         lookup_join(lookup_entries(listed), winners, ["resource_key"])
-        .select("entry_id", "resource_key", F.col("kept.entry_id").alias("kept_entry_id"), F.inline(F.array(*comparisons)))
+        .select("entry_id", "resource_key", kept_entry_id, F.inline(F.array(*comparisons)))
         .where((ignored != "") & (ignored != kept))
         .select("entry_id", "attribute_name", "resource_key", "kept_entry_id", kept, ignored)
         .withColumn("fills_blank", kept == "")
@@ -117,6 +118,8 @@ def plant_families(listed: DataFrame) -> DataFrame:
         .withColumn("component", F.coalesce("component", "resource_key"))
     )
     families = members.groupBy("component").agg(
-        F.min("resource_key").alias("family_key"), F.count("*").alias("n_resources"), F.sum("n_plants").alias("n_plants")
+        F.min("resource_key").alias("family_key"), F.count("*").alias("n_resources"), F.sum("n_plants").alias(
+            "n_plants"
+        )
     )
     return lookup_join(members.drop("n_plants"), families, ["component"]).drop("component")

@@ -86,4 +86,5 @@ def reconcile_sheets(sheet_rows: DataFrame, stored: DataFrame) -> DataFrame:
         .otherwise("absent")
     )
     counts = [F.count_if(outcome == kind).alias(f"n_{kind}") for kind in ("unreadable", "absent", "equal", "different")]
-    return lookup_join(prices.join(claims), keys, PRICE_KEY).groupBy("sheet_id").agg(F.count("*").alias("n_rows"), *counts)
+    checked = lookup_join(prices.join(claims), keys, PRICE_KEY)
+    return checked.groupBy("sheet_id").agg(F.count("*").alias("n_rows"), *counts)

@@ -4,7 +4,9 @@ SELECT feed_id, array_to_string(headings, '|') AS header_text, n_files, first_da
 FROM (
     SELECT *, [
         name
-        FOR name IN ['commodity_type', 'marginal_price', 'region_name', 'resource_name', 'resource_type', 'time_interval']
+        FOR name IN [
+            'commodity_type', 'marginal_price', 'region_name', 'resource_name', 'resource_type', 'time_interval'
+        ]
         IF NOT list_contains([lower(heading) FOR heading IN headings], name)
     ] AS missing
     FROM (

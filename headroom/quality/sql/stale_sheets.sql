@@ -14,4 +14,5 @@ SELECT *, CASE
 END AS health
 FROM (SELECT sheet_id FROM metadata_rows UNION SELECT sheet_id FROM data_sheets)
 LEFT JOIN (SELECT sheet_id, stamp AS loaded_at FROM stamps WHERE name = 'last_updated_utc') USING (sheet_id)
-LEFT JOIN (SELECT sheet_id, stamp AS published_at FROM stamps WHERE name = 'data_prep_last_updated_utc') USING (sheet_id)
+LEFT JOIN (SELECT sheet_id, stamp AS published_at FROM stamps WHERE name = 'data_prep_last_updated_utc')
+    USING (sheet_id)

@@ -111,7 +111,7 @@ def mark_available(log: DataFrame) -> DataFrame:
 
 def usable_fetches(log: DataFrame) -> DataFrame:
     """The fetches that ``judge_fetches`` finds present."""
-    return where_computed(judge_fetches(log), F.col("file_state") == "present")
+    return where_computed(judge_fetches(log), ["file_state"], F.col("file_state") == "present")
 
 
 def present_files(log: DataFrame) -> DataFrame:

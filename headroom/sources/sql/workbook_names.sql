@@ -16,7 +16,8 @@ FROM (
         FOR name IN plain
     ] AS names
     FROM (
-        SELECT *, [trim(regexp_replace(lower(coalesce(cell, '')), '[^a-z0-9]+', '_', 'g'), '_') FOR cell IN cells] AS plain
+        SELECT *,
+            [trim(regexp_replace(lower(coalesce(cell, '')), '[^a-z0-9]+', '_', 'g'), '_') FOR cell IN cells] AS plain
         FROM lookup_sheets
     )
 )

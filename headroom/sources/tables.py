@@ -8,7 +8,7 @@ retention job what it may remove. A table expects one writer at a time.
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 
@@ -40,6 +40,11 @@ class Commit:
     folders: list[str]
     schema: dict
 
+    @property
+    def columns(self) -> StructType:
+        """The table's columns and their types."""
+        return StructType.fromJson(self.schema)
+
 
 class Table:
     """A Parquet table in the folder ``path``.
@@ -104,13 +109,12 @@ class Table:
 
     def current_folders(self) -> list[str]:
         """The folders that another tool must read to see the table."""
-        return [f"{self.path}/{name}" for name in self._required_commit().folders]
+        return self._paths(self._required_commit().folders)
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced and failed writes, and of any write that is still running."""
-        names = Folder(self.spark, self.path).names()
-        written = {f"{self.path}/{name}" for name in names if name.startswith(f"{_WRITE_ID}=")}
-        return sorted(written.difference(self.current_folders()))
+        written = {name for name in Folder(self.spark, self.path).names() if name.startswith(f"{_WRITE_ID}=")}
+        return self._paths(sorted(written.difference(self._required_commit().folders)))
 
     def _required_commit(self) -> Commit:
         commit = self.latest_commit()
@@ -123,7 +127,7 @@ class Table:
         kept: list[str] = []
         if before and keep_stored:
             kept = before.folders
-            rows = align_to_schema(rows, StructType.fromJson(before.schema))
+            rows = align_to_schema(rows, before.columns)
         folder = f"{_WRITE_ID}={uuid.uuid4().hex}"
         counter = Observation()
         self._save(self._arrange(rows).observe(counter, F.count("*").alias("n")), f"{self.path}/{folder}")
@@ -135,10 +139,12 @@ class Table:
         return commit
 
     def _rows(self, folders: Sequence[str], commit: Commit) -> DataFrame:
-        schema = StructType.fromJson(commit.schema)
         if not folders:
-            return empty_rows(self.spark, schema)
-        return self._load([f"{self.path}/{name}" for name in folders], schema)
+            return empty_rows(self.spark, commit.columns)
+        return self._load(self._paths(folders), commit.columns)
+
+    def _paths(self, folders: Iterable[str]) -> list[str]:
+        return [f"{self.path}/{name}" for name in folders]
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         return rows
@@ -153,13 +159,13 @@ class Table:
 class PriceTable(Table):
     """A table partitioned by the date of ``time_interval``, so that a load reads only its dates."""
 
-    def __init__(self, spark: SparkSession, path: str, dates: tuple[date, date] | None = None):
-        super().__init__(spark, path)
-        self._dates = dates
-
     def read_between(self, first: date | None, last: date | None) -> DataFrame:
         """The rows of these dates and those between. Null bounds, as of an empty batch, give none."""
-        return PriceTable(self.spark, self.path, (first, last)).read()
+        commit = self._required_commit()
+        if not commit.folders:
+            return empty_rows(self.spark, commit.columns)
+        dated = self._load_with_date(self._paths(commit.folders), commit.columns)
+        return dated.where(F.col(_DATE).between(date_literal(first), date_literal(last))).drop(_DATE)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gathers a quiet date in one file and still splits a busy one over many tasks.
@@ -169,8 +175,8 @@ class PriceTable(Table):
         rows.write.partitionBy(_DATE).parquet(folder)
 
     def _load(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        partitioned = schema.add(_WRITE_ID, "string").add(_DATE, "date")
-        rows = self.spark.read.schema(partitioned).option("basePath", self.path).parquet(*folders)
-        if self._dates:
-            rows = rows.where(F.col(_DATE).between(*map(date_literal, self._dates)))
-        return rows.drop(_WRITE_ID, _DATE)
+        return self._load_with_date(folders, schema).drop(_DATE)
+
+    def _load_with_date(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        partitioned = StructType(list(schema)).add(_WRITE_ID, "string").add(_DATE, "date")
+        return self.spark.read.schema(partitioned).option("basePath", self.path).parquet(*folders).drop(_WRITE_ID)

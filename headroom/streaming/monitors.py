@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headroom.functions.text import or_empty
-from headroom.functions.times import duration, floor_time, hour_start
+from headroom.functions.times import date_literal, duration, floor_time, hour_start
 from headroom.layouts import PRICE_KEY
 from headroom.market import SPIKE_PRICE
 from headroom.operators.cleaning import finite_lines
@@ -70,7 +70,9 @@ def stream_hourly_prices(lines: DataFrame, checkpoint_dir: str, hours: Table, co
 
 def stream_latest_prices(lines: DataFrame, checkpoint_dir: str, board: Table) -> None:
     """Keep the newest price of every series on ``board``; a correction replaces it, an older interval never."""
-    quotes = finite_lines(lines).select(*SERIES, "time_interval", "marginal_price", "region_name", "fetched_at", "line_id")
+    quotes = finite_lines(lines).select(
+        *SERIES, "time_interval", "marginal_price", "region_name", "fetched_at", "line_id"
+    )
     board.ensure(quotes.schema)
 
     def newest(candidates: DataFrame) -> DataFrame:
@@ -137,12 +139,13 @@ def stream_feed_health(
         fetches = counted.read()
         (newest_day,) = fetches.agg(F.max("file_date")).first()
         newest_file = F.max(F.when(is_good, F.col("file_date")))
+        days_behind = F.datediff(date_literal(newest_day), newest_file)
         feeds = fetches.groupBy("feed_id").agg(
             F.count("*").alias("n_fetches"),
             F.count_if(~is_good).alias("n_failed"),
             newest_file.alias("newest_file"),
             F.max(F.when(is_good, F.col("fetched_at"))).alias("last_good_at"),
-            (newest_file.isNull() | (F.datediff(F.lit(newest_day), newest_file) >= silent_days)).alias("is_silent"),
+            (newest_file.isNull() | (days_behind >= silent_days)).alias("is_silent"),
         )
         status.replace(feeds, tag)
 

@@ -4,6 +4,8 @@ SELECT date_trunc('hour', time_interval) AS hour_start, coalesce(region_name, ''
     max(marginal_price) AS max_price
 FROM (
     SELECT * FROM valid_lines WHERE isfinite(marginal_price)
-    QUALIFY row_number() OVER (PARTITION BY time_interval, resource_name, commodity_type ORDER BY fetched_at, line_id) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY time_interval, resource_name, commodity_type ORDER BY fetched_at, line_id
+    ) = 1
 )
 GROUP BY ALL

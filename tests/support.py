@@ -113,7 +113,9 @@ def download_log(spark: SparkSession, files: list[tuple]) -> DataFrame:
 
 
 def workbook(spark: SparkSession, *tabs: list[list[str]]) -> DataFrame:
-    rows = [(1, index, f"Tab {index}", row_no, cells) for index, tab in enumerate(tabs) for row_no, cells in enumerate(tab)]
+    rows = [
+        (1, index, f"Tab {index}", row_no, cells) for index, tab in enumerate(tabs) for row_no, cells in enumerate(tab)
+    ]
     return frame(spark, "book_id bigint, tab_index int, tab_name string, row_no bigint, cells array<string>", rows)
 
 

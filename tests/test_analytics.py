@@ -93,4 +93,6 @@ def test_frequent_prices_stand_out_among_many_distinct_ones(spark):
     found = rows_of(sketches.approx_frequent_prices(stored(spark, rows).repartition(2)))
     assert sorted(price for _, price, _, _ in found) == [0.0, 30_000.0]
     counts = collections.Counter(prices)
-    assert all(total == len(prices) and abs(estimate - counts[price]) <= total / 2000 for _, price, estimate, total in found)
+    assert all(
+        total == len(prices) and abs(estimate - counts[price]) <= total / 2000 for _, price, estimate, total in found
+    )

@@ -26,7 +26,9 @@ def labels(spark, *entries):
 
 def test_raw_columns_may_come_in_any_case_and_order(spark):
     raw = lines(spark, {})
-    clean = cleaning.clean_prices(raw.select([raw[name].alias(name.upper()) for name in reversed(raw.columns)]), RUN_TIME)
+    clean = cleaning.clean_prices(
+        raw.select([raw[name].alias(name.upper()) for name in reversed(raw.columns)]), RUN_TIME
+    )
     assert clean.columns == list(CLEAN_COLUMNS)
     lineage = ("RSVMKT", "https://market.example/reserve/", at("2024-04-30 23:00"))
     assert rows_of(clean) == [(at("2024-04-01 00:05"), "Luzon", "Dispatchable", "Gen", "A", 1.0, False, *lineage)]
@@ -41,7 +43,10 @@ def test_absent_columns_are_named(spark):
 
 def test_only_rows_without_a_key_or_a_price_are_dropped(spark):
     dropped = [{"time_interval": "EOF"}, {"marginal_price": "NaN"}, {"commodity_type": None}, {"resource_name": " "}]
-    kept = [{"resource_name": "B", "region_name": None, "marginal_price": "-5"}, {"resource_name": "C", "marginal_price": "inf"}]
+    kept = [
+        {"resource_name": "B", "region_name": None, "marginal_price": "-5"},
+        {"resource_name": "C", "marginal_price": "inf"},
+    ]
     clean = cleaning.clean_prices(lines(spark, *dropped, *kept), RUN_TIME)
     assert rows_of(clean, "resource_name", "marginal_price") == [("B", -5.0), ("C", math.inf)]
 
@@ -54,7 +59,9 @@ def test_the_smallest_mapped_region_wins_and_then_the_first_line(spark):
 
 
 def test_a_stored_key_blocks_a_correction_but_not_an_older_row(spark):
-    table = stored(spark, [{"resource_name": " A\t", "time_interval": at("2024-04-01 00:05:00.9"), "marginal_price": None}])
+    table = stored(
+        spark, [{"resource_name": " A\t", "time_interval": at("2024-04-01 00:05:00.9"), "marginal_price": None}]
+    )
     raw = lines(spark, {}, {"resource_name": "a"}, {"time_interval": "1/1/2020"})
     new = cleaning.new_rows_only(cleaning.clean_prices(raw, RUN_TIME), table)
     assert rows_of(new, "resource_name", "time_interval") == [("A", at("2020-01-01")), ("a", at("2024-04-01 00:05"))]
@@ -70,7 +77,9 @@ def test_the_first_entry_wins_even_if_a_later_one_is_complete(spark, join_strate
     prices = stored(spark, [{"resource_name": name} for name in ("A1 ", "b", "b", None)])
     labelled = enrichment.enrich_prices(prices, lookup)
     assert labelled.columns == [*PUBLISHED_COLUMNS, "row_id"]
-    assert rows_of(labelled, "resource_name", "plant_name", "fuel") == [("", "", ""), ("A1", "P", ""), *[("b", "P", "F")] * 2]
+    assert rows_of(labelled, "resource_name", "plant_name", "fuel") == [
+        ("", "", ""), ("A1", "P", ""), *[("b", "P", "F")] * 2
+    ]
     assert rows_of(enrichment.unmatched_names(labelled)) == [("",), ("A1",)]
 
 

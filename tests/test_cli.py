@@ -17,7 +17,18 @@ def test_csv_files_are_loaded_published_and_exported(spark, tmp_path, capsys):
     (lookup / "Resources.csv").write_text("Register\nResource,Plant,Unit,Province,Fuel,Owner\na,P,U,L,F,O\n")
     warehouse = ["--warehouse", str(tmp_path / "warehouse")]
 
-    main(["refresh", "--landing", str(landing), "--workbook-csv", str(lookup), "--run-time", "2024-05-01T07:00+08:00", *warehouse])
+    main(
+        [
+            "refresh",
+            "--landing",
+            str(landing),
+            "--workbook-csv",
+            str(lookup),
+            "--run-time",
+            "2024-05-01T07:00+08:00",
+            *warehouse,
+        ]
+    )
     assert "n_rows=1, n_unmatched=0" in capsys.readouterr().out
     main(["ingest", "--landing", str(landing), "--start", "2024-01-01", *warehouse])
     assert "n_clean=1, n_appended=0" in capsys.readouterr().out

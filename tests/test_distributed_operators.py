@@ -22,7 +22,8 @@ def skewed_facts(spark, n_rows=3000):
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_lookup_join_equals_a_plain_join(spark, join_strategy, how):
-    facts, lookup = skewed_facts(spark), frame(spark, "key int, label string", [(0, "a"), (0, "b"), (5, "c"), (None, "d")])
+    facts = skewed_facts(spark)
+    lookup = frame(spark, "key int, label string", [(0, "a"), (0, "b"), (5, "c"), (None, "d")])
     assert rows_of(lookup_join(facts, lookup, ["key"], how)) == rows_of(facts.join(lookup, "key", how))
 
 
@@ -47,7 +48,9 @@ def test_positions_run_across_tasks_and_files(spark, configure, join_strategy, b
     chance = random.Random(1)
     rows = [(chance.choice([2, 2, 2, 1, 3, 4]), value) for value in chance.sample(range(10_000), 500)]
     expected = [
-        (sheet, value, sum(other <= value and (not by or group == sheet) for group, other in rows)) for sheet, value in rows
+        (
+            sheet, value, sum(other <= value and (not by or group == sheet) for group, other in rows)
+        ) for sheet, value in rows
     ]
     assert rows_of(number_rows(frame(spark, "sheet int, value int", rows), ["value"], by)) == sorted(expected)
 
@@ -61,10 +64,14 @@ def test_the_running_maximum_crosses_blocks(spark):
     chance = random.Random(2)
     rows = [(chance.randrange(2), step, chance.choice([None, chance.randrange(step + 1)])) for step in range(200)]
     expected = [
-        (*row, max((v for g, s, v in rows if g == row[0] and s < row[1] and v is not None), default=None)) for row in rows
+        (
+            *row, max((v for g, s, v in rows if g == row[0] and s < row[1] and v is not None), default=None)
+        ) for row in rows
     ]
     table = frame(spark, "feed int, step int, value int", rows)
-    assert_same_rows(rows_of(max_before(table, F.col("value"), "m", ["step"], F.floor(F.col("step") / 7), ["feed"])), expected)
+    assert_same_rows(
+        rows_of(max_before(table, F.col("value"), "m", ["step"], F.floor(F.col("step") / 7), ["feed"])), expected
+    )
 
 
 def test_order_statistics_are_exact(spark):

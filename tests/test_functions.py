@@ -61,17 +61,23 @@ def test_parse_timestamp(spark):
 
 
 def test_only_the_exact_format_is_a_stamp(spark):
-    inexact = dict.fromkeys([" 2024-04-30 23:00:00", "2024-04-30T23:00:00", "2024-04-30 23:00:00\n", "2024-04-31 00:00:00"])
+    inexact = dict.fromkeys(
+        [" 2024-04-30 23:00:00", "2024-04-30T23:00:00", "2024-04-30 23:00:00\n", "2024-04-31 00:00:00"]
+    )
     assert_maps(spark, times.parse_formatted_timestamp, {"2024-04-30 23:00:00": at("2024-04-30 23:00")} | inexact)
 
 
 def test_time_functions_ignore_the_session_zone(spark):
     def everything(time):
         quarter = times.floor_time(time, timedelta(minutes=15))
-        cut = [times.whole_seconds(time), quarter, times.hour_start(time), times.week_start(time), times.month_start(time)]
+        cut = [
+            times.whole_seconds(time), quarter, times.hour_start(time), times.week_start(time), times.month_start(time)
+        ]
         return F.struct(times.format_timestamp(time), times.to_market_time(time), *cut)
 
-    in_gap, early = values_of(spark, everything, [at("2024-03-10 02:31:15.75"), at("1969-12-31 23:59:59.5")], "timestamp_ntz")
+    in_gap, early = values_of(
+        spark, everything, [at("2024-03-10 02:31:15.75"), at("1969-12-31 23:59:59.5")], "timestamp_ntz"
+    )
     assert list(in_gap.values()) == [
         "2024-03-10 02:31:15", at("2024-03-10 10:31:15.75"), at("2024-03-10 02:31:15"), at("2024-03-10 02:30"),
         at("2024-03-10 02:00"), on("2024-03-04"), on("2024-03-01"),
@@ -102,7 +108,9 @@ def test_the_underscore_of_the_battery_mark_is_literal(spark):
 
 def test_headings_become_canonical_and_unique(spark):
     headers = [["Price (PHP/MW)", "###", None], ["a", "A", "a 1", "a"], ["Owner", "Operator", "Notes"], []]
-    names = values_of(spark, lambda c: cells.unique_names(cells.canonical_names(c, LOOKUP_ALIASES)), headers, "array<string>")
+    names = values_of(
+        spark, lambda c: cells.unique_names(cells.canonical_names(c, LOOKUP_ALIASES)), headers, "array<string>"
+    )
     assert names == [
         ["price_php_mw", "", "_1"], ["a", "a_1", "a_1_1", "a_2"], ["operator_owner", "operator_owner_1", "notes"], [],
     ]

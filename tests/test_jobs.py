@@ -42,7 +42,9 @@ def stamps(warehouse):
 def test_a_load_appends_unseen_keys_once_and_always_stamps(spark, warehouse, log):
     warehouse.prices.replace(stored(spark, [{}]).drop("row_id"))
     report = run_ingest(log, warehouse, RUN_TIME)
-    assert (report.n_fetched, report.n_clean, report.n_appended, report.latest_before) == (4, 2, 1, at("2024-04-01 00:05"))
+    assert (report.n_fetched, report.n_clean, report.n_appended, report.latest_before) == (
+        4, 2, 1, at("2024-04-01 00:05")
+    )
 
     again = run_ingest(log, warehouse, at("2024-05-08 16:00"))
     assert (again.n_clean, again.n_appended, again.latest_before) == (2, 0, at("2024-04-01 00:05"))
@@ -137,7 +139,9 @@ def test_the_daily_job_recovers_from_a_stop_at_every_write(spark, warehouse, log
             daily_refresh(log, books, warehouse, RUN_TIME, run_id=run_id)
     daily_refresh(log, books, warehouse, RUN_TIME, run_id=run_id)
 
-    assert rows_of(read_published(warehouse), "resource_name", "fuel", "marginal_price") == [("A", "F", 5.0), ("B", "", 1.0)]
+    assert rows_of(read_published(warehouse), "resource_name", "fuel", "marginal_price") == [
+        ("A", "F", 5.0), ("B", "", 1.0)
+    ]
     assert [row[1:] for row in rows_of(warehouse.metadata.read())] == [
         ("last_updated_utc", "2024-04-30 23:00:00"),
         ("last_updated_pht", "2024-05-01 07:00:00"),
@@ -166,7 +170,8 @@ def test_the_combined_export_has_every_column_and_the_oldest_day_first(spark, tm
 
 def test_republished_sheets_get_a_header_and_keep_their_extra_columns(spark, warehouse, books):
     header = ["Notes", *RAW_COLUMNS, "Fuel", "notes", "Marginal Price"]
-    late, early = ["n", "bad", "r", "c", "k", "B", "2", "old"], ["m", "1/1/2024", "r", "c", "k", " A", "1", "", "x", "y", "z"]
+    late = ["n", "bad", "r", "c", "k", "B", "2", "old"]
+    early = ["m", "1/1/2024", "r", "c", "k", " A", "1", "", "x", "y", "z"]
     table = sheets(spark, [header, late, [], early], [list(CLEAN_COLUMNS)], [["of unknown", "width"]])
     assert rows_of(republish_sheets(table, load_lookup(books, warehouse), warehouse).read()) == [
         (0, 0, [*HEADINGS, "notes", "notes_1", "marginal_price_1"]),

@@ -55,7 +55,9 @@ def test_clipping_equals_brute_force(spark, max_task_prices):
 def test_the_price_index_is_the_least_squares_solution(spark, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     chance, n_days, n_resources = random.Random(2), 6, 12
-    cells = [(day, resource) for day in range(n_days - 1) for resource in range(n_resources - 1) if chance.random() < 0.6]
+    cells = [
+        (day, resource) for day in range(n_days - 1) for resource in range(n_resources - 1) if chance.random() < 0.6
+    ]
     quotes = {cell: [chance.uniform(1, 5000) for _ in range(2)] for cell in [*cells, (n_days - 1, n_resources - 1)]}
     rows = [
         {"time_interval": START + timedelta(days=3 * day), "resource_name": name, "marginal_price": price}
@@ -73,13 +75,17 @@ def test_the_price_index_is_the_least_squares_solution(spark, configure):
         seen = [value for cell, value in y.items() if cell[0] == day]
         date = START.date() + timedelta(days=3 * day)
         expected.append(("Dispatchable", date, len(seen), math.exp(np.mean(seen)), math.exp(solution[day])))
-    assert_same_rows(rows_of(mix_adjusted_price_index(stored(spark, [*rows, *unusable, {"commodity_type": None}]))), expected)
+    assert_same_rows(
+        rows_of(mix_adjusted_price_index(stored(spark, [*rows, *unusable, {"commodity_type": None}]))), expected
+    )
 
 
 def test_forecasts_beat_the_last_price_and_the_mean(spark):
     prices = load(spark, dataset("sf0.01"), "stored_prices")
     daily = collections.defaultdict(lambda: collections.defaultdict(list))
-    for region, commodity, time, price in rows_of(prices, "region_name", "commodity_type", "time_interval", "marginal_price"):
+    for region, commodity, time, price in rows_of(
+        prices, "region_name", "commodity_type", "time_interval", "marginal_price"
+    ):
         if time and price is not None and math.isfinite(price):
             daily[region, commodity][time.date()].append(price)
     errors = []
@@ -116,7 +122,9 @@ def test_spike_probabilities_beat_the_training_rate_on_held_out_weeks(spark):
     rate = np.mean([follows for key, follows in outcomes.items() if key[2].date() < test_from])
 
     scored = rows_of(spike_risk.predict_spikes(prices))
-    assert [row[:4] for row in scored] == [(*key, follows) for key, follows in outcomes.items() if key[2].date() >= test_from]
+    assert [row[:4] for row in scored] == [
+        (*key, follows) for key, follows in outcomes.items() if key[2].date() >= test_from
+    ]
     follows, probability = np.array([row[3:] for row in scored]).T
     assert 0 <= probability.min() and probability.max() <= 1
     assert np.mean((follows - probability) ** 2) < 0.7 * np.mean((follows - rate) ** 2)
@@ -125,7 +133,10 @@ def test_spike_probabilities_beat_the_training_rate_on_held_out_weeks(spark):
 def test_a_spike_probability_does_not_depend_on_later_prices(spark):
     def first_example(later_price):
         minutes = range(-200, 30, 5)
-        rows = [{"time_interval": START + timedelta(minutes=m), "marginal_price": later_price if m > 0 else -1.0} for m in minutes]
+        rows = [
+            {"time_interval": START + timedelta(minutes=m), "marginal_price": later_price if m > 0 else -1.0}
+            for m in minutes
+        ]
         return rows_of(spike_risk.predict_spikes(stored(spark, rows + ODD_ROWS), test_days=1))[0]
 
     calm, spiking = first_example(1.0), first_example(9000.0)
@@ -179,7 +190,9 @@ def test_only_a_price_that_leaves_both_its_past_and_its_peers_is_anomalous(spark
         {
             "resource_name": name,
             "time_interval": START + timedelta(days=day),
-            "marginal_price": level * chance.uniform(0.9, 1.1) * (8 if day == 18 or (name, day) == ("ROGUE", 12) else 1),
+            "marginal_price": level * chance.uniform(0.9, 1.1) * (
+                8 if day == 18 or (name, day) == ("ROGUE", 12) else 1
+            ),
         }
         for name, level in levels.items()
         for day in range(20)
@@ -199,7 +212,9 @@ def test_columns_of_held_out_headerless_sheets_are_named_correctly(spark):
     truth = dict(rows_of(layouts.where("layout NOT IN ('headed', 'unknown')"), "sheet_id", "names"))
     named = rows_of(sheet_layouts.name_columns(grids.where(F.col("sheet_id").isin(*truth)), traits))
     assert len(named) > 200
-    assert np.mean([truth[sheet][column] == name for sheet, column, name, _ in named if column < len(truth[sheet])]) > 0.95
+    assert np.mean(
+        [truth[sheet][column] == name for sheet, column, name, _ in named if column < len(truth[sheet])]
+    ) > 0.95
 
 
 def test_a_shuffled_sheet_is_rescued_and_an_unrelated_one_is_not(spark):
@@ -208,4 +223,6 @@ def test_a_shuffled_sheet_is_rescued_and_an_unrelated_one_is_not(spark):
     shuffled = ["87.25", "02BRAVO_G07", None, "2024-03-04 10:15:00", "Regulating Down", "Luzon"]
     grids = sheets(spark, [header, example], [[], shuffled, [" "]], [["shopping", "list"], ["eggs", "2.50"]])
     rescued = sheet_layouts.rescue_unknown_sheets(grids)
-    assert rows_of(rescued, "sheet_id", *header) == [(1, "2024-03-04 10:15:00", "Luzon", "Regulating Down", "02BRAVO_G07", "87.25")]
+    assert rows_of(rescued, "sheet_id", *header) == [
+        (1, "2024-03-04 10:15:00", "Luzon", "Regulating Down", "02BRAVO_G07", "87.25")
+    ]

@@ -41,7 +41,9 @@ def test_verdicts_on_replies(spark):
         (200, csv_body('1,"open', header="a,b")): ("malformed", None),
         (200, csv_body('"1,\n\n2",6" pipe', "", "EOF", header='\ufeff"a",b')): ("present", 2),
     }
-    log = frame(spark, downloads.LOG_SCHEMA, [(n, n, on("2024-01-01"), at("2024-01-01"), *r) for n, r in enumerate(replies)])
+    log = frame(
+        spark, downloads.LOG_SCHEMA, [(n, n, on("2024-01-01"), at("2024-01-01"), *r) for n, r in enumerate(replies)]
+    )
     verdicts = rows_of(downloads.mark_available(log), "fetch_id", "file_state", "n_rows")
     assert [row[1:] for row in verdicts] == list(replies.values())
 
@@ -81,7 +83,9 @@ def test_raw_tables_are_stacked_by_name(spark):
     ],
 )
 def test_a_lookback_crosses_nine_missing_days_but_not_ten(spark, scan, days):
-    log = download_log(spark, [(f"2024-01-{day:02}", csv_body("1")) for day in (1, 2, 3, 4, 15, 16, 17, 27, 28, 29, 30)])
+    log = download_log(
+        spark, [(f"2024-01-{day:02}", csv_body("1")) for day in (1, 2, 3, 4, 15, 16, 17, 27, 28, 29, 30)]
+    )
     assert [date.day for (date,) in rows_of(scanned_files(log, scan), "file_date")] == days
 
 
@@ -92,7 +96,9 @@ def test_a_landing_folder_reads_like_a_download_log(spark, tmp_path):
     for name, content in (files | {"MP_RESERVE_latest": good, "notes": good}).items():
         (tmp_path / f"{name}.csv").write_bytes(content)
     records = downloads.read_daily_csv(downloads.read_landing_folder(spark, str(tmp_path)))
-    assert rows_of(records, "feed_id", "file_date", "resource_name") == [(0, on("2024-01-03"), "A"), (7, on("2024-01-02"), "A")]
+    assert rows_of(records, "feed_id", "file_date", "resource_name") == [
+        (0, on("2024-01-03"), "A"), (7, on("2024-01-02"), "A")
+    ]
 
 
 @pytest.mark.parametrize(
@@ -111,11 +117,15 @@ def test_the_best_tab_is_chosen_and_judged(spark, tabs, expected):
 
 def test_layouts_are_told_from_the_first_row(spark):
     filler = ["x"] * 10
-    first_rows = [list(PUBLISHED_COLUMNS), filler, [*filler, " Rsvmkt", "HTTP://a", "t"], [*filler, "t", "s", "u"], ["x"] * 12]
+    first_rows = [
+        list(PUBLISHED_COLUMNS), filler, [*filler, " Rsvmkt", "HTTP://a", "t"], [*filler, "t", "s", "u"], ["x"] * 12
+    ]
     table = sheets(spark, *[[row] for row in first_rows])
     layouts = [layout for _, layout in rows_of(infer_layout(table), "sheet_id", "layout")]
     assert layouts == ["headed", "clean", "published_old", "published", "unknown"]
-    assert rows_of(load_stored_table(table), "sheet_id", "ingested_at_utc", "fuel") == [(1, "x", ""), (2, "t", "x"), (3, "t", "x")]
+    assert rows_of(load_stored_table(table), "sheet_id", "ingested_at_utc", "fuel") == [
+        (1, "x", ""), (2, "t", "x"), (3, "t", "x")
+    ]
 
 
 def test_a_long_sheet_is_exported_in_parts_and_read_back_in_order(spark, tmp_path, configure):
@@ -133,12 +143,17 @@ def test_a_folder_of_csv_files_is_a_workbook(spark, tmp_path):
     (tmp_path / "b list+más.csv").write_text("\ufeffTitle\r\n\r\nPlant,Owner\r\n", encoding="utf-8")
     (tmp_path / "a.csv").write_text("x")
     assert rows_of(grids.read_workbook(spark, str(tmp_path)), "tab_index", "tab_name", "row_no", "cells") == [
-        (0, "a", 0, ["x"]), (1, "b list+más", 0, ["Title"]), (1, "b list+más", 1, [""]), (1, "b list+más", 2, ["Plant", "Owner"]),
+        (0, "a", 0, ["x"]),
+        (1, "b list+más", 0, ["Title"]),
+        (1, "b list+más", 1, [""]),
+        (1, "b list+más", 2, ["Plant", "Owner"]),
     ]
 
 
 def test_a_row_is_promoted_to_the_header(spark):
-    table = grids.grid_to_table(sheets(spark, [["Title"], ["a.b", "c", "c"], ["1"], [" ", ""], list("2345")]), header_row=1)
+    table = grids.grid_to_table(
+        sheets(spark, [["Title"], ["a.b", "c", "c"], ["1"], [" ", ""], list("2345")]), header_row=1
+    )
     assert table.columns == ["row_no", "a.b", "c", "c_1"]
     assert rows_of(table) == [(2, "1", "", ""), (4, "2", "3", "4")]
     assert rows_of(grids.grid_to_table(sheets(spark))) == []

@@ -76,7 +76,9 @@ def test_prices_are_read_by_date(spark, warehouse):
 
 def test_awkward_texts_survive_a_csv_export(spark, tmp_path):
     # Deliberately awkward cells, made up for the test.
-    texts = [" a\t", '"', '""', "a,b", "a\nb", "a\r\nb", "a\r", "\\", '\\"', "#x", "\ufeffx", "ñ", "007", " ", "\0", None]
+    texts = [
+        " a\t", '"', '""', "a,b", "a\nb", "a\r\nb", "a\r", "\\", '\\"', "#x", "\ufeffx", "ñ", "007", " ", "\0", None
+    ]
     rows = frame(spark, "first string, id int, last string", [(text, n, text) for n, text in enumerate(texts)])
     export = CsvTable(spark, str(tmp_path / "export"))
     export.replace(rows)
