@@ -17,9 +17,11 @@ from headroom.plans.publish import read_published, run_enrich
 from headroom.plans.refresh import daily_refresh
 from headroom.plans.warehouse import Warehouse
 from headroom.runtime import fit_to_one_machine
-from headroom.sources.downloads import read_landing_folder
+from headroom.sources.downloads import LOG_SCHEMA, read_landing_folder
 from headroom.sources.grids import read_workbook
 from headroom.sources.ranges import LOOKBACK_DAYS, MISSING_LIMIT, Scan
+from headroom.streaming.loading import stream_ingest
+from headroom.streaming.runner import read_arrivals
 
 QUERY_PACKAGES = ("plans", "sources", "operators", "functions", "quality", "analytics", "models", "streaming")
 
@@ -57,6 +59,17 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> object:
     return run_ingest(_downloads(spark, args), Warehouse(spark, args.warehouse), args.run_time, _scan(args))
 
 
+def ingest_arrivals(spark: SparkSession, args: argparse.Namespace) -> object:
+    """Load only the downloads that have arrived since the last such run, whatever their day."""
+    if args.landing:
+        log = read_landing_folder(spark, args.landing, streaming=True)
+    else:
+        log = read_arrivals(spark, args.log, LOG_SCHEMA)
+    warehouse = Warehouse(spark, args.warehouse)
+    n_appended = stream_ingest(log, warehouse.location("arrivals_checkpoint"), warehouse, args.run_time)
+    return f"Appended {n_appended} rows"
+
+
 def catch_up(spark: SparkSession, args: argparse.Namespace) -> object:
     """Make up for all daily loads over the dates of the downloads."""
     return f"Appended {catch_up_daily_runs(_downloads(spark, args), Warehouse(spark, args.warehouse))} rows"
@@ -130,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
         "--run-id", help="repeat it after a stop to skip the writes that had finished"
     )
     add(ingest, downloads, warehouse, clock, days)
+    add(ingest_arrivals, downloads, warehouse, clock)
     add(catch_up, downloads, warehouse)
     add(publish, workbooks, warehouse, clock)
     add(compact, warehouse)

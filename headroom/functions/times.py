@@ -4,7 +4,7 @@
 times that fall into a daylight-saving gap. Nothing here does, so any session gives equal results.
 """
 
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,8 +20,9 @@ _FORMATTED_LENGTH = len("yyyy-MM-dd HH:mm:ss")
 
 
 def timestamp_literal(moment: datetime) -> Column:
-    """A ``timestamp_ntz`` constant with the wall-clock reading of ``moment``."""
-    return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+    """A ``timestamp_ntz`` constant. A ``moment`` that has a zone is read on the UTC clock."""
+    naive = moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+    return F.lit(naive.isoformat()).cast("timestamp_ntz")
 
 
 def date_literal(day: date | None) -> Column:

@@ -1,77 +1,85 @@
-"""Resources whose prices break with both their own past and their market."""
+"""Resources whose prices break with both their own past and their region."""
+
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from headroom.functions.times import floor_time
 from headroom.operators.dedup import first_per_key
 from headroom.operators.enrichment import label_summary
 from headroom.operators.joins import lookup_join
-from headroom.operators.series import MARKET, priced_rows, with_resource_key
+from headroom.operators.series import priced_rows, with_resource_key
 from headroom.runtime import checkpoint
 
+# Resources are each other's peers when they are priced in the same region and slot of this length.
+PEER_SLOT = timedelta(minutes=15)
+
 # The least day-to-day variation assumed of a log price, so that a steady past is not all alarm.
 _NOISE_FLOOR = 0.1
 
 
 def score_price_anomalies(
-    stored: DataFrame, dimension: DataFrame, history_days: int = 28, min_history: int = 5, review_score: float = 4.0
+    stored: DataFrame, dimension: DataFrame, history_days: int = 28, min_history: int = 4, alarm_score: float = 4.0
 ) -> DataFrame:
     """One row per resource with a positive price, showing its most unusual day and who runs it.
 
-    ``own_score`` is how many standard deviations that day's log price lay from the resource's
-    last ``history_days``. ``peer_score`` is the same for its premium over the other resources of
-    its market in the same hours. ``anomaly_score`` is the smaller of the two if they point the same
-    way and else 0, so neither a market-wide spike nor a habitually dear plant stands out. It is null
-    for a resource that never had ``min_history`` earlier days with peers. ``n_unusual_days`` counts
-    its days, per market, that reach ``review_score``.
+    ``own_score`` is how many standard deviations that day's log price lay from the resource's last
+    ``history_days`` priced days, allowing for commodity and hour. ``peer_score`` is the same for its
+    premium over its peers. ``anomaly_score`` is the smaller of the two if they point the same way and
+    else 0, so neither a region-wide spike nor a habitually dear plant stands out. It is null for a
+    resource that never had ``min_history`` earlier days with peers. ``n_unusual_days`` counts the
+    days that reach ``alarm_score``.
     """
-    series = ["resource_key", *MARKET]
-    past = Window.partitionBy(*series).orderBy("day_no").rangeBetween(-history_days, -1)
+    resource = Window.partitionBy("resource_key")
+    past = resource.orderBy("price_date").rowsBetween(-history_days, -1)
 
     def standard_score(name: str) -> Column:
         spread = F.sqrt(F.var_samp(name).over(past) + _NOISE_FLOOR**2)
         return F.when(F.count(name).over(past) >= min_history, (F.col(name) - F.avg(name).over(past)) / spread)
 
-    own, peer, score = F.col("own_score"), F.col("peer_score"), F.col("anomaly_score")
+    own, peer, score, level = map(F.col, ("own_score", "peer_score", "anomaly_score", "level"))
     agreed = F.when(own * peer > 0, F.least(F.abs(own), F.abs(peer))).when(own * peer <= 0, 0.0)
-    resource = Window.partitionBy("resource_key")
     days = (
-        _hourly_premiums(stored)
-        .groupBy(*series, "price_date")
-        .agg(F.avg("level").alias("level"), F.avg("premium").alias("premium"))
-        .withColumn("day_no", F.unix_date("price_date"))
-        .repartition("resource_key")
-        .withColumns({"own_score": standard_score("level"), "peer_score": standard_score("premium")})
-        .withColumn("usual_price", F.exp(F.avg("level").over(past)))
+        _with_premium(_slot_levels(stored))
+        .groupBy("resource_key", F.to_date("slot").alias("price_date"))
+        .agg(*[F.avg(name).alias(name) for name in ("level", "excess", "premium")])
+        .withColumns(
+            {
+                "day_price": F.exp(level),
+                "usual_price": F.exp(level - F.col("excess") + F.avg("excess").over(past)),
+                "peer_price": F.exp(level - F.col("premium")),
+                "own_score": standard_score("excess"),
+                "peer_score": standard_score("premium"),
+            }
+        )
         .withColumn("anomaly_score", agreed)
         .withColumn("n_scored_days", F.count(score).over(resource))
-        .withColumn("n_unusual_days", F.count_if(score >= review_score).over(resource))
+        .withColumn("n_unusual_days", F.count_if(score >= alarm_score).over(resource))
+    )
+    worst = first_per_key(days, ["resource_key"], [F.desc_nulls_last(score), F.desc("price_date")])
+    who = ["resource_key", "plant_name", "location", "fuel", "operator_owner"]
+    evidence = ["price_date", "day_price", "usual_price", "peer_price", own, peer]
+    return label_summary(worst, dimension).select(*who, score, "n_scored_days", "n_unusual_days", *evidence)
+
+
+def _slot_levels(stored: DataFrame) -> DataFrame:
+    """Each resource's mean log price per slot as ``level``, and its ``excess`` over the commodity at that hour."""
+    slot = ["resource_key", "region_name", "slot"]
+    quotes = checkpoint(
+        with_resource_key(priced_rows(stored).where(F.col("marginal_price") > 0))
+        .withColumn("slot", floor_time("time_interval", PEER_SLOT))
+        .groupBy(*slot, "commodity_type")
+        .agg(F.avg(F.log("marginal_price")).alias("level"), F.hour("slot").alias("hour"))
     )
-    worst = first_per_key(days, ["resource_key"], [F.desc_nulls_last(score), F.desc("price_date"), *MARKET])
-    return label_summary(worst, dimension).select(
-        "resource_key",
-        "plant_name",
-        "fuel",
-        "operator_owner",
-        score,
-        "n_scored_days",
-        "n_unusual_days",
-        *MARKET,
-        "price_date",
-        F.exp("level").alias("day_price"),
-        "usual_price",
-        F.exp(F.col("level") - F.col("premium")).alias("peer_price"),
-        own,
-        peer,
+    norms = quotes.groupBy("commodity_type", "hour").agg(F.avg("level").alias("norm"))
+    return lookup_join(quotes, norms, ["commodity_type", "hour"]).groupBy(*slot).agg(
+        F.avg("level").alias("level"), F.avg(F.col("level") - F.col("norm")).alias("excess")
     )
 
 
-def _hourly_premiums(stored: DataFrame) -> DataFrame:
-    """Each resource's hourly mean log price, ``level``, and its ``premium`` over the others' mean."""
-    hour = [*MARKET, "price_date", "hour"]
-    rows = with_resource_key(priced_rows(stored).where(F.col("marginal_price") > 0))
-    hourly = rows.withColumn("hour", F.hour("time_interval")).groupBy("resource_key", *hour)
-    levels = checkpoint(hourly.agg(F.avg(F.log("marginal_price")).alias("level")))
-    markets = levels.groupBy(*hour).agg(F.sum("level").alias("total"), F.count("*").alias("n"))
-    others = F.try_divide(F.col("total") - F.col("level"), F.col("n") - 1)
-    return lookup_join(levels, markets, hour).withColumn("premium", F.col("level") - others)
+def _with_premium(levels: DataFrame) -> DataFrame:
+    """Add ``premium``: a resource's excess over the mean excess of its peers, null if it has none."""
+    regions = levels.groupBy("region_name", "slot").agg(F.sum("excess").alias("total"), F.count("*").alias("n"))
+    peers = F.try_divide(F.col("total") - F.col("excess"), F.col("n") - 1)
+    return lookup_join(levels, regions, ["region_name", "slot"]).withColumn("premium", F.col("excess") - peers)

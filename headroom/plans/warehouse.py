@@ -54,4 +54,5 @@ class Warehouse:
     def stamp(self, values: Mapping[str, Column]) -> None:
         """Upsert labels into the metadata table, which is created if need be."""
         metadata = self.metadata.ensure(METADATA_SCHEMA)
-        metadata.replace(upsert_metadata(metadata.read(), values))
+        # The table has one row per label, so a single partition spares the upsert its shuffles.
+        metadata.replace(upsert_metadata(metadata.read().coalesce(1), values))

@@ -36,24 +36,29 @@ def feed_outages(log: DataFrame, missing_limit: int = MISSING_LIMIT) -> DataFram
     ``n_unfetched`` counts the days that were never tried, and ``stops_scan`` marks the runs that
     hide all older files from a lookback.
     """
-    first, last = log.agg(F.min("file_date"), F.max("file_date")).first()
-    calendar = F.sequence(date_literal(first), date_literal(last))
-    days = log.select("feed_id").distinct().withColumn("file_date", F.explode(calendar))
-    is_present = F.col("file_state").eqNullSafe("present")
-    present_so_far = F.count_if(is_present).over(Window.partitionBy("feed_id").orderBy("file_date"))
+    first, last = map(date_literal, log.agg(F.min("file_date"), F.max("file_date")).first())
+    fetched = mark_available(log).select(*FILE_KEY, (F.col("file_state") == "present").alias("is_present"))
+    # An outage is what lies between two present days, so every feed gets one before the log begins.
+    eves = log.select("feed_id", F.date_sub(first, 1), F.lit(True)).distinct()
+    feed = Window.partitionBy("feed_id")
+    last_present = F.max(F.when(F.col("is_present"), F.col("file_date"))).over(feed.orderBy("file_date"))
+    next_present = F.lead("last_present").over(feed.orderBy("last_present"))
+    n_days = F.datediff("last_date", "last_present")
     return (
-        days.join(mark_available(log), list(FILE_KEY), "left")
-        .withColumn("outage", present_so_far)
-        .where(~is_present)
-        .groupBy("feed_id", "outage")
-        .agg(
-            F.min("file_date").alias("first_date"),
-            F.max("file_date").alias("last_date"),
-            F.count("*").cast("int").alias("n_days"),
-            F.count_if(F.col("file_state").isNull()).cast("int").alias("n_unfetched"),
-            (F.count("*") >= missing_limit).alias("stops_scan"),
+        fetched.union(eves)
+        .withColumn("last_present", last_present)
+        .groupBy("feed_id", "last_present")
+        .agg(F.count_if(~F.col("is_present")).cast("int").alias("n_unusable"))
+        .withColumn("last_date", F.coalesce(F.date_sub(next_present, 1), last))
+        .where(n_days > 0)
+        .select(
+            "feed_id",
+            F.date_add("last_present", 1).alias("first_date"),
+            "last_date",
+            n_days.alias("n_days"),
+            (n_days - F.col("n_unusable")).alias("n_unfetched"),
+            (n_days >= missing_limit).alias("stops_scan"),
         )
-        .drop("outage")
     )
 
 

@@ -23,6 +23,7 @@ from headroom.operators.filters import where_computed
 LOG_SCHEMA = (
     "fetch_id bigint, feed_id bigint, file_date date, fetched_at timestamp_ntz, http_status int, body string"
 )
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 FILE_KEY = ("feed_id", "file_date")
 
 # The order in which the records of many files count as one input.
@@ -41,13 +42,14 @@ NULL_TOKENS = (
 MAX_EXTRA_COLUMNS = 20_000
 
 
-def read_landing_folder(spark: SparkSession, path: str, feed_id: int = 0) -> DataFrame:
-    """Present the daily files below ``path`` as a download log.
+def read_landing_folder(spark: SparkSession, path: str, feed_id: int = 0, streaming: bool = False) -> DataFrame:
+    """Present the daily files below ``path`` as a download log, or as a stream of one.
 
     A file belongs to the feed of its ``feed_id=<n>`` folder, if it lies in one, and counts as
-    fetched when it was last modified.
+    fetched when it was last modified. A stream reads each path once, so a file that is fetched
+    again must land in a new subfolder.
     """
-    reader = spark.read.format("binaryFile")
+    reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     files = reader.load(path, pathGlobFilter=f"{FILE_PREFIX}*.csv", recursiveFileLookup=True)
     iso_date = F.regexp_replace("path", rf".*/{FILE_PREFIX}(\d{{4}})(\d\d)(\d\d)\.csv\z", "$1-$2-$3")
     folder_feed = or_null(F.regexp_extract("path", r"/feed_id=(\d+)/", 1)).cast("long")

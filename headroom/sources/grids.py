@@ -30,8 +30,9 @@ def read_grid(spark: SparkSession, path: str) -> DataFrame:
 
     The order of rows is recovered from the files alone. Trailing empty cells are left out.
     """
-    documents = spark.read.schema("value string, sheet_id bigint").text(path, wholetext=True)
-    rows = checkpoint(_document_rows(documents))
+    documents = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    sheet_id = F.regexp_extract("_metadata.file_path", r"/sheet_id=(-?\d+)/[^/]*\z", 1).cast("long")
+    rows = checkpoint(_document_rows(documents.withColumn("sheet_id", sheet_id)))
     numbered = number_across_parts(rows, "file", written_order("file"), "index", ["sheet_id"])
     row_no = (F.col("position") - 1).alias("row_no")
     return numbered.select("sheet_id", row_no, without_trailing_empties("cells").alias("cells"))

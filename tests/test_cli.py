@@ -38,6 +38,18 @@ def test_csv_files_are_loaded_published_and_exported(spark, tmp_path, capsys):
     assert (row["Plant name"], row["marginal_price"], row["ingested_at_utc"]) == ("P", "12.5", "2024-04-30 23:00:00")
 
 
+def test_arriving_csv_files_are_streamed_into_the_price_table(spark, tmp_path, capsys):
+    warehouse = ["--warehouse", str(tmp_path / "warehouse")]
+    for delivery, names in enumerate(["AB", "BC"]):
+        folder = tmp_path / "landing" / str(delivery)
+        folder.mkdir(parents=True)
+        records = [f"4/30/2024 0:05,CLUZ,Dr,GEN,{name},1" for name in names]
+        (folder / "MP_RESERVE_20240430.csv").write_text(csv_body(*records))
+        main(["ingest-arrivals", "--landing", str(tmp_path / "landing"), *warehouse])
+    main(["compact", *warehouse])
+    assert capsys.readouterr().out.splitlines() == ["Appended 2 rows", "Appended 1 rows", "Kept 3 rows"]
+
+
 def test_a_ready_made_query_runs_by_name(spark, tmp_path):
     main(["query", "day_range", dataset("sf0.001"), "--output", str(tmp_path / "days")])
     assert not spark.read.parquet(str(tmp_path / "days")).isEmpty()
