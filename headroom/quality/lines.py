@@ -40,8 +40,8 @@ def _contested_keys(valid: DataFrame, is_contested: Column, *aggregates: Column)
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Every raw line that supplies no clean row, with the reason and the line that won instead.
 
-    Only keys with several lines have a winner to look up, so the lines themselves are shuffled
-    just once they are known to be rejected.
+    Only keys with several lines have a winner to look up. A line that was delivered twice is one
+    line, and does not lose to itself.
     """
     raw_columns = ["line_id", "feed_id", "file_date", *RAW_COLUMNS]
     defect = F.coalesce(*[F.when(F.col(name).isNull(), reason) for name, reason in DEFECTS.items()])

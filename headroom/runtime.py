@@ -40,16 +40,12 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
 
 def fit_to_one_machine(spark: SparkSession) -> None:
     """On a local session, apply those of ``LOCAL_SETTINGS`` that the user has not set."""
-    if _is_local(spark.sparkContext.master):
+    if spark.sparkContext.master.startswith("local"):
         for key, value in LOCAL_SETTINGS.items():
             if spark.conf.get(key, None) is None:
                 spark.conf.set(key, value)
 
 
-def _is_local(master: str) -> bool:
-    return master == "local" or master.startswith("local[")
-
-
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -65,7 +61,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _temporary_folder(master: str) -> str:
-    if not _is_local(master):
+    if not master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="headroom-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -88,15 +88,12 @@ def judge_fetches(log: DataFrame) -> DataFrame:
         {"n_bytes": reply_bytes(), "records": F.when(is_good_reply(), csv_records("body"))}
     )
     headed = split.withColumn("headings", csv_values(F.get("records", 0)))
-
-    def is_broken(record: Column) -> Column:
-        return has_unclosed_quote(record) | (count_fields(record) > F.size("headings"))
-
+    is_too_wide = F.array_max(F.transform("records", count_fields)) > F.size("headings")
     n_records = F.size("records") - 1
     state = (
         F.when(~F.col("http_status").eqNullSafe(200), "failed")
         .when(F.col("n_bytes") <= SHORT_REPLY_BYTES, "short")
-        .when(F.exists("records", is_broken), "malformed")
+        .when(F.exists("records", has_unclosed_quote) | is_too_wide, "malformed")
         .when(n_records < 1, "empty")
         .otherwise("present")
     )

@@ -12,6 +12,8 @@ def spark(tmp_path_factory):
     settings = {
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "3g",
+        # Thousands of tiny queries never run long enough to repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "4",
         # The clocks of this zone skip an hour on 10 March 2024, which must not affect any result.
         "spark.sql.session.timeZone": "America/New_York",
