@@ -12,7 +12,7 @@ from headroom.plans.catch_up import catch_up_daily_runs
 from headroom.plans.dashboard import rebuild_dashboard
 from headroom.plans.exports import SPREADSHEET_CHUNK_ROWS, export_combined_csv, export_for_spreadsheet
 from headroom.plans.ingest import run_ingest
-from headroom.plans.maintenance import compact_prices
+from headroom.plans.maintenance import compact_prices, merge_price_corrections
 from headroom.plans.publish import read_published, run_enrich
 from headroom.plans.refresh import daily_refresh
 from headroom.plans.warehouse import Warehouse
@@ -90,6 +90,13 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> object:
     return report
 
 
+def merge_corrections(spark: SparkSession, args: argparse.Namespace) -> object:
+    """Give stored prices the value of the latest raw line of their key."""
+    warehouse = Warehouse(spark, args.warehouse)
+    commit = merge_price_corrections(warehouse.prices, spark.read.parquet(args.lines), warehouse.table("corrections"))
+    return f"Corrected {commit.n_written} rows"
+
+
 def compact(spark: SparkSession, args: argparse.Namespace) -> object:
     """Rewrite the price table into one folder, with the earliest loaded row of each key."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -146,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     add(ingest_arrivals, downloads, warehouse, clock)
     add(catch_up, downloads, warehouse)
     add(publish, workbooks, warehouse, clock)
+    add(merge_corrections, warehouse).add_argument("--lines", required=True, help="raw price lines in Parquet")
     add(compact, warehouse)
     add(export_downloads, downloads, clock, days, output)
     add(export_published, warehouse, output).add_argument("--rows-per-file", type=int, default=SPREADSHEET_CHUNK_ROWS)

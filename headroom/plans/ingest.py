@@ -46,10 +46,9 @@ def append_unseen(table: PriceTable, clean: DataFrame, tag: str | None = None) -
     not grow with older history.
     """
     table.ensure(clean.schema)
-    day = F.to_date("time_interval")
     with cached(clean) as batch:
-        n_offered, first, last = batch.agg(F.count("*"), F.min(day), F.max(day)).first()
-        return Appended(n_offered, table.append(new_rows_only(batch, table.read_between(first, last)), tag))
+        n_offered, dates = batch.agg(F.count("*"), F.collect_set(F.to_date("time_interval"))).first()
+        return Appended(n_offered, table.append(new_rows_only(batch, table.read_dates(dates)), tag))
 
 
 def run_ingest(
@@ -62,7 +61,7 @@ def run_ingest(
     """
     scan = scan or Scan.lookback(run_time.date())
     prices = warehouse.prices.ensure(CLEAN_SCHEMA)
-    latest_before = _latest_interval(prices, scan.start)
+    latest_before = _latest_interval(prices)
     with cached(scanned_files(log, scan)) as files:
         n_fetched = _count_checked_records(files)
         appended = append_unseen(prices, clean_prices(file_records(files), run_time, RECORD_ORDER), tag)
@@ -80,9 +79,9 @@ def backfill(
     return run_ingest(log, warehouse, run_time, Scan(start, end))
 
 
-def _latest_interval(prices: PriceTable, likely_after: date) -> datetime | None:
-    """The newest stored time. Older dates are read only if the recent ones hold no key."""
-    (recent,) = high_water_mark(prices.read_between(likely_after, date.max)).first()
+def _latest_interval(prices: PriceTable) -> datetime | None:
+    """The newest stored time. Older dates are read only if the newest holds no complete key."""
+    (recent,) = high_water_mark(prices.read_dates(prices.dates()[-1:])).first()
     return recent or high_water_mark(prices.read()).first()[0]
 
 

@@ -4,40 +4,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headroom.layouts import PRICE_KEY
-from headroom.operators.cleaning import finite_lines, keyed_rows
-from headroom.operators.columns import select_columns
+from headroom.operators.cleaning import comparable_keys, finite_lines, keyed_rows
 from headroom.operators.dedup import first_per_key
 from headroom.operators.filters import any_blank
-from headroom.operators.joins import salted_join
+from headroom.operators.joins import lookup_join, salted_join
 from headroom.operators.ordering import storage_order
-from headroom.sources.tables import Commit, Table
+from headroom.sources.tables import Commit, PriceTable, Table
 
 
 def price_corrections(stored: DataFrame, lines: DataFrame) -> DataFrame:
-    """The stored rows, by ``row_id``, whose price differs from the latest raw line of their key."""
+    """The stored rows whose price differs from the latest raw line of their key, with any ``row_id`` they have."""
     latest = first_per_key(finite_lines(lines), PRICE_KEY, [F.desc("fetched_at"), F.desc("line_id")])
     current = latest.select(*PRICE_KEY, F.col("marginal_price").alias("new_price"), "line_id")
     old_price = F.when(~F.isnan("marginal_price"), F.col("marginal_price")).alias("old_price")
-    matched = salted_join(keyed_rows(stored).select("row_id", *PRICE_KEY, old_price), current, PRICE_KEY, "inner")
+    identity = [name for name in ("row_id", *PRICE_KEY) if name in stored.columns]
+    matched = salted_join(keyed_rows(stored).select(*identity, old_price), current, PRICE_KEY, "inner")
     changed = matched.where(~F.col("old_price").eqNullSafe(F.col("new_price")))
-    return changed.select("row_id", *PRICE_KEY, "old_price", "new_price", "line_id")
+    return changed.select(*identity, "old_price", "new_price", "line_id")
 
 
-def merge_price_corrections(prices: Table, lines: DataFrame, corrections: Table) -> Commit:
-    """Apply the publisher's later corrections to a price table that has a ``row_id``.
+def merge_price_corrections(prices: PriceTable, lines: DataFrame, corrections: Table) -> Commit:
+    """Apply the publisher's later corrections, which loads ignore, to the price table.
 
-    The changes of this run replace ``corrections``, whose commit is returned. If there are none,
-    the price table is not rewritten.
+    The changes of this run replace ``corrections``, whose commit is returned. Only the dates on
+    which a price changes are rewritten.
     """
-    stored = prices.read()
-    commit = corrections.replace(price_corrections(stored, lines))
+    commit = corrections.replace(price_corrections(prices.read(), lines))
     if commit.n_written:
-        merged = stored.join(corrections.read().select("row_id", "new_price"), "row_id", "left")
-        corrected = merged.withColumn("marginal_price", F.coalesce("new_price", "marginal_price"))
-        prices.replace(select_columns(corrected, stored.columns))
+        changes = corrections.read()
+        (dates,) = changes.agg(F.collect_set(F.to_date("time_interval"))).first()
+        prices.replace_dates(dates, _corrected(prices.read_dates(dates), changes))
     return commit
 
 
+def _corrected(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored rows at their new prices. Keys are matched in comparable form but stay as written."""
+    comparable = comparable_keys(stored.select(*PRICE_KEY, F.struct("*").alias("row")))
+    merged = lookup_join(comparable, changes.select(*PRICE_KEY, "new_price").distinct(), PRICE_KEY)
+    new_price = F.coalesce("new_price", "marginal_price")
+    return merged.select("row.*", "new_price").withColumn("marginal_price", new_price).drop("new_price")
+
+
 def compact_prices(prices: Table, quarantine: Table) -> Commit:
     """Rewrite a price table with only the first row of each key, and that key in its clean form.
 

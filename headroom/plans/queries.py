@@ -157,7 +157,8 @@ def run_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_price_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge corrected prices into a copy of the price table, and return what changed."""
     warehouse = Warehouse.scratch(spark)
-    prices, corrections = _writable_copy(warehouse, data_dir, "stored_prices"), warehouse.table("corrections")
+    prices, corrections = warehouse.prices, warehouse.table("corrections")
+    prices.replace(load(spark, data_dir, "stored_prices"))
     maintenance.merge_price_corrections(prices, load(spark, data_dir, "price_lines"), corrections)
     return corrections.read()
 

@@ -7,6 +7,7 @@ retention job what it may remove. A table expects one writer at a time.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
@@ -16,11 +17,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from headroom.functions.times import date_literal
 from headroom.operators.columns import align_to_schema
 from headroom.sources.filesystem import Folder
 
-_WRITE_ID = "write_id"
+_WRITE_PREFIX = "write-"
 _DATE = "interval_date"
 
 
@@ -95,11 +95,14 @@ class Table:
 
     def append(self, rows: DataFrame, tag: str | None = None) -> Commit:
         """Add rows, fitted by name to the table's columns. Stored files are not touched."""
-        return self.commit_tagged(tag) or self._write(rows, tag, keep_stored=True)
+        before = self.latest_commit()
+        if before is None:
+            return self._write(rows, before, [], tag)
+        return self._write(align_to_schema(rows, before.columns), before, before.folders, tag)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> Commit:
         """Replace the columns and all rows. ``rows`` may be derived from this very table."""
-        return self.commit_tagged(tag) or self._write(rows, tag, keep_stored=False)
+        return self._write(rows, self.latest_commit(), [], tag)
 
     def record(self, commit: Commit) -> None:
         """Make a write visible. This fails if another writer has committed in the meantime."""
@@ -113,8 +116,9 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced and failed writes, and of any write that is still running."""
-        written = {name for name in Folder(self.spark, self.path).names() if name.startswith(f"{_WRITE_ID}=")}
-        return self._paths(sorted(written.difference(self._required_commit().folders)))
+        in_use = {name.partition("/")[0] for name in self._required_commit().folders}
+        names = Folder(self.spark, self.path).names()
+        return self._paths(name for name in names if name.startswith(_WRITE_PREFIX) and name not in in_use)
 
     def _required_commit(self) -> Commit:
         commit = self.latest_commit()
@@ -122,17 +126,13 @@ class Table:
             raise FileNotFoundError(f"There is no table at {self.path}")
         return commit
 
-    def _write(self, rows: DataFrame, tag: str | None, keep_stored: bool) -> Commit:
-        before = self.latest_commit()
-        kept: list[str] = []
-        if before and keep_stored:
-            kept = before.folders
-            rows = align_to_schema(rows, before.columns)
-        folder = f"{_WRITE_ID}={uuid.uuid4().hex}"
-        counter = Observation()
+    def _write(self, rows: DataFrame, before: Commit | None, kept: list[str], tag: str | None) -> Commit:
+        if tag and before and before.tag == tag:
+            return before
+        folder, counter = f"{_WRITE_PREFIX}{uuid.uuid4().hex}", Observation()
         self._save(self._arrange(rows).observe(counter, F.count("*").alias("n")), f"{self.path}/{folder}")
         n_written = counter.get["n"]
-        written = [folder] if n_written or not keep_stored else []
+        written = self._data_folders(folder) if n_written or not kept else []
         version = before.version + 1 if before else 1
         commit = Commit(version, tag, n_written, written, kept + written, rows.schema.toNullable().jsonValue())
         self.record(commit)
@@ -152,20 +152,33 @@ class Table:
     def _save(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder)
 
+    def _data_folders(self, folder: str) -> list[str]:
+        return [folder]
+
     def _load(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
 
 
 class PriceTable(Table):
-    """A table partitioned by the date of ``time_interval``, so that a load reads only its dates."""
+    """A table partitioned by the date of ``time_interval``.
 
-    def read_between(self, first: date | None, last: date | None) -> DataFrame:
-        """The rows of these dates and those between. Null bounds, as of an empty batch, give none."""
-        commit = self._required_commit()
-        if not commit.folders:
-            return empty_rows(self.spark, commit.columns)
-        dated = self._load_with_date(self._paths(commit.folders), commit.columns)
-        return dated.where(F.col(_DATE).between(date_literal(first), date_literal(last))).drop(_DATE)
+    Loads and corrections list, read and rewrite only the dates that they touch.
+    """
+
+    def dates(self) -> list[date]:
+        """The dates that hold rows, oldest first."""
+        return sorted(set(map(_date_of, self._required_commit().folders)) - {None})
+
+    def read_dates(self, dates: Iterable[date]) -> DataFrame:
+        """The rows of these dates."""
+        commit, wanted = self._required_commit(), set(dates)
+        return self._rows([name for name in commit.folders if _date_of(name) in wanted], commit)
+
+    def replace_dates(self, dates: Iterable[date], rows: DataFrame) -> Commit:
+        """Put ``rows`` in the place of the rows of these dates."""
+        before, replaced = self._required_commit(), set(dates)
+        kept = [name for name in before.folders if _date_of(name) not in replaced]
+        return self._write(align_to_schema(rows, before.columns), before, kept, None)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gathers a quiet date in one file and still splits a busy one over many tasks.
@@ -174,9 +187,12 @@ class PriceTable(Table):
     def _save(self, rows: DataFrame, folder: str) -> None:
         rows.write.partitionBy(_DATE).parquet(folder)
 
-    def _load(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        return self._load_with_date(folders, schema).drop(_DATE)
+    def _data_folders(self, folder: str) -> list[str]:
+        names = Folder(self.spark, f"{self.path}/{folder}").names()
+        return [f"{folder}/{name}" for name in names if name.startswith(_DATE)]
+
 
-    def _load_with_date(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        partitioned = StructType(list(schema)).add(_WRITE_ID, "string").add(_DATE, "date")
-        return self.spark.read.schema(partitioned).option("basePath", self.path).parquet(*folders).drop(_WRITE_ID)
+def _date_of(folder: str) -> date | None:
+    """The date of a partition folder, or ``None`` for that of the rows without a time."""
+    found = re.search(r"=(\d{4}-\d\d-\d\d)$", folder)
+    return date.fromisoformat(found[1]) if found else None

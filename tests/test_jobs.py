@@ -184,7 +184,9 @@ def test_republished_sheets_get_a_header_and_keep_their_extra_columns(spark, war
 
 def test_corrections_are_merged_once_and_survive_a_failed_write(spark, warehouse, stop_before_commit):
     prices, changes = warehouse.prices, warehouse.table("corrections")
-    prices.replace(stored(spark, [{}, {"resource_name": "A ", "marginal_price": None}, {"resource_name": "B"}]))
+    prices.replace(
+        stored(spark, [{}, {"resource_name": "A ", "marginal_price": None}, {"resource_name": "B"}]).drop("row_id")
+    )
     before = rows_of(prices.read())
     schema = "line_id bigint, fetched_at timestamp_ntz, " + ", ".join(f"{name} string" for name in RAW_COLUMNS)
     arrivals = [(1, "2024-04-03", 7), (2, "2024-04-02", 6), (3, "2024-04-04", "inf")]

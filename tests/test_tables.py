@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from headroom.plans.exports import export_for_spreadsheet
 from headroom.runtime import CHECKPOINT_SETTING, scratch_path, shared_folder
 from headroom.sources.csv_files import CsvTable
-from tests.support import at, frame, on, plan_of, rows_of, stored
+from tests.support import at, frame, on, rows_of, stored
 
 
 def csv_files(export):
@@ -65,13 +65,15 @@ def test_two_writers_cannot_commit_the_same_version(spark, warehouse):
         warehouse.table("numbers").record(commit)
 
 
-def test_prices_are_read_by_date(spark, warehouse):
+def test_prices_are_read_and_replaced_by_date(spark, warehouse):
     times = [at("2024-04-01 23:59"), at("2024-04-02"), at("2024-04-03"), None]
     warehouse.prices.append(stored(spark, [{"time_interval": time} for time in times]))
-    one_day = warehouse.prices.read_between(on("2024-04-02"), on("2024-04-02"))
+    assert warehouse.prices.dates() == [on("2024-04-01"), on("2024-04-02"), on("2024-04-03")]
+    one_day = warehouse.prices.read_dates([on("2024-04-02")])
     assert rows_of(one_day, "row_id") == [(1,)]
-    assert "PartitionFilters: [isnotnull(" in plan_of(one_day, "formatted")
-    assert warehouse.prices.read().count() == 4
+    assert len(one_day.inputFiles()) == 1
+    assert warehouse.prices.replace_dates([on("2024-04-02")], one_day.withColumn("row_id", F.lit(9))).n_written == 1
+    assert rows_of(warehouse.prices.read(), "row_id") == [(0,), (2,), (3,), (9,)]
 
 
 def test_awkward_texts_survive_a_csv_export(spark, tmp_path):
