@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from headroom.functions.codes import map_codes
+from headroom.functions.reuse import built_once
 from headroom.functions.text import ColumnOrName, as_column, is_blank, or_empty
 
 
@@ -46,16 +47,19 @@ def missing_names(names: ColumnOrName, required: Iterable[str]) -> Column:
     return F.array_except(text_array(required), names)
 
 
+@built_once
 def leftmost_indexes(names: ColumnOrName, wanted: Iterable[str]) -> Column:
     """For each wanted name, the index from 0 of its first place in ``names``, or -1."""
     return F.array(*[(F.array_position(names, name) - 1).cast("int") for name in wanted])
 
 
-def cells_at(cells: ColumnOrName, indexes: ColumnOrName, names: Iterable[str]) -> dict[str, Column]:
+@built_once
+def cells_at(cells: ColumnOrName, indexes: ColumnOrName, names: Iterable[str]) -> Mapping[str, Column]:
     """The cells that ``leftmost_indexes`` points to, by name. An absent cell is null."""
     return {name: F.get(cells, F.get(indexes, place)) for place, name in enumerate(names)}
 
 
+@built_once
 def is_blank_row(cells: ColumnOrName) -> Column:
     """Whether every cell is null, empty or white space."""
     return F.forall(cells, is_blank)

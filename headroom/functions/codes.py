@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from headroom.functions.reuse import built_once
 from headroom.functions.text import WHITESPACE, ColumnOrName, as_column, title_case
 from headroom.market import BATTERY_MARK, COMMODITY_NAMES, REGION_NAMES
 
@@ -18,6 +19,7 @@ def map_codes(code: ColumnOrName, names: Mapping[str, str], other: Column | None
     return mapped
 
 
+@built_once
 def map_region(code: ColumnOrName) -> Column:
     """The name of a grid region; unknown codes pass through."""
     return map_codes(code, REGION_NAMES)
@@ -28,12 +30,14 @@ def map_commodity(code: ColumnOrName) -> Column:
     return map_codes(code, COMMODITY_NAMES)
 
 
+@built_once
 def commodity_name(code: ColumnOrName) -> Column:
     """A commodity as it is stored: mapped, or else title-cased and stripped; null if blank."""
     unknown = F.btrim(code, F.lit(WHITESPACE))
     return map_codes(code, COMMODITY_NAMES, F.when(unknown != "", title_case(unknown)))
 
 
+@built_once
 def battery_flag(resource_name: ColumnOrName) -> Column:
     """Whether a name carries the battery mark, in any case. A null name does not."""
     return F.coalesce(F.upper(resource_name).contains(BATTERY_MARK), F.lit(False))

@@ -8,6 +8,7 @@ double quote may hold commas, line breaks and doubled quotes; any other quote is
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from headroom.functions.reuse import built_once
 from headroom.functions.text import ColumnOrName, as_column, or_empty
 
 _BYTE_ORDER_MARK = "\ufeff"
@@ -19,6 +20,7 @@ _RECORD = rf'(?:[^"\r\n]++|{_QUOTED_FIELD}|"|\r(?!\n))*+'
 _FIELD = rf'(?:{_QUOTED_FIELD}|(?!"))[^,]*+'
 
 
+@built_once
 def csv_records(document: ColumnOrName, keep_blank: bool = False) -> Column:
     """The records of a document as written, without its byte order mark and line ends."""
     document = as_column(document)
@@ -40,8 +42,10 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), value).otherwise(field)
 
 
-def csv_values(record: Column) -> Column:
+@built_once
+def csv_values(record: ColumnOrName) -> Column:
     """The values of all fields of a record."""
+    record = as_column(record)
     return F.when(record.contains('"'), F.transform(_quoted_fields(record), _unquote)).otherwise(F.split(record, ","))
 
 

@@ -5,11 +5,13 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from headroom.functions.reuse import built_once
 from headroom.functions.text import ColumnOrName, as_column, matches, strip_text
 
 _NUMBER = r"[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|(?i:infinity|inf))"
 
 
+@built_once
 def parse_price(text: ColumnOrName) -> Column:
     """Read a decimal number or an infinity; anything else is null.
 
@@ -19,6 +21,7 @@ def parse_price(text: ColumnOrName) -> Column:
     return F.when(matches(text, _NUMBER), text.try_cast("double"))
 
 
+@built_once
 def is_finite(number: ColumnOrName) -> Column:
     """Whether a number is neither NaN nor infinite, in a form that Parquet scans can push down."""
     number = as_column(number)

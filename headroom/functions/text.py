@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from headroom.functions.reuse import built_once
+
 ColumnOrName = Column | str
 
 # Everything that ``str.strip`` removes; U+3000 is the highest such character.
@@ -19,6 +21,7 @@ def matches(text: ColumnOrName, pattern: str) -> Column:
     return as_column(text).rlike(rf"\A(?:{pattern})\z")
 
 
+@built_once
 def strip_text(text: ColumnOrName) -> Column:
     """Remove outer white space, including the tabs and no-break spaces that ``trim`` leaves."""
     text = as_column(text).cast("string")
@@ -37,22 +40,26 @@ def or_null(text: ColumnOrName) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+@built_once
 def tidy_text(text: ColumnOrName) -> Column:
     """The stripped text, never null."""
     return or_empty(strip_text(text))
 
 
+@built_once
 def is_blank(text: ColumnOrName) -> Column:
     """Whether the text is null, empty or only white space."""
     return tidy_text(text) == ""
 
 
+@built_once
 def resource_key(name: ColumnOrName) -> Column:
     """The form in which names are matched: upper case without any white space, never null."""
     name = or_empty(name)
     return F.upper(F.when(matches(name, "[!-~]*+"), name).otherwise(F.translate(name, WHITESPACE, "")))
 
 
+@built_once
 def title_case(text: ColumnOrName) -> Column:
     """Capitalize every run of letters, so that ``pump_load`` becomes ``Pump_Load``.
 

@@ -9,6 +9,7 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from headroom.functions.reuse import built_once
 from headroom.functions.text import ColumnOrName, as_column, matches, strip_text
 from headroom.market import UTC_OFFSET
 
@@ -19,6 +20,7 @@ _MONTH_FIRST = rf"\d\d?/\d\d?/{_YEAR}(?: (?:1[0-2]|0?[1-9]):\d\d:\d\d [AP]M| \d\
 _FORMATTED_LENGTH = len("yyyy-MM-dd HH:mm:ss")
 
 
+@built_once
 def timestamp_literal(moment: datetime) -> Column:
     """A ``timestamp_ntz`` constant. A ``moment`` that has a zone is read on the UTC clock."""
     naive = moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
@@ -35,6 +37,7 @@ def duration(span: timedelta) -> Column:
     return F.make_dt_interval(secs=F.lit(span.total_seconds()))
 
 
+@built_once
 def parse_timestamp(text: ColumnOrName) -> Column:
     """Read a time to the second; anything unknown or impossible is null.
 
@@ -72,6 +75,7 @@ def elapsed_seconds(time: ColumnOrName, since: datetime = datetime.min) -> Colum
     return (as_column(time) - timestamp_literal(since)).cast("long")
 
 
+@built_once
 def floor_time(time: ColumnOrName, step: timedelta) -> Column:
     """Cut a time down to a multiple of ``step``, which must be whole seconds."""
     seconds = elapsed_seconds(time)

@@ -26,16 +26,15 @@ def standardize_prices(lines: DataFrame) -> DataFrame:
     Column names may be in any case. A value that cannot be read becomes null; no row is dropped.
     """
     lines = require_columns(lowercase_columns(lines), RAW_COLUMNS, "the raw lines")
-    raw = {name: F.col(name).cast("string") for name in RAW_COLUMNS}
     return lines.withColumns(
         {
-            "time_interval": parse_timestamp(raw["time_interval"]),
-            "region_name": map_region(raw["region_name"]),
-            "commodity_type": commodity_name(raw["commodity_type"]),
-            "resource_type": title_case(raw["resource_type"]),
-            "resource_name": or_null(strip_text(raw["resource_name"])),
-            "marginal_price": parse_price(raw["marginal_price"]),
-            "is_battery": battery_flag(raw["resource_name"]),
+            "time_interval": parse_timestamp("time_interval"),
+            "region_name": map_region("region_name"),
+            "commodity_type": commodity_name("commodity_type"),
+            "resource_type": title_case("resource_type"),
+            "resource_name": or_null(strip_text("resource_name")),
+            "marginal_price": parse_price("marginal_price"),
+            "is_battery": battery_flag("resource_name"),
         }
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from headroom.functions.reuse import built_once
 from headroom.layouts import DISPLAY_NAMES, LOOKUP_ALIASES
 
 
@@ -19,14 +20,10 @@ class MissingColumnsError(ValueError):
         self.missing = list(missing)
 
 
-def quoted(name: str) -> str:
-    """A column name in a form that Spark takes literally, even if it holds dots or backticks."""
-    return "`" + name.replace("`", "``") + "`"
-
-
+@built_once
 def named(name: str) -> Column:
-    """The column with exactly this name."""
-    return F.col(quoted(name))
+    """The column with exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def require_columns(rows: DataFrame, names: Iterable[str], what: str = "the table") -> DataFrame:
@@ -64,7 +61,7 @@ def canonicalize_columns(rows: DataFrame, aliases: Mapping[str, str] = LOOKUP_AL
 
 def select_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Keep exactly these columns, in this order."""
-    return require_columns(rows, names).select(*map(quoted, names))
+    return require_columns(rows, names).select(*map(named, names))
 
 
 def drop_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -86,15 +83,18 @@ def reorder_columns(rows: DataFrame, preferred: Sequence[str]) -> DataFrame:
     """Move the preferred columns that exist to the front; the others keep their order."""
     place = {name: index for index, name in enumerate(preferred)}
     ordered = sorted(rows.columns, key=lambda name: place.get(name, len(place)))
-    return rows.select(*map(quoted, ordered))
+    return rows.select(*map(named, ordered))
 
 
 def align_to_schema(rows: DataFrame, target: StructType) -> DataFrame:
     """Fit rows to another table by name. Texts they lack are empty, other values null."""
+    types = {field.name: field.dataType for field in rows.schema}
 
     def fitted(field: StructField) -> Column:
-        filler = F.lit("" if isinstance(field.dataType, StringType) else None)
-        value = named(field.name) if field.name in rows.columns else filler
+        if types.get(field.name) == field.dataType:
+            return named(field.name)
+        filler = "" if isinstance(field.dataType, StringType) else None
+        value = named(field.name) if field.name in types else F.lit(filler)
         return value.cast(field.dataType).alias(field.name)
 
     return rows.select(*map(fitted, target.fields))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headroom.functions.text import is_blank
-from headroom.operators.columns import named, quoted
+from headroom.operators.columns import named
 
 
 def where_computed(rows: DataFrame, computed: Sequence[str], condition: Column) -> DataFrame:
@@ -19,8 +19,8 @@ def where_computed(rows: DataFrame, computed: Sequence[str], condition: Column)
     of one or no row filters just as well, and nothing is pushed through that.
     """
     survivor = F.inline(F.when(condition, F.array(F.struct(*computed))))
-    others = [quoted(name) for name in rows.columns if name not in computed]
-    return rows.select(*others, survivor).select(*map(quoted, rows.columns))
+    others = [named(name) for name in rows.columns if name not in computed]
+    return rows.select(*others, survivor).select(*map(named, rows.columns))
 
 
 def all_present(names: Sequence[str]) -> Column:

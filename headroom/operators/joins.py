@@ -70,12 +70,8 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 def _row_bytes(schema: StructType) -> Column:
     """A row's size in a hash table: a slot per field, plus the text of those that vary in length."""
     varying = (StringType, ArrayType, MapType, StructType)
-    lengths = (
-        F.coalesce(F.octet_length(named(field.name).cast("string")), F.lit(0))
-        for field in schema
-        if isinstance(field.dataType, varying)
-    )
-    return sum(lengths, F.lit(16 * (len(schema) + 1)).cast("long"))
+    texts = [named(field.name).cast("string") for field in schema if isinstance(field.dataType, varying)]
+    return F.octet_length(F.concat_ws("", *texts)) + 16 * (len(schema) + 1)
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from headroom.functions.cells import cells_at, leftmost_indexes, text_array, unique_names
 from headroom.functions.csv_text import count_fields, csv_records, csv_values, has_unclosed_quote
+from headroom.functions.reuse import built_once
 from headroom.functions.text import or_null
 from headroom.layouts import RAW_COLUMNS
 from headroom.market import FILE_PREFIX
@@ -63,11 +64,13 @@ def read_landing_folder(spark: SparkSession, path: str, feed_id: int = 0, stream
     ).where(F.col("file_date").isNotNull())
 
 
+@built_once
 def reply_bytes() -> Column:
     """The size of a reply in UTF-8, 0 after a timeout."""
     return F.coalesce(F.octet_length("body"), F.lit(0)).cast("long")
 
 
+@built_once
 def is_good_reply() -> Column:
     """Whether a fetch succeeded with a body that is long enough to be a file."""
     return F.col("http_status").eqNullSafe(200) & (reply_bytes() > SHORT_REPLY_BYTES)
@@ -84,22 +87,27 @@ def judge_fetches(log: DataFrame) -> DataFrame:
     ``file_state`` is ``failed``, ``short``, ``malformed``, ``empty`` or ``present``; ``n_rows``
     counts the records of present files.
     """
-    split = log.withColumns(
-        {"n_bytes": reply_bytes(), "records": F.when(is_good_reply(), csv_records("body"))}
+    n_rows = F.when(F.col("file_state") == "present", F.size("records") - 1)
+    return (
+        log.withColumns({"n_bytes": reply_bytes(), "records": F.when(is_good_reply(), csv_records("body"))})
+        .withColumn("header", F.get("records", 0))
+        .withColumn("headings", csv_values("header"))
+        .withColumn("file_state", _file_state())
+        .withColumns({"n_rows": n_rows.cast("long"), "records": F.slice("records", 2, n_rows)})
+        .drop("body", "header")
     )
-    headed = split.withColumn("headings", csv_values(F.get("records", 0)))
+
+
+@built_once
+def _file_state() -> Column:
     is_too_wide = F.array_max(F.transform("records", count_fields)) > F.size("headings")
-    n_records = F.size("records") - 1
-    state = (
+    return (
         F.when(~F.col("http_status").eqNullSafe(200), "failed")
         .when(F.col("n_bytes") <= SHORT_REPLY_BYTES, "short")
         .when(F.exists("records", has_unclosed_quote) | is_too_wide, "malformed")
-        .when(n_records < 1, "empty")
+        .when(F.size("records") < 2, "empty")
         .otherwise("present")
     )
-    n_rows = F.when(F.col("file_state") == "present", n_records)
-    judged = headed.withColumn("file_state", state).drop("body")
-    return judged.withColumns({"n_rows": n_rows.cast("long"), "records": F.slice("records", 2, n_rows)})
 
 
 def mark_available(log: DataFrame) -> DataFrame:
@@ -146,10 +154,14 @@ def _records(files: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> D
     # Every file has a record. The outer form keeps Catalyst from parsing it again to check that.
     records = located.select(*keep, "indexes", F.posexplode_outer("records").alias("index", "record"))
     line_no = (F.col("index") + 1).cast("long").alias("line_no")
-    values = F.transform(csv_values(F.col("record")), lambda value: F.when(~value.isin(*NULL_TOKENS), value))
-    split = records.select(*keep, line_no, "indexes", values.alias("values"))
-    fields = cells_at("values", "indexes", columns)
-    return split.select(*keep, "line_no", *[field.alias(name) for name, field in fields.items()])
+    split = records.select(*keep, line_no, "indexes", _known_values("record").alias("values"))
+    fields = cells_at("values", "indexes", columns).values()
+    return split.select(*keep, "line_no", *fields).toDF(*keep, "line_no", *columns)
+
+
+@built_once
+def _known_values(record: str) -> Column:
+    return F.transform(csv_values(record), lambda value: F.when(~value.isin(*NULL_TOKENS), value))
 
 
 def read_daily_csv(log: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def read_workbook(spark: SparkSession, path: str, book_id: int = 0) -> DataFrame
 def _document_rows(documents: DataFrame) -> DataFrame:
     records = F.posexplode(csv_records("value", keep_blank=True)).alias("index", "record")
     rows = documents.select("*", F.col("_metadata.file_name").alias("file")).select("*", records)
-    return rows.withColumn("cells", csv_values(F.col("record"))).drop("value", "record")
+    return rows.withColumn("cells", csv_values("record")).drop("value", "record")
 
 
 def fit_row_width(grid: DataFrame, width: Column | int) -> DataFrame:

@@ -6,6 +6,7 @@ table. A failed write is therefore never read. Nothing is deleted; ``unused_fold
 retention job what it may remove. A table expects one writer at a time.
 """
 
+import functools
 import json
 import re
 import uuid
@@ -57,11 +58,12 @@ class Table:
         self.spark = spark
         self.path = path
         self._commits = Folder(spark, f"{path}/_commits")
+        self._read_note = functools.lru_cache(maxsize=1)(self._commits.read_text)
 
     def latest_commit(self) -> Commit | None:
         """The commit that is in force, or ``None`` if the table does not exist."""
         notes = [name for name in self._commits.names() if name.endswith(".json")]
-        return Commit(**json.loads(self._commits.read_text(notes[-1]))) if notes else None
+        return Commit(**json.loads(self._read_note(notes[-1]))) if notes else None
 
     def commit_tagged(self, tag: str | None) -> Commit | None:
         """The latest commit, if it carries this tag."""
