@@ -11,9 +11,14 @@ from headroom.operators.joins import lookup_join
 from headroom.runtime import scratch_table
 
 
+def _sort(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
+    """Sort, breaking the last ties by input partition so that a mass of copies is not one task's work."""
+    return rows.withColumn("_source", F.spark_partition_id()).orderBy(*order, "_source").drop("_source")
+
+
 def sort_for_ingest(rows: DataFrame, input_order: Sequence[str]) -> DataFrame:
     """Sort by time, then region, nulls last; equal rows keep their input order."""
-    return rows.orderBy(F.asc_nulls_last("time_interval"), F.asc_nulls_last("region_name"), *input_order)
+    return _sort(rows, F.asc_nulls_last("time_interval"), F.asc_nulls_last("region_name"), *input_order)
 
 
 def storage_order(stored: DataFrame) -> list[str]:
@@ -40,7 +45,7 @@ def sort_for_publish(rows: DataFrame, then_by: Sequence[ColumnOrName] = ()) -> D
     """Sort in ``publish_order``. A table without a time column is left as it is."""
     if "time_interval" not in rows.columns:
         return rows
-    return rows.orderBy(*publish_order(rows), *then_by)
+    return _sort(rows, *publish_order(rows), *then_by)
 
 
 def first_n_sorted(rows: DataFrame, column: str, n: int) -> DataFrame:

@@ -26,7 +26,8 @@ def near_matches(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     index = _deletion_signatures(candidates.where(length <= _LONGEST_SHORT_TEXT)).union(
         _segment_signatures(candidates.where(length > _LONGEST_SHORT_TEXT), slack=0)
     )
-    pairs = probes.join(index.toDF("candidate", "signature"), "signature")
+    # Catalyst's size estimates ignore how many signatures a text has, so it must not choose a broadcast.
+    pairs = probes.join(index.toDF("candidate", "signature").hint("merge"), "signature")
     distance = F.levenshtein("text", "candidate", MAX_EDITS)
     return pairs.where(distance >= 0).select("text", "candidate").distinct().withColumn("distance", distance)
 

@@ -10,19 +10,22 @@ from datetime import datetime, time, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from headroom.functions.times import duration
+from headroom.functions.times import date_literal, duration
 from headroom.layouts import CLEAN_SCHEMA
 from headroom.operators.cleaning import clean_prices
 from headroom.operators.metadata import load_stamp
 from headroom.plans.ingest import append_unseen
 from headroom.plans.warehouse import Warehouse
 from headroom.runtime import cached
-from headroom.sources.downloads import FILE_KEY, RECORD_ORDER, file_records, judge_fetches, latest_fetches
+from headroom.sources.downloads import FILE_KEY, RECORD_ORDER, file_records, assess_fetches, latest_fetches
 from headroom.sources.ranges import LOOKBACK_DAYS, MISSING_LIMIT, before_first_gap
 
 # The daily load is due this long after midnight UTC.
 DAILY_RUN_AT = timedelta(hours=23)
 
+# Of the fetches of a file that one load is the first to see, only the latest can ever count.
+_VERSION_KEY = [*FILE_KEY, "seen_from"]
+
 
 def catch_up_daily_runs(log: DataFrame, warehouse: Warehouse, run_at: timedelta = DAILY_RUN_AT) -> int:
     """Leave the price table as one load on each date of the log would, and count the rows added.
@@ -41,8 +44,8 @@ def catch_up_daily_runs(log: DataFrame, warehouse: Warehouse, run_at: timedelta
     fetch_date = F.to_date("fetched_at")
     missed_todays_run = F.col("fetched_at") > time_of_run(fetch_date)
     visible = log.withColumn("seen_from", F.date_add(fetch_date, missed_todays_run.cast("int")))
-    with cached(judge_fetches(latest_fetches(visible, [*FILE_KEY, "seen_from"]))) as fetches:
-        reached = fetches.join(_first_reaching_runs(fetches, F.lit(last_run)), "fetch_id")
+    with cached(assess_fetches(latest_fetches(visible, _VERSION_KEY))) as fetches:
+        reached = fetches.join(_first_reaching_runs(fetches, date_literal(last_run)), _VERSION_KEY)
         records = file_records(reached, [*FILE_KEY, "run_date"])
         clean = clean_prices(records, time_of_run(F.col("run_date")), RECORD_ORDER, load_order=["run_date"])
         appended = append_unseen(prices, clean)
@@ -59,8 +62,7 @@ def _first_reaching_runs(fetches: DataFrame, last_run: Column) -> DataFrame:
     superseded_on = F.lead("seen_from").over(Window.partitionBy(*FILE_KEY).orderBy("seen_from"))
     leaves_lookback_on = F.date_add("file_date", LOOKBACK_DAYS)
     spans = fetches.select(
-        *FILE_KEY,
-        "fetch_id",
+        *_VERSION_KEY,
         "file_state",
         F.greatest("seen_from", "file_date").alias("first"),
         F.least(F.date_sub(F.least(superseded_on, leaves_lookback_on), 1), last_run).alias("last"),
@@ -68,4 +70,4 @@ def _first_reaching_runs(fetches: DataFrame, last_run: Column) -> DataFrame:
     usable = spans.where((F.col("file_state") == "present") & (F.col("first") <= F.col("last")))
     offered = usable.withColumn("run_date", F.explode(F.sequence("first", "last")))
     reached = before_first_gap(offered, ["feed_id", "run_date"], F.col("run_date"), F.lit(MISSING_LIMIT))
-    return reached.groupBy("fetch_id").agg(F.min("run_date").alias("run_date"))
+    return reached.groupBy(*_VERSION_KEY).agg(F.min("run_date").alias("run_date"))

@@ -1,12 +1,12 @@
 -- Every record that each daily load reads, load by load.
--- uses: judged_fetches, usable_records
+-- uses: assessed_fetches, usable_records
 WITH runs AS (
     SELECT unnest(generate_series(min(fetched_at::DATE), max(fetched_at::DATE), INTERVAL 1 DAY)) + INTERVAL 23 HOUR
         AS run_time
     FROM daily_files
 ), present AS (
     SELECT run_time, feed_id, file_date, fetch_id
-    FROM runs JOIN judged_fetches ON fetched_at <= run_time AND file_date BETWEEN run_time::DATE - 29 AND run_time::DATE
+    FROM runs JOIN assessed_fetches ON fetched_at <= run_time AND file_date BETWEEN run_time::DATE - 29 AND run_time::DATE
     QUALIFY row_number() OVER (PARTITION BY run_time, feed_id, file_date ORDER BY fetched_at DESC, fetch_id DESC) = 1
         AND file_state = 'present'
 ), outage_starts AS (

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headroom.functions.cells import missing_names
-from headroom.functions.times import date_literal, hour_start
+from headroom.functions.times import date_literal
 from headroom.layouts import RAW_COLUMNS
 from headroom.operators.joins import lookup_join
-from headroom.operators.ordering import max_before
+from headroom.operators.ordering import number_rows
 from headroom.runtime import checkpoint
 from headroom.sources.downloads import FILE_KEY, is_good_reply, lowered_headings, mark_available, present_files
 from headroom.sources.ranges import MISSING_LIMIT
@@ -99,8 +99,10 @@ def file_revisions(log: DataFrame) -> DataFrame:
 
 def _successive_fetches(log: DataFrame) -> DataFrame:
     """Each good fetch that follows another of the same file, with its ``previous_fetch_id``."""
-    arrival = ["fetched_at", "fetch_id"]
-    fetches = checkpoint(log.where(is_good_reply()).select(*FILE_KEY, *arrival).distinct())
-    linked = max_before(fetches, F.struct(*arrival), "previous", arrival, hour_start("fetched_at"), FILE_KEY)
-    previous_fetch_id = F.col("previous.fetch_id").alias("previous_fetch_id")
-    return linked.where(F.col("previous").isNotNull()).select("fetch_id", *FILE_KEY, previous_fetch_id)
+    order = [*FILE_KEY, "fetched_at", "fetch_id"]
+    fetches = number_rows(log.where(is_good_reply()).select(*order).distinct(), order)
+    # Joining on the next position, unlike a lag, does not gather one file's fetches in one task.
+    predecessors = fetches.select(
+        *FILE_KEY, (F.col("position") + 1).alias("position"), F.col("fetch_id").alias("previous_fetch_id")
+    )
+    return fetches.join(predecessors, [*FILE_KEY, "position"]).select("fetch_id", *FILE_KEY, "previous_fetch_id")

@@ -46,11 +46,11 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
     raw_columns = ["line_id", "feed_id", "file_date", *RAW_COLUMNS]
     defect = F.coalesce(*[F.when(F.col(name).isNull(), reason) for name, reason in DEFECTS.items()])
     standardized = standardize_prices(lines.withColumn("raw", F.struct(*raw_columns)))
-    judged = checkpoint(standardized.select("raw", "line_id", "region_name", *PRICE_KEY, defect.alias("defect")))
+    assessed = checkpoint(standardized.select("raw", "line_id", "region_name", *PRICE_KEY, defect.alias("defect")))
     winner = F.min(_precedence())["line_id"].alias("winner")
-    winners = _contested_keys(judged.where(F.col("defect").isNull()), _varies("line_id"), winner)
+    winners = _contested_keys(assessed.where(F.col("defect").isNull()), _varies("line_id"), winner)
     return (
-        lookup_join(judged, winners, PRICE_KEY)
+        lookup_join(assessed, winners, PRICE_KEY)
         .where(F.col("defect").isNotNull() | (F.col("winner") != F.col("line_id")))
         .select(
             "raw.*",

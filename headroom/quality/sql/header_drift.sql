@@ -1,4 +1,4 @@
--- uses: judged_fetches, present_files
+-- uses: assessed_fetches, present_files
 SELECT feed_id, array_to_string(headings, '|') AS header_text, n_files, first_date, last_date,
     coalesce(array_to_string(missing, ','), '') AS missing_columns, (len(headings) - 6 + len(missing))::INT AS n_extra
 FROM (
@@ -11,7 +11,7 @@ FROM (
     ] AS missing
     FROM (
         SELECT feed_id, headings, count(*) AS n_files, min(file_date) AS first_date, max(file_date) AS last_date
-        FROM judged_fetches SEMI JOIN present_files USING (fetch_id)
+        FROM assessed_fetches SEMI JOIN present_files USING (fetch_id)
         GROUP BY ALL
     )
 )

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Spark's defaults suit remote storage. On a local disk they leave an input of a few megabytes to
-# a single core, and start a job to list a few dozen folders.
+# Spark's defaults suit a cluster. On one machine they shuffle into hundreds of partitions, leave an
+# input of a few megabytes to a single core, and start a job to list a few dozen folders.
 LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
@@ -27,7 +28,6 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
     """A session for one machine. On a cluster, use the session that ``spark-submit`` provides."""
     defaults = {
         "spark.driver.memory": "8g",
-        "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.enabled": "false",

@@ -81,7 +81,7 @@ def latest_fetches(log: DataFrame, per: Sequence[str] = FILE_KEY) -> DataFrame:
     return first_per_key(log, per, [F.desc("fetched_at"), F.desc("fetch_id")])
 
 
-def judge_fetches(log: DataFrame) -> DataFrame:
+def assess_fetches(log: DataFrame) -> DataFrame:
     """Replace each body by its ``headings`` and data ``records``, and say whether it is usable.
 
     ``file_state`` is ``failed``, ``short``, ``malformed``, ``empty`` or ``present``; ``n_rows``
@@ -112,13 +112,13 @@ def _file_state() -> Column:
 
 def mark_available(log: DataFrame) -> DataFrame:
     """The verdict on every feed and day, by its latest fetch."""
-    judged = judge_fetches(latest_fetches(log))
-    return judged.select(*FILE_KEY, "fetch_id", "n_bytes", "file_state", "n_rows")
+    assessed = assess_fetches(latest_fetches(log))
+    return assessed.select(*FILE_KEY, "fetch_id", "n_bytes", "file_state", "n_rows")
 
 
 def usable_fetches(log: DataFrame) -> DataFrame:
-    """The fetches that ``judge_fetches`` finds present."""
-    return where_computed(judge_fetches(log), ["file_state"], F.col("file_state") == "present")
+    """The fetches that ``assess_fetches`` finds present."""
+    return where_computed(assess_fetches(log), ["file_state"], F.col("file_state") == "present")
 
 
 def present_files(log: DataFrame) -> DataFrame:

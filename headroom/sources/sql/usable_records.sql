@@ -1,5 +1,5 @@
 -- The raw fields of every fetch that is present, whether or not it is the latest.
--- uses: fetched_records, judged_fetches
+-- uses: fetched_records, assessed_fetches
 SELECT fetch_id, fetched_at, feed_id, file_date, line_no,
     known[list_position(names, 'time_interval')] AS time_interval,
     known[list_position(names, 'region_name')] AS region_name,
@@ -15,6 +15,6 @@ FROM (
         ) THEN cell END
         FOR cell IN cells
     ] AS known
-    FROM judged_fetches JOIN fetched_records USING (fetch_id)
+    FROM assessed_fetches JOIN fetched_records USING (fetch_id)
     WHERE file_state = 'present' AND line_no > 0
 )

@@ -110,7 +110,7 @@ def test_a_landing_folder_reads_like_a_download_log(spark, tmp_path):
         ([[HEADINGS[:3], *[[]] * 9, HEADINGS, ["A"]]], (0, 0, 3, "no_table", "location,fuel,operator_owner")),
     ],
 )
-def test_the_best_tab_is_chosen_and_judged(spark, tabs, expected):
+def test_the_best_tab_is_chosen_and_assessed(spark, tabs, expected):
     verdicts = workbooks.workbook_verdicts(workbooks.best_tabs(workbook(spark, *tabs)))
     assert rows_of(verdicts, "tab_index", "header_row", "score", "verdict", "missing_columns") == [expected]
 

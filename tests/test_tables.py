@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from headroom.plans.exports import export_for_spreadsheet
-from headroom.runtime import CHECKPOINT_SETTING, scratch_path, shared_folder
+from headroom.runtime import CHECKPOINT_SETTING, measured_checkpoint, scratch_path, shared_folder
 from headroom.sources.csv_files import CsvTable
 from tests.support import at, frame, on, rows_of, stored
 
@@ -98,8 +98,12 @@ def test_spreadsheet_chunks_are_bounded_ordered_and_safe(spark, tmp_path):
     assert csv_files(export_for_spreadsheet(rows.limit(0), ["row_id"], str(tmp_path))) == [[rows.columns]]
 
 
-def test_scratch_paths_lie_in_the_configured_folder(spark):
-    assert spark.conf.get(CHECKPOINT_SETTING) in scratch_path(spark, "test")
+def test_intermediate_results_are_files_in_the_configured_folder(spark, configure, tmp_path):
+    configure(CHECKPOINT_SETTING, str(tmp_path))
+    assert str(tmp_path) in scratch_path(spark, "test")
+    saved, total = measured_checkpoint(spark.range(4), F.sum("id"))
+    assert (total, saved.count()) == (6, 4)
+    assert list(tmp_path.glob("*/rdd-*/part-*"))
 
 
 def test_a_cluster_must_name_a_shared_folder():
