@@ -5,7 +5,7 @@ a fetch can add anything from it, so that load is worked out for every fetch, an
 the earliest load that brings it.
 """
 
-from datetime import datetime, time, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from headroom.operators.cleaning import clean_prices
 from headroom.operators.metadata import load_stamp
 from headroom.plans.ingest import append_unseen
 from headroom.plans.warehouse import Warehouse
-from headroom.runtime import cached
+from headroom.runtime import cached, checkpoint
 from headroom.sources.downloads import FILE_KEY, RECORD_ORDER, file_records, assess_fetches, latest_fetches
 from headroom.sources.ranges import LOOKBACK_DAYS, MISSING_LIMIT, before_first_gap
 
@@ -34,25 +34,52 @@ def catch_up_daily_runs(log: DataFrame, warehouse: Warehouse, run_at: timedelta
     and skips stored keys, so the job can be started again after a stop or when the log has grown.
     """
     prices = warehouse.prices.ensure(CLEAN_SCHEMA)
-    (last_run,) = log.agg(F.max(F.to_date("fetched_at"))).first()
+    last_run = _last_run_date(log)
     if last_run is None:
         return 0
-
-    def time_of_run(run_date: Column) -> Column:
-        return run_date.cast("timestamp_ntz") + duration(run_at)
-
-    fetch_date = F.to_date("fetched_at")
-    missed_todays_run = F.col("fetched_at") > time_of_run(fetch_date)
-    visible = log.withColumn("seen_from", F.date_add(fetch_date, missed_todays_run.cast("int")))
-    with cached(assess_fetches(latest_fetches(visible, _VERSION_KEY))) as fetches:
+    with cached(_file_versions(log, run_at)) as fetches:
         reached = fetches.join(_first_reaching_runs(fetches, date_literal(last_run)), _VERSION_KEY)
         records = file_records(reached, [*FILE_KEY, "run_date"])
-        clean = clean_prices(records, time_of_run(F.col("run_date")), RECORD_ORDER, load_order=["run_date"])
-        appended = append_unseen(prices, clean)
+        run_time = _time_of_run(F.col("run_date"), run_at)
+        appended = append_unseen(prices, clean_prices(records, run_time, RECORD_ORDER, load_order=["run_date"]))
     warehouse.stamp(load_stamp(datetime.combine(last_run, time()) + run_at))
     return appended.commit.n_written
 
 
+def unreached_files(log: DataFrame, run_at: timedelta = DAILY_RUN_AT) -> DataFrame:
+    """The usable files whose latest version no daily load has read, with the ``reason``.
+
+    A file that came ``too_late`` for the lookback needs a backfill. So does one ``behind_outage``,
+    unless the gap is filled in time. One that is ``not_due`` has not met a load yet.
+    """
+    last_run = date_literal(_last_run_date(log))
+    fetches = checkpoint(_file_versions(log, run_at).drop("headings", "records"))
+    usable = latest_fetches(fetches).where(F.col("file_state") == "present")
+    reason = (
+        F.when(F.datediff("seen_from", "file_date") >= LOOKBACK_DAYS, "too_late")
+        .when(F.greatest("seen_from", "file_date") > last_run, "not_due")
+        .otherwise("behind_outage")
+    )
+    unreached = usable.join(_first_reaching_runs(fetches, last_run), _VERSION_KEY, "left_anti")
+    return unreached.select(*FILE_KEY, "fetch_id", "fetched_at", "n_rows", reason.alias("reason"))
+
+
+def _last_run_date(log: DataFrame) -> date | None:
+    return log.agg(F.max(F.to_date("fetched_at"))).first()[0]
+
+
+def _time_of_run(run_date: Column, run_at: timedelta) -> Column:
+    return run_date.cast("timestamp_ntz") + duration(run_at)
+
+
+def _file_versions(log: DataFrame, run_at: timedelta) -> DataFrame:
+    """The assessed fetches that can count, with ``seen_from``, the date of the first load after them."""
+    fetch_date = F.to_date("fetched_at")
+    missed_todays_run = F.col("fetched_at") > _time_of_run(fetch_date, run_at)
+    visible = log.withColumn("seen_from", F.date_add(fetch_date, missed_todays_run.cast("int")))
+    return assess_fetches(latest_fetches(visible, _VERSION_KEY))
+
+
 def _first_reaching_runs(fetches: DataFrame, last_run: Column) -> DataFrame:
     """``run_date`` of the first load that reads each fetch; a fetch that none reads has no row.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from headroom.operators.queries import dedup_dimension
 from headroom.operators.series import price_series
+from headroom.plans import catch_up
 from headroom.plans.queries import workbook_dimension
 from headroom.plans.warehouse import Warehouse
 from headroom.quality import feeds, freshness, lines, lookup, sheets
@@ -26,6 +27,11 @@ def file_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.file_revisions(load(spark, data_dir, "daily_files"))
 
 
+def unreached_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable files that the daily schedule never read, and why."""
+    return catch_up.unreached_files(load(spark, data_dir, "daily_files"))
+
+
 def quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every raw line that cleaning discards to a quarantine table, with the reason, and return it."""
     quarantine = Warehouse.scratch(spark).table("quarantined_lines")

@@ -1,15 +1,16 @@
 """Grids: spreadsheet contents as rows of ``row_no`` and ``cells``, with no header assumed."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headroom.functions.cells import fit_width, without_trailing_empties
+from headroom.functions.cells import fit_width, text_array, without_trailing_empties
 from headroom.functions.csv_text import csv_record, csv_records, csv_values
 from headroom.functions.text import or_empty
 from headroom.operators.columns import unique_columns
 from headroom.operators.filters import drop_blank_rows
-from headroom.operators.joins import lookup_join
-from headroom.operators.ordering import number_across_parts, number_rows, written_order
+from headroom.operators.ordering import number_across_parts, written_order
 from headroom.runtime import checkpoint
 
 
@@ -41,11 +42,13 @@ def read_grid(spark: SparkSession, path: str) -> DataFrame:
 def read_workbook(spark: SparkSession, path: str, book_id: int = 0) -> DataFrame:
     """Read a folder with one CSV file per tab as a workbook. Tabs are ordered by file name."""
     documents = spark.read.text(path, wholetext=True, pathGlobFilter="*.csv")
-    tabs = number_rows(documents.select(F.col("_metadata.file_name").alias("file")), ["file"])
-    return lookup_join(_document_rows(documents), tabs, ["file"]).select(
+    files = sorted((uri.rpartition("/")[2] for uri in documents.inputFiles()), key=unquote)
+    tab_index = (F.array_position(text_array(files), F.col("file")) - 1).cast("int")
+    tab_names = text_array(unquote(file).removesuffix(".csv") for file in files)
+    return _document_rows(documents).select(
         F.lit(book_id).cast("long").alias("book_id"),
-        (F.col("position") - 1).cast("int").alias("tab_index"),
-        F.url_decode(F.regexp_replace(F.replace("file", F.lit("+"), F.lit("%2B")), r"\.csv\z", "")).alias("tab_name"),
+        tab_index.alias("tab_index"),
+        F.get(tab_names, tab_index).alias("tab_name"),
         F.col("index").cast("long").alias("row_no"),
         "cells",
     )

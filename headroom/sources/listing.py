@@ -43,3 +43,13 @@ def file_manifest(
     return wanted.join(newest, "feed_id", "left").select(
         *FILE_KEY, "n_requests", path.alias("file_path"), token.alias("token"), url.alias("download_url")
     )
+
+
+def pending_downloads(manifest: DataFrame, availability: DataFrame) -> DataFrame:
+    """A downloader's work list: the files of a manifest that ``mark_available`` does not find present.
+
+    ``reason`` is the verdict on the latest attempt, or ``unfetched`` if there was none.
+    """
+    reason = F.coalesce("file_state", F.lit("unfetched"))
+    pending = manifest.join(availability, list(FILE_KEY), "left").where(reason != "present")
+    return pending.select(*FILE_KEY, reason.alias("reason"), "n_requests", "download_url")

@@ -31,6 +31,11 @@ def mark_available(spark: SparkSession, data_dir: str) -> DataFrame:
     return downloads.mark_available(load(spark, data_dir, "daily_files"))
 
 
+def pending_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requested files that still have no usable download, with their addresses."""
+    return listing.pending_downloads(file_manifest(spark, data_dir), mark_available(spark, data_dir))
+
+
 def stop_after_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that each request loads before a long outage ends its lookback."""
     files = downloads.present_files(load(spark, data_dir, "daily_files"))
