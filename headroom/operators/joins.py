@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from headroom.operators.columns import named
-from headroom.runtime import measured_checkpoint
+from headroom.runtime import measured_checkpoint, shuffle_partitions
 
 BROADCAST_SETTING = "spark.headroom.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -47,7 +47,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     values and its input partition, so that exact copies are spread too and a task that is run
     again sends every row to the same place.
     """
-    n_slices = 8 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_slices = 8 * shuffle_partitions(facts.sparkSession)
     key_hash = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys])
     # The rollup adds the total as the greatest count. No more than n_slices keys can exceed a slice.
     counts = facts.select(key_hash.alias("_hash")).sample(_SKEW_SAMPLE, seed=0).rollup("_hash").count()

@@ -28,6 +28,7 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
     """A session for one machine. On a cluster, use the session that ``spark-submit`` provides."""
     defaults = {
         "spark.driver.memory": "8g",
+        "spark.buffer.pageSize": "2m",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.enabled": "false",
@@ -46,6 +47,11 @@ def fit_to_one_machine(spark: SparkSession) -> None:
                 spark.conf.set(key, value)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 

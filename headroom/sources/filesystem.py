@@ -20,6 +20,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._root))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The last name in sorted order that matches a glob pattern, if any does."""
+        matches = self._system.globStatus(self._child(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._child(name))

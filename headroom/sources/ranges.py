@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from headroom.functions.times import date_literal
 from headroom.operators.joins import Lookup, lookup_join
+from headroom.runtime import shuffle_partitions
 from headroom.sources.downloads import FILE_KEY, file_records, present_files
 
 LOOKBACK_DAYS = 30
@@ -91,7 +92,9 @@ def stop_after_gap(requests: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def load_date_range(requests: DataFrame, log: DataFrame) -> DataFrame:
-    """The raw records that each request covers. A file is parsed once however many ask for it."""
+    """The raw records that each request covers. A file is assessed once however many ask for it."""
     files = Lookup(present_files(log).select(*FILE_KEY, "fetch_id", "headings", "records"), FILE_KEY)
     reached = stop_after_gap(requests, files.rows).drop("fetch_id")
-    return file_records(files.join(reached, "inner"), ["request_id", *FILE_KEY])
+    # Each of these small rows becomes a whole file, so they must not be coalesced by their present size.
+    spread = reached.repartition(shuffle_partitions(log.sparkSession), "request_id", "file_date")
+    return file_records(files.join(spread, "inner"), ["request_id", *FILE_KEY])

@@ -62,8 +62,8 @@ class Table:
 
     def latest_commit(self) -> Commit | None:
         """The commit that is in force, or ``None`` if the table does not exist."""
-        notes = [name for name in self._commits.names() if name.endswith(".json")]
-        return Commit(**json.loads(self._read_note(notes[-1]))) if notes else None
+        note = self._commits.last_name("*.json")
+        return Commit(**json.loads(self._read_note(note))) if note else None
 
     def commit_tagged(self, tag: str | None) -> Commit | None:
         """The latest commit, if it carries this tag."""

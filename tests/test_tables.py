@@ -98,12 +98,13 @@ def test_spreadsheet_chunks_are_bounded_ordered_and_safe(spark, tmp_path):
     assert csv_files(export_for_spreadsheet(rows.limit(0), ["row_id"], str(tmp_path))) == [[rows.columns]]
 
 
-def test_intermediate_results_are_files_in_the_configured_folder(spark, configure, tmp_path):
-    configure(CHECKPOINT_SETTING, str(tmp_path))
-    assert str(tmp_path) in scratch_path(spark, "test")
+def test_intermediate_results_are_files_in_the_configured_folder(spark):
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    assert str(shared) in scratch_path(spark, "test")
+    before = set(shared.glob("*/rdd-*/part-*"))
     saved, total = measured_checkpoint(spark.range(4), F.sum("id"))
     assert (total, saved.count()) == (6, 4)
-    assert list(tmp_path.glob("*/rdd-*/part-*"))
+    assert set(shared.glob("*/rdd-*/part-*")) > before
 
 
 def test_a_cluster_must_name_a_shared_folder():
