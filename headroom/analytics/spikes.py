@@ -23,6 +23,7 @@ def price_spikes(series: DataFrame, factor: float = 3.0, min_history: int = 6) -
         series.withColumn("is_echo", F.explode(F.when(price > 0, F.lit([False, True])).otherwise(F.lit([False]))))
         .withColumn("clock", F.when(is_echo, a_day_later).otherwise(F.col("time_interval")))
         .withColumn("day", F.to_date("clock"))
+        .drop("time_interval")
     )
     in_day = Window.partitionBy(*SERIES, "day").rowsBetween(Window.unboundedPreceding, -1)
     before, from_now_on = in_day.orderBy("clock"), in_day.orderBy(F.desc("clock"), F.desc("is_echo"))
@@ -33,7 +34,8 @@ def price_spikes(series: DataFrame, factor: float = 3.0, min_history: int = 6) -
         events.withColumns({"n_history": n_history, "total": total})
         .withColumn("baseline", F.try_divide("total", "n_history"))
         .where(~is_echo & (F.col("n_history") >= min_history) & (price > factor * F.col("baseline")))
-        .select(*SERIES, "time_interval", price, "n_history", "baseline", (price / F.col("baseline")).alias("ratio"))
+        .select(*SERIES, F.col("clock").alias("time_interval"), price, "n_history", "baseline")
+        .withColumn("ratio", price / F.col("baseline"))
     )
 
 

@@ -30,9 +30,9 @@ def find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
     """The ready-made query of this name."""
     for package in QUERY_PACKAGES:
         module = importlib.import_module(f"headroom.{package}.queries")
-        query = getattr(module, name, None)
-        if getattr(query, "__module__", None) == module.__name__ and query.__annotations__["return"] is DataFrame:
-            return query
+        found = None if name.startswith("_") else getattr(module, name, None)
+        if getattr(found, "__module__", None) == module.__name__ and found.__annotations__["return"] is DataFrame:
+            return found
     raise argparse.ArgumentTypeError(f"there is no query named {name}")
 
 

@@ -11,7 +11,7 @@ from headroom.runtime import measured_checkpoint
 
 # The spans, in priced days, of the moving medians that are blended.
 _SPANS = (1, 3, 7, 14, 28)
-# A forecaster is assessed by its errors on this many priced days.
+# A forecaster is weighted by its errors on this many priced days.
 _TRACK_RECORD = 28
 # The weekend effect starts from this many imagined days without any.
 _PRIOR_DAYS = 5

@@ -41,7 +41,7 @@ def cluster_resources(stored: DataFrame, n_clusters: int = 6, seed: int = 1) ->
 def infer_missing_fuel(stored: DataFrame, dimension: DataFrame) -> DataFrame:
     """Give every priced resource the fuel whose average pattern of duty and price is nearest to its own.
 
-    A resource with a known fuel is taken out of that fuel's average before it is assessed, so
+    A resource with a known fuel is taken out of that fuel's average before it is classified, so
     comparing ``predicted_fuel`` with ``known_fuel`` gives the leave-one-out accuracy.
     """
     # Square roots even out the noise of small and large shares.

@@ -12,7 +12,7 @@ from headroom.runtime import measured_checkpoint, shuffle_partitions
 BROADCAST_SETTING = "spark.headroom.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-# The share of the facts from which the weight of keys is assessed. It affects balance, never results.
+# The share of the facts from which the weight of keys is estimated. It affects balance, never results.
 _SKEW_SAMPLE = 0.05
 
 

@@ -101,5 +101,5 @@ def select_best_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The layout of every price sheet, assessed by its first row."""
+    """The layout of every price sheet, told from its first row."""
     return sheets.infer_layout(load(spark, data_dir, "data_sheets")).select("sheet_id", "layout", "n_cells", "n_rows")
