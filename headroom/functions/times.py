@@ -13,10 +13,16 @@ from headroom.functions.reuse import built_once
 from headroom.functions.text import ColumnOrName, as_column, matches, strip_text
 from headroom.market import UTC_OFFSET
 
+# The cast rejects every impossible time, but slowly, so the patterns rule most of them out first.
 _YEAR = r"(?!0000)\d{4}"
-_ISO_DATE = rf"{_YEAR}-\d\d-\d\d"
-_ISO = rf"{_ISO_DATE}(?:[ T]\d\d:\d\d:\d\d(?:\.\d+)?)?"
-_MONTH_FIRST = rf"\d\d?/\d\d?/{_YEAR}(?: (?:1[0-2]|0?[1-9]):\d\d:\d\d [AP]M| \d\d?:\d\d)?"
+_ONE_TO_TWELVE = "(?:0?[1-9]|1[0-2])"
+_SIXTIETHS = r":[0-5]\d"
+_ISO_DATE = rf"{_YEAR}-(?:0[1-9]|1[0-2])-[0-3]\d"
+_ISO_CLOCK = rf"(?:[01]\d|2[0-3]){_SIXTIETHS}{_SIXTIETHS}"
+_ISO = rf"{_ISO_DATE}(?:[ T]{_ISO_CLOCK}(?:\.\d+)?)?"
+_CLOCK_12 = f"{_ONE_TO_TWELVE}{_SIXTIETHS}{_SIXTIETHS} [AP]M"
+_CLOCK_24 = rf"(?:[01]?\d|2[0-3]){_SIXTIETHS}"
+_MONTH_FIRST = rf"{_ONE_TO_TWELVE}/[0-3]?\d/{_YEAR}(?: {_CLOCK_12}| {_CLOCK_24})?"
 _FORMATTED_LENGTH = len("yyyy-MM-dd HH:mm:ss")
 
 
@@ -62,7 +68,7 @@ def format_timestamp(time: ColumnOrName) -> Column:
 
 def parse_formatted_timestamp(text: ColumnOrName) -> Column:
     """The strict inverse of ``format_timestamp``: any other spelling is null."""
-    return F.when(matches(text, rf"{_ISO_DATE} \d\d:\d\d:\d\d"), as_column(text).try_cast("timestamp_ntz"))
+    return F.when(matches(text, f"{_ISO_DATE} {_ISO_CLOCK}"), as_column(text).try_cast("timestamp_ntz"))
 
 
 def to_market_time(utc_time: ColumnOrName, offset: timedelta = UTC_OFFSET) -> Column:

@@ -11,7 +11,7 @@ from headroom.market import COMMODITY_NAMES, REGION_NAMES
 from headroom.operators.cleaning import ESSENTIAL_COLUMNS, comparable_keys, standardize_prices, valid_lines
 from headroom.operators.filters import all_present
 from headroom.operators.joins import lookup_join
-from headroom.runtime import checkpoint
+from headroom.runtime import checkpoint, scratch_table
 
 # Why a line is discarded when a standardized value is null, in order of precedence.
 DEFECTS = {
@@ -46,7 +46,8 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
     raw_columns = ["line_id", "feed_id", "file_date", *RAW_COLUMNS]
     defect = F.coalesce(*[F.when(F.col(name).isNull(), reason) for name, reason in DEFECTS.items()])
     standardized = standardize_prices(lines.withColumn("raw", F.struct(*raw_columns)))
-    assessed = checkpoint(standardized.select("raw", "line_id", "region_name", *PRICE_KEY, defect.alias("defect")))
+    keyed = standardized.select("raw", "line_id", "region_name", *PRICE_KEY, defect.alias("defect"))
+    assessed, _ = scratch_table(keyed, "lines")
     winner = F.min(_precedence())["line_id"].alias("winner")
     winners = _contested_keys(assessed.where(F.col("defect").isNull()), _varies("line_id"), winner)
     return (
