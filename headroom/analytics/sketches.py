@@ -36,19 +36,25 @@ def approx_active_resources(stored: DataFrame, sketch_bits: int = 14) -> DataFra
     )
 
 
-def approx_frequent_prices(stored: DataFrame, min_share: float = 0.0015) -> DataFrame:
+def approx_frequent_prices(stored: DataFrame, min_share: float = 0.0015, fan_in: int = 1000) -> DataFrame:
     """The exact price levels, such as a floor or a cap, that make up ``min_share`` of a commodity's rows.
 
     The frequent-items sketch is sized so that counts are off by less than a quarter of that share.
+    Since there are few commodities, the sketches of the map tasks are first merged ``fan_in`` at a time.
     """
     n_possible = int(1 / min_share) + 1
+    n_tracked = F.lit(16 * n_possible)
     # Adding zero turns a negative zero, which the sketch would count apart, into zero.
-    price = F.col("marginal_price") + 0.0
-    sketch = F.call_function("approx_top_k", price, F.lit(2 * n_possible), F.lit(16 * n_possible))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("marginal_price") + 0.0, n_tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), n_tracked)
+    levels = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * n_possible))
     return (
         stored.where(is_finite("marginal_price"))
-        .groupBy(or_empty("commodity_type").alias("commodity_type"))
-        .agg(sketch.alias("levels"), F.count("*").alias("n_total"))
-        .select("commodity_type", F.inline("levels").alias("marginal_price", "n_estimate"), "n_total")
+        .withColumn("shard", F.floor(F.spark_partition_id() / fan_in))
+        .groupBy(or_empty("commodity_type").alias("commodity_type"), "shard")
+        .agg(sketch.alias("sketch"), F.count("*").alias("n"))
+        .groupBy("commodity_type")
+        .agg(merged.alias("sketch"), F.sum("n").alias("n_total"))
+        .select("commodity_type", F.inline(levels).alias("marginal_price", "n_estimate"), "n_total")
         .where(F.col("n_estimate") >= min_share * F.col("n_total"))
     )

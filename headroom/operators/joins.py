@@ -49,16 +49,16 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     """
     n_slices = 8 * shuffle_partitions(facts.sparkSession)
     key_hash = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys])
-    # The rollup adds the total as the greatest count. No more than n_slices keys can exceed a slice.
-    counts = facts.select(key_hash.alias("_hash")).sample(_SKEW_SAMPLE, seed=0).rollup("_hash").count()
-    sizes = F.array(F.max("count"), F.max(F.when(F.col("_hash").isNotNull(), F.col("count"))))
-    heaviest, (n_rows, n_hottest) = measured_checkpoint(counts.orderBy(F.desc("count")).limit(n_slices + 1), sizes)
-    if not n_hottest or n_hottest * n_slices <= n_rows:
+    sampled = facts.select(key_hash.alias("_hash")).sample(_SKEW_SAMPLE, seed=0).groupBy("_hash").count()
+    counts, (n_rows, n_hottest) = measured_checkpoint(sampled, F.array(F.sum("count"), F.max("count")))
+    if not n_rows or n_hottest * n_slices <= n_rows:
         return facts.join(lookup.hint("merge"), list(keys), how)
-    shares = heaviest.select("_hash", F.ceil(F.col("count") * n_slices / n_rows).alias("_n_salts"))
+    # Fewer than n_slices keys can be larger than one slice, which bounds this broadcast.
+    slices = counts.select("_hash", F.ceil(F.col("count") * n_slices / n_rows).alias("_n_salts"))
+    hot_keys = F.broadcast(slices.where(F.col("_n_salts") > 1))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        sized = rows.withColumn("_hash", key_hash).join(F.broadcast(shares), "_hash", "left")
+        sized = rows.withColumn("_hash", key_hash).join(hot_keys, "_hash", "left")
         return sized.withColumn("_salt", salt).drop("_hash", "_n_salts")
 
     n_salts = F.coalesce("_n_salts", F.lit(1))

@@ -86,11 +86,12 @@ def test_active_resources_are_estimated_per_day_and_over_thirty_days(spark):
         assert n_trailing == pytest.approx(len(trailing), rel=0.03)
 
 
-def test_frequent_prices_stand_out_among_many_distinct_ones(spark):
+@pytest.mark.parametrize("fan_in", [1, 1000])
+def test_frequent_prices_stand_out_among_many_distinct_ones(spark, fan_in):
     prices = [n + 0.5 for n in range(60_000)] + [0.0, -0.0] * 63 + [30_000.0] * 900 + [7.0] * 55
     random.Random(3).shuffle(prices)
     rows = [{"marginal_price": price, "time_interval": None} for price in prices] + ODD_ROWS
-    found = rows_of(sketches.approx_frequent_prices(stored(spark, rows).repartition(2)))
+    found = rows_of(sketches.approx_frequent_prices(stored(spark, rows).repartition(2), fan_in=fan_in))
     assert sorted(price for _, price, _, _ in found) == [0.0, 30_000.0]
     counts = collections.Counter(prices)
     assert all(
