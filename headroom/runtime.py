@@ -3,12 +3,16 @@
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
 from urllib.parse import urlparse
 
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +27,8 @@ LOCAL_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }
 
+_shipping = threading.Lock()
+
 
 def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for one machine. On a cluster, use the session that ``spark-submit`` provides."""
@@ -47,6 +53,20 @@ def fit_to_one_machine(spark: SparkSession) -> None:
                 spark.conf.set(key, value)
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package even where it is not installed."""
+    package = Path(__file__).parent
+    archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}-modules.zip")
+    with _shipping:
+        if archive.exists() or not package.is_dir():
+            return
+        archive.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(archive, "w", strict_timestamps=False) as modules:
+            for module in package.rglob("*.py"):
+                modules.write(module, module.relative_to(package.parent))
+        spark.sparkContext.addPyFile(str(archive))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
