@@ -48,7 +48,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     again sends every row to the same place.
     """
     n_slices = 8 * shuffle_partitions(facts.sparkSession)
-    key_hash = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys])
+    key_hash = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType.simpleString()) for key in keys])
     sampled = facts.select(key_hash.alias("_hash")).sample(_SKEW_SAMPLE, seed=0).groupBy("_hash").count()
     counts, (n_rows, n_hottest) = measured_checkpoint(sampled, F.array(F.sum("count"), F.max("count")))
     if not n_rows or n_hottest * n_slices <= n_rows:
