@@ -3,14 +3,25 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headroom.llm import bpe, html_text, secret_scan
+from headroom.llm import bpe, html_text, language_id, lm_scoring, secret_scan, simhash
+from headroom.llm.decontamination import find_contamination
+from headroom.llm.neighbours import Search, nearest_neighbours
+from headroom.llm.quality_classifier import fit_quality, score_quality
 from headroom.llm.token_counts import count_tokens
+from headroom.llm.training import in_fold
 from headroom.llm.vocabulary import tokenizer_path
 from headroom.sources.dataset import load
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+MULTILINGUAL_PIECES = "byte_bpe_multi_50k.tiktoken"
 CONTEXT_TOKENS = 2048
+N_NEIGHBOURS = 20
+QUERY_EVERY = 20
+QUALITY_THRESHOLD = 0.3
+BENCHMARK_WINDOW = 10
+SHINGLE_WORDS = 4
+MAX_BIT_DISTANCE = 4
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +29,15 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_tokens(load(spark, data_dir, "documents"), tokenizer_path(WORD_TOKENIZER), CONTEXT_TOKENS)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score how natural each document is, by a recurrent model that learned from six sevenths of the corpus."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "text", in_fold(7, 2).alias("held_out"))
+    model = lm_scoring.fit_language_model(docs.where("not held_out"))
+    scores = lm_scoring.score_documents(docs, model, keep=["doc_id", "held_out"])
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, and return digests by which the ids and the text can be verified."""
     docs = load(spark, data_dir, "documents")
@@ -46,3 +66,47 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return secret_scan.scan_secrets(load(spark, data_dir, "documents")).select(
         "doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
     )
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find, for every twentieth embedding, the 20 others with the largest inner product."""
+    vectors = load(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), Search(N_NEIGHBOURS))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's quality, by a classifier that never saw the labels of a held-out fifth."""
+    held_out = in_fold(5, 0).alias("held_out")
+    docs = load(spark, data_dir, "documents").select("doc_id", "text", held_out)
+    weights = fit_quality(docs, load(spark, data_dir, "labels").where(~held_out))
+    scores = score_quality(docs, weights, keep=["doc_id", "held_out"])
+    return scores.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how many of each document's words lie in ten-word passages of the benchmark, and of which items."""
+    found = find_contamination(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"), BENCHMARK_WINDOW)
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("hit_words").cast("long").alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.size("hit_words") > 0).alias("contaminated"),
+        F.coalesce("longest_match.length", F.lit(0)).alias("longest_match_words"),
+        F.col("longest_match.start").alias("longest_match_start"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each document's language, by models that never saw a held-out fifth of the corpus."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "text", "lang", in_fold(5, 0).alias("held_out"))
+    pieces = language_id.read_pieces(tokenizer_path(MULTILINGUAL_PIECES))
+    models = language_id.fit_languages(docs.where("not held_out"), pieces)
+    return language_id.identify_languages(docs, models, keep=["doc_id", "held_out"])
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its SimHash fingerprint and the smallest id among its near duplicates."""
+    groups = simhash.near_duplicate_groups(load(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
