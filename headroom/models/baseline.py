@@ -1,83 +1,49 @@
 """The normal price level, found by sigma clipping."""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headroom.operators.joins import Lookup
 from headroom.operators.series import MARKET, priced_rows
-from headroom.runtime import checkpoint
+from headroom.runtime import scratch_table
 
 _GROUP = (*MARKET, "hour_of_day")
-_SCHEMA = (
-    "region_name string, commodity_type string, hour_of_day int, n_rows bigint, n_kept bigint, "
-    "baseline double, low_price double, high_price double"
-)
+# Squares of prices beyond the first size would overflow, so such groups are measured in units of the second.
+_HUGE, _HUGE_UNIT = 2.0**450, 2.0**600
 
 
-def clipped_price_baseline(
-    stored: DataFrame, sigmas: float = 3.0, max_passes: int = 20, max_task_prices: int = 1_000_000
-) -> DataFrame:
+def clipped_price_baseline(stored: DataFrame, sigmas: float = 3.0, max_passes: int = 20) -> DataFrame:
     """The mean price of each market and hour of day once outliers have been set aside.
 
     Each pass removes the prices more than ``sigmas`` sample standard deviations from the mean of
-    those left. The table is read once, into counts per distinct price. If no group has more than
-    ``max_task_prices`` of them, each is clipped within a task; otherwise every pass is a Spark job.
+    those left. Those always form a range, so a pass is one aggregation over a narrow copy of the
+    prices, joined to one row per group that is still changing.
     """
     hourly = priced_rows(stored).withColumn("hour_of_day", F.hour("time_interval"))
-    histogram = checkpoint(hourly.groupBy(*_GROUP, F.col("marginal_price").alias("price")).agg(F.count("*").alias("n")))
-    (most_prices,) = histogram.groupBy(*_GROUP).count().agg(F.max("count")).first()
-    clip = _clip_within_tasks if (most_prices or 0) <= max_task_prices else _clip_across_tasks
-    return clip(histogram, sigmas, max_passes)
-
-
-def _clip_within_tasks(histogram: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
-    def clip(group: pa.Table) -> pa.Table:
-        prices, counts = group["price"].to_numpy(), group["n"].to_numpy()
-        n_rows = counts.sum()
-        for _ in range(max_passes):
-            if len(prices) == 1:
-                break
-            distance = np.abs(prices - np.average(prices, weights=counts))
-            is_outlier = distance > sigmas * np.sqrt((counts * distance**2).sum() / (counts.sum() - 1))
-            if not is_outlier.any():
-                break
-            prices, counts = prices[~is_outlier], counts[~is_outlier]
-        summary = {
-            "n_rows": [n_rows],
-            "n_kept": [counts.sum()],
-            "baseline": [np.average(prices, weights=counts)],
-            "low_price": [prices.min()],
-            "high_price": [prices.max()],
-        }
-        return pa.table({name: group[name][:1] for name in _GROUP} | summary)
-
-    return histogram.groupBy(*_GROUP).applyInArrow(clip, _SCHEMA)
-
-
-def _clip_across_tasks(histogram: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
-    """The prices left always form a range, so one row per group carries all that a pass needs."""
-    price, n = F.col("price"), F.col("n")
-
-    def summarize(kept: DataFrame) -> Lookup:
-        # Squares are taken about the previous mean, which keeps the variance free of cancellation.
-        offset = price - F.col("baseline")
-        squares = F.sum(n * offset * offset) - F.pow(F.sum(n * offset), 2) / F.sum(n)
-        summary = kept.groupBy(*_GROUP, "n_rows").agg(
-            F.sum(n).alias("n_kept"),
-            (F.sum(n * price) / F.sum(n)).alias("baseline"),
-            F.min(price).alias("low_price"),
-            F.max(price).alias("high_price"),
-            F.when(F.count("*") > 1, sigmas * F.sqrt(squares / (F.sum(n) - 1))).otherwise(np.inf).alias("reach"),
-        )
-        return Lookup(summary, _GROUP)
-
-    totals = histogram.groupBy(*_GROUP).agg(F.sum(n).alias("n_rows"), (F.sum(n * price) / F.sum(n)).alias("baseline"))
-    state = summarize(Lookup(totals, _GROUP).join(histogram))
-    low, high, mean, reach = map(F.col, ("low_price", "high_price", "baseline", "reach"))
+    prices, _ = scratch_table(hourly.select(*_GROUP, "marginal_price"), "hourly-prices")
+    price, low, high, mean, reach = map(F.col, ("marginal_price", "low_price", "high_price", "baseline", "reach"))
+
+    def measured(statistic: Callable[[Column], Column]) -> Column:
+        scaled = statistic(price / _HUGE_UNIT) * _HUGE_UNIT
+        return F.when(F.max(F.abs(price)) > _HUGE, scaled).otherwise(statistic(price))
+
+    # Spark's deviation updates its mean as it goes, so an outlier that has left cannot blur it.
+    summary = [
+        F.count("*").alias("n_kept"),
+        measured(F.avg).alias("baseline"),
+        F.min(price).alias("low_price"),
+        F.max(price).alias("high_price"),
+        (sigmas * measured(F.stddev_samp)).alias("reach"),
+    ]
+    has_outlier = (low < high) & (F.greatest(mean - low, high - mean) > reach)
+    is_kept = price.between(low, high) & (F.abs(price - mean) <= reach)
+    state = Lookup(prices.groupBy(*_GROUP).agg(F.count("*").alias("n_rows"), *summary), _GROUP)
     for _ in range(max_passes):
-        if state.rows.where(F.greatest(mean - low, high - mean) > reach).isEmpty():
+        if state.rows.where(has_outlier).isEmpty():
             break
-        state = summarize(state.join(histogram).where(price.between(low, high) & (F.abs(price - mean) <= reach)))
+        kept = state.join(prices, "inner").where(has_outlier & is_kept)
+        clipped = kept.groupBy(*_GROUP, "n_rows").agg(*summary)
+        state = Lookup(clipped.unionByName(state.rows.where(~has_outlier)).repartition(*_GROUP), _GROUP)
     return state.rows.drop("reach")

@@ -1,7 +1,5 @@
 """What a resource's pattern of duty says about it: its peer group and its likely fuel."""
 
-import json
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -10,11 +8,12 @@ from pyspark.sql import functions as F
 from headroom.functions.text import or_null
 from headroom.market import COMMODITY_NAMES
 from headroom.operators.enrichment import label_summary
+from headroom.operators.joins import lookup_join
 from headroom.operators.series import priced_rows, timed_rows, with_resource_key
 from headroom.runtime import measured_checkpoint
 
-# A lookup with more different fuels than this holds free text in that column, not categories.
-MAX_FUELS = 10_000
+# Resources are compared with about this many fuels at a time.
+_FUELS_PER_BLOCK = 500
 
 
 def duty_shares() -> list[Column]:
@@ -51,7 +50,9 @@ def infer_missing_fuel(stored: DataFrame, dimension: DataFrame) -> DataFrame:
         "resource_key", or_null(F.lower("fuel")).alias("known_fuel"), "traits"
     )
     each_trait = [F.col("traits")[index] for index in range(len(traits))]
-    labelled, variances = measured_checkpoint(labelled, F.array(*map(F.var_pop, each_trait)))
+    measures = F.array(F.approx_count_distinct("known_fuel"), *map(F.var_pop, each_trait))
+    labelled, (n_fuels, *variances) = measured_checkpoint(labelled, measures)
+    n_blocks = 1 + int(n_fuels or 0) // _FUELS_PER_BLOCK
 
     def distance_to(fuel: Column) -> Column:
         terms = [
@@ -62,16 +63,16 @@ def infer_missing_fuel(stored: DataFrame, dimension: DataFrame) -> DataFrame:
         stretch = F.when(fuel["name"] == F.col("known_fuel"), left_out).otherwise(1.0)
         return F.struct((sum(terms, F.lit(0.0)) * stretch).alias("distance"), fuel["name"].alias("name"))
 
-    nearest = F.array_min(F.transform(_fuel_centres(labelled, each_trait), distance_to))
-    return labelled.select("resource_key", "known_fuel", nearest["name"].alias("predicted_fuel"))
+    asking = labelled.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    compared = lookup_join(asking, _fuel_centres(labelled, each_trait, n_blocks), ["block"])
+    nearest = F.min(F.array_min(F.transform("fuels", distance_to)))
+    return compared.groupBy("resource_key", "known_fuel").agg(nearest["name"].alias("predicted_fuel"))
 
 
-def _fuel_centres(labelled: DataFrame, traits: list[Column]) -> Column:
-    """The fitted model as a constant array: each fuel's ``name``, size ``n`` and ``centre``."""
+def _fuel_centres(labelled: DataFrame, traits: list[Column], n_blocks: int) -> DataFrame:
+    """The fitted model: per ``block``, an array of ``fuels`` with their ``name``, size ``n`` and ``centre``."""
     centres = labelled.where(F.col("known_fuel").isNotNull()).groupBy(F.col("known_fuel").alias("name")).agg(
         F.count("*").alias("n"), F.array(*map(F.avg, traits)).alias("centre")
     )
-    fuels = [row.asDict() for row in centres.limit(MAX_FUELS + 1).collect()]
-    if len(fuels) > MAX_FUELS:
-        raise ValueError(f"The lookup names over {MAX_FUELS} different fuels")
-    return F.from_json(F.lit(json.dumps(fuels)), "array<struct<name: string, n: bigint, centre: array<double>>>")
+    block = F.pmod(F.hash("name"), F.lit(n_blocks)).alias("block")
+    return centres.groupBy(block).agg(F.collect_list(F.struct("name", "n", "centre")).alias("fuels"))

@@ -52,5 +52,9 @@ def infer_unknown_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rescue_unknown_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the sheets of unknown layout, under the column names inferred for them."""
-    return sheet_layouts.rescue_unknown_sheets(load(spark, data_dir, "data_sheets"))
+    """The rows of the sheets of unknown layout, under the column names inferred for them.
+
+    A sheet that cannot be rescued has one row instead, without a ``row_no``, that names its ``missing_columns``.
+    """
+    rows, left_out = sheet_layouts.rescue_unknown_sheets(load(spark, data_dir, "data_sheets"))
+    return rows.unionByName(left_out.select("sheet_id", "missing_columns"), allowMissingColumns=True)

@@ -1,19 +1,29 @@
 """Recognizing the columns of a headerless sheet by what their values look like."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from headroom.functions.cells import missing_names
 from headroom.functions.text import tidy_text
 from headroom.layouts import REQUIRED_PRICE_COLUMNS
 from headroom.operators.dedup import top_per_key
 from headroom.operators.filters import drop_blank_keys
 from headroom.operators.joins import lookup_join
 from headroom.runtime import checkpoint
-from headroom.sources.sheets import SHEET_COLUMNS, infer_layout, load_stored_table
+from headroom.sources.sheets import SHEET_COLUMNS, infer_layout, load_stored_table, unknown_sheets
 
 _COLUMN = ("sheet_id", "column_no")
 
 
+class Rescue(NamedTuple):
+    """The ``rows`` of the rescued sheets, and each sheet ``left_out`` with its size and its ``missing_columns``."""
+
+    rows: DataFrame
+    left_out: DataFrame
+
+
 def _trait_counts(cells: DataFrame, by: list[str]) -> DataFrame:
     """Count the traits of the filled cells: their shape, first word, last word and hour of day."""
     text = F.col("cell")
@@ -80,22 +90,36 @@ def name_columns(sheets: DataFrame, traits: DataFrame, min_confidence: float = 0
 
 def infer_unknown_layouts(sheets: DataFrame) -> DataFrame:
     """Name the columns of the sheets of unknown layout, learning from the sheets that have a header."""
-    layouts = checkpoint(infer_layout(sheets))
+    return _name_unknown_columns(sheets, checkpoint(infer_layout(sheets)))
+
+
+def _name_unknown_columns(sheets: DataFrame, layouts: DataFrame) -> DataFrame:
     traits = learn_column_traits(load_stored_table(sheets, layouts.where(F.col("layout") == "headed")))
-    unknown = layouts.where(F.col("layout") == "unknown").select("sheet_id")
-    return name_columns(lookup_join(sheets, unknown, ["sheet_id"], "semi"), traits)
+    return name_columns(lookup_join(sheets, unknown_sheets(layouts), ["sheet_id"], "semi"), traits)
+
 
+def rescue_unknown_sheets(sheets: DataFrame) -> Rescue:
+    """Load, as ``load_stored_table`` would, the unknown sheets in which all required columns are recognized.
 
-def rescue_unknown_sheets(sheets: DataFrame) -> DataFrame:
-    """Load, as ``load_stored_table`` would, the unknown sheets in which all required columns are recognized."""
-    named = infer_unknown_layouts(sheets).where(F.col("column_name").isNotNull())
-    found = named.groupBy("sheet_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("column_no", "column_name"))).alias("names"),
-        (F.max("column_no") + 1).alias("n_cells"),
-        F.count_if(F.col("column_name").isin(*REQUIRED_PRICE_COLUMNS)).alias("n_required"),
+    Every other unknown sheet is listed with the required columns that were not found in it.
+    """
+    layouts = checkpoint(infer_layout(sheets))
+    named = _name_unknown_columns(sheets, layouts).where(F.col("column_name").isNotNull())
+    by_place = F.map_from_entries(F.collect_list(F.struct("column_no", "column_name"))).alias("by_place")
+    last_place = F.coalesce(F.array_max(F.map_keys("by_place")), F.lit(0))
+    names = F.transform(F.sequence(F.lit(0), last_place), lambda index: F.try_element_at("by_place", index))
+    inferred = checkpoint(
+        unknown_sheets(layouts)
+        .join(named.groupBy("sheet_id").agg(by_place), "sheet_id", "left")
+        .withColumn("names", names)
+        .withColumn("missing_columns", F.array_join(missing_names("names", REQUIRED_PRICE_COLUMNS), ","))
     )
-    names = F.transform(F.sequence(F.lit(0), F.col("n_cells") - 1), lambda index: F.try_element_at("names", index))
-    layouts = found.where(F.col("n_required") == len(REQUIRED_PRICE_COLUMNS)).select(
-        "sheet_id", F.lit("inferred").alias("layout"), "n_cells", F.lit(0).alias("first_row"), names.alias("names")
+    is_complete = F.col("missing_columns") == ""
+    usable = inferred.where(is_complete).select(
+        "sheet_id",
+        F.lit("inferred").alias("layout"),
+        F.size("names").alias("n_cells"),
+        F.lit(0).alias("first_row"),
+        "names",
     )
-    return load_stored_table(sheets, layouts)
+    return Rescue(load_stored_table(sheets, usable), inferred.where(~is_complete).drop("by_place", "names"))

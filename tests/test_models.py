@@ -30,26 +30,35 @@ def fuels(spark, known):
     return frame(spark, schema, [{"resource_key": key, "fuel": fuel} for key, fuel in known.items()])
 
 
-@pytest.mark.parametrize("max_task_prices", [1_000_000, 0], ids=["within_tasks", "across_tasks"])
-def test_clipping_equals_brute_force(spark, max_task_prices):
-    chance = random.Random(1)
-    groups = {
-        "single": [5.0],
-        "flat once clipped": [0.1] * 30 + [900.0],
-        "never settles": [chance.gauss(0, 1) for _ in range(50)] + [10.0**power for power in range(2, 12)],
-        "skewed": [round(chance.lognormvariate(7, 0.5), -1) for _ in range(400)],
-    }
+def assert_clipped_like_brute_force(spark, groups, max_passes):
     expected = []
     for name, prices in groups.items():
         kept = prices
-        for _ in range(5):
+        for _ in range(max_passes):
             if len(set(kept)) > 1:
                 mean, deviation = statistics.mean(kept), statistics.stdev(kept)
                 kept = [price for price in kept if abs(price - mean) <= 3 * deviation]
         expected.append((name, "Dispatchable", 0, len(prices), len(kept), statistics.mean(kept), min(kept), max(kept)))
     rows = [{"region_name": name, "marginal_price": price} for name, prices in groups.items() for price in prices]
-    clipped = clipped_price_baseline(stored(spark, rows + ODD_ROWS), max_passes=5, max_task_prices=max_task_prices)
-    assert_same_rows(rows_of(clipped), expected)
+    assert_same_rows(rows_of(clipped_price_baseline(stored(spark, rows + ODD_ROWS), max_passes=max_passes)), expected)
+
+
+def test_clipping_equals_brute_force(spark):
+    chance = random.Random(1)
+    groups = {
+        "single": [5.0],
+        "flat once clipped": [0.1] * 30 + [900.0],
+        "never settles": [chance.gauss(0, 1) for _ in range(50)] + [10.0**power for power in range(2, 12)],
+        "skewed": [round(chance.lognormvariate(7, 0.5), -1) for _ in range(400)],
+    }
+    assert_clipped_like_brute_force(spark, groups, max_passes=5)
+
+
+@pytest.mark.parametrize("outlier", [1e15, -1e300])
+def test_an_extreme_outlier_does_not_hide_smaller_ones_in_a_single_group(spark, outlier):
+    chance = random.Random(2)
+    prices = [chance.gauss(1000, 100) for _ in range(500)] + [9000.0, 30_000.0, outlier]
+    assert_clipped_like_brute_force(spark, {"only": prices}, max_passes=20)
 
 
 def test_the_price_index_is_the_least_squares_solution(spark, configure):
@@ -222,7 +231,9 @@ def test_a_shuffled_sheet_is_rescued_and_an_unrelated_one_is_not(spark):
     example = ["2024-01-01 00:05:00", "Luzon", "Regulating Up", "01ALFA_G01", "1200.50"]
     shuffled = ["87.25", "02BRAVO_G07", None, "2024-03-04 10:15:00", "Regulating Down", "Luzon"]
     grids = sheets(spark, [header, example], [[], shuffled, [" "]], [["shopping", "list"], ["eggs", "2.50"]])
-    rescued = sheet_layouts.rescue_unknown_sheets(grids)
+    rescued, left_out = sheet_layouts.rescue_unknown_sheets(grids)
+    ((sheet_id, missing),) = rows_of(left_out, "sheet_id", "missing_columns")
+    assert sheet_id == 2 and "time_interval" in missing.split(",")
     assert rows_of(rescued, "sheet_id", *header) == [
         (1, "2024-03-04 10:15:00", "Luzon", "Regulating Down", "02BRAVO_G07", "87.25")
     ]
