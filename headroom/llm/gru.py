@@ -10,7 +10,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from headroom.llm.words import run_starts
+from headroom.llm.words import run_numbers, run_starts
 
 WINDOW = 16
 
@@ -72,7 +72,7 @@ class Network:
         self._flat, self._squares = np.split(state, 2)
         self._weights = layout.matrices(self._flat)
         self._class_ranges = list(pairwise([*layout.class_starts, layout.n_symbols]))
-        self._class_of = (np.searchsorted(layout.class_starts, np.arange(layout.n_symbols), "right") - 1).astype(np.int16)
+        self._class_of = run_numbers(np.diff([*layout.class_starts, layout.n_symbols])).astype(np.int16)
 
     def train(self, symbols: np.ndarray) -> None:
         """One pass of truncated backpropagation over documents that lie end to end.

@@ -52,7 +52,8 @@ class Lexicon:
         positions = positions_in(tokens, self.tokens[: self.n_own]) if positions is None else positions
         data, offsets = raw_bytes(tokens)
         data, first, last = np.append(data, np.uint8(0)), offsets[:-1], offsets[1:] - 1
-        outline = sum(data[at].astype(np.uint64) << 8 * n for n, at in enumerate((first, np.minimum(first + 1, last), last)))
+        telling = (first, np.minimum(first + 1, last), last)
+        outline = sum(data[at].astype(np.uint64) << 8 * n for n, at in enumerate(telling))
         shared = self.n_own + (mixed(outline) % self.n_shared).astype(np.int64)
         return self.numbering[np.where((positions >= 0) & (positions < self.n_own), positions, shared)]
 

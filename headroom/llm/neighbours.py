@@ -64,7 +64,8 @@ def nearest_neighbours(
     def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
         return _search_tile(shard, block, search)
 
-    shards, blocks = tiled(points, "shard", n_shards, "block", n_blocks), tiled(probes, "block", n_blocks, "shard", n_shards)
+    shards = tiled(points, "shard", n_shards, "block", n_blocks)
+    blocks = tiled(probes, "block", n_blocks, "shard", n_shards)
     found = shards.cogroup(blocks).applyInArrow(search_tile, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= search.k)

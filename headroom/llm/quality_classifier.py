@@ -22,12 +22,10 @@ from headroom.runtime import scratch_table
 
 _ROWS_PER_REPLICA = 2000
 _BIAS = -1
-# A word's shape says which of these kinds of byte it holds; all other bytes are one more kind.
-_BYTE_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, ".,;:'\"()-", string.punctuation)
-_KIND_BITS = np.array(
-    [1 << next((n for n, kind in enumerate(_BYTE_KINDS) if chr(byte) in kind), len(_BYTE_KINDS)) for byte in range(256)],
-    np.uint8,
-)
+# A word's shape says which of these kinds of byte it holds. A byte is of the first kind that lists it.
+_ANY_BYTE = bytes(range(256)).decode("latin-1")
+_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, ".,;:'\"()-", string.punctuation, _ANY_BYTE)
+_KIND_BITS = np.array([next(1 << n for n, kind in enumerate(_KINDS) if byte in kind) for byte in _ANY_BYTE], np.uint8)
 
 
 @dataclass(frozen=True)

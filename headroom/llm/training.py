@@ -23,9 +23,7 @@ def drawn(share: Column | float, key: str = "doc_id") -> Column:
     return F.pmod(F.xxhash64(key), F.lit(_DRAWS)) < F.lit(share) * _DRAWS
 
 
-def mixed_parameters(
-    rows: DataFrame, start: np.ndarray, train: Callable[[np.ndarray, Batches], int]
-) -> np.ndarray:
+def mixed_parameters(rows: DataFrame, start: np.ndarray, train: Callable[[np.ndarray, Batches], int]) -> np.ndarray:
     """One step of iterative parameter mixing (McDonald, Hall and Mann, 2010).
 
     Each task has ``train`` update a copy of ``start`` in place and count its examples. Spark
@@ -39,8 +37,9 @@ def mixed_parameters(
         if n_examples := train(parameters, batches):
             padded = np.pad(parameters.astype(np.float32), (0, -len(parameters) % _BLOCK))
             offsets = np.arange(0, len(padded) + 1, _BLOCK, dtype=np.int32)
-            columns = [offsets[:-1], np.full(len(offsets) - 1, float(n_examples)), pa.ListArray.from_arrays(offsets, padded)]
-            yield pa.record_batch(columns, ["offset", "weight", "values"])
+            blocks = pa.ListArray.from_arrays(offsets, padded)
+            weights = np.full(len(blocks), float(n_examples))
+            yield pa.record_batch([offsets[:-1], weights, blocks], ["offset", "weight", "values"])
 
     means = ", ".join(f"float(sum(values[{index}] * weight) / sum(weight))" for index in range(_BLOCK))
     replicas = map_batches(rows, replica, "offset int, weight double, values array<float>")

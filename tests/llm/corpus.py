@@ -28,7 +28,7 @@ ODD_ROWS = [
     (902, " \t\r\n\x0b\x0c "),
     (903, LONG_TEXT),
     (904, "ab" * 10_000),
-    (905, "Ünï 中文 😀 \x00 a b"),
+    (905, "Ünï 中文 😀 \x00 a\u00a0b"),
     (906, "one row, twice"),
     (906, "one row, twice"),
     (906, "the same id with another text"),

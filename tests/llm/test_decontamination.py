@@ -37,14 +37,16 @@ def words(text):
 
 def all_matches(text, item):
     """Every ``(length, start in the text, start in the item)``."""
-    pairs = ((at, start) for at, word in enumerate(text) if word in item for start in range(len(item)))
-    return [(n, at, start) for at, start in pairs if (n := len(commonprefix([text[at : at + len(item)], item[start:]])))]
+    pairs = ((at, start) for start, word in enumerate(item) for at, other in enumerate(text) if other == word)
+    measured = ((len(commonprefix([text[at : at + len(item)], item[start:]])), at, start) for at, start in pairs)
+    return [match for match in measured if match[0]]
 
 
-def brute_force(text, window):
+def brute_force(text):
+    """The findings for a window of four words."""
     text = words(text)
-    matches = [(key, n, at) for key, item in ITEMS for n, at, _ in all_matches(text, words(item))
-               if n >= min(window, len(words(item)))]
+    items = [(key, words(item)) for key, item in ITEMS]
+    matches = [(key, n, at) for key, item in items for n, at, _ in all_matches(text, item) if n >= min(4, len(item))]
     hit = sorted({place for _, n, at in matches for place in range(at, at + n)})
     ids = sorted({str(key) for key, _, _ in matches if key is not None})
     return len(text), hit, ids, max(((n, at) for _, n, at in matches), default=None)
@@ -63,7 +65,7 @@ def test_findings_equal_brute_force(spark, block_bytes):
     rows = DOCS + ODD_ROWS
     found = find_contamination(documents(spark, rows), benchmark(spark, ITEMS * 2), 4, block_bytes=2 * block_bytes)
     assert unordered((*row[:-1], row[-1] and tuple(row[-1])) for row in found.collect()) == unordered(
-        (key, *brute_force(text, 4)) for key, text in rows
+        (key, *brute_force(text)) for key, text in rows
     )
 
 

@@ -46,7 +46,7 @@ def test_only_the_story_is_left(page):
 def test_blocks_references_and_broken_markup():
     page = '<article><h1> A &amp;\n B </h1><p><b>un<i>bro</i>ken<br>1 < 2<p title="a>b">&#x1F600;&lt;p&gt;</span><p>'
     assert page_text(page, {}) == "A & B\n\nunbroken 1 < 2\n\n😀<p>"
-    assert page_text("<p>a &#" + "9" * 5000 + ";", {}) == "a �"
+    assert page_text("<p>a &#" + "9" * 5000 + ";", {}) == "a \ufffd"
 
 
 def test_labelled_pages_change_what_is_extracted(spark):

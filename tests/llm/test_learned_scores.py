@@ -94,8 +94,8 @@ def test_the_lattice_sums_and_weighs_all_segmentations():
     pieces = {b"a": 0.1, b"b": 0.2, b"ab": 0.3, b"bab": 0.15, b"abaa": 0.25}
 
     def segmentations(word):
-        rests = ([piece, *rest] for piece in pieces if word.startswith(piece) for rest in segmentations(word[len(piece) :]))
-        return list(rests) if word else [[]]
+        firsts = filter(word.startswith, pieces)
+        return [[first, *rest] for first in firsts for rest in segmentations(word[len(first) :])] if word else [[]]
 
     trie = PieceTrie(list(pieces))
     columns = dict(zip(sorted({*pieces, *(bytes([n]) for n in range(256))}), np.flatnonzero(trie.is_piece)))

@@ -33,7 +33,7 @@ def found(text):
         ("😀 API_Key':  'abc.def'", [("assign", "abc.def")]),
         ("token=short", []),
         ("token\t=abcdefg", []),
-        ("toKen=abcdefg", []),
+        ("to\u212aen=abcdefg", []),
         ("secret=token=abcdef", [("assign", "token=abcdef")]),
         ("secret=token : abcdef", []),
         (f"x{ACCESS_KEY}y {ACCESS_KEY[:19]}", [("access", ACCESS_KEY)]),
@@ -52,7 +52,7 @@ def test_secrets_in_plain_sight(text, expected):
         (quote(quote(quote("é" + ASSIGNMENT))), "made-up-value", 3),
         (r"token=\x61b%63d&#101;f!", r"\x61b%63d&#101;f", 1),
         (r"{\"token\": \"abcdef\"}", "abcdef", 1),
-        ("to​ken＝abcdeｆ ", "abcdeｆ", 1),
+        ("to\u200bken\uff1dabcde\uff46 ", "abcde\uff46", 1),
     ],
 )
 def test_escaped_secrets_map_back_to_their_own_characters(text, value, depth):

@@ -20,7 +20,7 @@ LIBRARY = {path: Tokenizer.from_file(path) for path in (BYTES, WORDS)}
 # Contractions, special strings, kinds of space, composing marks, Hangul letters and odd lower cases.
 AWKWARD = [
     *"a the ' re r e ll S s 1 23 ! = <| <|endoftext|> <|startoftext|> İ Σ É 中 😀".split(),
-    *" \n\t\x1c\x85  ̸̣́각ÅꟋ",
+    *" \n\t\x1c\x85\u00a0\u2000\u0301\u0323\u0338\u1100\u1161\u11a8\u212b\ua7cb",
 ]
 texts = st.lists(st.sampled_from(AWKWARD) | st.characters(exclude_categories=["Cs"]), max_size=16).map("".join)
 thorough = settings(max_examples=200, deadline=None, derandomize=True)
@@ -110,7 +110,8 @@ def test_null_and_unknown_ids_are_skipped(spark):
 
 
 def test_empty_tables_stay_empty(spark):
-    assert count_tokens(documents(spark, []), WORDS, 5).count() == encode_texts(documents(spark, []), BYTES).count() == 0
+    empty = documents(spark, [])
+    assert count_tokens(empty, WORDS, 5).count() == encode_texts(empty, BYTES).count() == 0
 
 
 def test_each_operator_refuses_the_other_kind_of_tokenizer(spark):
