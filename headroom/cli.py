@@ -6,20 +6,30 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from headroom.operators.metadata import METADATA_SCHEMA
 from headroom.operators.ordering import publish_order
+from headroom.plans import migration
 from headroom.plans.catch_up import catch_up_daily_runs
 from headroom.plans.dashboard import rebuild_dashboard
-from headroom.plans.exports import SPREADSHEET_CHUNK_ROWS, export_combined_csv, export_for_spreadsheet
+from headroom.plans.exports import (
+    SPREADSHEET_CHUNK_ROWS,
+    export_combined_csv,
+    export_for_spreadsheet,
+    export_repaired_sheets,
+)
 from headroom.plans.ingest import run_ingest
-from headroom.plans.maintenance import compact_prices, merge_price_corrections
-from headroom.plans.publish import read_published, run_enrich
+from headroom.plans.maintenance import compact_prices, expire_old_versions, merge_price_corrections
+from headroom.plans.publish import load_lookup, read_published, run_enrich
 from headroom.plans.refresh import daily_refresh
+from headroom.plans.revisions import record_revisions
 from headroom.plans.warehouse import Warehouse
 from headroom.runtime import fit_to_one_machine
 from headroom.sources.downloads import LOG_SCHEMA, read_landing_folder
 from headroom.sources.grids import read_workbook
 from headroom.sources.ranges import LOOKBACK_DAYS, MISSING_LIMIT, Scan
+from headroom.sources.tables import KEPT_VERSIONS
 from headroom.streaming.loading import stream_ingest
 from headroom.streaming.runner import read_arrivals
 
@@ -49,6 +59,13 @@ def _workbooks(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return read_workbook(spark, args.workbook_csv) if args.workbook_csv else spark.read.parquet(args.workbooks)
 
 
+def _sheets(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.sheets:
+        return spark.read.parquet(args.sheets)
+    sheet_id = F.col("tab_index").cast("long").alias("sheet_id")
+    return read_workbook(spark, args.sheets_csv).select(sheet_id, "row_no", "cells")
+
+
 def _scan(args: argparse.Namespace) -> Scan:
     end = args.end or args.run_time.date()
     return Scan(args.start, end) if args.start else Scan.lookback(end, args.max_days, args.missing_limit)
@@ -70,6 +87,11 @@ def ingest_arrivals(spark: SparkSession, args: argparse.Namespace) -> object:
     return f"Appended {n_appended} rows"
 
 
+def import_sheets(spark: SparkSession, args: argparse.Namespace) -> object:
+    """Add the price history that is kept in sheets to the price table."""
+    return migration.import_sheets(_sheets(spark, args), Warehouse(spark, args.warehouse))
+
+
 def catch_up(spark: SparkSession, args: argparse.Namespace) -> object:
     """Make up for all daily loads over the dates of the downloads."""
     return f"Appended {catch_up_daily_runs(_downloads(spark, args), Warehouse(spark, args.warehouse))} rows"
@@ -97,6 +119,17 @@ def merge_corrections(spark: SparkSession, args: argparse.Namespace) -> object:
     return f"Corrected {commit.n_written} rows"
 
 
+def record_history(spark: SparkSession, args: argparse.Namespace) -> object:
+    """Add raw lines to the history of every price that each key has had."""
+    history = Warehouse(spark, args.warehouse).dated_table("price_history")
+    return f"Wrote {record_revisions(history, spark.read.parquet(args.lines)).n_written} versions"
+
+
+def expire(spark: SparkSession, args: argparse.Namespace) -> object:
+    """List, one per line, the paths that no kept version of any table needs, for you to remove."""
+    return "\n".join(expire_old_versions(Warehouse(spark, args.warehouse).tables(), args.keep).left)
+
+
 def compact(spark: SparkSession, args: argparse.Namespace) -> object:
     """Rewrite the price table into one folder, with the earliest loaded row of each key."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -106,14 +139,30 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> object:
 def export_downloads(spark: SparkSession, args: argparse.Namespace) -> object:
     """Export the raw records of a lookback, or a fixed range of days, as combined CSV."""
     export = export_combined_csv(_downloads(spark, args), _scan(args), args.output)
-    return export.current_folders()[0] if export else "No file was found"
+    return export.folder if export else "No file was found"
 
 
 def export_published(spark: SparkSession, args: argparse.Namespace) -> object:
     """Export the published table as CSV chunks for a spreadsheet."""
     published = Warehouse(spark, args.warehouse).published.read()
-    export = export_for_spreadsheet(published, publish_order(published), args.output, args.rows_per_file)
-    return export.current_folders()[0]
+    return export_for_spreadsheet(published, publish_order(published), args.output, args.rows_per_file).folder
+
+
+def export_metadata(spark: SparkSession, args: argparse.Namespace) -> object:
+    """Export the times and counts of the last runs as CSV."""
+    return export_for_spreadsheet(Warehouse(spark, args.warehouse).metadata.read(), ["row_no"], args.output).folder
+
+
+def repair_sheets(spark: SparkSession, args: argparse.Namespace) -> object:
+    """Repair, relabel and sort price sheets, and export each with its stamped metadata tab as CSV."""
+    warehouse, lookup_id = Warehouse(spark, args.warehouse), args.workbooks or args.workbook_csv
+    dimension = load_lookup(_workbooks(spark, args), warehouse)
+    if args.metadata:
+        tabs = spark.read.parquet(args.metadata)
+    else:
+        tabs = spark.createDataFrame([], f"sheet_id bigint, {METADATA_SCHEMA}")
+    grids = _sheets(spark, args)
+    return export_repaired_sheets(grids, tabs, dimension, warehouse, args.run_time, args.output, lookup_id)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> object:
@@ -124,12 +173,17 @@ def query(spark: SparkSession, args: argparse.Namespace) -> object:
 
 def _parser() -> argparse.ArgumentParser:
     downloads, workbooks, warehouse, clock, days, output = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    sheets, lines = (argparse.ArgumentParser(add_help=False) for _ in range(2))
     source = downloads.add_mutually_exclusive_group(required=True)
     source.add_argument("--log", help="download log in Parquet")
     source.add_argument("--landing", help="folder of daily CSV files")
     lookup = workbooks.add_mutually_exclusive_group(required=True)
     lookup.add_argument("--workbooks", help="cell grids of the lookup workbooks in Parquet")
     lookup.add_argument("--workbook-csv", help="folder with one CSV file per tab of the lookup workbook")
+    grids = sheets.add_mutually_exclusive_group(required=True)
+    grids.add_argument("--sheets", help="cell grids of the price sheets in Parquet")
+    grids.add_argument("--sheets-csv", help="folder with one CSV file per price sheet, numbered from 0 by name")
+    lines.add_argument("--lines", required=True, help="raw price lines in Parquet")
     warehouse.add_argument("--warehouse", required=True, help="folder of the maintained tables")
     clock.add_argument("--run-time", type=_utc_time, default=datetime.now(UTC), help="ISO time in UTC; default now")
     days.add_argument("--start", type=date.fromisoformat, help="first day of a fixed range")
@@ -153,8 +207,15 @@ def _parser() -> argparse.ArgumentParser:
     add(ingest_arrivals, downloads, warehouse, clock)
     add(catch_up, downloads, warehouse)
     add(publish, workbooks, warehouse, clock)
-    add(merge_corrections, warehouse).add_argument("--lines", required=True, help="raw price lines in Parquet")
+    add(import_sheets, sheets, warehouse)
+    add(repair_sheets, sheets, workbooks, warehouse, clock, output).add_argument(
+        "--metadata", help="the sheets' metadata tabs in Parquet"
+    )
+    add(merge_corrections, lines, warehouse)
+    add(record_history, lines, warehouse)
     add(compact, warehouse)
+    add(expire, warehouse).add_argument("--keep", type=int, default=KEPT_VERSIONS, help="versions to keep per table")
+    add(export_metadata, warehouse, output)
     add(export_downloads, downloads, clock, days, output)
     add(export_published, warehouse, output).add_argument("--rows-per-file", type=int, default=SPREADSHEET_CHUNK_ROWS)
     ready_made = add(query, output)

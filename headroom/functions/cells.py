@@ -31,15 +31,18 @@ def canonical_names(cells: ColumnOrName, aliases: Mapping[str, str]) -> Column:
 
 
 def unique_names(names: ColumnOrName) -> Column:
-    """Give each repeated name the lowest free suffix: ``a, a, a_1`` become ``a, a_1, a_1_1``."""
+    """Give each name that repeats, in any case, the lowest free suffix: ``a, A, a_1`` become ``a, A_1, a_1_1``."""
 
     def add(given: Column, name: Column) -> Column:
+        def is_free(candidate: Column) -> Column:
+            return ~F.array_contains(given["lowered"], F.lower(candidate))
+
         numbers = F.sequence(F.lit(1), F.size(given))
-        suffixed = F.transform(numbers, lambda number: F.concat_ws("_", name, number))
-        first_free = F.get(F.array_except(suffixed, given), 0)
-        return F.array_append(given, F.when(F.array_contains(given, name), first_free).otherwise(name))
+        first_free = F.get(F.filter(F.transform(numbers, lambda number: F.concat_ws("_", name, number)), is_free), 0)
+        chosen = F.when(is_free(name), name).otherwise(first_free)
+        return F.array_append(given, F.struct(chosen.alias("name"), F.lower(chosen).alias("lowered")))
 
-    return F.aggregate(names, text_array([]), add)
+    return F.aggregate(names, F.array().cast("array<struct<name: string, lowered: string>>"), add)["name"]
 
 
 def missing_names(names: ColumnOrName, required: Iterable[str]) -> Column:

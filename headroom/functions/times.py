@@ -27,10 +27,10 @@ _FORMATTED_LENGTH = len("yyyy-MM-dd HH:mm:ss")
 
 
 @built_once
-def timestamp_literal(moment: datetime) -> Column:
+def timestamp_literal(moment: datetime | None) -> Column:
     """A ``timestamp_ntz`` constant. A ``moment`` that has a zone is read on the UTC clock."""
-    naive = moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
-    return F.lit(naive.isoformat()).cast("timestamp_ntz")
+    naive = moment.astimezone(UTC).replace(tzinfo=None) if moment and moment.tzinfo else moment
+    return F.lit(naive and naive.isoformat()).cast("timestamp_ntz")
 
 
 def date_literal(day: date | None) -> Column:

@@ -45,12 +45,16 @@ def normalize_columns(rows: DataFrame) -> DataFrame:
 
 
 def unique_columns(rows: DataFrame) -> DataFrame:
-    """Give each repeated name the lowest suffix ``_1``, ``_2``, ... that is still free."""
-    given: list[str] = []
+    """Give each repeated name the lowest suffix ``_1``, ``_2``, ... that is still free.
+
+    Names that differ only in case are repeats, since Spark cannot tell them apart.
+    """
+    given: dict[str, str] = {}
     for name in rows.columns:
         candidates = itertools.chain([name], (f"{name}_{n}" for n in itertools.count(1)))
-        given.append(next(candidate for candidate in candidates if candidate not in given))
-    return rows.toDF(*given)
+        free = next(candidate for candidate in candidates if candidate.lower() not in given)
+        given[free.lower()] = free
+    return rows.toDF(*given.values())
 
 
 def canonicalize_columns(rows: DataFrame, aliases: Mapping[str, str] = LOOKUP_ALIASES) -> DataFrame:

@@ -75,3 +75,9 @@ def distinct_values(rows: DataFrame, column: str) -> DataFrame:
 def unmatched_names(published: DataFrame) -> DataFrame:
     """The names in a labelled table that lack at least one of their labels."""
     return distinct_values(filter_any_blank(published, ATTRIBUTES), "resource_name")
+
+
+def unlabelled_names(prices: DataFrame, labels: Lookup) -> DataFrame:
+    """``unmatched_names`` from the name column alone: each distinct name is looked up once."""
+    names = distinct_values(prices, "resource_name").withColumn("resource_key", resource_key("resource_name"))
+    return filter_any_blank(labels.join(names), ATTRIBUTES).select("resource_name")

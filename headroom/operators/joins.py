@@ -25,7 +25,8 @@ class Lookup:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        self.rows, n_bytes = measured_checkpoint(rows, F.sum(_row_bytes(rows.schema)))
+        size = F.array(F.count("*"), F.sum(_row_bytes(rows.schema)))
+        self.rows, (self.n_rows, n_bytes) = measured_checkpoint(rows, size)
         self.is_small = (n_bytes or 0) <= _broadcast_limit(rows.sparkSession)
 
     def join(self, facts: DataFrame, how: str = "left") -> DataFrame:

@@ -1,6 +1,6 @@
 """Sorting, and numbering of sorted rows without gathering a table or a group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,6 +48,14 @@ def sort_for_publish(rows: DataFrame, then_by: Sequence[ColumnOrName] = ()) -> D
     return _sort(rows, *publish_order(rows), *then_by)
 
 
+def sort_then_widen(
+    rows: DataFrame, order: Sequence[ColumnOrName], widen: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``widen(rows)`` in sorted order, with only the narrow rows sampled and shuffled. ``widen`` must not shuffle."""
+    dealt = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source")
+    return widen(dealt.drop("_source")).sortWithinPartitions(*order)
+
+
 def first_n_sorted(rows: DataFrame, column: str, n: int) -> DataFrame:
     """The ``n`` rows with the smallest values of a column, found without a full sort."""
     return rows.orderBy(column).limit(n)

@@ -1,37 +1,68 @@
-"""CSV exports of raw downloads and of the price table."""
+"""CSV exports of raw downloads, of the price table and of repaired sheets."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from headroom.functions.text import ColumnOrName
-from headroom.runtime import cached
-from headroom.sources.csv_files import CsvTable, sanitize_for_export
+from headroom.operators.metadata import publish_stamp, upsert_metadata
+from headroom.plans.publish import DEFAULT_LOOKUP_ID
+from headroom.plans.republish import republish_sheets, republished_counts
+from headroom.plans.warehouse import Warehouse
+from headroom.runtime import scratch_table
+from headroom.sources.csv_files import CURRENT, CsvExport, replacing_export, sanitize_for_export
 from headroom.sources.downloads import RECORD_ORDER, file_records_with_extras
-from headroom.sources.ranges import Scan, scanned_files
+from headroom.sources.grids import export_grids, name_as_csv
+from headroom.sources.ranges import Scan, cached_scan
 
 # How many rows a spreadsheet is sent at a time.
 SPREADSHEET_CHUNK_ROWS = 5000
+SHEET_TAB = ("sheet_id", "tab_name")
 
 
-def export_combined_csv(log: DataFrame, scan: Scan, path: str) -> CsvTable | None:
+def export_combined_csv(log: DataFrame, scan: Scan, path: str) -> CsvExport | None:
     """Export the uncleaned records of all scanned files with all their columns, oldest day first.
 
     If the scan finds no file, nothing is written and the result is ``None``.
     """
-    with cached(scanned_files(log, scan)) as files:
-        records = file_records_with_extras(files)
+    with cached_scan(log, scan) as files:
         if files.isEmpty():
             return None
-        export = CsvTable(log.sparkSession, path)
-        export.replace(records.orderBy(*RECORD_ORDER))
-    return export
+        return CsvExport(log.sparkSession, path).replace(file_records_with_extras(files).orderBy(*RECORD_ORDER))
 
 
 def export_for_spreadsheet(
     rows: DataFrame, order: Sequence[ColumnOrName], path: str, rows_per_file: int = SPREADSHEET_CHUNK_ROWS
-) -> CsvTable:
+) -> CsvExport:
     """Export sorted rows in chunks that a spreadsheet can import, replacing any earlier export."""
-    export = CsvTable(rows.sparkSession, path, rows_per_file)
-    export.replace(sanitize_for_export(rows.orderBy(*order)))
-    return export
+    cells = sanitize_for_export(rows.orderBy(*order))
+    return CsvExport(rows.sparkSession, path).replace(cells, rows_per_file, quote_empty=False)
+
+
+def export_repaired_sheets(
+    sheets: DataFrame,
+    metadata: DataFrame,
+    dimension: DataFrame,
+    warehouse: Warehouse,
+    run_time: datetime,
+    path: str,
+    lookup_id: str = DEFAULT_LOOKUP_ID,
+) -> str:
+    """Hand every readable sheet back repaired, relabelled and stamped; return the export's folder.
+
+    Its tabs are ``sheet_id=<id>/tab_name=data/rows-00000.csv`` and the same with ``metadata``. A
+    very long tab goes on in ``rows-00001.csv``. Sheets of unknown layout are listed in the
+    warehouse's ``unknown_sheets``.
+    """
+    republished = republish_sheets(sheets, dimension, warehouse)
+    counts, _ = scratch_table(republished_counts(republished), "sheet-counts")
+    stamp = publish_stamp(run_time, F.col("n_rows"), F.col("n_unmatched"), lookup_id)
+    stamped = upsert_metadata(metadata.join(counts, "sheet_id", "semi"), stamp, counts, ["sheet_id"])
+    pairs = stamped.select("sheet_id", "row_no", F.array("label", "label_value").alias("cells"))
+    data = republished.read().withColumn("tab_name", F.lit("data"))
+    with replacing_export(warehouse.spark, path) as draft:
+        export_grids(data.unionByName(pairs.withColumn("tab_name", F.lit("metadata"))), draft, by=SHEET_TAB)
+        name_as_csv(warehouse.spark, draft)
+    return f"{path}/{CURRENT}"

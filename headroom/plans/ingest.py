@@ -14,8 +14,8 @@ from headroom.operators.metadata import load_stamp
 from headroom.plans.warehouse import Warehouse
 from headroom.runtime import cached
 from headroom.sources.downloads import RECORD_ORDER, file_records, lowered_headings
-from headroom.sources.ranges import Scan, scanned_files
-from headroom.sources.tables import Commit, PriceTable
+from headroom.sources.ranges import Scan, cached_scan
+from headroom.sources.tables import Commit, DatedTable
 
 logger = logging.getLogger(__name__)
 
@@ -39,7 +39,7 @@ class IngestReport:
     commit: Commit = field(repr=False)
 
 
-def append_unseen(table: PriceTable, clean: DataFrame, tag: str | None = None) -> Appended:
+def append_unseen(table: DatedTable, clean: DataFrame, tag: str | None = None) -> Appended:
     """Append the rows of ``clean``, which has one per key, whose key the table lacks.
 
     Only the key columns of the batch's dates are read from the table, so the cost of a load does
@@ -47,7 +47,7 @@ def append_unseen(table: PriceTable, clean: DataFrame, tag: str | None = None) -
     """
     table.ensure(clean.schema)
     with cached(clean) as batch:
-        n_offered, dates = batch.agg(F.count("*"), F.collect_set(F.to_date("time_interval"))).first()
+        n_offered, dates = batch.agg(F.count("*"), F.collect_set(F.to_date(table.column))).first()
         return Appended(n_offered, table.append(new_rows_only(batch, table.read_dates(dates)), tag))
 
 
@@ -62,7 +62,7 @@ def run_ingest(
     scan = scan or Scan.lookback(run_time.date())
     prices = warehouse.prices.ensure(CLEAN_SCHEMA)
     latest_before = _latest_interval(prices)
-    with cached(scanned_files(log, scan)) as files:
+    with cached_scan(log, scan) as files:
         n_fetched = _count_checked_records(files)
         appended = append_unseen(prices, clean_prices(file_records(files), run_time, RECORD_ORDER), tag)
     warehouse.stamp(load_stamp(run_time))
@@ -79,7 +79,7 @@ def backfill(
     return run_ingest(log, warehouse, run_time, Scan(start, end))
 
 
-def _latest_interval(prices: PriceTable) -> datetime | None:
+def _latest_interval(prices: DatedTable) -> datetime | None:
     """The newest stored time. Older dates are read only if the newest holds no complete key."""
     (recent,) = high_water_mark(prices.read_dates(prices.dates()[-1:])).first()
     return recent or high_water_mark(prices.read()).first()[0]

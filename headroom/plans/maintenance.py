@@ -1,5 +1,7 @@
 """Repairs that an append-only price table needs from time to time."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,32 +9,37 @@ from headroom.layouts import PRICE_KEY
 from headroom.operators.cleaning import comparable_keys, finite_lines, keyed_rows
 from headroom.operators.dedup import first_per_key
 from headroom.operators.filters import any_blank
-from headroom.operators.joins import lookup_join, salted_join
+from headroom.operators.joins import Lookup, lookup_join
 from headroom.operators.ordering import storage_order
-from headroom.sources.tables import Commit, PriceTable, Table
+from headroom.sources.tables import KEPT_VERSIONS, Commit, DatedTable, Expired, Table
 
 
-def price_corrections(stored: DataFrame, lines: DataFrame) -> DataFrame:
-    """The stored rows whose price differs from the latest raw line of their key, with any ``row_id`` they have."""
+def current_lines(lines: DataFrame) -> Lookup:
+    """The ``new_price`` and ``line_id`` of the latest raw line of each key."""
     latest = first_per_key(finite_lines(lines), PRICE_KEY, [F.desc("fetched_at"), F.desc("line_id")])
-    current = latest.select(*PRICE_KEY, F.col("marginal_price").alias("new_price"), "line_id")
+    return Lookup(latest.select(*PRICE_KEY, F.col("marginal_price").alias("new_price"), "line_id"), PRICE_KEY)
+
+
+def price_corrections(stored: DataFrame, current: Lookup) -> DataFrame:
+    """The stored rows whose price differs from the current line of their key, with any ``row_id`` they have."""
     old_price = F.when(~F.isnan("marginal_price"), F.col("marginal_price")).alias("old_price")
     identity = [name for name in ("row_id", *PRICE_KEY) if name in stored.columns]
-    matched = salted_join(keyed_rows(stored).select(*identity, old_price), current, PRICE_KEY, "inner")
+    matched = current.join(keyed_rows(stored).select(*identity, old_price), "inner")
     changed = matched.where(~F.col("old_price").eqNullSafe(F.col("new_price")))
     return changed.select(*identity, "old_price", "new_price", "line_id")
 
 
-def merge_price_corrections(prices: PriceTable, lines: DataFrame, corrections: Table) -> Commit:
+def merge_price_corrections(prices: DatedTable, lines: DataFrame, corrections: Table) -> Commit:
     """Apply the publisher's later corrections, which loads ignore, to the price table.
 
-    The changes of this run replace ``corrections``, whose commit is returned. Only the dates on
-    which a price changes are rewritten.
+    The changes of this run replace ``corrections``, whose commit is returned. Only the dates that
+    the lines speak of are read, and only those on which a price changes are rewritten.
     """
-    commit = corrections.replace(price_corrections(prices.read(), lines))
+    current = current_lines(lines)
+    commit = corrections.replace(price_corrections(prices.read_dates(prices.dates_of(current.rows)), current))
     if commit.n_written:
         changes = corrections.read()
-        (dates,) = changes.agg(F.collect_set(F.to_date("time_interval"))).first()
+        dates = prices.dates_of(changes)
         prices.replace_dates(dates, _corrected(prices.read_dates(dates), changes))
     return commit
 
@@ -55,3 +62,13 @@ def compact_prices(prices: Table, quarantine: Table) -> Commit:
     is_keyless = F.col("time_interval").isNull() | any_blank(["resource_name", "commodity_type"])
     quarantine.append(stored.where(is_keyless), tag=f"{prices.path}@{prices.latest_commit().version}")
     return prices.replace(first_per_key(keyed_rows(stored), PRICE_KEY, storage_order(stored)))
+
+
+def expire_old_versions(tables: Iterable[Table], keep: int = KEPT_VERSIONS) -> Expired:
+    """Remove what full and partial rewrites have superseded, beyond each table's last ``keep`` versions.
+
+    Only files that this process wrote are ever removed. What earlier runs left behind is listed in
+    ``left``, for whoever owns the storage to remove.
+    """
+    results = [table.expire(keep) for table in tables]
+    return Expired([path for one in results for path in one.removed], [path for one in results for path in one.left])

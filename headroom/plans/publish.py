@@ -7,11 +7,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from headroom.functions.text import tidy_text
 from headroom.layouts import REQUIRED_PRICE_COLUMNS
 from headroom.operators.columns import rename_columns, reorder_columns, require_columns, restore_names
-from headroom.operators.enrichment import PREVIEW_SIZE, publishable_prices, resource_labels, unmatched_names
+from headroom.operators.enrichment import PREVIEW_SIZE, publishable_prices, resource_labels, unlabelled_names
+from headroom.operators.joins import Lookup
 from headroom.operators.metadata import publish_stamp
-from headroom.operators.ordering import first_n_sorted, number_stored, sort_for_publish, storage_order
+from headroom.operators.ordering import (
+    first_n_sorted,
+    number_stored,
+    publish_order,
+    sort_for_publish,
+    sort_then_widen,
+    storage_order,
+)
 from headroom.plans.warehouse import Warehouse
 from headroom.runtime import measured_checkpoint
 from headroom.sources.workbooks import best_tabs, load_dimension, rejected_workbooks, workbook_verdicts
@@ -22,13 +31,24 @@ DEFAULT_LOOKUP_ID = "lookup_sheets"
 
 
 class NoUsableLookupError(ValueError):
-    """None of the workbooks holds a complete lookup; publishing would erase every label."""
+    """None of the workbooks holds a complete lookup; publishing would erase every label.
+
+    ``rejected`` lists every workbook with its reason. The message counts them by reason, of which
+    there are only as many as subsets of the six lookup columns.
+    """
+
+    def __init__(self, rejected: DataFrame):
+        reasons = sorted(rejected.groupBy("verdict", "missing_columns").count().collect())
+        counts = "".join(f"; {n} {verdict}" + (lacks and f" (no {lacks})") for verdict, lacks, n in reasons)
+        super().__init__(f"None of {sum(n for _, _, n in reasons)} workbooks holds a usable lookup{counts}")
+        self.rejected = rejected
 
 
 @dataclass(frozen=True)
 class PublishReport:
     """What a publishing did. ``preview`` holds the first unmatched names in sorted order."""
 
+    n_lookup: int
     n_rows: int
     n_unmatched: int
     preview: list[str]
@@ -40,8 +60,7 @@ def load_lookup(books: DataFrame, warehouse: Warehouse, required: bool = True) -
     verdicts, n_usable = measured_checkpoint(workbook_verdicts(tabs), F.count_if(F.col("verdict") == "ok"))
     rejected = rejected_workbooks(verdicts)
     if required and not n_usable:
-        examples = [row.asDict() for row in first_n_sorted(rejected, "book_id", 5).collect()]
-        raise NoUsableLookupError(f"No workbook holds a usable lookup; the first rejected are {examples}")
+        raise NoUsableLookupError(rejected)
     warehouse.table("rejected_workbooks").replace(rejected)
     return load_dimension(tabs)
 
@@ -58,24 +77,33 @@ def run_enrich(
 
     Nothing is written if a required column is absent or no workbook is usable. Rows that tie in
     the published order follow ``row_id`` where the prices have one, and else their load time.
+    Versions of the table that the same process published before the previous one are removed.
     """
     require_columns(prices, REQUIRED_PRICE_COLUMNS, "the price table")
-    published = warehouse.published
-    commit = published.commit_tagged(tag)
-    if commit is None:
-        labelled = publishable_prices(prices, resource_labels(load_lookup(books, warehouse)))
-        ordered = sort_for_publish(labelled, then_by=storage_order(prices))
-        commit = published.replace(rename_columns(ordered.drop("row_id")), tag)
-
-    unmatched = unmatched_names(read_published(warehouse)).orderBy("resource_name")
+    published, labels = warehouse.published, resource_labels(load_lookup(books, warehouse))
+    commit = published.commit_tagged(tag) or published.replace(for_readers(prices, labels), tag)
+
+    unmatched = unlabelled_names(published.read(), labels).orderBy("resource_name")
     n_unmatched = warehouse.unmatched.replace(unmatched, tag).n_written
     preview = first_n_sorted(warehouse.unmatched.read(), "resource_name", PREVIEW_SIZE)
-    report = PublishReport(commit.n_written, n_unmatched, [name for (name,) in preview.collect()])
+    report = PublishReport(labels.n_rows, commit.n_written, n_unmatched, [name for (name,) in preview.collect()])
     warehouse.stamp(publish_stamp(run_time, F.lit(report.n_rows), F.lit(n_unmatched), lookup_id))
+    published.expire()
     logger.info("Published %s", report)
     return report
 
 
+def for_readers(prices: DataFrame, labels: Lookup) -> DataFrame:
+    """The prices labelled, sorted and under their display headings. Broadcast labels join after the shuffle."""
+    if labels.is_small:
+        tidied = prices.withColumn("resource_name", tidy_text("resource_name"))
+        order = [*publish_order(prices), *storage_order(prices)]
+        ordered = sort_then_widen(tidied, order, lambda rows: publishable_prices(rows, labels))
+    else:
+        ordered = sort_for_publish(publishable_prices(prices, labels), then_by=storage_order(prices))
+    return rename_columns(ordered.drop("row_id"))
+
+
 def read_published(warehouse: Warehouse) -> DataFrame:
     """The published table under the column names that code uses."""
     return restore_names(warehouse.published.read())

@@ -2,17 +2,21 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from headroom.layouts import CLEAN_SCHEMA, RAW_COLUMNS
+from headroom.functions.times import timestamp_literal
+from headroom.layouts import CLEAN_SCHEMA, PRICE_KEY, RAW_COLUMNS
 from headroom.operators import queries as steps
 from headroom.operators.enrichment import enrich_prices
-from headroom.plans import catch_up, dashboard, exports, ingest, maintenance, publish, refresh, republish
+from headroom.plans import catch_up, dashboard, exports, ingest, maintenance, migration, publish, refresh, republish
+from headroom.plans.revisions import record_revisions
 from headroom.plans.warehouse import Warehouse
 from headroom.runtime import scratch_path
 from headroom.sources import sheets, workbooks
 from headroom.sources.dataset import AS_OF, load
 from headroom.sources.downloads import FILE_KEY, read_daily_csv
+from headroom.sources.grids import read_grid
 from headroom.sources.ranges import Scan
 from headroom.sources.tables import Table
 
@@ -112,6 +116,28 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.read_published(warehouse)
 
 
+def log_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job and then trigger it again, and return what each run reports of itself."""
+    warehouse = stocked_warehouse(spark, data_dir)
+    log, books = load(spark, data_dir, "daily_files"), load(spark, data_dir, "lookup_sheets")
+
+    def run(run_no: int) -> DataFrame:
+        report = refresh.daily_refresh(log, books, warehouse, AS_OF)
+        loaded, published = report.load, report.publishing
+        return spark.range(1).select(
+            F.lit(run_no).alias("run_no"),
+            *_counts(n_fetched=loaded.n_fetched, n_clean=loaded.n_clean, n_appended=loaded.n_appended),
+            timestamp_literal(loaded.latest_before).alias("latest_before"),
+            *_counts(n_lookup=published.n_lookup, n_published=published.n_rows, n_unmatched=published.n_unmatched),
+        )
+
+    return run(1).union(run(2))
+
+
+def _counts(**counts: int) -> list[Column]:
+    return [F.lit(count).cast("long").alias(name) for name, count in counts.items()]
+
+
 def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the dashboard's trend and spike views from the labelled prices, and return both."""
     return dashboard.rebuild_dashboard(steps.enrich_prices(spark, data_dir), Warehouse.scratch(spark)).read()
@@ -139,6 +165,21 @@ def republish_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     return republish.read_republished(republish.republish_sheets(grids, dimension, Warehouse.scratch(spark)))
 
 
+def import_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the price history kept in the sheets to the price table, and return the rows that were new."""
+    warehouse = stocked_warehouse(spark, data_dir)
+    report = migration.import_sheets(load(spark, data_dir, "data_sheets"), warehouse)
+    return warehouse.prices.read_written(report.commit)
+
+
+def export_repaired_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export every repaired sheet and its stamped metadata tab as plain CSV, and read the files back."""
+    grids, metadata = load(spark, data_dir, "data_sheets"), load(spark, data_dir, "metadata_rows")
+    dimension, path = workbook_dimension(spark, data_dir), scratch_path(spark, "repaired")
+    folder = exports.export_repaired_sheets(grids, metadata, dimension, Warehouse.scratch(spark), AS_OF, path)
+    return read_grid(spark, folder, exports.SHEET_TAB).withColumnRenamed("row_no", "record_no")
+
+
 def upsert_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stamp the load time into every sheet's metadata tab, and return all tabs."""
     metadata = _writable_copy(Warehouse.scratch(spark), data_dir, "metadata_rows")
@@ -169,3 +210,30 @@ def compact_stored_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     prices = _writable_copy(warehouse, data_dir, "stored_prices")
     maintenance.compact_prices(prices, warehouse.table("keyless_prices"))
     return prices.read()
+
+
+def expire_old_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish, compact, correct and publish again, expire the old versions, and return all rows still on disk."""
+    warehouse, books = Warehouse.scratch(spark), load(spark, data_dir, "lookup_sheets")
+    prices = warehouse.prices
+    prices.replace(load(spark, data_dir, "stored_prices"))
+    publish.run_enrich(prices.read(), books, warehouse, AS_OF)
+    maintenance.compact_prices(prices, warehouse.table("keyless_prices"))
+    maintenance.merge_price_corrections(prices, load(spark, data_dir, "price_lines"), warehouse.table("corrections"))
+    publish.run_enrich(prices.read(), books, warehouse, AS_OF)
+    maintenance.expire_old_versions([prices, warehouse.published], keep=1)
+
+    def on_disk(name: str) -> DataFrame:
+        rows = warehouse.table(name).read_all_files()
+        return rows.select(F.lit(name).alias("table_name"), *PRICE_KEY, "marginal_price")
+
+    return on_disk("prices").union(on_disk("published"))
+
+
+def price_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record every price that each key has had, loading the last month after the rest, and return the history."""
+    history, lines = Warehouse.scratch(spark).dated_table("price_history"), load(spark, data_dir, "price_lines")
+    is_recent = F.col("fetched_at") >= timestamp_literal(AS_OF.replace(day=1, hour=0))
+    for period in (~is_recent, is_recent):
+        record_revisions(history, lines.where(period))
+    return history.read()

@@ -1,15 +1,27 @@
 """The whole daily job: load the new files, then relabel and republish all history."""
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from headroom.operators.metadata import load_stamp
-from headroom.plans.ingest import run_ingest
+from headroom.plans.ingest import IngestReport, run_ingest
 from headroom.plans.publish import DEFAULT_LOOKUP_ID, PublishReport, run_enrich
 from headroom.plans.warehouse import Warehouse
 
 
+@dataclass(frozen=True)
+class RefreshReport:
+    """What the two halves of the daily job did. ``load`` is ``None`` if an earlier attempt had finished it."""
+
+    load: IngestReport | None
+    publishing: PublishReport
+
+    def __str__(self) -> str:
+        return f"{self.load or 'The load had already finished'}\n{self.publishing}"
+
+
 def daily_refresh(
     log: DataFrame,
     books: DataFrame,
@@ -17,14 +29,15 @@ def daily_refresh(
     run_time: datetime,
     lookup_id: str = DEFAULT_LOOKUP_ID,
     run_id: str | None = None,
-) -> PublishReport:
+) -> RefreshReport:
     """Run the load and, once that has succeeded, the publishing.
 
     The job can be started again after a stop at any point and ends as if undisturbed. Given the
     ``run_id`` of the stopped attempt, it also skips the large writes which that attempt finished.
     """
+    load = None
     if warehouse.prices.commit_tagged(run_id):
         warehouse.stamp(load_stamp(run_time))
     else:
-        run_ingest(log, warehouse, run_time, tag=run_id)
-    return run_enrich(warehouse.prices.read(), books, warehouse, run_time, lookup_id, tag=run_id)
+        load = run_ingest(log, warehouse, run_time, tag=run_id)
+    return RefreshReport(load, run_enrich(warehouse.prices.read(), books, warehouse, run_time, lookup_id, tag=run_id))

@@ -57,8 +57,21 @@ def republish_sheets(sheets: DataFrame, dimension: DataFrame, warehouse: Warehou
 
 def read_republished(republished: Table) -> DataFrame:
     """The data rows of republished sheets under their column names, with their ``position``."""
+    return _named_cells(republished).where(F.col("position") > 0)
+
+
+def republished_counts(republished: Table) -> DataFrame:
+    """``sheet_counts`` of sheets that have been republished already."""
+    is_data = F.col("position") > 0
+    unmatched_name = F.when(is_data & any_blank(ATTRIBUTES), F.col("resource_name"))
+    return _named_cells(republished).groupBy("sheet_id").agg(
+        F.count_if(is_data).alias("n_rows"), F.count_distinct(unmatched_name).alias("n_unmatched")
+    )
+
+
+def _named_cells(republished: Table) -> DataFrame:
     values = [F.get("cells", index).alias(name) for index, name in enumerate(PUBLISHED_COLUMNS)]
-    return republished.read().where(F.col("row_no") > 0).select("sheet_id", F.col("row_no").alias("position"), *values)
+    return republished.read().select("sheet_id", F.col("row_no").alias("position"), *values)
 
 
 def sheet_counts(sheets: DataFrame, dimension: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import Column, SparkSession
 
 from headroom.operators.metadata import METADATA_SCHEMA, upsert_metadata
 from headroom.runtime import scratch_path
-from headroom.sources.tables import PriceTable, Table
+from headroom.sources.filesystem import Folder
+from headroom.sources.tables import DatedTable, Table
 
 
 @dataclass(frozen=True)
@@ -31,10 +32,19 @@ class Warehouse:
         """An unpartitioned table, such as a report."""
         return Table(self.spark, self.location(name))
 
+    def dated_table(self, name: str, column: str = "time_interval") -> DatedTable:
+        """A table partitioned by the date of a column."""
+        return DatedTable(self.spark, self.location(name), column)
+
+    def tables(self) -> list[Table]:
+        """Every table that exists."""
+        below_root = {entry.partition("/")[0] for entry in Folder(self.spark, self.root).names("*/_commits")}
+        return [table for table in map(self.table, sorted({*below_root, *self.locations})) if table.exists()]
+
     @property
-    def prices(self) -> PriceTable:
+    def prices(self) -> DatedTable:
         """Every price that was ever loaded. Loads only append to it."""
-        return PriceTable(self.spark, self.location("prices"))
+        return self.dated_table("prices")
 
     @property
     def published(self) -> Table:

@@ -1,6 +1,9 @@
-"""CSV exports that spreadsheets can open and that read back without loss."""
+"""CSV exports that any reader finds at a fixed path, and that read back without loss."""
 
-from collections.abc import Sequence
+import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, FloatType, StructField, StructType, TimestampNTZType, TimestampType
@@ -8,31 +11,80 @@ from pyspark.sql.types import DoubleType, FloatType, StructField, StructType, Ti
 from headroom.functions.numbers import finite_or_null
 from headroom.functions.times import format_timestamp
 from headroom.operators.columns import named
-from headroom.sources.tables import Table
+from headroom.sources.filesystem import Folder
 
+CURRENT = "current"
+
+_MANIFEST, _SCHEMA = "_export.json", "_schema.json"
 # By default Spark trims values on writing and escapes quotes with a backslash.
 _EXACT_CSV = {
     "header": True,
     "escape": '"',
     "lineSep": "\n",
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
 
-class CsvTable(Table):
-    """A table of CSV files that each carry the header and at most ``rows_per_file`` rows."""
+@contextmanager
+def replacing_export(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a new folder to write to, which becomes ``path/current`` if the block succeeds.
+
+    The export that it replaces is removed if this process wrote it. One from an earlier run is
+    kept under a name that starts with an underscore, which Spark and Hadoop readers skip. Files
+    that others put below ``path`` keep their paths.
+    """
+    root, name = Folder(spark, path), f"_export-{uuid.uuid4().hex}"
+    draft, current = Folder(spark, f"{path}/{name}"), Folder(spark, f"{path}/{CURRENT}")
+    if root.names(CURRENT) and not current.names(_MANIFEST):
+        raise FileExistsError(f"{path}/{CURRENT} is not an export, so it will not be replaced")
+    try:
+        yield f"{path}/{name}"
+        draft.create_text(_MANIFEST, json.dumps({"name": name, "entries": [_MANIFEST, *draft.tree()]}))
+    except Exception:
+        draft.claim()
+        draft.remove_claimed()
+        raise
+    draft.claim()
+    if not root.names(CURRENT):
+        root.rename(name, CURRENT)
+        return
+
+    earlier = json.loads(current.read_text(_MANIFEST))
+    foreign = set(current.tree()) - set(earlier["entries"]) - set(draft.tree())
+    root.rename(CURRENT, earlier["name"])
+    root.rename(name, CURRENT)
+    for entry in foreign:
+        if entry.rpartition("/")[0] not in foreign:
+            root.rename(f"{earlier['name']}/{entry}", f"{CURRENT}/{entry}")
+    Folder(spark, f"{path}/{earlier['name']}").remove_claimed()
+
+
+class CsvExport:
+    """The CSV files in ``folder``, which lies below ``path``. Each carries the header."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path, self.folder = spark, path, f"{path}/{CURRENT}"
+
+    def replace(self, rows: DataFrame, rows_per_file: int = 1_000_000, quote_empty: bool = True) -> "CsvExport":
+        """Replace the export. Null is an empty cell, and so is the empty text unless it is quoted."""
+        options = {**_EXACT_CSV, "maxRecordsPerFile": rows_per_file, "emptyValue": '""' if quote_empty else ""}
+        with replacing_export(self.spark, self.path) as draft:
+            rows.write.options(**options).csv(draft)
+            Folder(self.spark, draft).create_text(_SCHEMA, rows.schema.json())
+        return self
 
-    def __init__(self, spark: SparkSession, path: str, rows_per_file: int = 1_000_000):
-        super().__init__(spark, path)
-        self.rows_per_file = rows_per_file
+    def read(self) -> DataFrame:
+        """The exported rows, with the types that they had."""
+        schema = StructType.fromJson(json.loads(Folder(self.spark, self.folder).read_text(_SCHEMA)))
+        # Spark reads a quoted empty cell as null too, unless null is spelled as something that never occurs.
+        options = {**_EXACT_CSV, "multiLine": True, "nullValue": uuid.uuid4().hex, "pathGlobFilter": "part-*.csv"}
+        return self.spark.read.schema(schema).options(**options).csv(self.folder)
 
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        rows.write.options(**_EXACT_CSV, maxRecordsPerFile=self.rows_per_file).csv(folder)
 
-    def _load(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).options(**_EXACT_CSV, multiLine=True).csv(list(folders))
+def write_csv(rows: DataFrame, path: str) -> CsvExport | None:
+    """Export rows exactly as they are. If there are none, nothing is written and the result is ``None``."""
+    return None if rows.isEmpty() else CsvExport(rows.sparkSession, path).replace(rows)
 
 
 def sanitize_for_export(rows: DataFrame) -> DataFrame:

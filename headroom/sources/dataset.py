@@ -4,8 +4,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headroom.runtime import fit_to_one_machine
-
 TABLES = (
     "daily_files",
     "data_sheets",
@@ -25,5 +23,4 @@ AS_OF = datetime(2024, 4, 30, 23, 0, 0)
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a dataset."""
-    fit_to_one_machine(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

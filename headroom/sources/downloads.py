@@ -39,8 +39,8 @@ NULL_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-# Spark's CSV reader refuses files much wider than this.
-MAX_EXTRA_COLUMNS = 20_000
+# Where a combined table holds the values of headings that are too rare for a column of their own.
+OVERFLOW_COLUMN = "other_columns"
 
 
 def read_landing_folder(spark: SparkSession, path: str, feed_id: int = 0, streaming: bool = False) -> DataFrame:
@@ -48,11 +48,12 @@ def read_landing_folder(spark: SparkSession, path: str, feed_id: int = 0, stream
 
     A file belongs to the feed of its ``feed_id=<n>`` folder, if it lies in one, and counts as
     fetched when it was last modified. A stream reads each path once, so a file that is fetched
-    again must land in a new subfolder.
+    again must land in a new subfolder. A filter on ``file_date`` is answered from the names of
+    the files, so those of other days are never opened.
     """
     reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     files = reader.load(path, pathGlobFilter=f"{FILE_PREFIX}*.csv", recursiveFileLookup=True)
-    iso_date = F.regexp_replace("path", rf".*/{FILE_PREFIX}(\d{{4}})(\d\d)(\d\d)\.csv\z", "$1-$2-$3")
+    iso_date = F.regexp_replace("_metadata.file_name", rf"\A{FILE_PREFIX}(\d{{4}})(\d\d)(\d\d)\.csv\z", "$1-$2-$3")
     folder_feed = or_null(F.regexp_extract("path", r"/feed_id=(\d+)/", 1)).cast("long")
     return files.select(
         F.xxhash64("path", "modificationTime").alias("fetch_id"),
@@ -136,27 +137,34 @@ def file_records(files: DataFrame, keep: Sequence[str] = FILE_KEY) -> DataFrame:
     return _records(files.withColumn("names", lowered_headings()), keep, RAW_COLUMNS)
 
 
-def file_records_with_extras(files: DataFrame) -> DataFrame:
-    """``file_records``, followed by every other column of any file; repeats get a suffix."""
-    taken = [*FILE_KEY, "line_no"]
+def file_records_with_extras(files: DataFrame, max_columns: int = 1000) -> DataFrame:
+    """``file_records``, followed by every other column of any file; repeats get a suffix.
+
+    A table cannot be arbitrarily wide. If there are more than ``max_columns`` other headings, those
+    that the fewest files use are kept together in ``other_columns``, as one JSON object per record.
+    """
+    taken = [*FILE_KEY, "line_no", OVERFLOW_COLUMN]
     headings = F.transform(lowered_headings(), lambda name: F.when(name == "", "unnamed").otherwise(name))
     names = unique_names(F.concat(text_array(taken), headings))
     files = files.withColumn("names", F.slice(names, len(taken) + 1, F.size("headings")))
-    others = files.select(F.explode(F.array_except("names", text_array(RAW_COLUMNS)))).distinct()
-    extras = sorted(name for (name,) in others.limit(MAX_EXTRA_COLUMNS + 1).collect())
-    if len(extras) > MAX_EXTRA_COLUMNS:
-        raise ValueError(f"The files have over {MAX_EXTRA_COLUMNS} different columns, too many for one table")
-    return _records(files, FILE_KEY, [*RAW_COLUMNS, *extras])
+    others = files.select(F.explode(F.array_except("names", text_array(RAW_COLUMNS))).alias("name"))
+    commonest = others.groupBy("name").count().orderBy(F.desc("count"), "name").limit(max_columns + 1).collect()
+    extras = sorted(name for name, _ in commonest[:max_columns])
+    return _records(files, FILE_KEY, [*RAW_COLUMNS, *extras], overflow=len(commonest) > max_columns)
 
 
-def _records(files: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    located = files.select(*keep, "records", leftmost_indexes("names", columns).alias("indexes"))
+def _records(files: DataFrame, keep: Sequence[str], columns: Sequence[str], overflow: bool = False) -> DataFrame:
+    located = files.select(*keep, "names", "records", leftmost_indexes("names", columns).alias("indexes"))
     # Every file has a record. The outer form keeps Catalyst from parsing it again to check that.
-    records = located.select(*keep, "indexes", F.posexplode_outer("records").alias("index", "record"))
+    records = located.select(*keep, "names", "indexes", F.posexplode_outer("records").alias("index", "record"))
     line_no = (F.col("index") + 1).cast("long").alias("line_no")
-    split = records.select(*keep, line_no, "indexes", _known_values("record").alias("values"))
-    fields = cells_at("values", "indexes", columns).values()
-    return split.select(*keep, "line_no", *fields).toDF(*keep, "line_no", *columns)
+    split = records.select(*keep, line_no, "names", "indexes", _known_values("record").alias("values"))
+    fields = dict(cells_at("values", "indexes", columns))
+    if overflow:
+        by_name = F.map_from_entries(F.arrays_zip("names", "values"))
+        rest = F.map_filter(by_name, lambda name, _: ~name.isin(*columns))
+        fields[OVERFLOW_COLUMN] = F.nullif(F.to_json(rest), F.lit("{}"))
+    return split.select(*keep, "line_no", *fields.values()).toDF(*keep, "line_no", *fields)
 
 
 @built_once

@@ -1,29 +1,43 @@
-"""Small-file operations on whatever file system Spark itself reads and writes."""
+"""Small-file operations on whatever file system Spark itself reads and writes.
+
+Nothing can be removed here unless this very process made it and said so with ``Folder.claim``.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
+# Per folder, the entries that this process made in it; "" is the folder itself.
+_claimed: defaultdict[str, set[str]] = defaultdict(set)
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
-        self._root = self._jvm.org.apache.hadoop.fs.Path(path)
-        self._system = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._hadoop = self._jvm.org.apache.hadoop.fs
+        root = self._hadoop.Path(path)
+        self._system = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._root = self._system.makeQualified(root)
 
     def _child(self, name: str):
-        return self._root.suffix(f"/{name}")
+        return self._root.suffix(f"/{name}") if name else self._root
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries, sorted."""
-        if not self._system.exists(self._root):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._root))
+    def names(self, pattern: str = "*") -> list[str]:
+        """The entries that match a glob pattern, relative to the folder and sorted."""
+        paths = self._hadoop.FileUtil.stat2Paths(self._system.globStatus(self._child(pattern)))
+        # One string crosses from the JVM much faster than an object per entry.
+        listed = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        return sorted(f",{listed}".split(f",{self._root.toString()}/")[1:])
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last name in sorted order that matches a glob pattern, if any does."""
-        matches = self._system.globStatus(self._child(pattern))
-        return matches[-1].getPath().getName() if matches else None
+    def tree(self) -> list[str]:
+        """All files and folders at any depth, the shallower first."""
+        entries, pattern = [], "*"
+        while level := self.names(pattern):
+            entries, pattern = entries + level, f"{pattern}/*"
+        return entries
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -47,3 +61,22 @@ class Folder:
         self._system.mkdirs(target.getParent())
         if self._system.exists(target) or not self._system.rename(self._child(name), target):
             raise FileExistsError(target.toString())
+
+    def claim(self, names: Iterable[str] | None = None) -> None:
+        """Note that this process has just made these entries, or else the folder and all that is in it."""
+        _claimed[self._root.toString()].update(["", *self.tree()] if names is None else names)
+
+    def remove_claimed(self, name: str = "") -> bool:
+        """Remove what this process made of an entry, by default of the whole folder; say whether it is gone.
+
+        Files that others put there stay, and so do the folders around them.
+        """
+        claimed = _claimed[self._root.toString()]
+        for entry in sorted((own for own in claimed if not name or f"{own}/".startswith(f"{name}/")), reverse=True):
+            path = self._child(entry)
+            if not (self._system.isDirectory(path) and self._system.listStatus(path)):
+                self._system.delete(path, False)
+                claimed.remove(entry)
+        if not claimed:
+            del _claimed[self._root.toString()]
+        return not self._system.exists(self._child(name))

@@ -1,42 +1,55 @@
 """Grids: spreadsheet contents as rows of ``row_no`` and ``cells``, with no header assumed."""
 
+from collections import Counter
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headroom.functions.cells import fit_width, text_array, without_trailing_empties
+from headroom.functions.cells import fit_width, is_blank_row, text_array, unique_names, without_trailing_empties
 from headroom.functions.csv_text import csv_record, csv_records, csv_values
 from headroom.functions.text import or_empty
 from headroom.operators.columns import unique_columns
-from headroom.operators.filters import drop_blank_rows
+from headroom.operators.joins import lookup_join
 from headroom.operators.ordering import number_across_parts, written_order
 from headroom.runtime import checkpoint
+from headroom.sources.filesystem import Folder
 
 
-def export_grids(sheets: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
-    """Write each sheet as headerless CSV text to ``path/sheet_id=<id>``. ``path`` must be new.
+def export_grids(sheets: DataFrame, path: str, rows_per_file: int = 100_000, by: Sequence[str] = ("sheet_id",)) -> None:
+    """Write each grid as headerless CSV text to its own folder, such as ``path/sheet_id=<id>``. ``path`` must be new.
 
-    A sheet is one file up to ``rows_per_file`` rows. A longer one continues in further files,
+    A grid is one file up to ``rows_per_file`` rows. A longer one continues in further files,
     written by several tasks, whose names sort in row order.
     """
     stretch = F.floor(F.col("row_no") / rows_per_file)
-    ordered = sheets.repartitionByRange("sheet_id", stretch).sortWithinPartitions("sheet_id", "row_no")
-    lines = ordered.select("sheet_id", csv_record("cells").alias("line"))
-    lines.write.partitionBy("sheet_id").option("maxRecordsPerFile", rows_per_file).text(path)
+    ordered = sheets.repartitionByRange(*by, stretch).sortWithinPartitions(*by, "row_no")
+    lines = ordered.select(*by, csv_record("cells").alias("line"))
+    lines.write.partitionBy(*by).option("maxRecordsPerFile", rows_per_file).text(path)
 
 
-def read_grid(spark: SparkSession, path: str) -> DataFrame:
-    """Read what ``export_grids`` wrote as ``sheet_id``, ``row_no`` and ``cells``.
+def name_as_csv(spark: SparkSession, path: str) -> None:
+    """Call the files that ``export_grids`` has just written ``rows-00000.csv`` and onwards, in each grid's folder."""
+    export, n_named = Folder(spark, path), Counter()
+    for entry in sorted(export.tree(), key=lambda name: (len(name), name)):
+        folder, _, name = entry.rpartition("/")
+        if name.startswith("part-"):
+            export.rename(entry, f"{folder}/rows-{n_named[folder]:05}.csv")
+            n_named[folder] += 1
+
+
+def read_grid(spark: SparkSession, path: str, by: Sequence[str] = ("sheet_id",)) -> DataFrame:
+    """Read what ``export_grids`` wrote as ``by``, ``row_no`` and ``cells``.
 
     The order of rows is recovered from the files alone. Trailing empty cells are left out.
     """
-    documents = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    sheet_id = F.regexp_extract("_metadata.file_path", r"/sheet_id=(-?\d+)/[^/]*\z", 1).cast("long")
-    rows = checkpoint(_document_rows(documents.withColumn("sheet_id", sheet_id)))
-    numbered = number_across_parts(rows, "file", written_order("file"), "index", ["sheet_id"])
+    documents = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="{part,rows}-*")
+    keys = {name: F.regexp_extract("_metadata.file_path", f".*/{name}=([^/]*)/", 1) for name in by}
+    located = documents.withColumns(keys | {"sheet_id": keys["sheet_id"].cast("long")})
+    numbered = number_across_parts(checkpoint(_document_rows(located)), "file", written_order("file"), "index", by)
     row_no = (F.col("position") - 1).alias("row_no")
-    return numbered.select("sheet_id", row_no, without_trailing_empties("cells").alias("cells"))
+    return numbered.select(*by, row_no, without_trailing_empties("cells").alias("cells"))
 
 
 def read_workbook(spark: SparkSession, path: str, book_id: int = 0) -> DataFrame:
@@ -65,13 +78,24 @@ def fit_row_width(grid: DataFrame, width: Column | int) -> DataFrame:
     return grid.withColumn("cells", fit_width("cells", width))
 
 
-def grid_to_table(grid: DataFrame, header_row: int = 0) -> DataFrame:
-    """Turn a single grid into a table of ``row_no`` and the columns that one of its rows names.
+def rows_under_headers(grids: DataFrame, headers: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The data rows of many grids at once: ``by``, ``row_no``, and equally long ``names`` and ``cells``.
 
-    Rows above the header and blank rows are dropped, and repeated headings get a suffix.
+    ``headers`` has each grid's ``header_row`` and its ``cells``. Rows above it and blank rows are
+    dropped. Headings that repeat, in any case, get a suffix.
     """
-    header = grid.where(F.col("row_no") == header_row).first()
-    headings = [heading or "" for heading in header["cells"]] if header else []
-    cells = {f"cell_{index}": or_empty(F.get("cells", index)) for index in range(len(headings))}
-    body = grid.where(F.col("row_no") > header_row).withColumns(cells).select("row_no", *cells)
-    return unique_columns(drop_blank_rows(body, list(cells)).toDF("row_no", *headings))
+    headings = unique_names(F.concat(text_array(["row_no"]), F.transform("cells", lambda cell: or_empty(cell))))
+    named = headers.select(*by, "header_row", F.slice(headings, 2, F.size("cells")).alias("names"))
+    body = lookup_join(grids, named, by, "inner").where(F.col("row_no") > F.col("header_row"))
+    cells = F.transform(fit_width("cells", F.size("names")), lambda cell: or_empty(cell))
+    return body.select(*by, "row_no", "names", cells.alias("cells")).where(~is_blank_row("cells"))
+
+
+def grid_to_table(grid: DataFrame, header_row: int = 0) -> DataFrame:
+    """``rows_under_headers`` for a single grid, as a table of ``row_no`` and one column per heading."""
+    grid = grid.withColumn("_grid", F.lit(0))
+    header = grid.where(F.col("row_no") == header_row).limit(1).withColumnRenamed("row_no", "header_row")
+    headings = [heading or "" for (cells,) in header.select("cells").collect() for heading in cells]
+    cells = [F.get("cells", index) for index in range(len(headings))]
+    body = rows_under_headers(grid, header, ["_grid"])
+    return unique_columns(body.select("row_no", *cells).toDF("row_no", *headings))

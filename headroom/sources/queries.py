@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from headroom.layouts import PUBLISHED_COLUMNS
 from headroom.runtime import scratch_path
-from headroom.sources import downloads, grids, listing, ranges, sheets, workbooks
-from headroom.sources.csv_files import CsvTable
+from headroom.sources import csv_files, downloads, grids, listing, ranges, sheets, workbooks
 from headroom.sources.dataset import load
 
 
@@ -38,8 +37,7 @@ def pending_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stop_after_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that each request loads before a long outage ends its lookback."""
-    files = downloads.present_files(load(spark, data_dir, "daily_files"))
-    return ranges.stop_after_gap(load(spark, data_dir, "fetch_requests"), files)
+    return ranges.stop_after_gap(load(spark, data_dir, "fetch_requests"), load(spark, data_dir, "daily_files"))
 
 
 def read_daily_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,10 +56,10 @@ def union_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw lines, exported as CSV and read back. Empty texts come back as null."""
-    export = CsvTable(spark, scratch_path(spark, "lines"))
-    export.replace(load(spark, data_dir, "price_lines"))
-    return export.read()
+    """The raw lines, exported as CSV and read back unchanged. Without lines nothing is written."""
+    lines = load(spark, data_dir, "price_lines")
+    export = csv_files.write_csv(lines, scratch_path(spark, "lines"))
+    return export.read() if export else lines
 
 
 def read_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +70,14 @@ def read_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.withColumnRenamed("row_no", "record_no").withColumn("n_cells", F.size("cells"))
 
 
+def grid_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every workbook tab as a table under its own header row, with one row per cell since the headers differ."""
+    books = load(spark, data_dir, "lookup_sheets")
+    rows = grids.rows_under_headers(books, workbooks.detect_header_row(books), workbooks.TAB_KEY)
+    cells = rows.select("*", F.posexplode("names").alias("column_no", "column_name"))
+    return cells.withColumn("cell", F.get("cells", "column_no")).drop("names", "cells")
+
+
 def fit_row_width(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the price sheets, cut or padded to the width of the published table."""
     return grids.fit_row_width(load(spark, data_dir, "data_sheets"), len(PUBLISHED_COLUMNS))

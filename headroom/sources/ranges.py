@@ -4,7 +4,8 @@ A table of requests has ``request_id``, ``feed_id`` and ``run_date``, and the op
 ``start_date``, ``end_date``, ``max_days`` and ``missing_limit``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -13,12 +14,15 @@ from pyspark.sql import functions as F
 
 from headroom.functions.times import date_literal
 from headroom.operators.joins import Lookup, lookup_join
-from headroom.runtime import shuffle_partitions
+from headroom.runtime import cached, scratch_table, shuffle_partitions
 from headroom.sources.downloads import FILE_KEY, file_records, present_files
 
 LOOKBACK_DAYS = 30
 MISSING_LIMIT = 10
 
+# A file that more requests ask for is split into records by several tasks.
+_REQUESTS_PER_COPY = 32
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -51,10 +55,26 @@ def before_first_gap(present: DataFrame, by: Sequence[str], end: Column, missing
 
 def scanned_files(log: DataFrame, scan: Scan) -> DataFrame:
     """The present files that a scan reaches in every feed. Other dates are never parsed."""
-    files = present_files(log.where(F.col("file_date").between(date_literal(scan.start), date_literal(scan.end))))
+    return _reached_files(_files_in_range(log, scan), scan)
+
+
+@contextmanager
+def cached_scan(log: DataFrame, scan: Scan) -> Iterator[DataFrame]:
+    """``scanned_files`` for the length of a block, in which no file is parsed twice."""
+    with cached(_files_in_range(log, scan)) as files:
+        yield _reached_files(files, scan)
+
+
+def _files_in_range(log: DataFrame, scan: Scan) -> DataFrame:
+    return present_files(log.where(F.col("file_date").between(date_literal(scan.start), date_literal(scan.end))))
+
+
+def _reached_files(files: DataFrame, scan: Scan) -> DataFrame:
+    """Only the dates of a feed meet in one task. Its files stay spread by feed and day."""
     if scan.missing_limit is None:
         return files
-    return before_first_gap(files, ["feed_id"], date_literal(scan.end), F.lit(scan.missing_limit))
+    days = before_first_gap(files.select(*FILE_KEY), ["feed_id"], date_literal(scan.end), F.lit(scan.missing_limit))
+    return lookup_join(files, days, FILE_KEY, "semi")
 
 
 def resolve_requests(requests: DataFrame) -> DataFrame:
@@ -82,19 +102,43 @@ def day_range(requests: DataFrame) -> DataFrame:
     return days.select("request_id", "feed_id", file_date, "scan_no", "is_fixed")
 
 
-def stop_after_gap(requests: DataFrame, files: DataFrame) -> DataFrame:
-    """The present ``files`` that each request loads. A request meets at most one per day."""
-    days = files.select(*FILE_KEY, "fetch_id")
-    offered = lookup_join(resolve_requests(requests), days, ["feed_id"], "inner")
-    in_range = offered.where(F.col("file_date").between(F.col("start_date"), F.col("end_date")))
-    reached = before_first_gap(in_range, ["request_id"], F.col("end_date"), F.col("missing_limit"))
-    return reached.select("request_id", *FILE_KEY, "fetch_id")
+def stop_after_gap(requests: DataFrame, log: DataFrame) -> DataFrame:
+    """The present files that each request loads. Bodies that no request covers are not parsed."""
+    days = _requested_days(requests, log)
+    return _reached_days(days, present_files(_requested_fetches(days, log))).drop("n_requests")
 
 
 def load_date_range(requests: DataFrame, log: DataFrame) -> DataFrame:
-    """The raw records that each request covers. A file is assessed once however many ask for it."""
-    files = Lookup(present_files(log).select(*FILE_KEY, "fetch_id", "headings", "records"), FILE_KEY)
-    reached = stop_after_gap(requests, files.rows).drop("fetch_id")
-    # Each of these small rows becomes a whole file, so they must not be coalesced by their present size.
-    spread = reached.repartition(shuffle_partitions(log.sparkSession), "request_id", "file_date")
-    return file_records(files.join(spread, "inner"), ["request_id", *FILE_KEY])
+    """The raw records that each request covers. Only requested files are assessed, and each of them once."""
+    days = _requested_days(requests, log)
+    requested = present_files(_requested_fetches(days, log))
+    files, _ = scratch_table(requested.select(*FILE_KEY, "fetch_id", "n_requests", "headings", "records"), "files")
+    copy_no = F.pmod(F.hash("request_id"), F.ceil(F.col("n_requests") / _REQUESTS_PER_COPY)).alias("copy_no")
+    readers = _reached_days(days, files).groupBy(*FILE_KEY, copy_no).agg(F.collect_list("request_id").alias("readers"))
+    # Each of these rows becomes a file's records many times over, so they must not be coalesced by their present size.
+    copies = lookup_join(files, readers, FILE_KEY, "inner").repartition(
+        shuffle_partitions(log.sparkSession), *FILE_KEY, "copy_no"
+    )
+    records = file_records(copies, ["readers", *FILE_KEY])
+    return records.select(F.explode("readers").alias("request_id"), *records.columns[1:])
+
+
+def _requested_days(requests: DataFrame, log: DataFrame) -> DataFrame:
+    """One row per request and day of its range, as far as the log reaches."""
+    first, last = map(date_literal, log.agg(F.min("file_date"), F.max("file_date")).first())
+    start, end = F.greatest("start_date", first), F.least("end_date", last)
+    days = F.when(first.isNotNull() & (start <= end), F.sequence(start, end))
+    return resolve_requests(requests).withColumn("file_date", F.explode(days))
+
+
+def _requested_fetches(days: DataFrame, log: DataFrame) -> DataFrame:
+    wanted = Lookup(days.groupBy(*FILE_KEY).agg(F.count("*").alias("n_requests")), FILE_KEY)
+    # The span of all requests reaches the scan, which can then skip whole files and row groups.
+    first, last = map(date_literal, wanted.rows.agg(F.min("file_date"), F.max("file_date")).first())
+    return wanted.join(log.where(F.col("file_date").between(first, last)), "inner")
+
+
+def _reached_days(days: DataFrame, files: DataFrame) -> DataFrame:
+    present = lookup_join(days, files.select(*FILE_KEY, "fetch_id", "n_requests"), FILE_KEY, "inner")
+    reached = before_first_gap(present, ["request_id"], F.col("end_date"), F.col("missing_limit"))
+    return reached.select("request_id", *FILE_KEY, "fetch_id", "n_requests")

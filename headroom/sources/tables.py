@@ -2,8 +2,8 @@
 
 Spark's own overwrite deletes the old rows before the new ones exist. Here every write goes to a
 new folder, and only then does a small note in ``_commits`` name the folders that now make up the
-table. A failed write is therefore never read. Nothing is deleted; ``unused_folders`` tells a
-retention job what it may remove. A table expects one writer at a time.
+table. A failed write is therefore never read. Old versions stay until ``expire`` is called, which
+removes those that the same process wrote and lists the others. A table expects one writer at a time.
 """
 
 import functools
@@ -22,7 +22,12 @@ from headroom.operators.columns import align_to_schema
 from headroom.sources.filesystem import Folder
 
 _WRITE_PREFIX = "write-"
-_DATE = "interval_date"
+_WRITE_PATTERN = _WRITE_PREFIX + "[0-9a-f]" * 32
+_NOTE_PATTERN = "[0-9]" * 12 + ".json"
+DATE_COLUMN = "interval_date"
+
+# The version before the current one stays for readers that are still at work on it.
+KEPT_VERSIONS = 2
 
 
 def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -47,6 +52,14 @@ class Commit:
         return StructType.fromJson(self.schema)
 
 
+@dataclass(frozen=True)
+class Expired:
+    """The paths that no kept version needs: those that are gone, and those that this process may not remove."""
+
+    removed: list[str]
+    left: list[str]
+
+
 class Table:
     """A Parquet table in the folder ``path``.
 
@@ -62,8 +75,7 @@ class Table:
 
     def latest_commit(self) -> Commit | None:
         """The commit that is in force, or ``None`` if the table does not exist."""
-        note = self._commits.last_name("*.json")
-        return Commit(**json.loads(self._read_note(note))) if note else None
+        return next(iter(self._last_commits(1)), None)
 
     def commit_tagged(self, tag: str | None) -> Commit | None:
         """The latest commit, if it carries this tag."""
@@ -93,7 +105,7 @@ class Table:
     def read_added_since(self, earlier: Commit) -> DataFrame:
         """The rows that were written after an earlier commit."""
         commit = self._required_commit()
-        return self._rows([name for name in commit.folders if name not in earlier.folders], commit)
+        return self._rows(sorted(set(commit.folders) - set(earlier.folders)), commit)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> Commit:
         """Add rows, fitted by name to the table's columns. Stored files are not touched."""
@@ -108,19 +120,46 @@ class Table:
 
     def record(self, commit: Commit) -> None:
         """Make a write visible. This fails if another writer has committed in the meantime."""
-        draft = f"{uuid.uuid4().hex}.draft"
+        draft, note = f"{uuid.uuid4().hex}.draft", f"{commit.version:012d}.json"
         self._commits.create_text(draft, json.dumps(asdict(commit)))
-        self._commits.rename(draft, f"{commit.version:012d}.json")
+        self._commits.rename(draft, note)
+        self._commits.claim([note])
 
     def current_folders(self) -> list[str]:
         """The folders that another tool must read to see the table."""
         return self._paths(self._required_commit().folders)
 
-    def unused_folders(self) -> list[str]:
-        """The folders of replaced and failed writes, and of any write that is still running."""
-        in_use = {name.partition("/")[0] for name in self._required_commit().folders}
-        names = Folder(self.spark, self.path).names()
-        return self._paths(name for name in names if name.startswith(_WRITE_PREFIX) and name not in in_use)
+    def unused_folders(self, keep: int = 1) -> list[str]:
+        """The folders that the last ``keep`` versions do not use: of replaced, failed and running writes."""
+        return self._paths(self._unused(keep))
+
+    def expire(self, keep: int = KEPT_VERSIONS) -> Expired:
+        """Remove the notes and data of all but the last ``keep`` versions, as far as this process wrote them.
+
+        No kept version is touched, so it is safe to stop at any point and to expire again.
+        """
+        if keep < 1:
+            raise ValueError("The current version must be kept")
+        old_notes = self._commits.names(_NOTE_PATTERN)[:-keep]
+        is_gone = {f"_commits/{note}": self._commits.remove_claimed(note) for note in old_notes}
+        for name in self._unused(keep):
+            write, _, part = name.partition("/")
+            is_gone[name] = Folder(self.spark, f"{self.path}/{write}").remove_claimed(part)
+        return Expired(*(self._paths(name for name in is_gone if is_gone[name] == gone) for gone in (True, False)))
+
+    def read_all_files(self) -> DataFrame:
+        """The rows of every data file that is still there, whether current or not."""
+        return self._rows(Folder(self.spark, self.path).names(_WRITE_PATTERN), self._required_commit())
+
+    def _unused(self, keep: int) -> list[str]:
+        in_use = {name for commit in self._last_commits(keep) for name in commit.folders}
+        used_writes, root = {name.partition("/")[0] for name in in_use}, Folder(self.spark, self.path)
+        dates = (name for name in root.names(f"{_WRITE_PATTERN}/{DATE_COLUMN}=*") if name not in in_use)
+        writes = [name for name in root.names(_WRITE_PATTERN) if name not in used_writes]
+        return writes + [name for name in dates if name.partition("/")[0] in used_writes]
+
+    def _last_commits(self, n: int) -> list[Commit]:
+        return [Commit(**json.loads(self._read_note(note))) for note in self._commits.names(_NOTE_PATTERN)[-n:]]
 
     def _required_commit(self) -> Commit:
         commit = self.latest_commit()
@@ -133,6 +172,7 @@ class Table:
             return before
         folder, counter = f"{_WRITE_PREFIX}{uuid.uuid4().hex}", Observation()
         self._save(self._arrange(rows).observe(counter, F.count("*").alias("n")), f"{self.path}/{folder}")
+        Folder(self.spark, f"{self.path}/{folder}").claim()
         n_written = counter.get["n"]
         written = self._data_folders(folder) if n_written or not kept else []
         version = before.version + 1 if before else 1
@@ -143,7 +183,7 @@ class Table:
     def _rows(self, folders: Sequence[str], commit: Commit) -> DataFrame:
         if not folders:
             return empty_rows(self.spark, commit.columns)
-        return self._load(self._paths(folders), commit.columns)
+        return self.spark.read.schema(commit.columns).option("recursiveFileLookup", True).parquet(*self._paths(folders))
 
     def _paths(self, folders: Iterable[str]) -> list[str]:
         return [f"{self.path}/{name}" for name in folders]
@@ -157,16 +197,30 @@ class Table:
     def _data_folders(self, folder: str) -> list[str]:
         return [folder]
 
-    def _load(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
 
-
-class PriceTable(Table):
-    """A table partitioned by the date of ``time_interval``.
+class DatedTable(Table):
+    """A table partitioned by the date of one column.
 
     Loads and corrections list, read and rewrite only the dates that they touch.
     """
 
+    def __init__(self, spark: SparkSession, path: str, column: str = "time_interval"):
+        super().__init__(spark, path)
+        self.column = column
+
+    def dates_of(self, rows: DataFrame) -> list[date]:
+        """The dates that these rows would be stored under, which the calendar keeps few."""
+        return rows.agg(F.collect_set(F.to_date(self.column))).first()[0]
+
+    def read(self, dated: bool = False) -> DataFrame:
+        """The rows as they are now. ``dated`` adds ``interval_date``; a filter on it skips the other dates' files."""
+        commit = self._required_commit()
+        rows = self._rows(commit.folders, commit)
+        if not dated:
+            return rows
+        folder_date = F.regexp_extract("_metadata.file_path", r"=([\d-]+)/[^/]*\z", 1).try_cast("date")
+        return rows.withColumn(DATE_COLUMN, folder_date if commit.folders else F.to_date(self.column))
+
     def dates(self) -> list[date]:
         """The dates that hold rows, oldest first."""
         return sorted(set(map(_date_of, self._required_commit().folders)) - {None})
@@ -184,14 +238,13 @@ class PriceTable(Table):
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gathers a quiet date in one file and still splits a busy one over many tasks.
-        return rows.withColumn(_DATE, F.to_date("time_interval")).hint("rebalance", _DATE)
+        return rows.withColumn(DATE_COLUMN, F.to_date(self.column)).hint("rebalance", DATE_COLUMN)
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        rows.write.partitionBy(_DATE).parquet(folder)
+        rows.write.partitionBy(DATE_COLUMN).parquet(folder)
 
     def _data_folders(self, folder: str) -> list[str]:
-        names = Folder(self.spark, f"{self.path}/{folder}").names()
-        return [f"{folder}/{name}" for name in names if name.startswith(_DATE)]
+        return Folder(self.spark, self.path).names(f"{folder}/{DATE_COLUMN}=*")
 
 
 def _date_of(folder: str) -> date | None:

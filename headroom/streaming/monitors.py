@@ -18,9 +18,10 @@ from headroom.operators.cleaning import finite_lines
 from headroom.operators.dedup import first_per_key
 from headroom.operators.series import MARKET, SERIES, priced_rows
 from headroom.plans.ingest import append_unseen
+from headroom.runtime import cached
 from headroom.sources.downloads import is_good_reply
 from headroom.sources.ranges import MISSING_LIMIT
-from headroom.sources.tables import PriceTable, Table
+from headroom.sources.tables import DatedTable, Table
 from headroom.streaming.runner import drain
 
 HOURLY_SCHEMA = (
@@ -39,9 +40,10 @@ FEED_STATUS_SCHEMA = (
 
 def _merge_into(table: Table, news: DataFrame, combine: Callable[[DataFrame], DataFrame], tag: str) -> None:
     table.replace(combine(table.read().unionByName(news)), tag)
+    table.expire()
 
 
-def stream_hourly_prices(lines: DataFrame, checkpoint_dir: str, hours: Table, counted: PriceTable) -> None:
+def stream_hourly_prices(lines: DataFrame, checkpoint_dir: str, hours: Table, counted: DatedTable) -> None:
     """Keep hourly statistics per market in ``hours``; ``counted`` remembers the first line of each key."""
     hours.ensure(HOURLY_SCHEMA)
 
@@ -123,30 +125,38 @@ def stream_spike_alerts(
 
 
 def stream_feed_health(
-    log: DataFrame, checkpoint_dir: str, status: Table, counted: Table, silent_days: int = MISSING_LIMIT
+    log: DataFrame, checkpoint_dir: str, status: Table, counted: DatedTable, silent_days: int = MISSING_LIMIT
 ) -> None:
     """Keep each feed's failures and newest good file in ``status``; ``counted`` remembers the fetches.
 
     A feed is silent once its newest good file is ``silent_days`` behind the newest day of any feed.
+    ``counted`` must be partitioned by ``file_date``; a batch reads only its own dates of it.
     """
     attempts = log.select("fetch_id", "feed_id", "file_date", "fetched_at", is_good_reply().alias("is_good"))
     status.ensure(FEED_STATUS_SCHEMA)
     counted.ensure(attempts.schema)
     is_good = F.col("is_good")
 
+    def combine(parts: DataFrame) -> DataFrame:
+        days_behind = F.datediff(date_literal(max(counted.dates(), default=None)), F.max("newest_file"))
+        return parts.groupBy("feed_id").agg(
+            *[F.sum(name).alias(name) for name in ("n_fetches", "n_failed")],
+            *[F.max(name).alias(name) for name in ("newest_file", "last_good_at")],
+            F.coalesce(days_behind >= silent_days, F.lit(True)).alias("is_silent"),
+        )
+
     def watch(batch: DataFrame, tag: str) -> None:
-        counted.append(batch.distinct().join(counted.read(), "fetch_id", "left_anti"), tag)
-        fetches = counted.read()
-        (newest_day,) = fetches.agg(F.max("file_date")).first()
-        newest_file = F.max(F.when(is_good, F.col("file_date")))
-        days_behind = F.datediff(date_literal(newest_day), newest_file)
-        feeds = fetches.groupBy("feed_id").agg(
-            F.count("*").alias("n_fetches"),
-            F.count_if(~is_good).alias("n_failed"),
-            newest_file.alias("newest_file"),
-            F.max(F.when(is_good, F.col("fetched_at"))).alias("last_good_at"),
-            (newest_file.isNull() | (days_behind >= silent_days)).alias("is_silent"),
+        with cached(batch.distinct()) as fetches:
+            seen = counted.read_dates(counted.dates_of(fetches))
+            commit = counted.append(fetches.join(seen, "fetch_id", "left_anti"), tag)
+        news = counted.read_written(commit).select(
+            "feed_id",
+            F.lit(1).alias("n_fetches"),
+            (~is_good).cast("int").alias("n_failed"),
+            F.when(is_good, F.col("file_date")).alias("newest_file"),
+            F.when(is_good, F.col("fetched_at")).alias("last_good_at"),
+            F.lit(None).alias("is_silent"),
         )
-        status.replace(feeds, tag)
+        _merge_into(status, news, combine, tag)
 
     drain(attempts, checkpoint_dir, watch)

@@ -67,7 +67,7 @@ def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's failures, its newest good file and whether it has gone silent."""
     warehouse = Warehouse.scratch(spark)
-    status = warehouse.table("feed_status")
-    job = partial(monitors.stream_feed_health, status=status, counted=warehouse.table("counted_fetches"))
+    status, counted = warehouse.table("feed_status"), warehouse.dated_table("counted_fetches", "file_date")
+    job = partial(monitors.stream_feed_health, status=status, counted=counted)
     replay(load(spark, data_dir, "daily_files"), "fetched_at", job)
     return status.read()

@@ -3,6 +3,7 @@ import pytest
 from headroom.operators.joins import BROADCAST_SETTING
 from headroom.plans.warehouse import Warehouse
 from headroom.runtime import CHECKPOINT_SETTING, local_session
+from headroom.sources import filesystem
 from headroom.sources.tables import Table
 from tests.odd_data import write_odd_dataset
 
@@ -65,6 +66,12 @@ def stop_before_commit(monkeypatch):
     return doomed.add
 
 
+@pytest.fixture
+def start_new_run():
+    """Forget which files this process made, as a process that starts later would not know."""
+    return filesystem._claimed.clear
+
+
 @pytest.fixture(params=["broadcast", "salted"])
 def join_strategy(request, configure):
     if request.param == "salted":

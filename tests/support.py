@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +21,8 @@ from headroom.sources.downloads import LOG_SCHEMA
 
 def dataset(scale: str) -> str:
     """The folder of one of the test datasets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the datasets sf0.001 and sf0.01", returncode=4)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -128,3 +131,11 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         rows.explain(mode)
     return printed.getvalue()
+
+
+def corrupt(folder: str, pattern: str) -> None:
+    """Deliberately spoil the test's files that match, so that any job which opens one of them fails."""
+    files = list(Path(folder).glob(pattern))
+    assert files
+    for file in files:
+        file.write_bytes(b"deliberately corrupted")

@@ -29,7 +29,12 @@ def test_csv_files_are_loaded_published_and_exported(spark, tmp_path, capsys):
             *warehouse,
         ]
     )
-    assert "n_rows=1, n_unmatched=0" in capsys.readouterr().out
+    loaded, published = capsys.readouterr().out.splitlines()
+    assert "n_fetched=1, n_clean=1, n_appended=1, latest_before=None" in loaded
+    assert "n_lookup=1, n_rows=1, n_unmatched=0" in published
+    main(["export-metadata", "--output", str(tmp_path / "metadata"), *warehouse])
+    (stamps,) = Path(capsys.readouterr().out.strip()).glob("*.csv")
+    assert "data_prep_rows,1\n" in stamps.read_text()
     main(["ingest", "--landing", str(landing), "--start", "2024-01-01", *warehouse])
     assert "n_clean=1, n_appended=0" in capsys.readouterr().out
     main(["export-published", "--output", str(tmp_path / "export"), *warehouse])
@@ -50,6 +55,28 @@ def test_arriving_csv_files_are_streamed_into_the_price_table(spark, tmp_path, c
     assert capsys.readouterr().out.splitlines() == ["Appended 2 rows", "Appended 1 rows", "Kept 3 rows"]
 
 
+def test_csv_sheets_are_imported_and_handed_back_repaired(spark, tmp_path, capsys):
+    sheets, lookup = tmp_path / "sheets", tmp_path / "lookup"
+    sheets.mkdir()
+    lookup.mkdir()
+    (sheets / "History.csv").write_text("2024-01-01 00:05:00,Luzon,Dispatchable,Gen,A,12.5,FALSE,,,\n")
+    (lookup / "Resources.csv").write_text("Resource,Plant,Unit,Province,Fuel,Owner\na,P,U,L,F,O\n")
+    common = ["--sheets-csv", str(sheets), "--warehouse", str(tmp_path / "warehouse")]
+    main(["import-sheets", *common])
+    assert "n_appended=1, n_left_out=0" in capsys.readouterr().out
+    main(["repair-sheets", "--workbook-csv", str(lookup), "--output", str(tmp_path / "out"), *common])
+    (row,) = csv.DictReader((tmp_path / "out/current/sheet_id=0/tab_name=data/rows-00000.csv").open())
+    assert (row["Plant name"], row["marginal_price"]) == ("P", "12.5")
+
+
+def test_superseded_paths_of_earlier_runs_are_listed(spark, warehouse, capsys, start_new_run):
+    for n in (1, 2):
+        warehouse.table("numbers").replace(spark.range(n))
+    start_new_run()
+    main(["expire", "--keep", "1", "--warehouse", warehouse.root])
+    assert capsys.readouterr().out.splitlines()[1:] == warehouse.table("numbers").unused_folders() != []
+
+
 def test_a_ready_made_query_runs_by_name(spark, tmp_path):
     main(["query", "day_range", dataset("sf0.001"), "--output", str(tmp_path / "days")])
     assert not spark.read.parquet(str(tmp_path / "days")).isEmpty()

@@ -1,8 +1,10 @@
 """The batch jobs: what they write, that they can be repeated, and that they recover from stops."""
 
 import math
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from headroom.layouts import CLEAN_COLUMNS, DISPLAY_NAMES, LOOKUP_COLUMNS, PUBLISHED_COLUMNS, RAW_COLUMNS
 from headroom.operators.columns import MissingColumnsError
@@ -10,12 +12,14 @@ from headroom.plans import maintenance
 from headroom.plans.catch_up import catch_up_daily_runs
 from headroom.plans.exports import export_combined_csv
 from headroom.plans.ingest import append_unseen, backfill, run_ingest
+from headroom.plans.migration import import_sheets
 from headroom.plans.publish import NoUsableLookupError, load_lookup, read_published, run_enrich
 from headroom.plans.refresh import daily_refresh
 from headroom.plans.republish import republish_sheets
+from headroom.plans.revisions import record_revisions
 from headroom.plans.warehouse import Warehouse
 from headroom.sources.ranges import Scan
-from tests.support import at, csv_body, download_log, frame, rows_of, sheets, stored, workbook
+from tests.support import at, corrupt, csv_body, download_log, frame, rows_of, sheets, stored, workbook
 
 RUN_TIME = at("2024-04-30 23:00")
 HEADINGS = [DISPLAY_NAMES.get(name, name) for name in PUBLISHED_COLUMNS]
@@ -25,6 +29,12 @@ def record(name, price=1, time="2024-04-01 00:05:00"):
     return f"{time},CLUZ,Dr,GEN,{name},{price}"
 
 
+def arriving(spark, *arrivals):
+    """Raw lines of one key, each given as id, time of the fetch and price."""
+    schema = "line_id bigint, fetched_at timestamp_ntz, " + ", ".join(f"{name} string" for name in RAW_COLUMNS)
+    return frame(spark, schema, [(n, at(time), *record("A", price).split(",")) for n, time, price in arrivals])
+
+
 @pytest.fixture
 def log(spark):
     return download_log(spark, [("2024-04-30", csv_body(record("A", 5), record("B"), record("B", 2), "EOF"))])
@@ -103,7 +113,7 @@ def test_catching_up_equals_running_every_day(spark, warehouse, tmp_path, stop_b
     assert stamps(warehouse) == stamps(day_by_day)
 
 
-def test_publishing_reports_all_unmatched_names_and_previews_fifty(spark, warehouse, books):
+def test_publishing_reports_all_unmatched_names_and_previews_fifty(spark, warehouse, books, join_strategy):
     names = [f"N{n:02}" for n in range(60)]
     prices = stored(spark, [{"resource_name": name, "marginal_price": math.inf} for name in ["A", *reversed(names)]])
     report = run_enrich(prices, books, warehouse, RUN_TIME)
@@ -124,6 +134,21 @@ def test_publishing_fails_before_it_writes_anything(spark, tmp_path, books):
     assert list(tmp_path.iterdir()) == []
 
 
+def test_the_error_for_an_unusable_lookup_holds_every_workbook(spark, warehouse):
+    useless = workbook(spark, [["nothing"]]).withColumn("book_id", F.explode(F.lit(list(range(8)))))
+    with pytest.raises(NoUsableLookupError, match="None of 8 workbooks") as failure:
+        load_lookup(useless, warehouse)
+    assert rows_of(failure.value.rejected, "book_id", "verdict") == [(n, "no_table") for n in range(8)]
+
+
+def test_repeated_publishing_keeps_two_versions(spark, warehouse, books):
+    for _ in range(4):
+        warehouse.published.replace(spark.range(1))
+    run_enrich(stored(spark, [{}]), books, warehouse, RUN_TIME)
+    root = Path(warehouse.published.path)
+    assert len(list(root.glob("write-*"))) == len(list(root.glob("_commits/*.json"))) == 2
+
+
 def test_rejected_workbooks_are_listed(spark, warehouse):
     assert load_lookup(workbook(spark, [list(LOOKUP_COLUMNS[1:]), ["A"]]), warehouse, required=False).isEmpty()
     assert rows_of(warehouse.table("rejected_workbooks").read()) == [(1, "Tab 0", "missing_columns", "resource_name")]
@@ -188,9 +213,7 @@ def test_corrections_are_merged_once_and_survive_a_failed_write(spark, warehouse
         stored(spark, [{}, {"resource_name": "A ", "marginal_price": None}, {"resource_name": "B"}]).drop("row_id")
     )
     before = rows_of(prices.read())
-    schema = "line_id bigint, fetched_at timestamp_ntz, " + ", ".join(f"{name} string" for name in RAW_COLUMNS)
-    arrivals = [(1, "2024-04-03", 7), (2, "2024-04-02", 6), (3, "2024-04-04", "inf")]
-    lines = frame(spark, schema, [(n, at(day), *record("A", price).split(",")) for n, day, price in arrivals])
+    lines = arriving(spark, (1, "2024-04-03", 7), (2, "2024-04-02", 6), (3, "2024-04-04", "inf"))
 
     stop_before_commit("prices")
     with pytest.raises(InterruptedError):
@@ -212,3 +235,38 @@ def test_compacting_twice_equals_compacting_once(spark, warehouse, stop_before_c
         maintenance.compact_prices(prices, quarantine)
         assert rows_of(prices.read(), "row_id", "resource_name", "marginal_price") == [(0, "A", None)]
         assert rows_of(quarantine.read(), "row_id") == [(2,)]
+
+
+def test_corrections_open_only_their_own_dates(spark, warehouse):
+    warehouse.prices.replace(stored(spark, [{}, {"time_interval": at("2024-03-01")}]))
+    corrupt(warehouse.prices.path, "*/*=2024-03-01/*.parquet")
+    lines = arriving(spark, (1, "2024-04-03", 7))
+    assert maintenance.merge_price_corrections(warehouse.prices, lines, warehouse.table("corrections")).n_written == 1
+
+
+def test_revisions_are_the_same_however_the_lines_are_loaded(spark, warehouse):
+    times = ["02 08:00", "02 08:00", "03 08:00", "04 08:00", "04 09:00", "04 10:00", "05 08:00", "06 08:00"]
+    quotes = [(n, f"2024-04-{times[n]}", price) for n, price in enumerate([9, 1, "1.0", 1, 2, 2, "inf", 1])]
+    history = warehouse.dated_table("history")
+    for part in (quotes[:4], quotes[4:], quotes[:6]):
+        record_revisions(history, arriving(spark, *part))
+    assert rows_of(history.read(), "version_no", "marginal_price", "line_id", "valid_to") == [
+        (1, 1.0, 1, at("2024-04-04 09:00")), (2, 2.0, 4, at("2024-04-06 08:00")), (3, 1.0, 7, None)
+    ]
+
+
+def test_imported_sheets_count_as_stored_for_later_loads(spark, warehouse, log):
+    def row(name, price, time="4/1/2024 0:05"):
+        return [time, "", " Dispatchable", "gen", name, price]
+
+    first = [list(RAW_COLUMNS), row("A", "N/A"), row("A", "2")]
+    second = [list(RAW_COLUMNS), row("B ", "3"), row("A", "4"), row("C", "5", "?")]
+    grids = sheets(spark, first, second, [["unknown"]])
+    report = import_sheets(grids, warehouse)
+    assert (report.n_keys, report.n_appended, report.n_left_out) == (2, 2, 1)
+    assert rows_of(warehouse.prices.read(), "resource_name", "marginal_price", "region_name", "resource_type") == [
+        ("A", None, None, "gen"), ("B", 3.0, None, "gen")
+    ]
+    assert rows_of(warehouse.table("unimported_rows").read()) == [(1, 3, "?", "C", " Dispatchable")]
+    assert rows_of(warehouse.table("unknown_sheets").read()) == [(2, 1, 1)]
+    assert import_sheets(grids, warehouse).n_appended == run_ingest(log, warehouse, RUN_TIME).n_appended == 0

@@ -5,6 +5,10 @@ import re
 import pytest
 
 from headroom.cli import find_query
+from headroom.operators.enrichment import unlabelled_names
+from headroom.operators.queries import listed_labels
+from headroom.plans.publish import for_readers
+from headroom.sources.dataset import load
 from tests.support import dataset, plan_of
 
 # The JVM does not compile methods with more bytecode than this.
@@ -51,6 +55,13 @@ def test_reports_read_only_their_columns_and_push_their_filters_down(plan):
     assert "resource_name" not in re.search("ReadSchema: .*", text).group()
 
 
+def test_publishing_labels_after_its_one_shuffle_and_reports_from_the_names_alone(spark, plan):
+    prices, labels = load(spark, dataset("sf0.001"), "stored_prices"), listed_labels(spark, dataset("sf0.001"))
+    steps = re.findall("Sort |BroadcastHashJoin|- Exchange", plan_of(for_readers(prices, labels)))
+    assert steps == ["Sort ", "BroadcastHashJoin", "- Exchange"]
+    assert "ReadSchema: struct<resource_name:string>" in plan_of(unlabelled_names(prices, labels))
+
+
 def test_texts_are_parsed_once(plan):
     assert plan("read_daily_csv").count("regexp_extract_all(CASE WHEN StartsWith(body") == 1
     assert not re.search("Filter .*RLIKE", plan("new_rows_only"))

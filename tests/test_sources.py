@@ -2,17 +2,20 @@
 
 import base64
 import csv
+from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from headroom.layouts import PUBLISHED_COLUMNS, RAW_COLUMNS
 from headroom.market import FALLBACK_BASE_PATH
 from headroom.sources import downloads, grids, listing, workbooks
-from headroom.sources.ranges import Scan, scanned_files
+from headroom.sources.ranges import Scan, load_date_range, scanned_files, stop_after_gap
 from headroom.sources.sheets import infer_layout, load_stored_table
 from tests.support import at, csv_body, download_log, frame, on, rows_of, sheets, workbook
 
 HEADINGS = ["Full resource name", "Plant", "Unit", "Province", "Fuel type", "Owner"]
+REQUESTS = "request_id int, feed_id int, run_date date, start_date date, end_date date, max_days int, missing_limit int"
 PAGES = "page_id bigint, feed_id bigint, crawled_at timestamp_ntz, url string, html string"
 
 
@@ -89,6 +92,41 @@ def test_a_lookback_crosses_nine_missing_days_but_not_ten(spark, scan, days):
     assert [date.day for (date,) in rows_of(scanned_files(log, scan), "file_date")] == days
 
 
+def test_the_files_of_one_feed_are_spread_over_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    log = download_log(spark, [(f"2024-01-{day:02}", csv_body("1")) for day in range(1, 31)])
+    tasks = scanned_files(log, Scan.lookback(on("2024-01-30"))).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 30 and len(sizes) == 4 and max(sizes) < 15
+
+
+def test_a_lookback_opens_only_its_own_landed_files(spark, tmp_path):
+    days = [on("2024-01-01") + timedelta(days=n) for n in range(200)]
+    for day in days:
+        (tmp_path / f"MP_RESERVE_{day:%Y%m%d}.csv").write_text(csv_body("1"))
+    log = downloads.read_landing_folder(spark, str(tmp_path))
+    for day in days[:-30]:
+        (tmp_path / f"MP_RESERVE_{day:%Y%m%d}.csv").unlink()
+    assert downloads.file_records(scanned_files(log, Scan.lookback(days[-1]))).count() == 30
+
+
+@pytest.mark.parametrize("job", [stop_after_gap, load_date_range])
+def test_bodies_that_no_request_covers_are_not_read(spark, tmp_path, job):
+    files = download_log(spark, [("2024-01-01", csv_body("1")), ("2024-01-30", csv_body("1"))])
+    files.write.parquet(str(tmp_path / "log"))
+    guarded = F.when(F.dayofmonth("file_date") == 30, F.col("body")).otherwise(F.raise_error("an unrequested body"))
+    log = spark.read.parquet(str(tmp_path / "log")).withColumn("body", guarded)
+    assert len(job(frame(spark, REQUESTS, [(1, 1, on("2024-01-30"), None, None, 5, None)]), log).collect()) == 1
+
+
+def test_rare_headings_share_a_column_when_a_table_would_get_too_wide(spark):
+    bodies = [csv_body("1,2,3", header="common,x,y"), csv_body("4", header="Common"), csv_body("5", header="z,common")]
+    files = downloads.present_files(download_log(spark, [(f"2024-01-0{n}", body) for n, body in enumerate(bodies, 1)]))
+    assert rows_of(downloads.file_records_with_extras(files, max_columns=1), "common", "other_columns") == [
+        ("1", '{"x":"2","y":"3"}'), ("4", None), (None, '{"z":"5"}')
+    ]
+
+
 def test_a_landing_folder_reads_like_a_download_log(spark, tmp_path):
     (tmp_path / "feed_id=7").mkdir()
     good = csv_body("A", header="resource_name").encode()
@@ -157,3 +195,9 @@ def test_a_row_is_promoted_to_the_header(spark):
     assert table.columns == ["row_no", "a.b", "c", "c_1"]
     assert rows_of(table) == [(2, "1", "", ""), (4, "2", "3", "4")]
     assert rows_of(grids.grid_to_table(sheets(spark))) == []
+
+
+def test_headings_that_differ_only_in_case_can_be_written(spark, tmp_path):
+    grids.grid_to_table(sheets(spark, [["Location", "location"], ["a", "b"]])).write.parquet(str(tmp_path / "table"))
+    row = spark.read.parquet(str(tmp_path / "table")).first()
+    assert row.asDict() == {"row_no": 1, "Location": "a", "location_1": "b"}

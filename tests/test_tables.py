@@ -1,22 +1,13 @@
-"""Atomic tables, CSV exports and the shared folder."""
+"""Atomic tables, their retention, and the shared folder."""
 
-import csv
-import math
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from headroom.plans.exports import export_for_spreadsheet
 from headroom.runtime import CHECKPOINT_SETTING, measured_checkpoint, scratch_path, shared_folder
-from headroom.sources.csv_files import CsvTable
-from tests.support import at, frame, on, rows_of, stored
-
-
-def csv_files(export):
-    (folder,) = export.current_folders()
-    return [list(csv.reader(path.open(newline="", encoding="utf-8"))) for path in sorted(Path(folder).glob("*.csv"))]
+from tests.support import at, corrupt, on, rows_of, stored
 
 
 def test_a_table_starts_empty_once(spark, warehouse):
@@ -76,26 +67,40 @@ def test_prices_are_read_and_replaced_by_date(spark, warehouse):
     assert rows_of(warehouse.prices.read(), "row_id") == [(0,), (2,), (3,), (9,)]
 
 
-def test_awkward_texts_survive_a_csv_export(spark, tmp_path):
-    # Deliberately awkward cells, made up for the test.
-    texts = [
-        " a\t", '"', '""', "a,b", "a\nb", "a\r\nb", "a\r", "\\", '\\"', "#x", "\ufeffx", "ñ", "007", " ", "\0", None
-    ]
-    rows = frame(spark, "first string, id int, last string", [(text, n, text) for n, text in enumerate(texts)])
-    export = CsvTable(spark, str(tmp_path / "export"))
-    export.replace(rows)
-    assert rows_of(export.read()) == rows_of(rows)
-
-
-def test_spreadsheet_chunks_are_bounded_ordered_and_safe(spark, tmp_path):
-    prices = [math.nan, math.inf, None, 0.0, 2.5]
-    table = stored(spark, [{"marginal_price": price, "time_interval": at("2024-03-10 02:30:00.9")} for price in prices])
-    rows = table.select("row_id", "time_interval", "marginal_price").repartition(3)
-    files = csv_files(export_for_spreadsheet(rows, ["row_id"], str(tmp_path), rows_per_file=2))
-    assert all(records[0] == rows.columns and len(records) <= 3 for records in files)
-    expected = [[str(n), "2024-03-10 02:30:00", price] for n, price in enumerate(["", "", "", "0.0", "2.5"])]
-    assert [record for records in files for record in records[1:]] == expected
-    assert csv_files(export_for_spreadsheet(rows.limit(0), ["row_id"], str(tmp_path))) == [[rows.columns]]
+def test_a_filter_on_the_date_skips_the_files_of_other_dates(spark, warehouse):
+    warehouse.prices.append(stored(spark, [{}, {"time_interval": at("2024-04-02")}, {"time_interval": None}]))
+    corrupt(warehouse.prices.path, "*/*=2024-04-01/*.parquet")
+    assert rows_of(warehouse.prices.read(dated=True).where("interval_date > '2024-04-01'"), "row_id") == [(1,)]
+
+
+def test_expiring_removes_superseded_writes_dates_and_notes_but_no_foreign_file(spark, warehouse):
+    prices, root = warehouse.prices, Path(warehouse.prices.path)
+    first = prices.replace(stored(spark, [{}]))
+    prices.replace(stored(spark, [{}, {"time_interval": at("2024-04-02")}]))
+    prices.replace_dates([on("2024-04-01")], stored(spark, [{"marginal_price": 5.0}]))
+    foreign = [root / "notes.txt", root / "_commits" / "notes.json", root / first.written[0] / "_notes.txt"]
+    for path in foreign:
+        path.write_text("mine")
+    assert prices.read_all_files().count() == 4
+
+    assert prices.expire(keep=2).left == [str(foreign[2].parents[1])]
+    assert prices.read_all_files().count() == 3
+    assert len(prices.expire(keep=1).removed) == 2 and not prices.expire(keep=1).removed
+    assert rows_of(prices.read_all_files()) == rows_of(prices.read())
+    assert rows_of(prices.read(), "marginal_price") == [(1000.0,), (5.0,)]
+    assert [path.name for path in root.glob("_commits/0*")] == ["000000000003.json"]
+    assert all(path.read_text() == "mine" for path in foreign)
+
+
+def test_versions_of_earlier_runs_are_listed_and_left(spark, warehouse, start_new_run):
+    table = warehouse.table("numbers")
+    table.replace(spark.range(1))
+    old_folders = table.current_folders()
+    start_new_run()
+    table.replace(spark.range(2))
+    expired = table.expire(keep=1)
+    assert (expired.removed, expired.left[1:]) == ([], old_folders)
+    assert all(Path(path).exists() for path in expired.left)
 
 
 def test_intermediate_results_are_files_in_the_configured_folder(spark):
