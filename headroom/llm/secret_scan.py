@@ -14,6 +14,7 @@ import re
 import unicodedata
 import zlib
 from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -33,10 +34,10 @@ DETECTORS = {
     "access": (re.compile("(AKIA[A-Z0-9]+)"), 20, ("AKIA",)),
     "hex": (re.compile("([0-9a-f][0-9a-f]{23,})"), 24, ("",)),
 }
-# Compressed data that unpacks to more than the allowed size is reported whole, under this kind.
+# What would decode to more than the allowed size is not passed over but reported, under this kind.
 BOMB = "bomb"
 KINDS = (*DETECTORS, BOMB)
-MAX_UNPACKED_BYTES = 32 << 20
+MAX_DECODED = 32 << 20
 
 _ESCAPE = re.compile(
     r"(?P<url>%[C-Fc-f][0-9A-Fa-f](?:%[89ABab][0-9A-Fa-f]){1,3}|%[0-9A-Fa-f]{2})"
@@ -47,6 +48,7 @@ _ESCAPE = re.compile(
     r"|(?P<invisible>[\u00ad\u200b-\u200d\u2060\ufeff])"
 )
 _ESCAPE_START = re.compile(r"[%\\&\uff01-\uff5e\u00ad\u200b-\u200d\u2060\ufeff]")
+_ESCAPED_RUN = re.compile(r"(?<!\S)[^\s%\\&]*+[%\\&]\S+")
 _UNESCAPE = {
     "url": lambda code: _as_text(bytes.fromhex(code.replace("%", ""))),
     "point": lambda code: chr(int(code[2:].strip("{}"), 16)),
@@ -83,12 +85,17 @@ class Secret(NamedTuple):
 
 
 class _Layer(NamedTuple):
-    """Text, or bytes that are still compressed. ``locate`` maps a span of it to a span of its parent."""
+    """Text, or bytes that are still compressed.
+
+    ``locate`` maps a span of it to a span of its parent. ``origin`` is the span of the outermost
+    base64 around it, if there is any.
+    """
 
     content: str | bytes
     parent: "_Layer | None" = None
     encoding: str = ""
     locate: Callable[[int, int], tuple[int, int]] | None = None
+    origin: tuple[int, int] | None = None
 
     def traced(self, start: int, end: int) -> tuple[int, int, tuple[str, ...]]:
         layer, encodings = self, []
@@ -127,44 +134,46 @@ def redact_secrets(
     return map_each_text(docs, redact, "redacted string", text, keep)
 
 
-def find_secrets(text: str, max_unpacked_bytes: int = MAX_UNPACKED_BYTES) -> list[Secret]:
+def find_secrets(text: str, max_decoded: int = MAX_DECODED) -> list[Secret]:
     """Scan a text and every layer that can be decoded from it.
 
     A layer with the content and the origin of an earlier one is not opened again, which ends
-    cycles. ``max_unpacked_bytes`` is shared by all that is nested in one place of the text.
+    cycles. All layers from one origin may together be ``max_decoded`` larger than sixteen times
+    the text. Beyond that, what is still encoded there is reported as a ``bomb``.
     """
-    found: dict[tuple, Secret] = {}
-    seen, n_unpacked = set(), {}
+    found: list[Secret] = []
+    seen, allowance = set(), defaultdict(lambda: max_decoded + 16 * len(text))
     worklist = [iter([_Layer(text)])]
-
-    def report(kind: str, layer: _Layer, start: int, end: int) -> None:
-        secret = Secret(kind, *layer.traced(start, end))
-        found.setdefault((secret.start, KINDS.index(kind), secret.end), secret)
-
     while worklist:
         layer = next(worklist[-1], None)
         if layer is None:
             worklist.pop()
             continue
-        content, origin = layer.content, layer.traced(0, len(layer.content))[:2]
+        content, origin = layer.content, layer.origin
         if layer.parent is not None:
             if (identity := (origin, _digest(content))) in seen:
                 continue
             seen.add(identity)
+        allowance[origin] -= len(content)
         if isinstance(content, str):
-            for kind, start, end in _plain_secrets(content):
-                report(kind, layer, start, end)
+            found += (Secret(kind, *layer.traced(start, end)) for kind, start, end in _plain_secrets(content))
+        if allowance[origin] < 0:
+            unopened = [(0, len(content))] if origin else [match.span() for match in _ESCAPED_RUN.finditer(content)]
+            found += (Secret(BOMB, *layer.traced(start, end)) for start, end in unopened)
+        elif isinstance(content, str):
             worklist.append(_decoded_layers(layer))
-            continue
-        allowed = max_unpacked_bytes - n_unpacked.get(origin, 0)
-        data = _unpack(content, allowed + 1)
-        if len(data) > allowed:
-            n_unpacked[origin] = max_unpacked_bytes
-            report(BOMB, layer, 0, len(content))
-        elif data:
-            n_unpacked[origin] = n_unpacked.get(origin, 0) + len(data)
+        elif data := _unpack(content, allowance[origin] + 1):
             worklist.append(iter([_wrapped(data, layer, "compressed", (0, len(content)))]))
-    return [found[key] for key in sorted(found)]
+    return sorted(_without_echoes(found), key=lambda secret: (secret.start, KINDS.index(secret.kind), secret.end))
+
+
+def _without_echoes(found: list[Secret]) -> Iterator[Secret]:
+    """Leave out what a deeper layer shows again inside a secret of the same kind."""
+    covered_to = dict.fromkeys(KINDS, 0)
+    for secret in sorted(found, key=lambda secret: (secret.start, -secret.end, len(secret.layers))):
+        if secret.end > covered_to[secret.kind] or not secret.layers:
+            covered_to[secret.kind] = max(secret.end, covered_to[secret.kind])
+            yield secret
 
 
 def _plain_secrets(text: str) -> Iterator[tuple[str, int, int]]:
@@ -189,7 +198,8 @@ def _decoded_layers(layer: _Layer) -> Iterator[_Layer]:
 
 def _wrapped(data: bytes, parent: _Layer, encoding: str, span: tuple[int, int]) -> _Layer:
     """A layer that can only be removed whole, so all its spans map to the one that holds it."""
-    return _Layer(data if data.startswith(_PACKED) else _as_text(data), parent, encoding, lambda start, end: span)
+    content = data if data.startswith(_PACKED) else _as_text(data)
+    return _Layer(content, parent, encoding, lambda start, end: span, parent.origin or parent.traced(*span)[:2])
 
 
 def _unescaped(layer: _Layer) -> _Layer | None:
@@ -212,7 +222,7 @@ def _unescaped(layer: _Layer) -> _Layer | None:
     content = "".join([*parts, text[at:]])
     if not parts or not content:
         return None
-    return _Layer(content, layer, "escaped", lambda start, end: (source(start)[0], source(end - 1)[1]))
+    return _Layer(content, layer, "escaped", lambda start, end: (source(start)[0], source(end - 1)[1]), layer.origin)
 
 
 def _unpack(data: bytes, limit: int) -> bytes:

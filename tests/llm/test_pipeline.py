@@ -41,5 +41,10 @@ def test_each_stage_takes_odd_rows_and_keeps_extra_columns(spark, tmp_path, name
         assert all(set(row[5:]) == {"extra"} and (row.n_chars or 0) == len(row.text or "") for row in rows)
 
 
+def test_a_corpus_without_language_labels_keeps_its_texts(spark):
+    docs = documents(spark, [(1, "some words"), (2, "404"), (3, None)])
+    assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "unused").collect()] == [1]
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, dataset(spark, tmp_path, [])).count() == 0

@@ -85,12 +85,18 @@ def test_data_that_unpacks_to_itself_ends_the_search(monkeypatch):
 
 def test_a_compression_bomb_is_reported_and_broken_data_is_not():
     bomb = in_base64(gzip.compress(gzip.compress(bytes(100_000))))
-    assert [secret[:3] for secret in find_secrets(bomb, max_unpacked_bytes=10_000)] == [("bomb", 0, len(bomb))]
+    assert [secret[:3] for secret in find_secrets(bomb, max_decoded=10_000)] == [("bomb", 0, len(bomb))]
     # Deliberately corrupted: the first bytes of each format, followed by noise.
     for magic in (b"\x1f\x8b\x08", b"BZh", b"\xfd7zXZ\x00", b"\x28\xb5\x2f\xfd"):
         assert found(in_base64(magic + bytes(range(200, 240)))) == []
 
 
+def test_endlessly_nested_escapes_are_reported_without_the_text_around_them():
+    chain = "%" + "25" * 50_000
+    spans = [secret[:3] for secret in find_secrets(f"see {chain} here", max_decoded=0)]
+    assert spans == [("bomb", 4, 4 + len(chain)), ("hex", 5, 4 + len(chain))]
+
+
 def test_odd_rows_are_scanned_to_their_end(spark):
     docs = documents(spark, [*ODD_ROWS, (1, f"{LONG_TEXT} {ACCESS_KEY}")])
     rows = scan_secrets(docs).collect()
