@@ -22,7 +22,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the texts that are null, have no letter, or are not more likely in one language than in all others.
 
     Languages are learned from the ``lang`` of these documents, and one whose ``lang`` is null is
-    judged like the rest. If none has a ``lang``, there is nothing to judge by and all with a letter stay.
+    treated like the rest. If none has a ``lang``, nothing can be learned and all with a letter stay.
     """
     models = language_id.fit_languages(docs, language_id.read_pieces(tokenizer_path(MULTILINGUAL_PIECES)))
     if not models.languages:

@@ -116,6 +116,8 @@ class Codec:
         self.piece_lookahead = _PIECE_LOOKAHEAD + max(map(len, vocabulary.specials), default=0)
         self.spellings = pa.array(vocabulary.spellings, pa.large_binary()).view(pa.large_string())
         self.known_pieces = PieceMemo(self.encode_piece)
+        # The windows of a long rule or padding are all alike.
+        self._merge_window = lru_cache(maxsize=64)(self._merge)
         self._find_pieces = piece_finder(_PIECES, vocabulary)
         self._specials = re.compile(f"({special_pattern(vocabulary)})")
 
@@ -149,7 +151,7 @@ class Codec:
         tokens = []
         while len(data) - at >= self.window:
             settled = at + self.window - self.lookahead
-            for token in self._merge(data[at : at + self.window]):
+            for token in self._merge_window(data[at : at + self.window]):
                 end = at + len(self.vocabulary.spellings[token])
                 if end > settled:
                     break

@@ -88,7 +88,7 @@ class Ring:
             raise ValueError(f"The distance must be from 0 to {64 // _PARTS - 1} bits")
 
     def segments(self, first: int) -> list[range]:
-        """The bits of each segment, going round the ring from segment ``first``."""
+        """The bits of each segment, along the ring from segment ``first``."""
         segments = _cut(range(64), self.max_distance + 1)
         return segments[first:] + segments[:first]
 
