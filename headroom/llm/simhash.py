@@ -20,15 +20,16 @@ from headroom.llm.batches import Batches, carrying_columns, map_batches, map_tex
 from headroom.llm.hashing import xxh64
 from headroom.llm.words import LOWER_CASE, ranges, raw_bytes, run_starts, run_sums, split_words
 from headroom.operators.graph import connected_components
-from headroom.operators.joins import lookup_join
+from headroom.operators.joins import Lookup, lookup_join
 from headroom.runtime import scratch_table
 
 SEED = 42
-# A bucket with more fingerprints is cut into blocks of this size, and each pair of blocks is its own unit of work.
-BLOCK_SIZE = 512
+# A bucket with more fingerprints is cut into blocks of about this size. A task works on tiles of one or two blocks.
+BLOCK_SIZE = 1024
 
 # The one bit in which a chain's second segment may differ lies in one of this many parts of it.
 _PARTS = 3
+_BUCKET = ["mask", "bits"]
 
 
 def fingerprints(
@@ -107,31 +108,61 @@ class Ring:
         return [(masks[:, n - 1], n * self.max_distance // size) for n in range(min(3, size), size + 1)]
 
 
-def links(distinct: DataFrame, max_distance: int, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Edges ``a``-``b`` that connect the same values of ``fingerprint`` as all pairs within ``max_distance`` do.
+def linked_components(distinct: DataFrame, max_distance: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """A ``component`` for each ``fingerprint`` that lies within ``max_distance`` of another, shared along all links.
 
-    A task returns a spanning forest of the links that it finds, never the pairs themselves.
+    Each block of a crowded bucket is first searched on its own, in linear time. That already
+    connects a crowd of near copies, whose members then need no comparing with each other.
     """
     ring = Ring(max_distance)
     signed_masks = np.array(ring.key_masks(), np.uint64).view(np.int64).tolist()
     masked = F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in signed_masks))
-    entries = distinct.select("fingerprint", F.posexplode(masked).alias("mask", "bits"))
-
-    crowded = entries.groupBy("mask", "bits").count().where(F.col("count") > block_size)
-    n_blocks = F.coalesce(F.ceil(F.col("count") / block_size), F.lit(1))
-    block = F.pmod(F.xxhash64("fingerprint"), n_blocks).alias("block")
-    paired = lookup_join(entries, crowded, ["mask", "bits"]).select(
-        "*", block, F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("partner")
+    entries = distinct.select("fingerprint", F.posexplode(masked).alias(*_BUCKET))
+    crowded = Lookup(entries.groupBy(_BUCKET).count().where(F.col("count") > block_size), _BUCKET)
+    own_block = _block_of(F.ceil(F.col("count") / block_size))
+    found = connected_components(_forests(crowded.join(entries), [own_block], ring)).toDF("fingerprint", "component")
+    if not crowded.n_rows:
+        return found
+
+    members = crowded.join(entries, "semi").join(found.hint("merge"), "fingerprint", "left")
+    members, _ = scratch_table(members.withColumn("component", F.coalesce("component", "fingerprint")), "crowds")
+    merges = Lookup(connected_components(_links_across_blocks(members, ring, block_size)), ["node"])
+    newly_linked = merges.rows.select(F.col("node").alias("fingerprint"), "node")
+    merged = merges.join(found.withColumnRenamed("component", "node").union(newly_linked).distinct())
+    return merged.select("fingerprint", F.coalesce("component", "node").alias("component"))
+
+
+def _links_across_blocks(members: DataFrame, ring: Ring, block_size: int) -> DataFrame:
+    """Links between components in crowded buckets: each block outside a bucket's largest one meets all its blocks."""
+    sizes = members.groupBy(*_BUCKET, "component").count().groupBy(_BUCKET).agg(
+        F.max(F.struct("count", "component"))["component"].alias("largest"),
+        F.ceil(F.max("count") / block_size).alias("n_inside"),
+        F.ceil((F.sum("count") - F.max("count")) / block_size).alias("n_outside"),
     )
-    # Two tiles whose hashes collide only add candidates.
-    tile = F.xxhash64("mask", "bits", F.least("block", "partner"), F.greatest("block", "partner")).alias("tile")
-    tiles = paired.select(tile, "mask", "fingerprint").repartition("tile").sortWithinPartitions("tile")
+    is_inside, n_inside, n_outside = F.col("component") == F.col("largest"), F.col("n_inside"), F.col("n_outside")
+    block = F.when(is_inside, n_outside + _block_of(n_inside)).otherwise(_block_of(n_outside))
+    partners = F.sequence(F.lit(0), n_outside + F.when(is_inside, 0).otherwise(n_inside) - 1)
+    paired = lookup_join(members, sizes.where(n_outside > 0), _BUCKET, "inner").withColumn("other", F.explode(partners))
+    return _forests(paired, [F.least(block, "other"), F.greatest(block, "other")], ring, label="component")
+
+
+def _block_of(n_blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("fingerprint", "mask"), n_blocks)
+
+
+def _forests(entries: DataFrame, blocks: list[Column], ring: Ring, label: str = "fingerprint") -> DataFrame:
+    """For each tile, edges ``a``-``b`` between labels that span its links. The pairs themselves are never emitted."""
 
     def link(batches: Batches) -> Batches:
-        for rows in _whole_tiles(batches):
-            yield pa.record_batch(_spanning_links(*rows, ring), ["a", "b"])
+        for tiles, masks, prints, labels in _whole_tiles(batches):
+            roots = labels[_linked_roots(tiles, masks, prints, ring)]
+            yield pa.record_batch([labels[labels != roots], roots[labels != roots]], ["a", "b"])
 
-    return map_batches(tiles, link, "a long, b long")
+    # Two tiles whose hashes collide only add candidates.
+    tile = F.xxhash64(*_BUCKET, *blocks).alias("tile")
+    dealt = entries.select(tile, "mask", *dict.fromkeys(["fingerprint", label])).repartition("tile")
+    rows = dealt.sortWithinPartitions("tile").select("tile", "mask", "fingerprint", F.col(label).alias("label"))
+    return map_batches(rows, link, "a long, b long")
 
 
 def _group_leaders(prints: DataFrame, rank: Column, max_distance: int) -> DataFrame:
@@ -141,7 +172,7 @@ def _group_leaders(prints: DataFrame, rank: Column, max_distance: int) -> DataFr
     """
     by_print = prints.groupBy("fingerprint").agg(F.min(rank).alias("leader"), F.count("*").alias("n_rows"))
     distinct, _ = scratch_table(by_print, "distinct-fingerprints")
-    components = connected_components(links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
+    components = linked_components(distinct, max_distance)
     shared = distinct.join(components.hint("merge"), "fingerprint", "left").where("component is not null or n_rows > 1")
     members, _ = scratch_table(shared.withColumn("component", F.coalesce("component", "fingerprint")), "members")
     leaders = members.groupBy("component").agg(F.min("leader").alias("leader"))
@@ -165,7 +196,7 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
 
 def _whole_tiles(batches: Batches) -> Iterator[np.ndarray]:
     """The columns of sorted batches, regrouped so that no tile is cut."""
-    held = np.empty((3, 0), np.int64)
+    held = np.empty((4, 0), np.int64)
     for batch in filter(len, batches):
         rows = np.hstack([held, [column.to_numpy() for column in batch.columns]])
         complete, held = np.hsplit(rows, [rows[0].searchsorted(rows[0, -1])])
@@ -173,8 +204,8 @@ def _whole_tiles(batches: Batches) -> Iterator[np.ndarray]:
     yield held
 
 
-def _spanning_links(tiles: np.ndarray, masks: np.ndarray, prints: np.ndarray, ring: Ring) -> list[np.ndarray]:
-    """Compare each row with those after it in its tile; return each linked fingerprint and its tree's root."""
+def _linked_roots(tiles: np.ndarray, masks: np.ndarray, prints: np.ndarray, ring: Ring) -> np.ndarray:
+    """Compare each row with those after it in its tile; return for each row the first that its links lead to."""
     chains, bits = ring.longer_chains(), prints.astype(np.uint64)
     roots, tile_ends = np.arange(len(tiles)), tiles.searchsorted(tiles, "right")
     rows, gap = np.arange(len(tiles)), 1
@@ -185,8 +216,7 @@ def _spanning_links(tiles: np.ndarray, masks: np.ndarray, prints: np.ndarray, ri
             close, difference = close[within], difference[within]
         roots = _united(roots, close, close + gap)
         gap += 1
-    linked = np.flatnonzero(roots != np.arange(len(roots)))
-    return [prints[linked], prints[roots[linked]]]
+    return roots
 
 
 def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from headroom.llm.hashing import xxh64
-from headroom.llm.simhash import Ring, drop_near_duplicates, links, near_duplicate_groups
+from headroom.llm.simhash import Ring, drop_near_duplicates, linked_components, near_duplicate_groups
 from tests.llm.corpus import ODD_ROWS, documents, prose, unordered
 
 ESSAY = prose("essay", 2000)
@@ -56,15 +56,18 @@ def test_some_chain_admits_every_close_pair(bits, slack):
     )
 
 
-@pytest.mark.parametrize(("distance", "block_size"), [(4, 512), (4, 16), (1, 512)])
+@pytest.mark.parametrize(("distance", "block_size"), [(4, 512), (4, 16), (1, 512), (1, 4)])
 def test_links_connect_what_all_pairs_connect(spark, distance, block_size):
     draw, prints = random.Random(0), set()
     for centre, n_loose_bits in [(0, 12), (2**64 - 1, 24), (draw.getrandbits(64), 64)]:
         flips = (draw.sample(range(n_loose_bits), draw.randint(0, 7)) for _ in range(200))
         prints |= {signed(centre ^ sum(1 << bit for bit in bits)) for bits in flips}
     table = spark.createDataFrame([(value,) for value in prints], "fingerprint long").coalesce(2)
-    found = links(table, distance, block_size).collect()
-    assert groups(prints, found) == groups(prints, close_pairs(prints, distance))
+    found = linked_components(table, distance, block_size).collect()
+    expected = groups(prints, close_pairs(prints, distance))
+    assert groups(prints, found) == expected
+    assert len(found) == sum(len(group) > 1 for group in expected.values())
+    assert len({component for _, component in found}) == len({group for group in expected.values() if len(group) > 1})
 
 
 def test_groups_equal_brute_force(spark):
