@@ -17,20 +17,21 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
-        self._hadoop = self._jvm.org.apache.hadoop.fs
-        root = self._hadoop.Path(path)
+        root = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._root = self._system.makeQualified(root)
+        self._uri = self._root.toString()
 
     def _child(self, name: str):
         return self._root.suffix(f"/{name}") if name else self._root
 
     def names(self, pattern: str = "*") -> list[str]:
         """The entries that match a glob pattern, relative to the folder and sorted."""
-        paths = self._hadoop.FileUtil.stat2Paths(self._system.globStatus(self._child(pattern)))
+        matches = self._system.globStatus(self._child(pattern))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
         # One string crosses from the JVM much faster than an object per entry.
-        listed = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
-        return sorted(f",{listed}".split(f",{self._root.toString()}/")[1:])
+        listed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        return sorted(f",{listed}".split(f",{self._uri}/")[1:])
 
     def tree(self) -> list[str]:
         """All files and folders at any depth, the shallower first."""
@@ -64,19 +65,19 @@ class Folder:
 
     def claim(self, names: Iterable[str] | None = None) -> None:
         """Note that this process has just made these entries, or else the folder and all that is in it."""
-        _claimed[self._root.toString()].update(["", *self.tree()] if names is None else names)
+        _claimed[self._uri].update(["", *self.tree()] if names is None else names)
 
     def remove_claimed(self, name: str = "") -> bool:
         """Remove what this process made of an entry, by default of the whole folder; say whether it is gone.
 
         Files that others put there stay, and so do the folders around them.
         """
-        claimed = _claimed[self._root.toString()]
+        claimed = _claimed[self._uri]
         for entry in sorted((own for own in claimed if not name or f"{own}/".startswith(f"{name}/")), reverse=True):
             path = self._child(entry)
             if not (self._system.isDirectory(path) and self._system.listStatus(path)):
                 self._system.delete(path, False)
                 claimed.remove(entry)
         if not claimed:
-            del _claimed[self._root.toString()]
+            del _claimed[self._uri]
         return not self._system.exists(self._child(name))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headroom.functions.times import date_literal
-from headroom.operators.joins import Lookup, lookup_join
+from headroom.operators.joins import lookup_join
 from headroom.runtime import cached, scratch_table, shuffle_partitions
 from headroom.sources.downloads import FILE_KEY, file_records, present_files
 
@@ -104,14 +104,12 @@ def day_range(requests: DataFrame) -> DataFrame:
 
 def stop_after_gap(requests: DataFrame, log: DataFrame) -> DataFrame:
     """The present files that each request loads. Bodies that no request covers are not parsed."""
-    days = _requested_days(requests, log)
-    return _reached_days(days, present_files(_requested_fetches(days, log))).drop("n_requests")
+    return _reached_days(*_requested(requests, log)).drop("n_requests")
 
 
 def load_date_range(requests: DataFrame, log: DataFrame) -> DataFrame:
     """The raw records that each request covers. Only requested files are assessed, and each of them once."""
-    days = _requested_days(requests, log)
-    requested = present_files(_requested_fetches(days, log))
+    days, requested = _requested(requests, log)
     files, _ = scratch_table(requested.select(*FILE_KEY, "fetch_id", "n_requests", "headings", "records"), "files")
     copy_no = F.pmod(F.hash("request_id"), F.ceil(F.col("n_requests") / _REQUESTS_PER_COPY)).alias("copy_no")
     readers = _reached_days(days, files).groupBy(*FILE_KEY, copy_no).agg(F.collect_list("request_id").alias("readers"))
@@ -123,19 +121,21 @@ def load_date_range(requests: DataFrame, log: DataFrame) -> DataFrame:
     return records.select(F.explode("readers").alias("request_id"), *records.columns[1:])
 
 
-def _requested_days(requests: DataFrame, log: DataFrame) -> DataFrame:
-    """One row per request and day of its range, as far as the log reaches."""
-    first, last = map(date_literal, log.agg(F.min("file_date"), F.max("file_date")).first())
-    start, end = F.greatest("start_date", first), F.least("end_date", last)
-    days = F.when(first.isNotNull() & (start <= end), F.sequence(start, end))
-    return resolve_requests(requests).withColumn("file_date", F.explode(days))
-
+def _requested(requests: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row per request and day of its range, and the present files among those days with their ``n_requests``.
 
-def _requested_fetches(days: DataFrame, log: DataFrame) -> DataFrame:
-    wanted = Lookup(days.groupBy(*FILE_KEY).agg(F.count("*").alias("n_requests")), FILE_KEY)
-    # The span of all requests reaches the scan, which can then skip whole files and row groups.
-    first, last = map(date_literal, wanted.rows.agg(F.min("file_date"), F.max("file_date")).first())
-    return wanted.join(log.where(F.col("file_date").between(first, last)), "inner")
+    Both are cut to the span that the requests and the log share, by which the scan skips files and row groups.
+    """
+    ranges = resolve_requests(requests)
+    asked, logged = ranges.agg(F.min("start_date"), F.max("end_date")), log.agg(F.min("file_date"), F.max("file_date"))
+    spans = asked.union(logged).collect()
+    first = date_literal(max(start or date.max for start, _ in spans))
+    last = date_literal(min(end or date.min for _, end in spans))
+    start, end = F.greatest("start_date", first), F.least("end_date", last)
+    days = ranges.withColumn("file_date", F.explode(F.when(start <= end, F.sequence(start, end))))
+    wanted = days.groupBy(*FILE_KEY).agg(F.count("*").alias("n_requests"))
+    fetches = lookup_join(log.where(F.col("file_date").between(first, last)), wanted, FILE_KEY, "inner")
+    return days, present_files(fetches)
 
 
 def _reached_days(days: DataFrame, files: DataFrame) -> DataFrame:
