@@ -11,7 +11,6 @@ from headroom.market import COMMODITY_NAMES, REGION_NAMES
 from headroom.operators.cleaning import ESSENTIAL_COLUMNS, comparable_keys, standardize_prices, valid_lines
 from headroom.operators.filters import all_present
 from headroom.operators.joins import lookup_join
-from headroom.runtime import checkpoint, scratch_table
 
 # Why a line is discarded when a standardized value is null, in order of precedence.
 DEFECTS = {
@@ -32,7 +31,7 @@ def _varies(value: ColumnOrName) -> Column:
 
 
 def _contested_keys(valid: DataFrame, is_contested: Column, *aggregates: Column) -> DataFrame:
-    """The few keys whose lines differ, which alone need a closer look."""
+    """The few keys whose lines differ, which alone need a closer look. That is a second scan, not a copy."""
     keys = valid.groupBy(*PRICE_KEY).agg(is_contested.alias("is_contested"), *aggregates)
     return keys.where("is_contested").drop("is_contested")
 
@@ -46,10 +45,9 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
     raw_columns = ["line_id", "feed_id", "file_date", *RAW_COLUMNS]
     defect = F.coalesce(*[F.when(F.col(name).isNull(), reason) for name, reason in DEFECTS.items()])
     standardized = standardize_prices(lines.withColumn("raw", F.struct(*raw_columns)))
-    keyed = standardized.select("raw", "line_id", "region_name", *PRICE_KEY, defect.alias("defect"))
-    assessed, _ = scratch_table(keyed, "lines")
+    assessed = standardized.select("raw", "line_id", *PRICE_KEY, defect.alias("defect"))
     winner = F.min(_precedence())["line_id"].alias("winner")
-    winners = _contested_keys(assessed.where(F.col("defect").isNull()), _varies("line_id"), winner)
+    winners = _contested_keys(valid_lines(lines), _varies("line_id"), winner)
     return (
         lookup_join(assessed, winners, PRICE_KEY)
         .where(F.col("defect").isNotNull() | (F.col("winner") != F.col("line_id")))
@@ -65,7 +63,7 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
 def key_conflicts(lines: DataFrame) -> DataFrame:
     """The keys whose lines disagree on price or region, with the values that cleaning keeps."""
     price, region = F.col("marginal_price"), F.struct("region_name")
-    valid = checkpoint(valid_lines(lines).select(*PRICE_KEY, "line_id", "region_name", "marginal_price"))
+    valid = valid_lines(lines).select(*PRICE_KEY, "line_id", "region_name", "marginal_price")
     contested = _contested_keys(valid, _varies(price) | _varies(F.xxhash64("region_name")))
     kept = F.min(_precedence("marginal_price"))
     return (
