@@ -36,7 +36,7 @@ def republish_sheets(sheets: DataFrame, dimension: DataFrame, warehouse: Warehou
     layouts = (
         classify_sheets(sheets, warehouse)
         .withColumn("names", unique_names(names))
-        .withColumn("extra_names", F.array_except(names, text_array(SHEET_COLUMNS)))
+        .withColumn("extra_names", F.array_except(names, text_array([*SHEET_COLUMNS, "resource_key"])))
         .withColumn("extra_places", F.transform("extra_names", lambda name: F.array_position(names, name)))
     )
     headings = text_array(DISPLAY_NAMES.get(name, name) for name in PUBLISHED_COLUMNS)

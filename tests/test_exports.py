@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from headroom.layouts import DISPLAY_NAMES, LOOKUP_COLUMNS, PUBLISHED_COLUMNS, REQUIRED_PRICE_COLUMNS
+from headroom.plans import queries
 from headroom.plans.exports import SHEET_TAB, export_for_spreadsheet, export_repaired_sheets
 from headroom.plans.publish import load_lookup
 from headroom.sources.csv_files import CsvExport, write_csv
 from headroom.sources.grids import read_grid
-from tests.support import at, frame, rows_of, sheets, stored, workbook
+from headroom.statements import statement
+from tests.support import at, frame, rows_of, run_sql, sheets, stored, workbook
 
 
 def csv_files(folder):
@@ -74,7 +76,7 @@ def test_a_folder_that_is_no_export_is_not_replaced(spark, tmp_path):
 
 def test_repaired_sheets_and_their_metadata_lie_at_fixed_paths(spark, warehouse, tmp_path):
     dimension = load_lookup(workbook(spark, [list(LOOKUP_COLUMNS), ["a", *"PULFO"]]), warehouse)
-    header = [*REQUIRED_PRICE_COLUMNS, "Notes"]
+    header = [*REQUIRED_PRICE_COLUMNS, "Notes", "Resource key"]
     grids = sheets(spark, [header, ["t", "r", "c", "B", "1", ' say "hi",\nñ']], [["unknown"]], [header[:5]])
     schema = "sheet_id bigint, row_no bigint, label string, label_value string"
     tabs = frame(spark, schema, [(0, 2, None, None), (0, 5, "data_prep_rows", "7"), (1, 0, "kept", "out")])
@@ -92,3 +94,20 @@ def test_repaired_sheets_and_their_metadata_lie_at_fixed_paths(spark, warehouse,
     assert rows_of(read_grid(spark, folder, SHEET_TAB))[1:4] == [
         (0, "data", 1, tab(0, "data")[1]), (0, "metadata", 0, []), (0, "metadata", 1, ["data_prep_rows", "1"])
     ]
+
+
+def test_exported_sheets_hold_the_republished_rows_and_the_stamped_metadata(spark, odd_dataset):
+    exported = rows_of(queries.export_repaired_sheets(spark, odd_dataset))
+
+    def records(tab_name, width, first):
+        own = (row for row in exported if row[1] == tab_name and row[2] >= first)
+        return [(sheet_id, *(cells + [""] * width)[:width]) for sheet_id, _, _, cells in own]
+
+    def stated(name):
+        rows = sorted(tuple(row.values()) for row in run_sql(statement(name), odd_dataset).to_pylist())
+        return [(row[0], *(cell or "" for cell in row[2:])) for row in rows if row[0] in readable]
+
+    layouts = run_sql(statement("infer_layout"), odd_dataset).to_pylist()
+    readable = {row["sheet_id"] for row in layouts if row["layout"] != "unknown"}
+    assert records("data", len(PUBLISHED_COLUMNS), first=1) == stated("republish_sheets")
+    assert records("metadata", 2, first=0) == stated("run_metadata")
