@@ -75,11 +75,21 @@ def _normal_equations(resources: DataFrame, penalty: float) -> DataFrame:
 
 
 def _solve(equations: DataFrame) -> DataFrame:
+    """Solve each commodity's system, which reaches its task as one row per day."""
+
     def levels(system: pd.DataFrame) -> pd.DataFrame:
-        days = system[system["day"] == system["other"]].sort_values("day")
-        weights = system.pivot(index="day", columns="other", values="weight").fillna(0.0)
-        solved = days.assign(level=np.linalg.solve(weights.to_numpy(), days["target"].to_numpy()))
+        days = system.sort_values("day")
+        weights = np.zeros((len(days), len(days)))
+        for row, others, values in zip(weights, days["others"], days["weights"]):
+            row[days["day"].searchsorted(others)] = values
+        solved = days.assign(level=np.linalg.solve(weights, days["target"].to_numpy()))
         return solved[["commodity_type", "day", "n_resources", "y_total", "level"]]
 
+    terms = F.collect_list(F.struct("other", "weight"))
+    rows = equations.groupBy("commodity_type", "day").agg(
+        terms["other"].alias("others"),
+        terms["weight"].alias("weights"),
+        *[F.sum(name).alias(name) for name in ("target", "n_resources", "y_total")],
+    )
     schema = "commodity_type string, day int, n_resources bigint, y_total double, level double"
-    return equations.groupBy("commodity_type").applyInPandas(levels, schema)
+    return rows.groupBy("commodity_type").applyInPandas(levels, schema)
