@@ -1 +1,10 @@
-"""Operators that prepare a text corpus for training language models."""
+"""Operators that prepare a text corpus for training language models.
+
+They share these rules; each docstring adds what is particular to it.
+
+- Texts are processed whole, however long. Null counts as empty, and broken UTF-8 as U+FFFD.
+- An operator that measures texts returns one row per input row, also for repeated rows and null
+  ids, and so an empty table for an empty table.
+- It returns the columns named in ``keep`` and then its own. One of its own replaces a kept column
+  of the same name. All other columns are ignored, whatever they are called.
+"""

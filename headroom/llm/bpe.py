@@ -53,10 +53,11 @@ def encode_texts(
 ) -> DataFrame:
     """Encode each whole text; return ``keep``, ``n_tokens`` and ``ids``.
 
-    ``ids`` is an array or, if ``packed``, little-endian unsigned 32-bit integers as a training
-    shard stores them. ``decode`` adds the text that the ids decode to, as ``decoded``. Special
-    strings in a text become their tokens, and none is added. A null or empty text has no tokens.
-    Every input row, repeated or without an id, gives one output row.
+    ``ids`` is an array or, if ``packed``, little-endian unsigned 32-bit integers as a training shard
+    stores them. ``decode`` adds the text that the ids decode to, as ``decoded``. Special strings in a
+    text become their tokens, and none is added. A null or empty text has no tokens. Every row, even a
+    repeated one, gives one row, so an empty table gives none. Other columns are ignored whatever their
+    names.
     """
     vocabulary = read_vocabulary(tokenizer_file)
     rules = vocabulary.pre_tokenizer

@@ -58,10 +58,11 @@ def find_contamination(
 ) -> DataFrame:
     """Find where each whole document repeats ``window`` consecutive words of an item, or all of a shorter item.
 
-    Returns ``keep``, ``n_words``, the sorted positions of the ``hit_words``, the distinct
-    ``item_ids`` as sorted strings, and the ``length`` and ``start`` of the ``longest_match``: the
-    last of equals, or null without a hit. Null texts have no words, and an empty benchmark hits
-    nothing. An item without an id hits words but is not listed. Every input row gives one output row.
+    Returns ``keep``, ``n_words``, the sorted positions of the ``hit_words``, the distinct ``item_ids``
+    as sorted strings, and the ``length`` and ``start`` of the ``longest_match``: the last of equals, or
+    null without a hit. Null texts have no words, and an empty benchmark hits nothing. An item without
+    an id hits words but is not listed. Every row, even a repeated one, gives one row, so an empty table
+    gives none. Other columns are ignored whatever their names.
     """
     blocks, n_blocks = _blocks(benchmark, block_bytes)
     if n_blocks == 1:

@@ -104,8 +104,9 @@ def extract_main_text(
     """Return ``keep``, each page's main ``text`` and its length in code points, ``n_chars``.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
-    joined by an empty line. Furniture inside the best region, such as an advert, is left out. A
-    page that is null, empty or all furniture gives "". Every input row gives one output row.
+    joined by an empty line. Furniture inside the best region, such as an advert, is left out. A page
+    that is null, empty or all furniture gives "". Every row, even a repeated one, gives one row, so an
+    empty table gives none. Other columns are ignored whatever their names.
     """
 
     def extract(page: str) -> tuple[str, int]:

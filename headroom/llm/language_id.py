@@ -158,8 +158,9 @@ def identify_languages(
 ) -> DataFrame:
     """Return ``keep``, the likeliest language of each whole text as ``lang_pred``, and its posterior as ``score``.
 
-    Ties go to the first language in sorted order. A text that is null or has no letter is "und"
-    with score 0, as is every text if there are no models. Every input row gives one output row.
+    Ties go to the first language in sorted order. A text that is null or has no letter is "und" with
+    score 0, as is every text if there are no models. Every row, even a repeated one, gives one row, so
+    an empty table gives none. Other columns are ignored whatever their names.
     """
     shared = docs.sparkSession.sparkContext.broadcast(models)
 

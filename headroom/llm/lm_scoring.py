@@ -114,8 +114,9 @@ def score_documents(
 ) -> DataFrame:
     """Return ``keep``, ``n_tokens``, ``n_known`` and two log10 probabilities of each whole text.
 
-    ``score`` is the model's, and ``base_score`` that of add-one unigrams, to compare it with. A
-    token is known if training saw it. A null text is empty. Every input row gives one output row.
+    ``score`` is the model's, and ``base_score`` that of add-one unigrams, to compare it with. A token
+    is known if training saw it. A null text is empty. Every row, even a repeated one, gives one row, so
+    an empty table gives none. Other columns are ignored whatever their names.
 
     The network runs where the texts lie. Only rare tokens are shuffled to meet their counts.
     """
@@ -125,6 +126,7 @@ def score_documents(
     # The row numbers are written down before they are used, so a task that runs again cannot change them.
     saved, _ = scratch_table(partial.withColumn("_row", F.monotonically_increasing_id()), "partial-scores")
 
+    # Only a very long or unseen token can be hot here, and adaptive execution splits this join for it.
     rare = saved.select("_row", F.inline("_rare")).join(model.counts.hint("merge"), "token")
     sums = F.struct(F.sum("k").alias("known"), F.sum(F.col("k") * F.log10(F.col("n") + 1)).alias("logs"))
     by_row = rare.groupBy("_row").agg(sums.alias("_rare"))

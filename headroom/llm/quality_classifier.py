@@ -98,7 +98,8 @@ def score_quality(
 ) -> DataFrame:
     """Return ``keep`` and ``score``, the probability that each whole text deserves the label 1.
 
-    A null or empty text scores by the bias alone. Every input row gives one output row.
+    A null or empty text scores by the bias alone. Every row, even a repeated one, gives one row, so an
+    empty table gives none. Other columns are ignored whatever their names.
     """
     shared = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
 

@@ -109,8 +109,9 @@ class _Layer(NamedTuple):
 def scan_secrets(docs: DataFrame, *, text: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Return ``keep`` and ``spans``: the ``Secret`` spans of each whole text, by start and then kind.
 
-    A secret in plain sight has no ``layers``. Null and empty texts have no spans. Every input row,
-    repeated or without an id, gives one output row.
+    A secret in plain sight has no ``layers``. Null and empty texts have no spans. Every row, even a
+    repeated one, gives one row, so an empty table gives none. Other columns are ignored whatever their
+    names.
     """
     return map_each_text(docs, lambda whole: (find_secrets(whole),), _SPANS, text, keep)
 

@@ -48,7 +48,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int, max_distance: int
     """Return ``doc_id``, ``fingerprint`` and ``component_id`` for every row of ``docs``.
 
     Fingerprints within ``max_distance`` bits are linked, and ``component_id`` is the smallest
-    ``doc_id`` that links lead to. It is null only if no document of the group has an id.
+    ``doc_id`` that links lead to. It is null only if no document of the group has an id. Repeated
+    rows each return, other columns are ignored, and an empty table gives an empty result.
     """
     prints, _ = scratch_table(fingerprints(docs, shingle_words), "fingerprints")
     grouped = lookup_join(prints, _group_leaders(prints, F.col("doc_id"), max_distance), ["fingerprint"])

@@ -48,9 +48,10 @@ def count_tokens(
     """Count each whole text's tokens and find how much of it fits into ``limit`` tokens.
 
     Returns ``keep``, ``n_bytes``, ``n_tokens``, ``over_limit``, and ``fitting_chars`` and
-    ``fitting_tokens`` for the longest prefix within the limit. That prefix never ends inside a
-    special string or between a letter and an accent that it composes with. A null text counts as
-    empty and has no tokens. Every input row, repeated or without an id, gives one output row.
+    ``fitting_tokens`` for the longest prefix within the limit. That prefix never ends inside a special
+    string or between a letter and an accent that it composes with. A null text counts as empty and has
+    no tokens. Every row, even a repeated one, gives one row, so an empty table gives none. Other
+    columns are ignored whatever their names.
     """
     if limit < 0:
         raise ValueError("The limit must not be negative")
