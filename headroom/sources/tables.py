@@ -94,7 +94,7 @@ class Table:
         return self
 
     def read(self) -> DataFrame:
-        """The rows as they are now. Later writes do not affect the DataFrame."""
+        """The rows as they are now. Later writes do not affect the DataFrame until this version expires."""
         commit = self._required_commit()
         return self._rows(commit.folders, commit)
 
