@@ -160,7 +160,9 @@ def test_fuels_are_recognized_in_resources_left_out(spark):
     assert sum(fuel == predicted for _, fuel, predicted in inferred) > 0.8 * known.total()
 
 
-def test_a_resource_is_not_classified_by_its_own_label(spark):
+@pytest.mark.parametrize("fuels_per_block", [500, 1])
+def test_a_resource_is_not_classified_by_its_own_label(spark, monkeypatch, fuels_per_block):
+    monkeypatch.setattr(profiles, "_FUELS_PER_BLOCK", fuels_per_block)
     hours = {"DAY1": 12, "DAY2": 13, "DAY3": 14, "NIGHT1": 1, "NIGHT2": 2, "UNLISTED": 3}
     rows = [{"resource_name": name, "time_interval": START + timedelta(hours=hour)} for name, hour in hours.items()]
     prices = stored(spark, [*rows, *ODD_ROWS, {"resource_name": None}])

@@ -92,7 +92,7 @@ def test_a_lookback_crosses_nine_missing_days_but_not_ten(spark, scan, days):
     assert [date.day for (date,) in rows_of(scanned_files(log, scan), "file_date")] == days
 
 
-def test_the_files_of_one_feed_are_spread_over_tasks(spark, configure):
+def test_the_files_of_one_feed_are_spread_over_tasks(spark, configure, join_strategy):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     log = download_log(spark, [(f"2024-01-{day:02}", csv_body("1")) for day in range(1, 31)])
     tasks = scanned_files(log, Scan.lookback(on("2024-01-30"))).groupBy(F.spark_partition_id()).count()
@@ -111,7 +111,7 @@ def test_a_lookback_opens_only_its_own_landed_files(spark, tmp_path):
 
 
 @pytest.mark.parametrize("job", [stop_after_gap, load_date_range])
-def test_bodies_that_no_request_covers_are_not_read(spark, tmp_path, job):
+def test_bodies_that_no_request_covers_are_not_read(spark, tmp_path, job, join_strategy):
     files = download_log(spark, [("2024-01-01", csv_body("1")), ("2024-01-30", csv_body("1"))])
     files.write.parquet(str(tmp_path / "log"))
     guarded = F.when(F.dayofmonth("file_date") == 30, F.col("body")).otherwise(F.raise_error("an unrequested body"))
