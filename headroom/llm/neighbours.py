@@ -22,6 +22,7 @@ from headroom.runtime import scratch_table, ship_package
 _LEAF_SIZE = 128
 _QUERIES_AT_ONCE = 1024
 _COMPONENTS_AT_ONCE = 1 << 16
+_ROUNDING = 1e-10
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -106,19 +107,23 @@ class KdTree:
 
     def shell(
         self, queries: np.ndarray, asking: np.ndarray, inner: np.ndarray, outer: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Leaf by leaf, the pairs of an asking query and a point beyond its inner and within its outer radius."""
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Leaf by leaf: some queries, its points, and which lie beyond a query's inner and within its outer radius."""
         to_box = queries[asking] - queries[asking].clip(self.low, self.high)
         asking = asking[np.einsum("ij,ij->i", to_box, to_box) <= outer[asking] + 1e-9]
         if len(asking) and not self.children:
             distances = self._distances(queries[asking])
-            rows, columns = np.nonzero((distances > inner[asking, None]) & (distances <= outer[asking, None]))
-            yield asking[rows], self.members[columns]
+            in_shell = (distances > inner[asking, None]) & (distances <= outer[asking, None])
+            if (reaching := in_shell.any(axis=1)).any():
+                yield asking[reaching], self.members, in_shell[reaching]
         for child in self.children if len(asking) else ():
             yield from child.shell(queries, asking, inner, outer)
 
     def _distances(self, queries: np.ndarray) -> np.ndarray:
-        return (queries**2).sum(axis=1)[:, None] + (self.points**2).sum(axis=1) - 2 * queries @ self.points.T
+        distances = queries @ (-2 * self.points.T)
+        distances += (self.points**2).sum(axis=1)
+        distances += (queries**2).sum(axis=1)[:, None]
+        return distances
 
 
 class ProjectedIndex:
@@ -140,20 +145,25 @@ class ProjectedIndex:
         best = _Best(len(queries), self._k)
         asking, inner = np.arange(len(queries)), np.full(len(queries), -1.0)
         outer = self._tree.nearest_in_own_leaf(projected) + 1e-3
+        farthest = 4 * np.linalg.norm(self._directions, 2) ** 2 + 1
         while len(asking):
-            for query, row in self._tree.shell(projected, asking, inner, outer):
+            for query, row, in_shell in self._tree.shell(projected, asking, inner, outer):
+                self.n_verified += np.count_nonzero(in_shell)
+                # A matrix product may round equal vectors differently, so it only picks the contenders.
+                needed = best.kth_score[query] - _ROUNDING * norms[query] * self._radius
+                pairs = np.flatnonzero(in_shell & (queries[query] @ self._vectors[row].T >= needed[:, None]))
+                query, row = query[pairs // len(row)], row[pairs % len(row)]
                 other = row != excluded[query]
-                best.offer(query[other], row[other], self._verify(queries, query[other], row[other]))
+                best.offer(query[other], row[other], self._scores(queries, query[other], row[other]))
             # The stopping test: a point as near as the k-th best projects within this distance, with
             # the wanted confidence. The bound for a query that still lacks k is one that all points meet.
             kth_distance = 2 - 2 * np.minimum(best.settle() / norms / self._radius, 1)
-            enough = np.minimum(self._quantile * kth_distance + 1e-6, 4 * (self._directions**2).sum())
+            enough = np.minimum(self._quantile * kth_distance + 1e-6, farthest)
             asking = asking[outer[asking] < enough[asking]]
-            inner, outer = outer, np.minimum(1.5 * outer + 0.1, enough)
+            inner, outer = outer, np.minimum(2 * outer + 0.1, enough)
         return best.kept
 
-    def _verify(self, queries: np.ndarray, query: np.ndarray, row: np.ndarray) -> np.ndarray:
-        self.n_verified += len(query)
+    def _scores(self, queries: np.ndarray, query: np.ndarray, row: np.ndarray) -> np.ndarray:
         scores, step = np.empty(len(query)), 1 + _COMPONENTS_AT_ONCE // queries.shape[1]
         for part in (slice(start, start + step) for start in range(0, len(query), step)):
             scores[part] = np.einsum("ij,ij->i", queries.take(query[part], 0), self._vectors.take(row[part], 0))
@@ -165,13 +175,13 @@ class _Best:
 
     def __init__(self, n_queries: int, k: int):
         self.kept = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-        self._k, self._kth_score, self._offers, self._n_offers = k, np.full(n_queries, -np.inf), [], 0
+        self._k, self.kth_score, self._offers, self._n_offers = k, np.full(n_queries, -np.inf), [], 0
 
     def offer(self, query: np.ndarray, row: np.ndarray, score: np.ndarray) -> None:
-        good = np.flatnonzero(score >= self._kth_score[query])
+        good = np.flatnonzero(score >= self.kth_score[query])
         self._offers.append((query[good], row[good], score[good]))
         self._n_offers += len(good)
-        if self._n_offers > 2 * self._k * len(self._kth_score):
+        if self._n_offers > 2 * self._k * len(self.kth_score):
             self.settle()
 
     def settle(self) -> np.ndarray:
@@ -181,8 +191,8 @@ class _Best:
         rank = np.arange(len(order)) - query[order].searchsorted(query[order])
         kept, last = order[rank < self._k], order[rank == self._k - 1]
         self.kept, self._offers, self._n_offers = (query[kept], row[kept], score[kept]), [], 0
-        self._kth_score[query[last]] = score[last]
-        return self._kth_score
+        self.kth_score[query[last]] = score[last]
+        return self.kth_score
 
 
 def _usable(rows: DataFrame, key: str, vector: str, search: Search) -> tuple[DataFrame, int]:

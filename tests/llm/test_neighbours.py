@@ -29,7 +29,8 @@ def test_a_shell_holds_exactly_the_points_between_its_radii():
     shell = KdTree(points).shell(queries, np.arange(5), np.full(5, 0.5), np.full(5, 1.5))
     distances = ((queries[:, None] - points) ** 2).sum(axis=2)
     expected = zip(*np.nonzero((distances > 0.5) & (distances <= 1.5)))
-    assert sorted(pair for leaf in shell for pair in zip(*leaf)) == sorted(expected)
+    found = [(query[row], point[column]) for query, point, inside in shell for row, column in np.argwhere(inside)]
+    assert sorted(found) == sorted(expected)
 
 
 def test_the_stopping_test_spares_most_of_a_clustered_shard():
