@@ -44,6 +44,8 @@ def text_chunks(batches: Batches, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tu
             chunk = batch[part]
             texts = chunk.column(0)
             yield (texts.fill_null("") if texts.null_count else texts), chunk
+        # A worker serves many tasks, and Arrow would otherwise hold on to the peak of the hungriest.
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(

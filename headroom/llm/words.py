@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from headroom.llm.batches import CHUNK_BYTES, slices
+
 # Byte translations that are applied before a text is split at ASCII white space.
 KEEP_CASE = bytes(range(256))
 LOWER_CASE = KEEP_CASE.lower()
@@ -44,9 +46,11 @@ def split_words(texts: pa.Array, translation: bytes) -> tuple[pa.Array, np.ndarr
 
 def coded_words(texts: pa.Array, translation: bytes) -> Words:
     """The words of the texts, dictionary-encoded so that work on a word is done once per chunk."""
-    words, lengths = split_words(texts, translation)
-    encoded = words.dictionary_encode()
-    return Words(encoded.indices.to_numpy(), encoded.dictionary, lengths)
+    # Splitting makes several copies of its input, so it takes a large chunk in small parts.
+    parts = [*slices(pc.binary_length(texts).to_numpy(), CHUNK_BYTES)] or [slice(0)]
+    words, lengths = zip(*(split_words(texts[part], translation) for part in parts))
+    encoded = pa.chunked_array(words).dictionary_encode().combine_chunks()
+    return Words(encoded.indices.to_numpy(), encoded.dictionary, np.concatenate(lengths))
 
 
 def positions_in(words: pa.Array, vocabulary: pa.Array) -> np.ndarray:
