@@ -42,7 +42,8 @@ MAX_DECODED = 32 << 20
 _ESCAPE = re.compile(
     r"(?P<url>%[C-Fc-f][0-9A-Fa-f](?:%[89ABab][0-9A-Fa-f]){1,3}|%[0-9A-Fa-f]{2})"
     r"|(?P<point>[\\%]u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|\\U000[0-9A-Fa-f]{5}|\\u\{[0-9A-Fa-f]{1,5}\})"
-    r"""|(?P<quoted>\\[\\/"'])"""
+    r"|(?P<form_space>\+(?=%3[ADad])|(?<=%3[ADad])\+)"
+    r"""|(?P<quoted>\\[\\/"'nrt])"""
     r"|(?P<entity>&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[A-Za-z]{2,8});)"
     r"|(?P<wide>[\uff01-\uff5e])"
     r"|(?P<invisible>[\u00ad\u200b-\u200d\u2060\ufeff])"
@@ -52,23 +53,28 @@ _ESCAPED_RUN = re.compile(r"(?<!\S)[^\s%\\&]*+[%\\&]\S+")
 _UNESCAPE = {
     "url": lambda code: _as_text(bytes.fromhex(code.replace("%", ""))),
     "point": lambda code: chr(int(code[2:].strip("{}"), 16)),
-    "quoted": lambda code: code[1],
+    "form_space": lambda code: " ",
+    "quoted": lambda code: {"n": "\n", "r": "\r", "t": "\t"}.get(code[1], code[1]),
     "entity": html.unescape,
     "wide": lambda code: unicodedata.normalize("NFKC", code),
     "invisible": lambda code: "",
 }
-# Sixteen characters hold the shortest secret. Lines of 60 or more go on in the next line, as in mail and PEM.
-_BASE64 = re.compile(r"[\w+/-]{16,}(?:(?<=[\w+/-]{60})\r?\n[\w+/-]+)*={0,2}", re.ASCII)
-_STANDARD_BASE64 = str.maketrans("-_", "+/", "=\r\n")
+# Sixteen characters hold the shortest secret. Lines of 60 or more go on in the next line, as in mail, PEM and YAML.
+_BASE64 = re.compile(r"[\w+/-]{16,}(?:(?<=[\w+/-]{60})\r?\n[ \t]*[\w+/-]+)*={0,2}", re.ASCII)
+_STANDARD_BASE64 = str.maketrans("-_", "+/", "=\r\n \t")
 _READABLE = re.compile(rb"[\x20-\x7e]{12}")
-# The first bytes of gzip, zlib, bzip2, xz and Zstandard data, with a function of the data and a size limit.
+# ASCII in UTF-16 or UTF-32, of either byte order.
+_ZERO_PADDED = re.compile(rb"\0(?:[\x20-\x7e]\0{1,3}){10}")
+
+_UNPACKED_AT_ONCE = 256
+# A zlib header is a multiple of 31 that names deflate, any window size and no preset dictionary.
+_ZLIB_HEADERS = tuple(n.to_bytes(2) for n in range(0, 0x8000, 31) if n & 0x0F20 == 0x0800)
+# The first bytes of gzip, zlib, bzip2, xz and Zstandard data, with what makes a decompressor for one member.
 _UNPACKERS = {
-    (b"\x1f\x8b\x08", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"): (
-        lambda data, limit: zlib.decompressobj(32 + zlib.MAX_WBITS).decompress(data, limit)
-    ),
-    (b"BZh",): lambda data, limit: bz2.BZ2Decompressor().decompress(data, limit),
-    (b"\xfd7zXZ\x00",): lambda data, limit: lzma.LZMADecompressor().decompress(data, limit),
-    (b"\x28\xb5\x2f\xfd",): lambda data, limit: zstandard.ZstdDecompressor().stream_reader(data).read(limit),
+    (b"\x1f\x8b\x08", *_ZLIB_HEADERS): lambda: zlib.decompressobj(32 + zlib.MAX_WBITS),
+    (b"BZh",): bz2.BZ2Decompressor,
+    (b"\xfd7zXZ\x00",): lzma.LZMADecompressor,
+    (zstandard.FRAME_HEADER,): lambda: zstandard.ZstdDecompressor().decompressobj(),
 }
 _PACKED = tuple(magic for magics in _UNPACKERS for magic in magics)
 
@@ -191,15 +197,23 @@ def _decoded_layers(layer: _Layer) -> Iterator[_Layer]:
         for phase in range(min(4, len(digits) - 15)):
             usable = digits[phase : len(digits) - ((len(digits) - phase) % 4 == 1)]
             data = binascii.a2b_base64(usable + "==")
-            if data.startswith(_PACKED) or _READABLE.search(data) or "\ufffd" not in data.decode(errors="replace"):
+            if data.startswith(_PACKED) or _holds_text(data):
                 yield _wrapped(data, layer, "base64", run.span())
     if _ESCAPE_START.search(layer.content) and (unescaped := _unescaped(layer)):
         yield unescaped
 
 
+def _holds_text(data: bytes) -> bool:
+    is_utf8 = data.decode(errors="ignore").encode() == data
+    return is_utf8 or bool(_READABLE.search(data) or _ZERO_PADDED.search(data))
+
+
 def _wrapped(data: bytes, parent: _Layer, encoding: str, span: tuple[int, int]) -> _Layer:
     """A layer that can only be removed whole, so all its spans map to the one that holds it."""
-    content = data if data.startswith(_PACKED) else _as_text(data)
+    if data.startswith(_PACKED):
+        content = data
+    else:
+        content = _as_text(data.replace(b"\0", b"") if _ZERO_PADDED.search(data) else data)
     return _Layer(content, parent, encoding, lambda start, end: span, parent.origin or parent.traced(*span)[:2])
 
 
@@ -227,12 +241,36 @@ def _unescaped(layer: _Layer) -> _Layer | None:
 
 
 def _unpack(data: bytes, limit: int) -> bytes:
-    """Up to ``limit`` bytes of the unpacked data. What only looks compressed is returned without its first byte."""
-    unpack = next(function for magics, function in _UNPACKERS.items() if data.startswith(magics))
-    try:
-        return unpack(data, limit)
-    except (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
-        return data[1:]
+    """Up to ``limit`` bytes of the compressed members that the data starts with, and then of what follows them.
+
+    A member that is damaged, or only looks compressed, gives what can be unpacked and then its bytes but the first.
+    """
+    plain, at = bytearray(), 0
+    while len(plain) < limit and data.startswith(_PACKED, at):
+        member, end = _unpack_member(data, at, limit - len(plain))
+        plain += member
+        at = end or at + 1
+    return bytes(plain + data[at:])[:limit]
+
+
+def _unpack_member(data: bytes, start: int, limit: int, step: int = _UNPACKED_AT_ONCE) -> tuple[bytearray, int | None]:
+    """What the member at ``start`` unpacks to, stopping soon after ``limit`` bytes, and its end if that was reached."""
+    unpacker = next(make() for magics, make in _UNPACKERS.items() if data.startswith(magics, start))
+    # Zstandard takes no limit, but one step of it unpacks to about 8 MiB at most.
+    bound = () if data.startswith(zstandard.FRAME_HEADER, start) else (limit,)
+    plain = bytearray()
+    for at in range(start, len(data), step):
+        packed = data[at : at + step]
+        try:
+            plain += unpacker.decompress(packed, *bound)
+        except (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
+            # An error discards the output of its whole step, so the damage is approached again byte by byte.
+            return _unpack_member(data, start, limit, step=1) if step > 1 else (plain, None)
+        if unpacker.eof:
+            return plain, at + len(packed) - len(unpacker.unused_data)
+        if len(plain) >= limit:
+            break
+    return plain, None
 
 
 def _as_text(data: bytes) -> str:

@@ -3,9 +3,11 @@
 import base64
 import bz2
 import gzip
+import json
 import lzma
+import textwrap
 import zlib
-from urllib.parse import quote
+from urllib.parse import quote, quote_plus
 
 import pytest
 import zstandard
@@ -17,6 +19,7 @@ from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents
 ASSIGNMENT = 'password = "made-up-value"'
 ACCESS_KEY = "AKIA" + "MADEUP00" * 2
 HEX = "0123456789abcdef" * 2
+COMPRESSORS = [gzip.compress, zlib.compress, bz2.compress, lzma.compress, zstandard.compress]
 
 
 def in_base64(data, encode=base64.b64encode):
@@ -50,6 +53,7 @@ def test_secrets_in_plain_sight(text, expected):
     [
         ("é " + quote(ASSIGNMENT), "made-up-value", 1),
         (quote(quote(quote("é" + ASSIGNMENT))), "made-up-value", 3),
+        (quote_plus(quote_plus(ASSIGNMENT)), "made-up-value", 2),
         (r"token=\x61b%63d&#101;f!", r"\x61b%63d&#101;f", 1),
         (r"{\"token\": \"abcdef\"}", "abcdef", 1),
         ("to\u200bken\uff1dabcde\uff46 ", "abcde\uff46", 1),
@@ -59,7 +63,7 @@ def test_escaped_secrets_map_back_to_their_own_characters(text, value, depth):
     assert found(text) == [("assign", value, ("escaped",) * depth)]
 
 
-@pytest.mark.parametrize("compress", [gzip.compress, zlib.compress, bz2.compress, lzma.compress, zstandard.compress])
+@pytest.mark.parametrize("compress", COMPRESSORS)
 def test_nested_layers_map_back_to_the_outermost_wrapping(compress):
     blob = in_base64(compress(("see " * 50 + quote(in_base64(f"{ACCESS_KEY} ???"), safe="")).encode()))
     kinds = {(kind, value, layers[:2]) for kind, value, layers in found(f"before {blob} after")}
@@ -78,6 +82,39 @@ def test_base64_is_found_behind_a_path_and_across_lines():
     assert [kind for kind, _, _ in found(in_base64(" " * 50 + ACCESS_KEY, base64.encodebytes))] == ["access"]
 
 
+@pytest.mark.parametrize("embed", [json.dumps, lambda lines: textwrap.indent(lines, "    ")], ids=["JSON", "indented"])
+def test_lines_of_base64_are_joined_across_escaped_breaks_and_indents(embed):
+    lines = in_base64(" " * 50 + ACCESS_KEY, base64.encodebytes)
+    assert [kind for kind, _, _ in found(embed(lines))] == ["access"]
+
+
+@pytest.mark.parametrize("encoding", ["utf-16", "utf-16-le", "utf-16-be", "utf-32", "utf-32-be"])
+def test_wide_encodings_are_read_under_base64(encoding):
+    blob = in_base64("token=madeup".encode(encoding))
+    assert found(blob) == [("assign", blob, ("base64",))]
+
+
+@pytest.mark.parametrize("compress", [*COMPRESSORS, lambda data: zlib.compress(data, wbits=10)])
+def test_every_member_of_compressed_data_is_read_and_what_follows_them(compress):
+    first, second = b"see " * 200 + ACCESS_KEY[:10].encode(), ACCESS_KEY[10:].encode()
+    for packed in (compress(first) + compress(second), compress(first) + second):
+        assert found(in_base64(packed)) == [("access", in_base64(packed), ("base64", "compressed"))]
+
+
+@pytest.mark.parametrize("compress", [gzip.compress, zlib.compress, bz2.compress, lzma.compress])
+def test_damage_at_the_end_of_compressed_data_hides_nothing(compress):
+    packed = compress(("see " * 200 + ASSIGNMENT).encode())
+    # Deliberately corrupted: a wrong trailer, and none.
+    for damaged in (packed[:-3] + b"???", packed[:-3]):
+        assert [kind for kind, _, _ in found(in_base64(damaged))] == ["assign"]
+
+
+@pytest.mark.parametrize("compress", COMPRESSORS)
+def test_many_small_members_count_as_one_bomb(compress):
+    bomb = in_base64(compress(bytes(10_000)) * 50)
+    assert [secret.kind for secret in find_secrets(bomb, max_decoded=10_000)] == ["bomb"]
+
+
 def test_data_that_unpacks_to_itself_ends_the_search(monkeypatch):
     monkeypatch.setattr(secret_scan, "_unpack", lambda data, limit: data)
     assert found(in_base64(gzip.compress(b"nothing to see here"))) == []
