@@ -8,9 +8,9 @@ labelled pages. One linear scan then finds each page's best contiguous region.
 import html
 import re
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Container, Iterable, Mapping, Sequence
 from functools import lru_cache
-from itertools import groupby
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -42,17 +42,27 @@ _PRIOR_WEIGHT = 20
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z) | [!?][^>]*>?
-        | (?P<raw>script|style|title|textarea|noscript|template|iframe)(?=[\s>]).*?(?:</(?P=raw)\s*>|\Z)
+        | (?P<raw>script|style|title|textarea|noscript|template|iframe(?![^<>]*/>))(?=[\s>]).*?(?:</(?P=raw)\s*>|\Z)
         | (?P<end>/)?(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>? )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
-_NO_LANDMARK, _MAIN, _ARTICLE = range(3)
+_LABEL_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_NO_LANDMARK, _MAIN, _ARTICLE, _LEAD_ARTICLE = range(4)
 
 Weights = Mapping[str, float]
 
 
+class _Hints(NamedTuple):
+    """What an element's attributes say about it."""
+
+    landmark: int = _NO_LANDMARK
+    furniture: bool = False
+    header: bool = False
+    hidden: bool = False
+
+
 class _Setting(NamedTuple):
     """What the open elements say about a place in a page."""
 
@@ -65,12 +75,14 @@ class _Setting(NamedTuple):
 
 
 class _Token(NamedTuple):
-    """A tag or a run of text, with the number of the block that it lies in."""
+    """A tag or a run of text, with the number of its block and of the elements around it."""
 
     tag: str | None
     text: str
     setting: _Setting
     block_number: int
+    depth: int
+    opens: bool = False
 
 
 def fit_weights(pages: DataFrame, *, html_column: str = "html", main_text: str | None = None) -> dict[str, float]:
@@ -141,6 +153,33 @@ def best_region(scores: Iterable[float]) -> slice:
 
 
 def _tokens(page: str) -> list[_Token]:
+    """A page's tokens. It is read again if a headline seems to be furniture, or if several articles compete."""
+    tokens = _read(page)
+    leads = [token for token in tokens if token.opens and token.tag in ("h1", "article")]
+    if any(_is_furniture(lead.setting) for lead in leads) or sum(lead.tag == "article" for lead in leads) > 1:
+        return _read(page, _frames(tokens))
+    return tokens
+
+
+def _frames(tokens: list[_Token]) -> set[int]:
+    """The positions of the start tags whose elements hold a headline and most of the page's words.
+
+    Such an element frames the article, even if it is a form or has a label like "sidebar-layout".
+    """
+    words_before = list(accumulate((0 if token.tag else _size(token) for token in tokens), initial=0))
+    frames, opened, last_headline = set(), [], -1
+    for at, token in enumerate([*tokens, _Token(None, "", _Setting(), 0, depth=0)]):
+        while len(opened) > token.depth:
+            start = opened.pop()
+            if start < last_headline and 2 * (words_before[at] - words_before[start]) > words_before[-1]:
+                frames.add(start)
+        if token.opens:
+            opened.append(at)
+            last_headline = at if token.tag == "h1" else last_headline
+    return frames
+
+
+def _read(page: str, frames: Container[int] = ()) -> list[_Token]:
     """Cut a page into tags and texts, forgiving missing and stray end tags as browsers do."""
     tokens: list[_Token] = []
     stack, n_open, block_number, at = [_Setting()], Counter(), 0, 0
@@ -148,7 +187,7 @@ def _tokens(page: str) -> list[_Token]:
     def add_text(raw: str) -> None:
         if raw:
             text = html.unescape(_LONG_NUMBER.sub(r"&#\1", raw)) if "&" in raw else raw
-            tokens.append(_Token(None, text, stack[-1], block_number))
+            tokens.append(_Token(None, text, stack[-1], block_number, len(stack) - 1))
 
     def close(name: str) -> None:
         wanted = n_open[name] - 1
@@ -162,40 +201,52 @@ def _tokens(page: str) -> list[_Token]:
             continue
         name, setting = markup["name"].lower(), stack[-1]
         block_number += name in BLOCKS
+        opens = not (markup["end"] or name in VOID or name in ("svg", "iframe") and markup["attributes"].endswith("/"))
         if markup["end"]:
             close(name)
-        elif name not in VOID and not (name == "svg" and markup["attributes"].endswith("/")):
+        elif opens:
             if name in BLOCKS and (setting.block == "p" or name in ENDED_BY_SIBLING and setting.block == name):
                 close(setting.block)
-            setting = _enter(stack[-1], name, markup["attributes"])
+            setting = _inner_setting(stack[-1], name, _hints(markup["attributes"]), len(tokens) in frames)
             stack.append(setting)
             n_open[name] += 1
-        tokens.append(_Token(name, " " if name == "br" else "", setting, block_number))
+        tokens.append(_Token(name, " " if name == "br" else "", setting, block_number, len(stack) - 1 - opens, opens))
     add_text(page[at:])
     return tokens
 
 
-def _enter(outer: _Setting, name: str, attributes: str) -> _Setting:
-    """The setting inside an element."""
-    values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
+@lru_cache(maxsize=64)
+def _hints(attributes: str) -> _Hints:
+    values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     labels = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
     # A label such as "has-sidebar" describes the page, not the element that bears it.
     own = " ".join(label for label in labels if not label.startswith(("has-", "no-", "with-", "tag-", "category-")))
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return _inner_setting(outer, name, "" if name in ("html", "body") else own, values.get("role") == "main", hidden)
+    words = set(map(str.lower, _LABEL_WORD.findall(own)))
+    unshown = "display:none" in values.get("style", "").lower().replace(" ", "")
+    return _Hints(
+        landmark=max(_ARTICLE * ("articlebody" in own.lower()), _MAIN * (values.get("role", "").lower() == "main")),
+        furniture=not words.isdisjoint(FURNITURE_WORDS),
+        header="header" in words,
+        hidden=unshown or "hidden" in values or values.get("aria-hidden") == "true",
+    )
 
 
 @lru_cache(maxsize=4096)
-def _inner_setting(outer: _Setting, name: str, labels: str, main_role: bool, hidden: bool) -> _Setting:
-    words = set(re.findall("[a-z]+", labels))
-    is_main, is_article = name == "main" or main_role, name == "article" or "articlebody" in words
-    landmark = max(outer.landmark, _ARTICLE * is_article, _MAIN * is_main)
-    page_header = (name == "header" or "header" in words) and landmark != _ARTICLE
-    marked = outer.furniture or page_header or name in FURNITURE or not words.isdisjoint(FURNITURE_WORDS)
+def _inner_setting(outer: _Setting, name: str, hints: _Hints, is_frame: bool) -> _Setting:
+    """The setting inside an element."""
+    if name in ("html", "body"):
+        hints = _Hints()
+    own = {"main": _MAIN, "article": _LEAD_ARTICLE if is_frame else _ARTICLE}.get(name, hints.landmark)
+    landmark = max(outer.landmark, own)
+    page_header = (name == "header" or hints.header and own != _MAIN) and landmark < _ARTICLE
+    # HTML marks a reader's comment as an article within the article.
+    reply = name == "article" and outer.landmark >= _ARTICLE
+    suspect = hints.hidden or own != _MAIN and (outer.furniture or hints.furniture or reply)
+    furniture = name in FURNITURE or page_header or suspect and not is_frame
     # Some sites wrap the whole page in a form.
-    form = name == "form" or outer.form and not (is_main or is_article)
+    form = not is_frame and (name == "form" or outer.form and own == _NO_LANDMARK)
     block = name if name in BLOCKS else outer.block
-    return _Setting(name, block, landmark, hidden or marked and not is_main, form, outer.link or name == "a")
+    return _Setting(name, block, landmark, furniture, form, outer.link or name == "a")
 
 
 def _is_furniture(setting: _Setting) -> bool:

@@ -12,6 +12,7 @@ from tests.llm.corpus import LONG_TEXT, prose
 FIRST, SECOND, CHATTER = prose(1), prose(2), prose(3, 300)
 MENU = "<ul>" + '<li><a href="/x">Some link</a>' * 8 + "</ul>"
 STORY = f"<p>{FIRST}</p><p>{SECOND}</p>"
+HEADED, REMARK = f"<h1>A headline</h1>{STORY}", prose(4, 20)
 
 
 def pages(spark, htmls, known=None):
@@ -43,6 +44,26 @@ def test_only_the_story_is_left(page):
     assert page_text(page, {}) == f"{FIRST}\n\n{SECOND}"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div class="layout-sidebar"><article>{HEADED}</article></div>',
+        f'<article class="post comments-open">{HEADED}</article>',
+        f'<div id="content-sidebar-wrap"><div>{HEADED}</div><div class="sidebar"><p>{REMARK}</p></div></div>',
+        f"<nav>{MENU}<article>{HEADED}</article>",
+        f"<form>{MENU}<div>{HEADED}</div></form>",
+        f"<article>{HEADED}</article><section><article><p>{REMARK}</p></article></section>",
+        f"<article>{HEADED}<section><article><p>{CHATTER}</p></article></section></article>",
+        f'<article>{HEADED}<div class="adSlot">{REMARK}</div><div id="commentList"><p>{CHATTER}</p></div></article>',
+        f'<body hidden><iframe src="x" /><article>{HEADED}<p aria-hidden="true">{REMARK}</p></article>',
+        f"<header><h1>Site</h1><p>{CHATTER}</p></header><article>{HEADED}</article>",
+    ],
+    ids="layout state wrapper open-menu form teaser reply camel-case hidden wordy-header".split(),
+)
+def test_misleading_labels_neither_hide_the_story_nor_add_to_it(page):
+    assert page_text(page, {}) == f"A headline\n\n{FIRST}\n\n{SECOND}"
+
+
 def test_blocks_references_and_broken_markup():
     page = '<article><h1> A &amp;\n B </h1><p><b>un<i>bro</i>ken<br>1 < 2<p title="a>b">&#x1F600;&lt;p&gt;</span><p>'
     assert page_text(page, {}) == "A & B\n\nunbroken 1 < 2\n\n😀<p>"
