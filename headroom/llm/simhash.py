@@ -2,13 +2,14 @@
 
 Cut fingerprints into a ring of ``d + 1`` segments. If two differ in at most ``d`` bits, then from
 some segment on, every chain of ``l`` consecutive segments differs in at most ``l * d / (d + 1)``
-bits (Qin and Xiao, VLDB 2018). The chains of one and two segments make up the shuffle key, the
-longer ones prune pairs inside a bucket, and only what passes gets the full Hamming check.
+bits (Qin and Xiao, VLDB 2018). The short chains make up the shuffle key, the longer ones prune
+pairs inside a bucket, and only what passes gets the full Hamming check. A larger corpus puts more
+segments into the key, which keeps buckets small and finds the same links.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate, combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,10 @@ SEED = 42
 # A bucket with more fingerprints is cut into blocks of about this size. A task works on tiles of one or two blocks.
 BLOCK_SIZE = 1024
 
-# The one bit in which a chain's second segment may differ lies in one of this many parts of it.
+# A segment is cut into this many parts, and a key leaves out one part for each bit in which its chain may differ.
 _PARTS = 3
+# About how many comparisons cost as much as shuffling and sorting one more key.
+_KEY_COST = 200
 _BUCKET = ["mask", "bits"]
 
 
@@ -81,41 +84,62 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int, max_distance: int)
 
 @dataclass(frozen=True)
 class Ring:
-    """The segments and chain budgets for one largest distance."""
+    """The segments and chain budgets for one largest distance, with chains of ``key_segments`` as shuffle keys."""
 
     max_distance: int
+    key_segments: int = 2
 
     def __post_init__(self):
         if not 0 <= self.max_distance < 64 // _PARTS:
             raise ValueError(f"The distance must be from 0 to {64 // _PARTS - 1} bits")
 
+    @classmethod
+    def for_corpus(cls, max_distance: int, n_fingerprints: int) -> "Ring":
+        """The ring whose keys are as long as pays off for this many distinct fingerprints."""
+        ring = cls(max_distance)
+        while (longer := cls(max_distance, ring.key_segments + 1)).cost(n_fingerprints) < ring.cost(n_fingerprints):
+            ring = longer
+        return ring
+
+    def cost(self, n_fingerprints: int) -> float:
+        """The work per fingerprint, in comparisons: for its keys, and for the unrelated ones that share them."""
+        return sum(_KEY_COST + n_fingerprints / 2 ** (mask.bit_count() + 1) for mask in self.key_masks())
+
     def segments(self, first: int) -> list[range]:
         """The bits of each segment, along the ring from segment ``first``."""
         segments = _cut(range(64), self.max_distance + 1)
         return segments[first:] + segments[:first]
 
     def key_masks(self) -> list[int]:
-        """For each first segment and each part of the second, the bits of the two that lie outside that part."""
-        if not self.max_distance:
-            return [_mask(range(64))]
-        chains = (self.segments(first)[:2] for first in range(self.max_distance + 1))
-        return [_mask(one) | _mask(two) & ~_mask(part) for one, two in chains for part in _cut(two, _PARTS)]
+        """Sets of bits such that two linked fingerprints agree in all bits of at least one."""
+        return [mask for _, mask in self._keys()]
 
     def longer_chains(self) -> list[tuple[np.ndarray, int]]:
-        """From three segments up to the whole ring: the bits of the chain under each key mask, and its budget."""
+        """From beyond the key up to the whole ring: the bits of the chain under each key mask, and its budget."""
         size = self.max_distance + 1
-        chains = [list(accumulate(map(_mask, self.segments(first)))) for first in range(size) for _ in range(_PARTS)]
-        masks = np.array(chains, np.uint64)
-        return [(masks[:, n - 1], n * self.max_distance // size) for n in range(min(3, size), size + 1)]
+        masks = np.array([list(accumulate(map(_mask, self.segments(first)))) for first, _ in self._keys()], np.uint64)
+        lengths = range(min(self.key_segments + 1, size), size + 1)
+        return [(masks[:, n - 1], n * self.max_distance // size) for n in lengths]
+
+    def _keys(self) -> Iterator[tuple[int, int]]:
+        """Each first segment with the bits of its chain, less each choice of parts that the budgets let differ.
+
+        The budgets allow the n-th differing bit no earlier than n segments after the first.
+        """
+        for first in range(self.max_distance + 1):
+            chain = self.segments(first)[: self.key_segments]
+            parts = [(place, _mask(part)) for place, segment in enumerate(chain) for part in _cut(segment, _PARTS)]
+            for free in combinations(parts, len(chain) - 1):
+                if all(place >= n for n, (place, _) in enumerate(free, 1)):
+                    yield first, sum(map(_mask, chain)) - sum(bits for _, bits in free)
 
 
-def linked_components(distinct: DataFrame, max_distance: int, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """A ``component`` for each ``fingerprint`` that lies within ``max_distance`` of another, shared along all links.
+def linked_components(distinct: DataFrame, ring: Ring, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """A ``component`` for each ``fingerprint`` within the ring's distance of another, shared along all links.
 
     Each block of a crowded bucket is first searched on its own, in linear time. That already
     connects a crowd of near copies, whose members then need no comparing with each other.
     """
-    ring = Ring(max_distance)
     signed_masks = np.array(ring.key_masks(), np.uint64).view(np.int64).tolist()
     masked = F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in signed_masks))
     entries = distinct.select("fingerprint", F.posexplode(masked).alias(*_BUCKET))
@@ -172,8 +196,8 @@ def _group_leaders(prints: DataFrame, rank: Column, max_distance: int) -> DataFr
     Copies collapse into one fingerprint before any search, mostly ahead of the shuffle.
     """
     by_print = prints.groupBy("fingerprint").agg(F.min(rank).alias("leader"), F.count("*").alias("n_rows"))
-    distinct, _ = scratch_table(by_print, "distinct-fingerprints")
-    components = linked_components(distinct, max_distance)
+    distinct, n_distinct = scratch_table(by_print, "distinct-fingerprints")
+    components = linked_components(distinct, Ring.for_corpus(max_distance, n_distinct))
     shared = distinct.join(components.hint("merge"), "fingerprint", "left").where("component is not null or n_rows > 1")
     members, _ = scratch_table(shared.withColumn("component", F.coalesce("component", "fingerprint")), "members")
     leaders = members.groupBy("component").agg(F.min("leader").alias("leader"))

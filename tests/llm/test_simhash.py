@@ -6,11 +6,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from headroom.llm.hashing import xxh64
-from headroom.llm.simhash import Ring, drop_near_duplicates, linked_components, near_duplicate_groups
+from headroom.llm.simhash import BLOCK_SIZE, Ring, drop_near_duplicates, linked_components, near_duplicate_groups
 from tests.llm.corpus import ODD_ROWS, documents, prose, unordered
 
 ESSAY = prose("essay", 2000)
@@ -46,9 +47,10 @@ def test_hashes_equal_the_library_at_every_length():
     assert xxh64(data, 300 - lengths, lengths, 42).tolist() == expected
 
 
-@given(st.sets(st.integers(0, 63), max_size=8), st.integers(0, 2))
-def test_some_chain_admits_every_close_pair(bits, slack):
-    ring, difference = Ring(len(bits) + slack), sum(1 << bit for bit in bits)
+@settings(deadline=None, max_examples=300)
+@given(st.sets(st.integers(0, 63), max_size=8), st.integers(0, 2), st.integers(1, 4))
+def test_some_chain_admits_every_close_pair(bits, slack, key_segments):
+    ring, difference = Ring(len(bits) + slack, key_segments), sum(1 << bit for bit in bits)
     chains = ring.longer_chains()
     assert any(
         not difference & mask and all((difference & int(masks[n])).bit_count() <= budget for masks, budget in chains)
@@ -56,15 +58,24 @@ def test_some_chain_admits_every_close_pair(bits, slack):
     )
 
 
-@pytest.mark.parametrize(("distance", "block_size"), [(4, 512), (4, 16), (1, 512), (1, 4)])
-def test_links_connect_what_all_pairs_connect(spark, distance, block_size):
+@pytest.mark.parametrize("n_fingerprints", [0, 10**6, 10**9, 10**10, 10**11])
+def test_keys_grow_so_that_unrelated_fingerprints_crowd_no_bucket(n_fingerprints):
+    ring = Ring.for_corpus(4, n_fingerprints)
+    assert all(n_fingerprints / 2 ** mask.bit_count() < BLOCK_SIZE for mask in ring.key_masks())
+    assert (ring == Ring(4)) == (n_fingerprints <= 10**9)
+
+
+@pytest.mark.parametrize(
+    ("ring", "block_size"), [(Ring(4), 512), (Ring(4), 16), (Ring(1), 512), (Ring(1), 4), (Ring(4, 3), 512)], ids=str
+)
+def test_links_connect_what_all_pairs_connect(spark, ring, block_size):
     draw, prints = random.Random(0), set()
     for centre, n_loose_bits in [(0, 12), (2**64 - 1, 24), (draw.getrandbits(64), 64)]:
         flips = (draw.sample(range(n_loose_bits), draw.randint(0, 7)) for _ in range(200))
         prints |= {signed(centre ^ sum(1 << bit for bit in bits)) for bits in flips}
     table = spark.createDataFrame([(value,) for value in prints], "fingerprint long").coalesce(2)
-    found = linked_components(table, distance, block_size).collect()
-    expected = groups(prints, close_pairs(prints, distance))
+    found = linked_components(table, ring, block_size).collect()
+    expected = groups(prints, close_pairs(prints, ring.max_distance))
     assert groups(prints, found) == expected
     assert len(found) == sum(len(group) > 1 for group in expected.values())
     assert len({component for _, component in found}) == len({group for group in expected.values() if len(group) > 1})
@@ -85,7 +96,7 @@ def test_groups_equal_brute_force(spark):
 
 def test_exactly_one_row_of_each_group_stays(spark, join_strategy):
     rows = [(None, ESSAY), (2, ESSAY), (1, f"{ESSAY} more"), (None, "twice"), (None, "twice"), *ODD_ROWS]
-    docs = documents(spark, rows)
+    docs = documents(spark, rows).withColumn("metadata", F.create_map(F.lit("crawl"), "doc_id"))
     kept = drop_near_duplicates(docs, 4, 4)
     assert kept.columns == docs.columns
     expected = {*rows} - {(None, ESSAY), (2, ESSAY), *ODD_ROWS[1:3]}
