@@ -1,10 +1,11 @@
 """Joins of a large table to a lookup that stay balanced when one key holds much of the table."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType, VariantType
 
 from headroom.operators.columns import named
 from headroom.runtime import measured_checkpoint, shuffle_partitions
@@ -14,6 +15,8 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 # The share of the facts from which the weight of keys is estimated. It affects balance, never results.
 _SKEW_SAMPLE = 0.05
+# Spark refuses to hash a value that holds one of these types at any depth.
+_UNHASHABLE = re.compile(r"\b(map|variant)\b")
 
 
 class Lookup:
@@ -63,14 +66,15 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
         return sized.withColumn("_salt", salt).drop("_hash", "_n_salts")
 
     n_salts = F.coalesce("_n_salts", F.lit(1))
-    spread = salted(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *map(named, facts.columns)), n_salts))
+    values = [named(field.name) for field in facts.schema if not _UNHASHABLE.search(field.dataType.simpleString())]
+    spread = salted(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *values), n_salts))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _row_bytes(schema: StructType) -> Column:
     """A row's size in a hash table: a slot per field, plus the text of those that vary in length."""
-    varying = (StringType, ArrayType, MapType, StructType)
+    varying = (StringType, BinaryType, VariantType, ArrayType, MapType, StructType)
     texts = [named(field.name).cast("string") for field in schema if isinstance(field.dataType, varying)]
     return F.octet_length(F.concat_ws("", *texts)) + 16 * (len(schema) + 1)
 

@@ -35,10 +35,17 @@ def test_a_hot_key_is_spread_over_all_tasks(spark, configure):
     assert max(task_sizes) < 1.5 * statistics.mean(task_sizes)
 
 
+def test_salting_carries_columns_that_cannot_be_hashed(spark):
+    extras = {"tags": F.create_map("id", "key"), "parsed": F.array(F.parse_json(F.col("id").cast("string")))}
+    joined = salted_join(skewed_facts(spark).withColumns(extras), spark.range(997).toDF("key"), ["key"])
+    assert joined.where("tags[id] <=> key and cast(parsed[0] as long) = id").count() == 3000
+
+
 def test_broadcasting_depends_on_bytes_not_rows(spark, configure):
     configure(BROADCAST_SETTING, "1000")
     assert Lookup(frame(spark, "key int, cells array<string>", [(1, ["x"])]), ["key"]).is_small
     assert not Lookup(frame(spark, "key int, cells array<string>", [(1, ["x" * 1000])]), ["key"]).is_small
+    assert not Lookup(spark.range(1).withColumn("blob", F.lit(bytes(1000))), ["id"]).is_small
 
 
 @pytest.mark.parametrize("by", [[], ["sheet"]])
