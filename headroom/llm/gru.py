@@ -7,6 +7,7 @@ per unit and a column per lane, a lane being one of the sequences that advance s
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -18,6 +19,26 @@ _MAX_LANES = 1024
 _MIN_UPDATES = 128
 _LEARNING_RATE = 0.15
 
+# A softmax measures how far each logit lies below the largest in steps of this size, and looks up its odds.
+_STEP = 1 / 1024
+_ODDS = np.exp(-np.arange(0, 32, _STEP)).astype(np.float32)
+
+
+class _Tile(NamedTuple):
+    """The targets of one class, with a column of ``odds`` each: for all classes, then for the class's symbols.
+
+    ``gaps`` are the steps that the odds come from. ``class_row`` and the flat ``symbol_cells`` are the right answers.
+    """
+
+    cases: np.ndarray
+    states: np.ndarray
+    symbols: slice
+    matrix: np.ndarray
+    gaps: np.ndarray
+    odds: np.ndarray
+    class_row: int
+    symbol_cells: np.ndarray
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -73,6 +94,7 @@ class Network:
         self._weights = layout.matrices(self._flat)
         self._class_ranges = list(pairwise([*layout.class_starts, layout.n_symbols]))
         self._class_of = run_numbers(np.diff([*layout.class_starts, layout.n_symbols])).astype(np.int16)
+        self._softmaxes = slice(len(layout.class_starts)), slice(len(layout.class_starts), None)
 
     def train(self, symbols: np.ndarray) -> None:
         """One pass of truncated backpropagation over documents that lie end to end.
@@ -110,25 +132,24 @@ class Network:
         gradients = self._layout.matrices(flat)
         hidden, state = self._recur(inputs, state, tape)
         d_hidden = self._output_gradients(hidden, targets.ravel(), gradients).reshape(*inputs.shape, n)
-        d_state, d_embedded = np.zeros_like(state), np.empty_like(d_hidden)
+        d_state, d_drives = np.zeros_like(state), np.zeros((3 * n, self._layout.n_symbols), state.dtype)
+        row_starts = np.arange(0, d_drives.size, self._layout.n_symbols)[:, None]
         d_gates = np.empty((3 * n, state.shape[1]), state.dtype)
         for step in reversed(range(len(inputs))):
-            embedded, continues, before, gates, recurrent, candidate = tape[step]
+            continues, before, gates, recurrent, candidate = tape[step]
             d_state += d_hidden[step].T
             d_taken = d_state * gates[n:]
             np.multiply(d_taken, 1 - candidate * candidate, out=d_gates[2 * n :])
             np.multiply(d_gates[2 * n :], recurrent, out=d_gates[:n])
             np.multiply(d_state, candidate - before, out=d_gates[n : 2 * n])
             d_gates[: 2 * n] *= 2 * (gates - gates * gates)
-            gradients["from_input"] += d_gates @ embedded
-            gradients["gate_bias"] += d_gates.sum(axis=1, keepdims=True)
-            np.matmul(d_gates.T, weights["from_input"], out=d_embedded[step])
+            np.add.at(d_drives.ravel(), (row_starts + inputs[step].astype(np.intp)).ravel(), d_gates.ravel())
             d_gates[2 * n :] *= gates[:n]
             gradients["from_state"] += d_gates @ before.T
             d_state = (d_state - d_taken + weights["from_state"].T @ d_gates) * continues
-        order = inputs.ravel().argsort(kind="stable")
-        seen, firsts = np.unique(inputs.ravel()[order], return_index=True)
-        gradients["embedding"][seen] = np.add.reduceat(d_embedded.reshape(-1, n).take(order, axis=0), firsts)
+        gradients["embedding"] += d_drives.T @ weights["from_input"]
+        gradients["from_input"] += d_drives @ weights["embedding"]
+        gradients["gate_bias"] += d_drives.sum(axis=1, keepdims=True)
         return flat, state
 
     def _recur(self, inputs: np.ndarray, state: np.ndarray, tape: list | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -138,11 +159,12 @@ class Network:
         """
         weights, n = self._weights, self._layout.n_hidden
         hidden = np.ones((*inputs.shape, n + 1), state.dtype)
-        in_document = (inputs != self._layout.end_symbol).astype(state.dtype)
-        for embedded, continues, out in zip(weights["embedding"].take(inputs, axis=0), in_document, hidden):
+        in_document = (inputs != self._layout.end_symbol).astype(state.dtype, order="C")
+        # What a symbol adds to the gates is the same wherever it stands.
+        drives = weights["from_input"] @ weights["embedding"].T + weights["gate_bias"]
+        for symbols, continues, out in zip(inputs.astype(np.intp, order="C"), in_document, hidden):
             before = state * continues
-            driven, recurrent = weights["from_input"] @ embedded.T, weights["from_state"] @ before
-            driven += weights["gate_bias"]
+            driven, recurrent = drives.take(symbols, axis=1, mode="clip"), weights["from_state"] @ before
             gates = np.tanh(driven[: 2 * n] + recurrent[: 2 * n])
             gates += 1
             gates *= 0.5
@@ -150,37 +172,60 @@ class Network:
             state = before + gates[n:] * (candidate - before)
             out[:, :n] = state.T
             if tape is not None:
-                tape.append((embedded, continues, before, gates, recurrent[2 * n :], candidate))
+                tape.append((continues, before, gates, recurrent[2 * n :], candidate))
         return hidden.reshape(-1, n + 1), state
 
     def _predict(self, hidden: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The log probability of each target: that of its class plus that of the target within the class."""
-        logs = np.zeros(len(targets), hidden.dtype)
-        for name, rows, cases, wanted in self._choices(targets):
-            logits = self._weights[name][rows] @ hidden.take(cases, axis=0).T
-            logits -= logits.max(axis=0)
-            logs[cases] += logits[wanted, np.arange(len(cases))] - np.log(np.exp(logits, out=logits).sum(axis=0))
+        logs = np.empty(len(targets), hidden.dtype)
+        for tile in self._tiles(hidden, targets):
+            gap = tile.gaps[tile.class_row] + tile.gaps.take(tile.symbol_cells)
+            of_classes, of_symbols = (tile.odds[rows].sum(axis=0) for rows in self._softmaxes)
+            logs[tile.cases] = -_STEP * gap - np.log(of_classes * of_symbols)
         return logs
 
     def _output_gradients(self, hidden: np.ndarray, targets: np.ndarray, gradients: dict) -> np.ndarray:
         """Add the output matrices' gradients to ``gradients``, and return those of the hidden rows."""
-        d_hidden = np.zeros((len(hidden), self._layout.n_hidden), hidden.dtype)
-        for name, rows, cases, wanted in self._choices(targets):
-            matrix, states = self._weights[name][rows], hidden.take(cases, axis=0)
-            error = matrix @ states.T
-            error -= error.max(axis=0)
-            np.exp(error, out=error)
-            error *= 1 / error.sum(axis=0)
-            error[wanted, np.arange(len(cases))] -= 1
-            gradients[name][rows] += error @ states
-            d_hidden[cases] = d_hidden.take(cases, axis=0) + error.T @ matrix[:, :-1]
-        return d_hidden
-
-    def _choices(self, targets: np.ndarray) -> Iterator[tuple[str, slice, np.ndarray, np.ndarray]]:
-        """Each softmax that the targets need: its matrix and rows, the targets that use it, and their right rows."""
-        classes = self._class_of[targets]
-        yield "to_class", slice(None), np.arange(len(targets)), classes
-        by_class = np.split(classes.argsort(kind="stable"), np.bincount(classes).cumsum())
-        for (first, last), cases in zip(self._class_ranges, by_class):
-            if len(cases) and last - first > 1:
-                yield "to_symbol", slice(first, last), cases, targets[cases] - first
+        d_hidden = np.empty((len(hidden), self._layout.n_hidden), hidden.dtype)
+        places, done = np.empty(len(hidden), np.intp), 0
+        for tile in self._tiles(hidden, targets):
+            error = tile.odds
+            for rows in self._softmaxes:
+                error[rows] *= 1 / error[rows].sum(axis=0)
+            error[tile.class_row] -= 1
+            error.ravel()[tile.symbol_cells] -= 1
+            d_matrix = error @ tile.states
+            gradients["to_class"] += d_matrix[self._softmaxes[0]]
+            gradients["to_symbol"][tile.symbols] += d_matrix[self._softmaxes[1]]
+            start, done = done, done + len(tile.cases)
+            np.matmul(error.T, tile.matrix[:, :-1], out=d_hidden[start:done])
+            places[tile.cases] = np.arange(start, done)
+        return d_hidden.take(places, axis=0)
+
+    def _tiles(self, hidden: np.ndarray, targets: np.ndarray) -> Iterator[_Tile]:
+        """The targets class by class, so that one product serves both softmaxes and its result stays in the cache."""
+        classes, n_classes = self._class_of.take(targets), len(self._class_ranges)
+        order, borders = classes.argsort(kind="stable"), np.bincount(classes).cumsum().tolist()
+        for number, (start, stop) in enumerate(pairwise([0, *borders])):
+            if start == stop:
+                continue
+            symbols, cases = slice(*self._class_ranges[number]), order[start:stop]
+            matrix = np.concatenate([self._weights["to_class"], self._weights["to_symbol"][symbols]])
+            states = hidden.take(cases, axis=0)
+            gaps = matrix / -_STEP @ states.T
+            for rows in self._softmaxes:
+                gaps[rows] -= gaps[rows].min(axis=0)
+            symbol_rows = targets.take(cases).astype(np.intp) + (n_classes - symbols.start)
+            symbol_cells = symbol_rows * len(cases) + np.arange(len(cases))
+            yield _Tile(cases, states, symbols, matrix, gaps, odds_of(gaps), number, symbol_cells)
+
+
+def odds_of(gaps: np.ndarray) -> np.ndarray:
+    """The odds of logits that lie ``gaps`` steps below the largest.
+
+    NumPy's exponential is not vectorised on ARM processors, where it would be the network's largest
+    cost. So single precision takes the nearest step from a table, which is off by 0.05 percent at most.
+    """
+    if gaps.dtype != _ODDS.dtype:
+        return np.exp(-_STEP * gaps)
+    return _ODDS.take(np.rint(gaps, out=np.empty(gaps.shape, np.intp), casting="unsafe"), mode="clip")

@@ -55,6 +55,23 @@ def test_the_factored_softmax_sums_to_one(random_network):
     assert np.exp(random_network[0]._predict(hidden, np.arange(7))).sum() == pytest.approx(1)
 
 
+def test_tabulated_odds_are_within_half_a_step_and_never_underflow():
+    gaps = np.linspace(0, 30 / gru._STEP, 100_003)
+    np.testing.assert_allclose(gru.odds_of(gaps.astype(np.float32)), gru.odds_of(gaps), rtol=5e-4)
+    assert all(0 < odds < 1e-13 for odds in gru.odds_of(np.float32([1e5, 1e12])))
+
+
+def test_single_precision_agrees_with_double(random_network):
+    exact, state = random_network
+    single = Network(exact._layout, state.astype(np.float32))
+    symbols, lengths = np.random.default_rng(2).integers(0, 7, 64), np.array([64])
+    window = np.roll(symbols, 1).reshape(16, 4), symbols.reshape(16, 4)
+    assert single.log_likelihoods(symbols, lengths) == pytest.approx(exact.log_likelihoods(symbols, lengths), rel=1e-5)
+    expected, _ = exact.gradient(*window, np.zeros((3, 4)))
+    found, _ = single.gradient(*window, np.zeros((3, 4), np.float32))
+    assert np.linalg.norm(found - expected) < 5e-4 * np.linalg.norm(expected)
+
+
 def test_a_score_depends_on_neither_windows_nor_neighbours(random_network, monkeypatch):
     network, random = random_network[0], np.random.default_rng(1)
     texts = [np.append(random.choice([0, 1, 3, 4, 5, 6], n), 2) for n in (0, 50, 7, 200, 7)]
