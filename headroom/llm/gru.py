@@ -19,9 +19,10 @@ _MAX_LANES = 1024
 _MIN_UPDATES = 128
 _LEARNING_RATE = 0.15
 
-# A softmax measures how far each logit lies below the largest in steps of this size, and looks up its odds.
+# A softmax measures how far each logit lies below the largest in steps of this size.
 _STEP = 1 / 1024
-_ODDS = np.exp(-np.arange(0, 32, _STEP)).astype(np.float32)
+# By how much the odds fall per step, at each step.
+_SLOPES = (_STEP * np.exp(-np.arange(0, 32, _STEP))).astype(np.float32)
 
 
 class _Tile(NamedTuple):
@@ -224,8 +225,14 @@ def odds_of(gaps: np.ndarray) -> np.ndarray:
     """The odds of logits that lie ``gaps`` steps below the largest.
 
     NumPy's exponential is not vectorised on ARM processors, where it would be the network's largest
-    cost. So single precision takes the nearest step from a table, which is off by 0.05 percent at most.
+    cost. So single precision takes the nearest step from a table and follows the tangent from there,
+    which is as exact as the type itself.
     """
-    if gaps.dtype != _ODDS.dtype:
+    if gaps.dtype != _SLOPES.dtype:
         return np.exp(-_STEP * gaps)
-    return _ODDS.take(np.rint(gaps, out=np.empty(gaps.shape, np.intp), casting="unsafe"), mode="clip")
+    steps = np.rint(gaps)
+    odds = _SLOPES.take(steps.astype(np.intp), mode="clip")
+    steps -= gaps
+    steps += 1 / _STEP
+    odds *= steps
+    return odds

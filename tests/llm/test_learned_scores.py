@@ -55,9 +55,9 @@ def test_the_factored_softmax_sums_to_one(random_network):
     assert np.exp(random_network[0]._predict(hidden, np.arange(7))).sum() == pytest.approx(1)
 
 
-def test_tabulated_odds_are_within_half_a_step_and_never_underflow():
+def test_tabulated_odds_hold_single_precision_and_never_underflow():
     gaps = np.linspace(0, 30 / gru._STEP, 100_003)
-    np.testing.assert_allclose(gru.odds_of(gaps.astype(np.float32)), gru.odds_of(gaps), rtol=5e-4)
+    np.testing.assert_allclose(gru.odds_of(gaps.astype(np.float32)), gru.odds_of(gaps), rtol=2e-6)
     assert all(0 < odds < 1e-13 for odds in gru.odds_of(np.float32([1e5, 1e12])))
 
 
@@ -69,7 +69,7 @@ def test_single_precision_agrees_with_double(random_network):
     assert single.log_likelihoods(symbols, lengths) == pytest.approx(exact.log_likelihoods(symbols, lengths), rel=1e-5)
     expected, _ = exact.gradient(*window, np.zeros((3, 4)))
     found, _ = single.gradient(*window, np.zeros((3, 4), np.float32))
-    assert np.linalg.norm(found - expected) < 5e-4 * np.linalg.norm(expected)
+    assert np.linalg.norm(found - expected) < 1e-5 * np.linalg.norm(expected)
 
 
 def test_a_score_depends_on_neither_windows_nor_neighbours(random_network, monkeypatch):
