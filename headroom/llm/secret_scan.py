@@ -112,14 +112,16 @@ class _Layer(NamedTuple):
         return start, end, tuple(reversed(encodings))
 
 
-def scan_secrets(docs: DataFrame, *, text: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, *, text: str = "text", keep: Sequence[str] = ("doc_id",), whole_match: bool = False
+) -> DataFrame:
     """Return ``keep`` and ``spans``: the ``Secret`` spans of each whole text, by start and then kind.
 
     A secret in plain sight has no ``layers``. Null and empty texts have no spans. Every row, even a
     repeated one, gives one row, so an empty table gives none. Other columns are ignored whatever their
-    names.
+    names. The span of an assignment is its value; with ``whole_match`` it starts at the keyword.
     """
-    return map_each_text(docs, lambda whole: (find_secrets(whole),), _SPANS, text, keep)
+    return map_each_text(docs, lambda whole: (find_secrets(whole, whole_match=whole_match),), _SPANS, text, keep)
 
 
 def redact_secrets(
@@ -141,7 +143,7 @@ def redact_secrets(
     return map_each_text(docs, redact, "redacted string", text, keep)
 
 
-def find_secrets(text: str, max_decoded: int = MAX_DECODED) -> list[Secret]:
+def find_secrets(text: str, max_decoded: int = MAX_DECODED, whole_match: bool = False) -> list[Secret]:
     """Scan a text and every layer that can be decoded from it.
 
     A layer with the content and the origin of an earlier one is not opened again, which ends
@@ -163,7 +165,7 @@ def find_secrets(text: str, max_decoded: int = MAX_DECODED) -> list[Secret]:
             seen.add(identity)
         allowance[origin] -= len(content)
         if isinstance(content, str):
-            found += (Secret(kind, *layer.traced(start, end)) for kind, start, end in _plain_secrets(content))
+            found += (Secret(kind, *layer.traced(*span)) for kind, span in _plain_secrets(content, whole_match))
         if allowance[origin] < 0:
             unopened = [(0, len(content))] if origin else [match.span() for match in _ESCAPED_RUN.finditer(content)]
             found += (Secret(BOMB, *layer.traced(start, end)) for start, end in unopened)
@@ -183,10 +185,11 @@ def _without_echoes(found: list[Secret]) -> Iterator[Secret]:
             yield secret
 
 
-def _plain_secrets(text: str) -> Iterator[tuple[str, int, int]]:
+def _plain_secrets(text: str, whole_match: bool) -> Iterator[tuple[str, tuple[int, int]]]:
+    group = 0 if whole_match else 1
     for kind, (pattern, min_length, hints) in DETECTORS.items():
         if any(hint in text for hint in hints):
-            yield from ((kind, *match.span(1)) for match in pattern.finditer(text) if len(match[1]) >= min_length)
+            yield from ((kind, match.span(group)) for match in pattern.finditer(text) if len(match[1]) >= min_length)
 
 
 def _decoded_layers(layer: _Layer) -> Iterator[_Layer]:

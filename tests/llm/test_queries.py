@@ -17,7 +17,7 @@ from tests.llm.test_learned_scores import tokens
 from tests.llm.test_neighbours import true_pairs
 from tests.llm.test_simhash import close_pairs, fingerprint, groups
 from tests.llm.test_tokenizing import BYTES, WORDS, library_ids
-from tests.support import dataset
+from tests.support import dataset, frame, rows_of
 
 
 def table(name):
@@ -86,7 +86,7 @@ def test_secret_spans(result, texts):
     ]
 
     def spans(text):
-        found = [(kind, *m.span(1)) for kind, regex, n in patterns for m in re.finditer(regex, text) if len(m[1]) >= n]
+        found = [(kind, *m.span()) for kind, regex, n in patterns for m in re.finditer(regex, text) if len(m[1]) >= n]
         return ",".join("{}:{}:{}".format(*span) for span in sorted(found, key=lambda span: span[1]))
 
     rows, expected = result(queries.secret_spans), list(map(spans, texts))
@@ -95,6 +95,14 @@ def test_secret_spans(result, texts):
     assert rows.n_hex.tolist() == [listed.count("hex") for listed in expected]
 
 
+def test_an_assignment_is_listed_from_its_keyword_and_judged_by_its_value(spark, tmp_path):
+    # These credentials are made up for the test.
+    texts = ["😀 Token = 'madeup'", "password=short", "api_key:" + "a1" * 12, None]
+    frame(spark, "doc_id long, text string", list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(0, 1, 0, 0, "assign:2:17"), (1, 0, 0, 0, ""), (2, 1, 0, 1, "assign:0:32,hex:8:32"), (3, 0, 0, 0, "")]
+    assert rows_of(queries.secret_spans(spark, str(tmp_path))) == [(*n, sha256(spans), spans) for *n, spans in expected]
+
+
 def test_similar_embeddings(result):
     rows, vectors = result(queries.similar_embeddings), np.stack(table("embeddings").embedding).astype(float)
     expected = true_pairs(vectors, np.arange(0, len(vectors), 20), 20)
