@@ -38,6 +38,12 @@ def resource_labels(dimension: DataFrame) -> Lookup:
     return Lookup(dimension.select("resource_key", *ATTRIBUTES), ["resource_key"])
 
 
+def labels_in_use(prices: DataFrame, labels: Lookup) -> Lookup:
+    """The labels of the priced resources alone, which may fit a broadcast when the whole lookup does not."""
+    priced = distinct_values(prices, "resource_name").select(resource_key("resource_name").alias("resource_key"))
+    return Lookup(labels.rows.join(priced, labels.keys, "semi"), labels.keys)
+
+
 def enrich_prices(prices: DataFrame, labels: Lookup) -> DataFrame:
     """Label every price and put the published columns first. No row is dropped or multiplied.
 

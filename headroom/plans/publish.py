@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from headroom.functions.text import tidy_text
 from headroom.layouts import REQUIRED_PRICE_COLUMNS
 from headroom.operators.columns import rename_columns, reorder_columns, require_columns, restore_names
-from headroom.operators.enrichment import PREVIEW_SIZE, publishable_prices, resource_labels, unlabelled_names
+from headroom.operators.enrichment import (
+    PREVIEW_SIZE,
+    labels_in_use,
+    publishable_prices,
+    resource_labels,
+    unlabelled_names,
+)
 from headroom.operators.joins import Lookup
 from headroom.operators.metadata import publish_stamp
 from headroom.operators.ordering import (
@@ -95,6 +101,8 @@ def run_enrich(
 
 def for_readers(prices: DataFrame, labels: Lookup) -> DataFrame:
     """The prices labelled, sorted and under their display headings. Broadcast labels join after the shuffle."""
+    if not labels.is_small:
+        labels = labels_in_use(prices, labels)
     if labels.is_small:
         tidied = prices.withColumn("resource_name", tidy_text("resource_name"))
         order = [*publish_order(prices), *storage_order(prices)]

@@ -27,6 +27,13 @@ LOCAL_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }
 
+# Spark sizes tasks by compressed bytes. Prices grow some twentyfold when they are sorted, so at the default
+# sizes one task would hold gigabytes.
+SMALL_TASK_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "24m",
+}
+
 _shipping = threading.Lock()
 
 
@@ -53,6 +60,19 @@ def fit_to_one_machine(spark: SparkSession) -> None:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """For the length of a block, apply those of ``SMALL_TASK_SETTINGS`` that the user has not set."""
+    unset = [key for key in SMALL_TASK_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, SMALL_TASK_SETTINGS[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Let the executors' Python workers import this package even where it is not installed."""
     package = Path(__file__).parent

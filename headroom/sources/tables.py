@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from headroom.operators.columns import align_to_schema
+from headroom.runtime import small_tasks
 from headroom.sources.filesystem import Folder
 
 _WRITE_PREFIX = "write-"
@@ -167,11 +168,14 @@ class Table:
             raise FileNotFoundError(f"There is no table at {self.path}")
         return commit
 
-    def _write(self, rows: DataFrame, before: Commit | None, kept: list[str], tag: str | None) -> Commit:
+    def _write(
+        self, rows: DataFrame, before: Commit | None, kept: list[str], tag: str | None, grouped: bool = False
+    ) -> Commit:
         if tag and before and before.tag == tag:
             return before
         folder, counter = f"{_WRITE_PREFIX}{uuid.uuid4().hex}", Observation()
-        self._save(self._arrange(rows).observe(counter, F.count("*").alias("n")), f"{self.path}/{folder}")
+        with small_tasks(rows.sparkSession):
+            self._save(self._arrange(rows, grouped).observe(counter, F.count("*").alias("n")), f"{self.path}/{folder}")
         Folder(self.spark, f"{self.path}/{folder}").claim()
         n_written = counter.get["n"]
         written = self._data_folders(folder) if n_written or not kept else []
@@ -188,7 +192,7 @@ class Table:
     def _paths(self, folders: Iterable[str]) -> list[str]:
         return [f"{self.path}/{name}" for name in folders]
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
+    def _arrange(self, rows: DataFrame, grouped: bool) -> DataFrame:
         return rows
 
     def _save(self, rows: DataFrame, folder: str) -> None:
@@ -230,15 +234,16 @@ class DatedTable(Table):
         commit, wanted = self._required_commit(), set(dates)
         return self._rows([name for name in commit.folders if _date_of(name) in wanted], commit)
 
-    def replace_dates(self, dates: Iterable[date], rows: DataFrame) -> Commit:
-        """Put ``rows`` in the place of the rows of these dates."""
+    def replace_dates(self, dates: Iterable[date], rows: DataFrame, grouped: bool = False) -> Commit:
+        """Put ``rows`` in the place of the rows of these dates. Rows still ``grouped`` by date are not shuffled."""
         before, replaced = self._required_commit(), set(dates)
         kept = [name for name in before.folders if _date_of(name) not in replaced]
-        return self._write(align_to_schema(rows, before.columns), before, kept, None)
+        return self._write(align_to_schema(rows, before.columns), before, kept, None, grouped)
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
+    def _arrange(self, rows: DataFrame, grouped: bool) -> DataFrame:
+        dated = rows.withColumn(DATE_COLUMN, F.to_date(self.column))
         # Rebalancing gathers a quiet date in one file and still splits a busy one over many tasks.
-        return rows.withColumn(DATE_COLUMN, F.to_date(self.column)).hint("rebalance", DATE_COLUMN)
+        return dated if grouped else dated.hint("rebalance", DATE_COLUMN)
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         rows.write.partitionBy(DATE_COLUMN).parquet(folder)
