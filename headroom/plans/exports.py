@@ -14,7 +14,7 @@ from headroom.plans.warehouse import Warehouse
 from headroom.runtime import scratch_table
 from headroom.sources.csv_files import CURRENT, CsvExport, replacing_export, sanitize_for_export
 from headroom.sources.downloads import RECORD_ORDER, file_records_with_extras
-from headroom.sources.grids import export_grids, name_as_csv
+from headroom.sources.grids import export_grids
 from headroom.sources.ranges import Scan, cached_scan
 
 # How many rows a spreadsheet is sent at a time.
@@ -62,7 +62,7 @@ def export_repaired_sheets(
     stamped = upsert_metadata(metadata.join(counts, "sheet_id", "semi"), stamp, counts, ["sheet_id"])
     pairs = stamped.select("sheet_id", "row_no", F.array("label", "label_value").alias("cells"))
     data = republished.read().withColumn("tab_name", F.lit("data"))
+    tabs = data.unionByName(pairs.withColumn("tab_name", F.lit("metadata")))
     with replacing_export(warehouse.spark, path) as draft:
-        export_grids(data.unionByName(pairs.withColumn("tab_name", F.lit("metadata"))), draft, by=SHEET_TAB)
-        name_as_csv(warehouse.spark, draft)
+        export_grids(tabs, draft, by=SHEET_TAB, as_csv=True)
     return f"{path}/{CURRENT}"

@@ -3,6 +3,7 @@
 Nothing can be removed here unless this very process made it and said so with ``Folder.claim``.
 """
 
+import os
 from collections import defaultdict
 from collections.abc import Iterable
 
@@ -11,6 +12,8 @@ from pyspark.sql import SparkSession
 # Per folder, the entries that this process made in it; "" is the folder itself.
 _claimed: defaultdict[str, set[str]] = defaultdict(set)
 
+_SENT_AT_ONCE = 1 << 20
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
@@ -25,6 +28,10 @@ class Folder:
     def _child(self, name: str):
         return self._root.suffix(f"/{name}") if name else self._root
 
+    def mounted_path(self) -> str | None:
+        """The folder's path for ``open``, or ``None`` if only Hadoop can reach it."""
+        return self._root.toUri().getPath() if self._uri.startswith("file:") else None
+
     def names(self, pattern: str = "*") -> list[str]:
         """The entries that match a glob pattern, relative to the folder and sorted."""
         matches = self._system.globStatus(self._child(pattern))
@@ -35,6 +42,8 @@ class Folder:
 
     def tree(self) -> list[str]:
         """All files and folders at any depth, the shallower first."""
+        if mounted := self.mounted_path():
+            return _mounted_tree(mounted)
         entries, pattern = [], "*"
         while level := self.names(pattern):
             entries, pattern = entries + level, f"{pattern}/*"
@@ -52,7 +61,8 @@ class Folder:
         """Write a small UTF-8 file, failing if the name is taken."""
         stream = self._system.create(self._child(name), False)
         try:
-            stream.write(text.encode())
+            for start in range(0, len(text), _SENT_AT_ONCE):
+                stream.write(text[start : start + _SENT_AT_ONCE].encode())
         finally:
             stream.close()
 
@@ -81,3 +91,14 @@ class Folder:
         if not claimed:
             del _claimed[self._uri]
         return not self._system.exists(self._child(name))
+
+
+def _mounted_tree(root: str) -> list[str]:
+    """``Folder.tree`` in one walk. Hadoop's checksum files are left out, as in its own listings."""
+    entries = [
+        f"{parent}/{name}"[len(root) :].lstrip("/")
+        for parent, folders, files in os.walk(root)
+        for name in folders + files
+        if not (name.startswith(".") and name.endswith(".crc"))
+    ]
+    return sorted(sorted(entries), key=lambda entry: entry.count("/"))

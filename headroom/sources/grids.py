@@ -4,7 +4,7 @@ from collections import Counter
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from headroom.functions.cells import fit_width, is_blank_row, text_array, unique_names, without_trailing_empties
@@ -13,20 +13,46 @@ from headroom.functions.text import or_empty
 from headroom.operators.columns import unique_columns
 from headroom.operators.joins import lookup_join
 from headroom.operators.ordering import number_across_parts, written_order
-from headroom.runtime import checkpoint
+from headroom.runtime import scratch_table
 from headroom.sources.filesystem import Folder
+from headroom.sources.mounted import read_documents, write_lines
 
+# What Spark calls the folder of a null value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
-def export_grids(sheets: DataFrame, path: str, rows_per_file: int = 100_000, by: Sequence[str] = ("sheet_id",)) -> None:
+
+def export_grids(
+    sheets: DataFrame, path: str, rows_per_file: int = 100_000, by: Sequence[str] = ("sheet_id",), as_csv: bool = False
+) -> None:
     """Write each grid as headerless CSV text to its own folder, such as ``path/sheet_id=<id>``. ``path`` must be new.
 
     A grid is one file up to ``rows_per_file`` rows. A longer one continues in further files,
-    written by several tasks, whose names sort in row order.
+    written by several tasks, whose names sort in row order. ``as_csv`` calls them ``rows-00000.csv``
+    and onwards.
     """
     stretch = F.floor(F.col("row_no") / rows_per_file)
+    if as_csv and (root := Folder(sheets.sparkSession, path).mounted_path()):
+        lines = sheets.select(*by, "row_no", stretch.alias("stretch"), csv_record("cells").alias("line"))
+        write_lines(_with_file_names(lines, by), root, ["row_no"])
+        return
     ordered = sheets.repartitionByRange(*by, stretch).sortWithinPartitions(*by, "row_no")
     lines = ordered.select(*by, csv_record("cells").alias("line"))
     lines.write.partitionBy(*by).option("maxRecordsPerFile", rows_per_file).text(path)
+    if as_csv:
+        name_as_csv(sheets.sparkSession, path)
+
+
+def _with_file_names(lines: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Give each ``stretch`` of a grid its ``file``. Files are numbered without gaps even if the rows are not."""
+    values = {name: F.coalesce(F.url_encode(F.col(name).cast("string")), F.lit(_NULL_FOLDER)) for name in by}
+    folder = F.concat_ws("/", *[F.concat(F.lit(f"{name}="), value) for name, value in values.items()])
+    placed = lines.withColumn("folder", folder).fillna({"stretch": 0})
+    file_no = F.row_number().over(Window.partitionBy("folder").orderBy("stretch")) - 1
+    stretches = placed.select("folder", "stretch").distinct().withColumn("file_no", file_no)
+    numbered = lookup_join(placed, stretches.where(F.col("file_no") != F.col("stretch")), ["folder", "stretch"])
+    digits = F.coalesce("file_no", "stretch").cast("string")
+    padded = F.lpad(digits, F.greatest(F.length(digits), F.lit(5)), "0")
+    return numbered.select(F.concat("folder", F.lit("/rows-"), padded, F.lit(".csv")).alias("file"), "row_no", "line")
 
 
 def name_as_csv(spark: SparkSession, path: str) -> None:
@@ -44,10 +70,15 @@ def read_grid(spark: SparkSession, path: str, by: Sequence[str] = ("sheet_id",))
 
     The order of rows is recovered from the files alone. Trailing empty cells are left out.
     """
-    documents = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="{part,rows}-*")
-    keys = {name: F.regexp_extract("_metadata.file_path", f".*/{name}=([^/]*)/", 1) for name in by}
-    located = documents.withColumns(keys | {"sheet_id": keys["sheet_id"].cast("long")})
-    numbered = number_across_parts(checkpoint(_document_rows(located)), "file", written_order("file"), "index", by)
+    if root := Folder(spark, path).mounted_path():
+        documents = read_documents(spark, root, ("part-", "rows-"))
+    else:
+        scan = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="{part,rows}-*")
+        documents = scan.withColumn("path", F.col("_metadata.file_path"))
+    keys = {name: F.regexp_extract("path", f".*/{name}=([^/]*)/", 1) for name in by}
+    keys |= {"sheet_id": keys["sheet_id"].cast("long"), "file": F.substring_index("path", "/", -1)}
+    rows, _ = scratch_table(_document_rows(documents.withColumns(keys).drop("path")), "grid-rows")
+    numbered = number_across_parts(rows, "file", written_order("file"), "index", by)
     row_no = (F.col("position") - 1).alias("row_no")
     return numbered.select(*by, row_no, without_trailing_empties("cells").alias("cells"))
 
@@ -58,7 +89,7 @@ def read_workbook(spark: SparkSession, path: str, book_id: int = 0) -> DataFrame
     files = sorted((uri.rpartition("/")[2] for uri in documents.inputFiles()), key=unquote)
     tab_index = (F.array_position(text_array(files), F.col("file")) - 1).cast("int")
     tab_names = text_array(unquote(file).removesuffix(".csv") for file in files)
-    return _document_rows(documents).select(
+    return _document_rows(documents.withColumn("file", F.col("_metadata.file_name"))).select(
         F.lit(book_id).cast("long").alias("book_id"),
         tab_index.alias("tab_index"),
         F.get(tab_names, tab_index).alias("tab_name"),
@@ -69,8 +100,7 @@ def read_workbook(spark: SparkSession, path: str, book_id: int = 0) -> DataFrame
 
 def _document_rows(documents: DataFrame) -> DataFrame:
     records = F.posexplode(csv_records("value", keep_blank=True)).alias("index", "record")
-    rows = documents.select("*", F.col("_metadata.file_name").alias("file")).select("*", records)
-    return rows.withColumn("cells", csv_values("record")).drop("value", "record")
+    return documents.select("*", records).withColumn("cells", csv_values("record")).drop("value", "record")
 
 
 def fit_row_width(grid: DataFrame, width: Column | int) -> DataFrame:

@@ -12,7 +12,8 @@ from headroom.plans import queries
 from headroom.plans.exports import SHEET_TAB, export_for_spreadsheet, export_repaired_sheets
 from headroom.plans.publish import load_lookup
 from headroom.sources.csv_files import CsvExport, write_csv
-from headroom.sources.grids import read_grid
+from headroom.sources.filesystem import Folder
+from headroom.sources.grids import export_grids, read_grid
 from headroom.statements import statement
 from tests.support import at, frame, rows_of, run_sql, sheets, stored, workbook
 
@@ -111,3 +112,22 @@ def test_exported_sheets_hold_the_republished_rows_and_the_stamped_metadata(spar
     readable = {row["sheet_id"] for row in layouts if row["layout"] != "unknown"}
     assert records("data", len(PUBLISHED_COLUMNS), first=1) == stated("republish_sheets")
     assert records("metadata", 2, first=0) == stated("run_metadata")
+
+
+def test_exported_tabs_are_not_renamed_one_by_one(spark, odd_dataset, monkeypatch):
+    rename, new_names = Folder.rename, []
+    monkeypatch.setattr(Folder, "rename", lambda folder, old, new: (new_names.append(new), rename(folder, old, new)))
+    assert queries.export_repaired_sheets(spark, odd_dataset).count() > 0
+    assert "current" in new_names and not [name for name in new_names if name.endswith(".csv")]
+
+
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_a_long_tab_with_gaps_goes_on_in_consecutive_files(spark, tmp_path, monkeypatch, is_mounted):
+    if not is_mounted:
+        monkeypatch.setattr(Folder, "mounted_path", lambda folder: None)
+    rows = [(7, row_no, [f"ñ{row_no}", 'a,\n"b"']) for row_no in (0, 1, 10, 11, 40)]
+    grid, folder = frame(spark, "sheet_id long, row_no long, cells array<string>", rows), tmp_path / "my tabs"
+    export_grids(grid.repartition(3), str(folder), rows_per_file=2, as_csv=True)
+    assert Folder(spark, str(folder / "sheet_id=7")).tree() == [f"rows-0000{n}.csv" for n in range(3)]
+    assert [record for records in csv_files(folder) for record in records] == [cells for _, _, cells in rows]
+    assert rows_of(read_grid(spark, str(folder))) == [(7, n, row[2]) for n, row in enumerate(rows)]
