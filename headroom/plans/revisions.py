@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from headroom.layouts import PRICE_KEY
 from headroom.operators.cleaning import finite_lines
 from headroom.operators.dedup import first_per_key
+from headroom.operators.frequent_keys import per_price_key
 from headroom.runtime import scratch_table
 from headroom.sources.tables import Commit, DatedTable
 
@@ -31,9 +32,25 @@ def record_revisions(history: DatedTable, lines: DataFrame) -> Commit:
 def price_versions(quotes: DataFrame) -> DataFrame:
     """Number the quotes that change their key's price, and say until when each held.
 
-    Of quotes from the same moment the last line counts. A key is worked through day by day of
-    ``valid_from``, and as a whole sees only one summary per day, so a much-revised one is split too.
+    Of quotes from the same moment the last line counts.
     """
+    return per_price_key(quotes, _versions_at_once, _versions_day_by_day)
+
+
+def _versions_at_once(quotes: DataFrame, keys: list[str]) -> DataFrame:
+    """All three windows have the same order, so the quotes are sorted once."""
+    price, moment = F.col("marginal_price"), F.col("valid_from")
+    in_key = Window.partitionBy(*keys).orderBy(moment, F.desc("line_id"))
+    counted = quotes.withColumn("counts", ~moment.eqNullSafe(F.lag(moment).over(in_key))).where("counts")
+    changes = counted.withColumn("changes", ~price.eqNullSafe(F.lag(price).over(in_key))).where("changes")
+    version_no, valid_to = F.row_number().over(in_key), F.lead(moment).over(in_key)
+    return changes.select(
+        *PRICE_KEY, version_no.alias("version_no"), price, "line_id", moment, valid_to.alias("valid_to")
+    )
+
+
+def _versions_day_by_day(quotes: DataFrame) -> DataFrame:
+    """Split a much-revised key by the day of ``valid_from``. As a whole it sees only one summary per day."""
     price, block = F.col("marginal_price"), [*PRICE_KEY, "day"]
     in_day, days = Window.partitionBy(*block).orderBy("valid_from"), Window.partitionBy(*PRICE_KEY).orderBy("day")
     counted = first_per_key(quotes, [*PRICE_KEY, "valid_from"], [F.desc("line_id")])

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from headroom.layouts import ATTRIBUTES
 from headroom.operators.enrichment import resource_labels
+from headroom.operators.frequent_keys import CROWDED_ROWS
 from headroom.operators.joins import BROADCAST_SETTING
 from headroom.plans.publish import for_readers
+from headroom.plans.revisions import price_versions
 from headroom.sources.tables import DatedTable, Table
-from tests.support import frame, on, plan_of, rows_of, stored
+from tests.support import at, frame, on, plan_of, rows_of, stored
 
 
 def n_shuffles(plan):
@@ -46,3 +48,30 @@ def test_rows_that_are_grouped_by_date_are_rewritten_without_a_shuffle(spark, wa
     prices.replace_dates(dates, prices.read_dates(dates).withColumn("marginal_price", F.lit(5.0)), grouped=True)
     assert n_shuffles(written_plans["prices"]) == 0
     assert rows_of(prices.read_dates(dates), "row_id", "marginal_price") == [(0, 5.0), (1, 5.0)]
+
+
+def with_a_crowded_key(spark):
+    """Stored prices in which rows 0 to 2 are of resource B, and very many later ones of A."""
+    ids = spark.range(2 * CROWDED_ROWS).toDF("row_id")
+    rows = ids.crossJoin(stored(spark, [{}]).drop("row_id"))
+    return rows.withColumn("resource_name", F.when(F.col("row_id") < 3, "B").otherwise("A"))
+
+
+def as_quotes(rows, price):
+    """One quote a second."""
+    moment = F.expr("timestamp_ntz'2024-04-02' + row_id * interval 1 second")
+    return rows.withColumns({"line_id": F.col("row_id"), "valid_from": moment, "marginal_price": price.cast("double")})
+
+
+def test_ordinary_keys_get_their_versions_from_one_shuffle_and_one_sort(spark):
+    versions = price_versions(as_quotes(stored(spark, [{}] * 4), F.floor(F.col("row_id") / 2)))
+    assert (n_shuffles(plan_of(versions)), plan_of(versions).count("Sort ")) == (1, 1)
+    assert rows_of(versions, "version_no", "line_id", "valid_to") == [(1, 0, at("2024-04-02 00:00:02")), (2, 2, None)]
+
+
+def test_a_much_revised_key_is_split_by_day(spark):
+    versions = price_versions(as_quotes(with_a_crowded_key(spark), F.col("row_id").isin(2, 86_400)))
+    assert "carries_over" in plan_of(versions)
+    assert rows_of(versions, "resource_name", "version_no", "line_id") == [
+        ("A", 1, 3), ("A", 2, 86_400), ("A", 3, 86_401), ("B", 1, 0), ("B", 2, 2)
+    ]
