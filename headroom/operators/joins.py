@@ -13,6 +13,8 @@ from headroom.runtime import measured_checkpoint, shuffle_partitions
 BROADCAST_SETTING = "spark.headroom.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# A hash table cannot spill, so a lookup with more than this per shuffle partition is merged instead.
+_MAX_HASHED_BYTES = 64 * 1024 * 1024
 # The share of the facts from which the weight of keys is estimated. It affects balance, never results.
 _SKEW_SAMPLE = 0.05
 # Spark refuses to hash a value that holds one of these types at any depth.
@@ -23,7 +25,8 @@ class Lookup:
     """The smaller side of a join, computed once and measured.
 
     It is broadcast only if its measured size is within ``spark.headroom.maxBroadcastBytes``.
-    Beyond that, or if the session has broadcasts turned off, the join is shuffled and salted.
+    Beyond that, or if the session has broadcasts turned off, the join is shuffled and salted. Each
+    task then hashes its share of the lookup, so that the facts stream past without being sorted.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
@@ -31,12 +34,14 @@ class Lookup:
         size = F.array(F.count("*"), F.sum(_row_bytes(rows.schema)))
         self.rows, (self.n_rows, n_bytes) = measured_checkpoint(rows, size)
         self.is_small = (n_bytes or 0) <= _broadcast_limit(rows.sparkSession)
+        fits_tasks = (n_bytes or 0) <= _MAX_HASHED_BYTES * shuffle_partitions(rows.sparkSession)
+        self._strategy = "shuffle_hash" if fits_tasks else "merge"
 
     def join(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """Join ``facts`` to the lookup; ``how`` is ``left``, ``inner``, ``semi`` or ``anti``."""
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.keys, how)
-        return salted_join(facts, self.rows, self.keys, how)
+        return salted_join(facts, self.rows, self.keys, how, self._strategy)
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -44,19 +49,21 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return Lookup(lookup, keys).join(facts, how)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", strategy: str = "merge"
+) -> DataFrame:
     """A shuffled join in which each hot key is cut into slices of an eighth of an average partition.
 
     Only the lookup rows of hot keys are copied, once per slice. A fact's slice follows from its
     values and its input partition, so that exact copies are spread too and a task that is run
-    again sends every row to the same place.
+    again sends every row to the same place. ``strategy`` is the hint for Spark's join.
     """
     n_slices = 8 * shuffle_partitions(facts.sparkSession)
     key_hash = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType.simpleString()) for key in keys])
     sampled = facts.select(key_hash.alias("_hash")).sample(_SKEW_SAMPLE, seed=0).groupBy("_hash").count()
     counts, (n_rows, n_hottest) = measured_checkpoint(sampled, F.array(F.sum("count"), F.max("count")))
     if not n_rows or n_hottest * n_slices <= n_rows:
-        return facts.join(lookup.hint("merge"), list(keys), how)
+        return facts.join(lookup.hint(strategy), list(keys), how)
     # Fewer than n_slices keys can be larger than one slice, which bounds this broadcast.
     slices = counts.select("_hash", F.ceil(F.col("count") * n_slices / n_rows).alias("_n_salts"))
     hot_keys = F.broadcast(slices.where(F.col("_n_salts") > 1))
@@ -67,9 +74,10 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
     n_salts = F.coalesce("_n_salts", F.lit(1))
     values = [named(field.name) for field in facts.schema if not _UNHASHABLE.search(field.dataType.simpleString())]
-    spread = salted(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *values), n_salts))
+    own_slice = F.pmod(F.xxhash64(F.spark_partition_id(), *values), n_salts)
+    spread = salted(facts, F.when(n_salts > 1, own_slice).otherwise(0))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return spread.join(copied.hint(strategy), [*keys, "_salt"], how).drop("_salt")
 
 
 def _row_bytes(schema: StructType) -> Column:

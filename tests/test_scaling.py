@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from headroom.cli import find_query
 from headroom.layouts import ATTRIBUTES
 from headroom.operators.enrichment import resource_labels
 from headroom.operators.frequent_keys import CROWDED_ROWS
@@ -75,3 +76,10 @@ def test_a_much_revised_key_is_split_by_day(spark):
     assert rows_of(versions, "resource_name", "version_no", "line_id") == [
         ("A", 1, 3), ("A", 2, 86_400), ("A", 3, 86_401), ("B", 1, 0), ("B", 2, 2)
     ]
+
+
+@pytest.mark.parametrize("name", ["align_to_schema"])
+def test_prices_are_not_sorted_to_meet_a_large_lookup(spark, configure, odd_dataset, name):
+    configure(BROADCAST_SETTING, "0")
+    plan = plan_of(find_query(name)(spark, odd_dataset))
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
