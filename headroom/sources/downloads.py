@@ -5,7 +5,7 @@ Its columns are ``fetch_id``, ``feed_id``, ``file_date``, ``fetched_at``, ``http
 the order, case and number of their columns.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -158,18 +158,23 @@ def _records(files: DataFrame, keep: Sequence[str], columns: Sequence[str], over
     # Every file has a record. The outer form keeps Catalyst from parsing it again to check that.
     records = located.select(*keep, "names", "indexes", F.posexplode_outer("records").alias("index", "record"))
     line_no = (F.col("index") + 1).cast("long").alias("line_no")
-    split = records.select(*keep, line_no, "names", "indexes", _known_values("record").alias("values"))
-    fields = dict(cells_at("values", "indexes", columns))
+    split = records.select(*keep, line_no, "names", "indexes", csv_values("record").alias("values"))
+    fields = dict(_known_fields(tuple(columns)))
     if overflow:
-        by_name = F.map_from_entries(F.arrays_zip("names", "values"))
+        by_name = F.map_from_entries(F.arrays_zip("names", F.transform("values", _known)))
         rest = F.map_filter(by_name, lambda name, _: ~name.isin(*columns))
         fields[OVERFLOW_COLUMN] = F.nullif(F.to_json(rest), F.lit("{}"))
     return split.select(*keep, "line_no", *fields.values()).toDF(*keep, "line_no", *fields)
 
 
+def _known(value: Column) -> Column:
+    return F.when(~value.isin(*NULL_TOKENS), value)
+
+
 @built_once
-def _known_values(record: str) -> Column:
-    return F.transform(csv_values(record), lambda value: F.when(~value.isin(*NULL_TOKENS), value))
+def _known_fields(columns: tuple[str, ...]) -> Mapping[str, Column]:
+    """Null tokens are resolved field by field, which Spark compiles; a function over the array is interpreted."""
+    return {name: _known(cell) for name, cell in cells_at("values", "indexes", columns).items()}
 
 
 def read_daily_csv(log: DataFrame) -> DataFrame:

@@ -12,8 +12,9 @@ from headroom.operators.frequent_keys import CROWDED_ROWS
 from headroom.operators.joins import BROADCAST_SETTING
 from headroom.plans.publish import for_readers
 from headroom.plans.revisions import price_versions
+from headroom.sources.downloads import read_daily_csv
 from headroom.sources.tables import DatedTable, Table
-from tests.support import at, frame, on, plan_of, rows_of, stored
+from tests.support import at, csv_body, download_log, frame, on, plan_of, rows_of, stored
 
 
 def n_shuffles(plan):
@@ -83,3 +84,10 @@ def test_prices_are_not_sorted_to_meet_a_large_lookup(spark, configure, odd_data
     configure(BROADCAST_SETTING, "0")
     plan = plan_of(find_query(name)(spark, odd_dataset))
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
+def test_records_are_split_once_and_null_tokens_resolved_in_compiled_code(spark):
+    records = read_daily_csv(download_log(spark, [("2024-04-01", csv_body("t,N/A,Dr,,A,1"))]))
+    (splitting,) = [line for line in plan_of(records).splitlines() if "split(record#" in line]
+    assert splitting.count("split(record#") == 1 and "N/A" not in splitting
+    assert rows_of(records, "region_name", "resource_type", "resource_name") == [(None, None, "A")]
