@@ -14,6 +14,7 @@ from headroom.plans.publish import for_readers
 from headroom.plans.revisions import price_versions
 from headroom.sources.downloads import read_daily_csv
 from headroom.sources.tables import DatedTable, Table
+from headroom.streaming.loading import unpublished_rows
 from tests.support import at, csv_body, download_log, frame, on, plan_of, rows_of, stored
 
 
@@ -91,3 +92,16 @@ def test_records_are_split_once_and_null_tokens_resolved_in_compiled_code(spark)
     (splitting,) = [line for line in plan_of(records).splitlines() if "split(record#" in line]
     assert splitting.count("split(record#") == 1 and "N/A" not in splitting
     assert rows_of(records, "region_name", "resource_type", "resource_name") == [(None, None, "A")]
+
+
+def test_new_prices_are_published_without_being_shuffled(spark):
+    rows = stored(spark, [{}] * 3)
+    unpublished = unpublished_rows(rows.where("row_id > 0"), rows.where("row_id = 0"))
+    assert n_shuffles(plan_of(unpublished)) == 0
+    assert rows_of(unpublished, "row_id") == [(1,), (2,)]
+
+
+def test_repeated_and_published_prices_are_told_from_new_ones(spark, join_strategy):
+    rows = stored(spark, [{}, {"time_interval": None}, {"resource_name": None}])
+    batch = rows.union(rows.where("row_id = 2"))
+    assert rows_of(unpublished_rows(batch, rows.where("row_id = 1"))) == rows_of(rows.where("row_id != 1"))
