@@ -2,31 +2,45 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headroom.layouts import PRICE_KEY
-from headroom.operators.cleaning import comparable_keys, finite_lines, keyed_rows
+from headroom.operators.cleaning import comparable_keys, finite_lines, keyed_rows, standardize_prices
 from headroom.operators.dedup import first_per_key
 from headroom.operators.filters import any_blank
-from headroom.operators.joins import Lookup, lookup_join
+from headroom.operators.frequent_keys import by_frequency, per_price_key, sampled
+from headroom.operators.joins import lookup_join
 from headroom.operators.ordering import storage_order
 from headroom.sources.tables import KEPT_VERSIONS, Commit, DatedTable, Expired, Table
 
 
-def current_lines(lines: DataFrame) -> Lookup:
-    """The ``new_price`` and ``line_id`` of the latest raw line of each key."""
-    latest = first_per_key(finite_lines(lines), PRICE_KEY, [F.desc("fetched_at"), F.desc("line_id")])
-    return Lookup(latest.select(*PRICE_KEY, F.col("marginal_price").alias("new_price"), "line_id"), PRICE_KEY)
+def price_corrections(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """The stored rows whose price differs from the latest raw line of their key, with any ``row_id`` they have."""
+    identity = [name for name in ("row_id", *PRICE_KEY) if name in stored.columns]
+    price, is_line = F.col("marginal_price"), F.col("is_line")
+    latest_first = [F.desc("is_line"), F.desc("fetched_at"), F.desc("line_id")]
 
+    def stacked(table: DataFrame, raw: DataFrame) -> DataFrame:
+        old = keyed_rows(table).select(*identity, price, F.lit(False).alias("is_line"))
+        new = finite_lines(raw).select(*PRICE_KEY, price, "fetched_at", "line_id", F.lit(True).alias("is_line"))
+        return old.unionByName(new, allowMissingColumns=True)
 
-def price_corrections(stored: DataFrame, current: Lookup) -> DataFrame:
-    """The stored rows whose price differs from the current line of their key, with any ``row_id`` they have."""
-    old_price = F.when(~F.isnan("marginal_price"), F.col("marginal_price")).alias("old_price")
-    identity = [name for name in ("row_id", *PRICE_KEY) if name in stored.columns]
-    matched = current.join(keyed_rows(stored).select(*identity, old_price), "inner")
-    changed = matched.where(~F.col("old_price").eqNullSafe(F.col("new_price")))
-    return changed.select(*identity, "old_price", "new_price", "line_id")
+    def changed(matched: DataFrame) -> DataFrame:
+        old_price = F.when(~F.isnan(price), price).alias("old_price")
+        return matched.where(~price.eqNullSafe(F.col("new_price"))).select(*identity, old_price, "new_price", "line_id")
+
+    def by_window(rows: DataFrame, keys: list[str]) -> DataFrame:
+        so_far = Window.partitionBy(*keys).orderBy(*latest_first).rowsBetween(Window.unboundedPreceding, 0)
+        latest = {"new_price": F.first(F.when(is_line, price)).over(so_far), "line_id": F.first("line_id").over(so_far)}
+        return changed(rows.withColumns(latest).where(~is_line & F.col("new_price").isNotNull()))
+
+    def by_join(rows: DataFrame) -> DataFrame:
+        latest = first_per_key(rows.where(is_line), PRICE_KEY, latest_first)
+        current = latest.select(*PRICE_KEY, price.alias("new_price"), "line_id")
+        return changed(lookup_join(rows.where(~is_line).select(*identity, price), current, PRICE_KEY, "inner"))
+
+    return per_price_key(stacked(stored, lines), by_window, by_join, stacked(sampled(stored), sampled(lines)))
 
 
 def merge_price_corrections(prices: DatedTable, lines: DataFrame, corrections: Table) -> Commit:
@@ -35,21 +49,29 @@ def merge_price_corrections(prices: DatedTable, lines: DataFrame, corrections: T
     The changes of this run replace ``corrections``, whose commit is returned. Only the dates that
     the lines speak of are read, and only those on which a price changes are rewritten.
     """
-    current = current_lines(lines)
-    commit = corrections.replace(price_corrections(prices.read_dates(prices.dates_of(current.rows)), current))
+    stored = prices.read_dates(prices.dates_of(standardize_prices(lines)))
+    commit = corrections.replace(price_corrections(stored, lines))
     if commit.n_written:
         changes = corrections.read()
         dates = prices.dates_of(changes)
-        prices.replace_dates(dates, _corrected(prices.read_dates(dates), changes))
+        prices.replace_dates(dates, _corrected(prices.read_dates(dates), changes), grouped=True)
     return commit
 
 
 def _corrected(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The stored rows at their new prices. Keys are matched in comparable form but stay as written."""
+    """The stored rows at their new prices, still grouped by date. Only those that may change are shuffled.
+
+    Keys are matched in comparable form but stay as written.
+    """
+
+    def repriced(rows: DataFrame) -> DataFrame:
+        merged = lookup_join(rows, changes.select(*PRICE_KEY, "new_price").distinct(), PRICE_KEY)
+        updates = {"marginal_price": F.coalesce("new_price", "marginal_price"), "_date": F.to_date("time_interval")}
+        updated = merged.select("row.*", "new_price").withColumns(updates).drop("new_price")
+        return updated.hint("rebalance", "_date").drop("_date")
+
     comparable = comparable_keys(stored.select(*PRICE_KEY, F.struct("*").alias("row")))
-    merged = lookup_join(comparable, changes.select(*PRICE_KEY, "new_price").distinct(), PRICE_KEY)
-    new_price = F.coalesce("new_price", "marginal_price")
-    return merged.select("row.*", "new_price").withColumn("marginal_price", new_price).drop("new_price")
+    return by_frequency(comparable, PRICE_KEY, changes, 0, rare=lambda rows: rows.select("row.*"), frequent=repriced)
 
 
 def compact_prices(prices: Table, quarantine: Table) -> Commit:

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from headroom.cli import find_query
-from headroom.layouts import ATTRIBUTES
+from headroom.layouts import ATTRIBUTES, RAW_COLUMNS
 from headroom.operators.enrichment import resource_labels
 from headroom.operators.frequent_keys import CROWDED_ROWS
 from headroom.operators.joins import BROADCAST_SETTING
+from headroom.plans import maintenance
 from headroom.plans.publish import for_readers
 from headroom.plans.revisions import price_versions
 from headroom.sources.downloads import read_daily_csv
@@ -105,3 +106,28 @@ def test_repeated_and_published_prices_are_told_from_new_ones(spark, join_strate
     rows = stored(spark, [{}, {"time_interval": None}, {"resource_name": None}])
     batch = rows.union(rows.where("row_id = 2"))
     assert rows_of(unpublished_rows(batch, rows.where("row_id = 1"))) == rows_of(rows.where("row_id != 1"))
+
+
+def raw_lines(spark, *quotes):
+    """One line per resource name and price, all of the same fetch."""
+    schema = ", ".join(["line_id long, fetched_at timestamp_ntz", *(f"{name} string" for name in RAW_COLUMNS)])
+    start = (at("2024-04-02"), "2024-04-01 00:05:00", "CLUZ", "Dr", "GEN")
+    return frame(spark, schema, [(line_id, *start, *quote) for line_id, quote in enumerate(quotes)])
+
+
+def test_corrections_take_one_shuffle_and_leave_other_rows_in_place(spark, warehouse, written_plans):
+    prices, changes = warehouse.prices, warehouse.table("corrections")
+    prices.replace(stored(spark, [{}, {"resource_name": "B"}]))
+    maintenance.merge_price_corrections(prices, raw_lines(spark, ("A", "6"), ("A", "7"), ("C", "8")), changes)
+    to_unchanged_rows = written_plans["prices"].partition("FileScan")[0]
+    assert (n_shuffles(written_plans["corrections"]), n_shuffles(to_unchanged_rows)) == (1, 0)
+    assert rows_of(prices.read(), "row_id", "marginal_price") == [(0, 7.0), (1, 1000.0)]
+    assert rows_of(changes.read(), "row_id", "old_price", "new_price", "line_id") == [(0, 1000.0, 7.0, 1)]
+
+
+def test_every_row_of_a_crowded_key_is_corrected(spark, warehouse, written_plans, join_strategy):
+    prices, changes = warehouse.prices, warehouse.table("corrections")
+    prices.replace(with_a_crowded_key(spark))
+    maintenance.merge_price_corrections(prices, raw_lines(spark, ("A", "6"), ("A", "7"), ("B", "8")), changes)
+    assert "Join" in written_plans["corrections"]
+    assert rows_of(prices.read().groupBy("marginal_price").count()) == [(8.0, 3), (7.0, 2 * CROWDED_ROWS - 3)]
