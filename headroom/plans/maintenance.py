@@ -1,6 +1,6 @@
 """Repairs that an append-only price table needs from time to time."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -83,7 +83,11 @@ def compact_prices(prices: Table, quarantine: Table) -> Commit:
     stored = prices.read()
     is_keyless = F.col("time_interval").isNull() | any_blank(["resource_name", "commodity_type"])
     quarantine.append(stored.where(is_keyless), tag=f"{prices.path}@{prices.latest_commit().version}")
-    return prices.replace(first_per_key(keyed_rows(stored), PRICE_KEY, storage_order(stored)))
+
+    def first_rows(rows: DataFrame, keys: Sequence[str] = PRICE_KEY) -> DataFrame:
+        return first_per_key(rows, keys, storage_order(stored))
+
+    return prices.replace(per_price_key(keyed_rows(stored), first_rows, first_rows))
 
 
 def expire_old_versions(tables: Iterable[Table], keep: int = KEPT_VERSIONS) -> Expired:

@@ -131,3 +131,18 @@ def test_every_row_of_a_crowded_key_is_corrected(spark, warehouse, written_plans
     maintenance.merge_price_corrections(prices, raw_lines(spark, ("A", "6"), ("A", "7"), ("B", "8")), changes)
     assert "Join" in written_plans["corrections"]
     assert rows_of(prices.read().groupBy("marginal_price").count()) == [(8.0, 3), (7.0, 2 * CROWDED_ROWS - 3)]
+
+
+def test_compacting_sorts_nothing_before_its_shuffle(spark, warehouse, written_plans):
+    table = warehouse.table("copy")
+    table.replace(stored(spark, [{}, {}]))
+    maintenance.compact_prices(table, warehouse.table("keyless"))
+    assert "Sort " not in written_plans["copy"].rpartition("- Exchange ")[2]
+    assert rows_of(table.read()) == rows_of(stored(spark, [{}]))
+
+
+def test_a_crowded_key_is_compacted_beside_the_others(spark, warehouse, written_plans):
+    warehouse.prices.replace(with_a_crowded_key(spark))
+    maintenance.compact_prices(warehouse.prices, warehouse.table("keyless"))
+    assert "Union" in written_plans["prices"]
+    assert rows_of(warehouse.prices.read(), "row_id", "resource_name") == [(0, "B"), (3, "A")]
