@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from headroom.cli import find_query
@@ -16,6 +17,7 @@ from headroom.plans.revisions import price_versions
 from headroom.sources.downloads import read_daily_csv
 from headroom.sources.tables import DatedTable, Table
 from headroom.streaming.loading import unpublished_rows
+from headroom.streaming.runner import drain, replay
 from tests.support import at, csv_body, download_log, frame, on, plan_of, rows_of, stored
 
 
@@ -146,3 +148,15 @@ def test_a_crowded_key_is_compacted_beside_the_others(spark, warehouse, written_
     maintenance.compact_prices(warehouse.prices, warehouse.table("keyless"))
     assert "Union" in written_plans["prices"]
     assert rows_of(warehouse.prices.read(), "row_id", "resource_name") == [(0, "B"), (3, "A")]
+
+
+@pytest.mark.parametrize("arrivals, sizes", [(range(9), [3, 3, 3]), ([1] * 8 + [2], [8, 1]), ([5], [1])])
+def test_deliveries_are_written_without_the_sort_of_a_partitioned_write(spark, monkeypatch, arrivals, sizes):
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda *_: pytest.fail("The history was sorted"))
+    batches = []
+
+    def job(stream, checkpoint_dir):
+        drain(stream, checkpoint_dir, lambda batch, tag: batches.append(rows_of(batch)))
+
+    replay(frame(spark, "arrival long", list(zip(arrivals))), "arrival", job)
+    assert list(map(len, batches)) == sizes and sum(batches, []) == list(zip(arrivals))
