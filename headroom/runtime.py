@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 
 # Spark's defaults suit a cluster. On one machine they shuffle into hundreds of partitions, leave an
 # input of a few megabytes to a single core, and start a job to list a few dozen folders.
@@ -30,7 +31,7 @@ LOCAL_SETTINGS = {
 # Spark sizes tasks by compressed bytes. Prices grow some twentyfold when they are sorted, so at the default
 # sizes one task would hold gigabytes.
 SMALL_TASK_SETTINGS = {
-    "spark.sql.files.maxPartitionBytes": "16m",
+    SPLIT_SETTING: "16m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "24m",
 }
 

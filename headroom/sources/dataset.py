@@ -4,6 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from headroom.sources.tables import read_in_small_splits
+
 TABLES = (
     "daily_files",
     "data_sheets",
@@ -16,6 +18,9 @@ TABLES = (
     "stored_prices",
 )
 
+# These take about ten bytes a row on disk, and are sorted by key before they are shuffled.
+_DENSE_TABLES = ("price_lines", "stored_prices")
+
 # The UTC run time of the ready-made queries. It is fixed so that their results can be repeated;
 # the jobs behind them take the time as an argument.
 AS_OF = datetime(2024, 4, 30, 23, 0, 0)
@@ -23,4 +28,5 @@ AS_OF = datetime(2024, 4, 30, 23, 0, 0)
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a dataset."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    path = f"{data_dir}/{name}.parquet"
+    return read_in_small_splits(spark, path) if name in _DENSE_TABLES else spark.read.parquet(path)

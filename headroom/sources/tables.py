@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from headroom.operators.columns import align_to_schema
-from headroom.runtime import small_tasks
+from headroom.runtime import SMALL_TASK_SETTINGS, SPLIT_SETTING, small_tasks
 from headroom.sources.filesystem import Folder
 
 _WRITE_PREFIX = "write-"
@@ -36,6 +36,20 @@ def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 
 
+def read_in_small_splits(spark: SparkSession, path: str) -> DataFrame:
+    """Read Parquet in the splits of ``small_tasks``, whenever the rows are computed. ``spark`` keeps its settings."""
+    if spark.conf.get(SPLIT_SETTING, None) is not None:
+        return spark.read.parquet(path)
+    reading = spark.newSession()
+    for key, value in spark.conf.getAll.items() - reading.conf.getAll.items():
+        if spark.conf.isModifiable(key) or not key.startswith("spark."):
+            reading.conf.set(key, value)
+    reading.conf.set(SPLIT_SETTING, SMALL_TASK_SETTINGS[SPLIT_SETTING])
+    scan = reading.read.parquet(path)
+    # A scan is split by the session that opened it. The union, which Catalyst removes, hands it to the caller's.
+    return empty_rows(spark, scan.schema).union(scan)
+
+
 @dataclass(frozen=True)
 class Commit:
     """One finished write: what it added, and what the table consisted of afterwards."""

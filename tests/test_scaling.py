@@ -14,6 +14,8 @@ from headroom.operators.joins import BROADCAST_SETTING
 from headroom.plans import maintenance
 from headroom.plans.publish import for_readers
 from headroom.plans.revisions import price_versions
+from headroom.runtime import SMALL_TASK_SETTINGS, SPLIT_SETTING
+from headroom.sources.dataset import load
 from headroom.sources.downloads import read_daily_csv
 from headroom.sources.tables import DatedTable, Table
 from headroom.streaming.loading import unpublished_rows
@@ -160,3 +162,22 @@ def test_deliveries_are_written_without_the_sort_of_a_partitioned_write(spark, m
 
     replay(frame(spark, "arrival long", list(zip(arrivals))), "arrival", job)
     assert list(map(len, batches)) == sizes and sum(batches, []) == list(zip(arrivals))
+
+
+def test_raw_lines_are_read_in_small_splits_and_the_session_is_left_alone(spark, tmp_path, configure):
+    configure("spark.sql.files.minPartitionNum", "1")
+    spark.range(0, 3_000_000, 1, 4).select(F.xxhash64("id").alias("n")).write.parquet(f"{tmp_path}/price_lines.parquet")
+    lines = load(spark, str(tmp_path), "price_lines")
+    assert rows_of(lines.groupBy(F.spark_partition_id()).count()) == [(0, 1_500_000), (1, 1_500_000)]
+    assert lines.sparkSession is spark and spark.conf.get(SPLIT_SETTING, None) is None
+
+
+def test_tables_are_written_in_small_tasks_unless_the_user_has_sized_them(spark, warehouse, configure, monkeypatch):
+    def settings():
+        return {key: spark.conf.get(key, None) for key in SMALL_TASK_SETTINGS}
+
+    configure(SPLIT_SETTING, "1g")
+    before, during, save = settings(), [], DatedTable._save
+    monkeypatch.setattr(DatedTable, "_save", lambda *args: (during.append(settings()), save(*args)))
+    warehouse.prices.replace(stored(spark, [{}]))
+    assert during == [SMALL_TASK_SETTINGS | {SPLIT_SETTING: "1g"}] and settings() == before
