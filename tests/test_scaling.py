@@ -181,3 +181,9 @@ def test_tables_are_written_in_small_tasks_unless_the_user_has_sized_them(spark,
     monkeypatch.setattr(DatedTable, "_save", lambda *args: (during.append(settings()), save(*args)))
     warehouse.prices.replace(stored(spark, [{}]))
     assert during == [SMALL_TASK_SETTINGS | {SPLIT_SETTING: "1g"}] and settings() == before
+
+
+def test_the_dashboard_is_labelled_without_a_sort(spark, configure, odd_dataset, written_plans):
+    configure(BROADCAST_SETTING, "0")
+    find_query("dashboard_extract")(spark, odd_dataset)
+    assert "ShuffledHashJoin" in written_plans["dashboard"] and "Sort" not in written_plans["dashboard"]
