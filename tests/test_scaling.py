@@ -85,7 +85,7 @@ def test_a_much_revised_key_is_split_by_day(spark):
     ]
 
 
-@pytest.mark.parametrize("name", ["align_to_schema", "enrich_prices"])
+@pytest.mark.parametrize("name", ["align_to_schema", "enrich_prices", "filter_any_blank"])
 def test_prices_are_not_sorted_to_meet_a_large_lookup(spark, configure, odd_dataset, name):
     configure(BROADCAST_SETTING, "0")
     plan = plan_of(find_query(name)(spark, odd_dataset))
