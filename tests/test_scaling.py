@@ -18,8 +18,9 @@ from headroom.runtime import SMALL_TASK_SETTINGS, SPLIT_SETTING
 from headroom.sources.dataset import load
 from headroom.sources.downloads import read_daily_csv
 from headroom.sources.tables import DatedTable, Table
+from headroom.streaming import monitors
 from headroom.streaming.loading import unpublished_rows
-from headroom.streaming.runner import drain, replay
+from headroom.streaming.runner import drain, read_arrivals, replay
 from tests.support import at, csv_body, download_log, frame, on, plan_of, rows_of, stored
 
 
@@ -187,3 +188,33 @@ def test_the_dashboard_is_labelled_without_a_sort(spark, configure, odd_dataset,
     configure(BROADCAST_SETTING, "0")
     find_query("dashboard_extract")(spark, odd_dataset)
     assert "ShuffledHashJoin" in written_plans["dashboard"] and "Sort" not in written_plans["dashboard"]
+
+
+@pytest.fixture
+def rows_per_task(spark, tmp_path, configure, monkeypatch):
+    """Run a monitor on one delivery with a file per row, each weighed as 16 MB, and count the rows of its tasks."""
+    configure("spark.sql.files.minPartitionNum", "1")
+    configure("spark.sql.files.openCostInBytes", "16m")
+    counts = []
+
+    def drain_and_count(stream, checkpoint_dir, handle):
+        def count_and_handle(batch, tag):
+            counts.extend(n for _, n in rows_of(batch.groupBy(F.spark_partition_id()).count()))
+            handle(batch, tag)
+
+        drain(stream, checkpoint_dir, count_and_handle)
+
+    def run(monitor, rows, *tables):
+        rows.write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/landing")
+        monitor(read_arrivals(spark, f"{tmp_path}/landing", rows.schema), f"{tmp_path}/checkpoint", *tables)
+        return counts
+
+    monkeypatch.setattr(monitors, "drain", drain_and_count)
+    return run
+
+
+def test_hourly_prices_take_a_large_delivery_in_small_tasks(spark, warehouse, rows_per_task):
+    lines, hours = raw_lines(spark, ("A", "6"), ("A", "7"), ("B", "8")), warehouse.table("hours")
+    assert rows_per_task(monitors.stream_hourly_prices, lines, hours, warehouse.prices) == [1, 1, 1]
+    assert rows_of(hours.read(), "n_prices", "mean_price", "min_price", "max_price") == [(2, 7.0, 6.0, 8.0)]
+    assert spark.conf.get(SPLIT_SETTING, None) is None
