@@ -218,3 +218,9 @@ def test_hourly_prices_take_a_large_delivery_in_small_tasks(spark, warehouse, ro
     assert rows_per_task(monitors.stream_hourly_prices, lines, hours, warehouse.prices) == [1, 1, 1]
     assert rows_of(hours.read(), "n_prices", "mean_price", "min_price", "max_price") == [(2, 7.0, 6.0, 8.0)]
     assert spark.conf.get(SPLIT_SETTING, None) is None
+
+
+def test_the_board_takes_a_large_delivery_in_small_tasks(spark, warehouse, rows_per_task):
+    lines, board = raw_lines(spark, ("A", "6"), ("A", "7"), ("B", "8")), warehouse.table("board")
+    assert rows_per_task(monitors.stream_latest_prices, lines, board) == [1, 1, 1]
+    assert rows_of(board.read(), "resource_name", "marginal_price") == [("A", 7.0), ("B", 8.0)]
