@@ -224,3 +224,9 @@ def test_the_board_takes_a_large_delivery_in_small_tasks(spark, warehouse, rows_
     lines, board = raw_lines(spark, ("A", "6"), ("A", "7"), ("B", "8")), warehouse.table("board")
     assert rows_per_task(monitors.stream_latest_prices, lines, board) == [1, 1, 1]
     assert rows_of(board.read(), "resource_name", "marginal_price") == [("A", 7.0), ("B", 8.0)]
+
+
+def test_spike_alerts_take_a_large_delivery_in_small_tasks(spark, warehouse, rows_per_task):
+    prices, alerts = stored(spark, [{"marginal_price": 5000.0 + n} for n in range(3)]), warehouse.table("alerts")
+    assert rows_per_task(monitors.stream_spike_alerts, prices, alerts) == [1, 1, 1]
+    assert rows_of(alerts.read(), "n_rows", "peak_price") == [(3, 5002.0)]
