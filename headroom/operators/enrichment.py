@@ -12,6 +12,7 @@ from headroom.operators.columns import drop_columns, reorder_columns, require_co
 from headroom.operators.dedup import first_per_key
 from headroom.operators.filters import drop_blank_keys, fill_blank, filter_any_blank
 from headroom.operators.joins import Lookup
+from headroom.operators.periods import PERIOD, PeriodLookup, Periods
 
 # Working columns that readers of the published table never see.
 UNPUBLISHED_COLUMNS = ("resource_type", "is_battery")
@@ -44,7 +45,19 @@ def labels_in_use(prices: DataFrame, labels: Lookup) -> Lookup:
     return Lookup(labels.rows.join(priced, labels.keys, "semi"), labels.keys)
 
 
-def enrich_prices(prices: DataFrame, labels: Lookup) -> DataFrame:
+def labels_by_period(prices: DataFrame, labels: Lookup, periods: Periods) -> PeriodLookup:
+    """For each period, the labels of the tidied names that are priced in it, so that no price needs a key.
+
+    A name has at most one row per period, so a plain join is balanced.
+    """
+    names = periods.mark(prices).select(PERIOD, tidy_text("resource_name").alias("resource_name")).distinct()
+    listed = names.withColumn("resource_key", resource_key("resource_name")).join(
+        labels.rows.hint("merge"), labels.keys, "left"
+    )
+    return PeriodLookup(listed.drop("resource_key"), ["resource_name"], periods)
+
+
+def enrich_prices(prices: DataFrame, labels: Lookup | PeriodLookup) -> DataFrame:
     """Label every price and put the published columns first. No row is dropped or multiplied.
 
     Labels that the table already has are discarded, so that all history follows the current
@@ -58,7 +71,7 @@ def enrich_prices(prices: DataFrame, labels: Lookup) -> DataFrame:
     return reorder_columns(labelled, PUBLISHED_COLUMNS)
 
 
-def publishable_prices(prices: DataFrame, labels: Lookup) -> DataFrame:
+def publishable_prices(prices: DataFrame, labels: Lookup | PeriodLookup) -> DataFrame:
     """``enrich_prices``, with the NaN and infinite prices that spreadsheets reject as null."""
     return enrich_prices(prices, labels).withColumn("marginal_price", finite_or_null("marginal_price"))
 

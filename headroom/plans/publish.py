@@ -12,6 +12,7 @@ from headroom.layouts import REQUIRED_PRICE_COLUMNS
 from headroom.operators.columns import rename_columns, reorder_columns, require_columns, restore_names
 from headroom.operators.enrichment import (
     PREVIEW_SIZE,
+    labels_by_period,
     labels_in_use,
     publishable_prices,
     resource_labels,
@@ -27,6 +28,7 @@ from headroom.operators.ordering import (
     sort_then_widen,
     storage_order,
 )
+from headroom.operators.periods import PERIOD, cut_into_periods
 from headroom.plans.warehouse import Warehouse
 from headroom.runtime import measured_checkpoint
 from headroom.sources.workbooks import best_tabs, load_dimension, rejected_workbooks, workbook_verdicts
@@ -100,13 +102,20 @@ def run_enrich(
 
 
 def for_readers(prices: DataFrame, labels: Lookup) -> DataFrame:
-    """The prices labelled, sorted and under their display headings. Broadcast labels join after the shuffle."""
+    """The prices labelled, sorted and under their display headings.
+
+    Labels join after the one shuffle of the prices: by broadcast, or else each period gets those it needs.
+    Only prices that cannot be cut into periods are shuffled twice to meet a large lookup.
+    """
     if not labels.is_small:
         labels = labels_in_use(prices, labels)
     if labels.is_small:
         tidied = prices.withColumn("resource_name", tidy_text("resource_name"))
         order = [*publish_order(prices), *storage_order(prices)]
         ordered = sort_then_widen(tidied, order, lambda rows: publishable_prices(rows, labels))
+    elif periods := cut_into_periods(prices):
+        labelled = publishable_prices(periods.deal(periods.mark(prices)), labels_by_period(prices, labels, periods))
+        ordered = labelled.drop(PERIOD).sortWithinPartitions(*publish_order(prices), *storage_order(prices))
     else:
         ordered = sort_for_publish(publishable_prices(prices, labels), then_by=storage_order(prices))
     return rename_columns(ordered.drop("row_id"))

@@ -14,7 +14,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -210,7 +210,7 @@ class Table:
         return rows
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        rows.write.parquet(folder)
+        _writer(rows).parquet(folder)
 
     def _data_folders(self, folder: str) -> list[str]:
         return [folder]
@@ -260,12 +260,23 @@ class DatedTable(Table):
         return dated if grouped else dated.hint("rebalance", DATE_COLUMN)
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        rows.write.partitionBy(DATE_COLUMN).parquet(folder)
+        _writer(rows).partitionBy(DATE_COLUMN).parquet(folder)
 
     def _data_folders(self, folder: str) -> list[str]:
         return Folder(self.spark, self.path).names(f"{folder}/{DATE_COLUMN}=*")
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    """A Parquet writer that spares tables of prices the statistics which cost much and skip nothing.
+
+    Prices lie in order of time, so each file holds texts from A to Z. Times and numbers keep their ranges.
+    """
+    if "time_interval" not in rows.columns:
+        return rows.write
+    texts = [f"parquet.column.statistics.enabled#{name}" for name, kind in rows.dtypes if kind == "string"]
+    return rows.write.options(**dict.fromkeys(["parquet.size.statistics.enabled", *texts], "false"))
+
+
 def _date_of(folder: str) -> date | None:
     """The date of a partition folder, or ``None`` for that of the rows without a time."""
     found = re.search(r"=(\d{4}-\d\d-\d\d)$", folder)

@@ -1,18 +1,21 @@
 """What keeps the memory of a task and the shuffled bytes small as the tables grow."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from headroom.cli import find_query
 from headroom.layouts import ATTRIBUTES, RAW_COLUMNS
+from headroom.operators import periods
 from headroom.operators.enrichment import resource_labels
 from headroom.operators.frequent_keys import CROWDED_ROWS
 from headroom.operators.joins import BROADCAST_SETTING
 from headroom.plans import maintenance
-from headroom.plans.publish import for_readers
+from headroom.plans.publish import for_readers, read_published_in_order
 from headroom.plans.revisions import price_versions
 from headroom.runtime import SMALL_TASK_SETTINGS, SPLIT_SETTING
 from headroom.sources.dataset import load
@@ -230,3 +233,59 @@ def test_spike_alerts_take_a_large_delivery_in_small_tasks(spark, warehouse, row
     prices, alerts = stored(spark, [{"marginal_price": 5000.0 + n} for n in range(3)]), warehouse.table("alerts")
     assert rows_per_task(monitors.stream_spike_alerts, prices, alerts) == [1, 1, 1]
     assert rows_of(alerts.read(), "n_rows", "peak_price") == [(3, 5002.0)]
+
+
+def fuel_labels(spark, **fuels):
+    schema = ", ".join(f"{name} string" for name in ("resource_key", *ATTRIBUTES))
+    return resource_labels(frame(spark, schema, [{"resource_key": key, "fuel": fuel} for key, fuel in fuels.items()]))
+
+
+@pytest.mark.parametrize("all_keys, expected_shuffles", [("false", 1), ("true", 2)])
+def test_one_shuffle_labels_prices_from_a_large_lookup_and_sorts_them(
+    spark, warehouse, configure, all_keys, expected_shuffles
+):
+    configure(BROADCAST_SETTING, "0")
+    configure("spark.sql.requireAllClusterKeysForDistribution", all_keys)
+    times = ["1969-12-31 23:59:59.5", "2024-03-10 02:30", "2024-03-10 02:30:00.5", "2024-03-10 03:00", "9999-12-31"]
+    fuels = {None: "", "A": "Coal", "B ": "Wind", "C": "", " a": "Coal"}
+    in_order = [(time, name) for time in [*map(at, times), None] for name in fuels for _ in range(2)]
+    prices = stored(spark, [{"time_interval": time, "resource_name": name} for time, name in reversed(in_order)])
+    published = for_readers(prices, fuel_labels(spark, A="Coal", B="Wind", D="Hydro"))
+    assert n_shuffles(plan_of(published).partition("Scan")[0]) == expected_shuffles
+    warehouse.published.replace(published)
+    assert rows_of(read_published_in_order(warehouse), "position", "time_interval", "resource_name", "fuel") == [
+        (position, time, (name or "").strip(), fuels[name]) for position, (time, name) in enumerate(in_order, 1)
+    ]
+
+
+def test_a_longer_history_is_published_in_more_tasks_of_the_same_size(spark, configure, monkeypatch):
+    configure(BROADCAST_SETTING, "0")
+    monkeypatch.setattr(periods, "PERIOD_ROWS", 2)
+    n_tasks = 3 * spark.sparkContext.defaultParallelism
+    hourly = F.expr("timestamp_ntz'2024-04-02' + row_id * interval 1 hour")
+    prices = stored(spark, [{}] * 2 * n_tasks).withColumn("time_interval", hourly)
+    published = for_readers(prices, fuel_labels(spark, A="Coal"))
+    assert rows_of(published.groupBy(F.spark_partition_id(), "fuel").count()) == [
+        (task, "Coal", 2) for task in range(n_tasks)
+    ]
+
+
+def test_a_crowded_interval_is_published_by_the_general_sort(spark, configure, monkeypatch):
+    configure(BROADCAST_SETTING, "0")
+    monkeypatch.setattr(periods, "PERIOD_ROWS", 2)
+    published = for_readers(stored(spark, [{"resource_name": name} for name in "CAB"]), fuel_labels(spark, A="Coal"))
+    assert "rangepartitioning" in plan_of(published)
+    assert published.select("resource_name", "fuel").collect() == [("A", "Coal"), ("B", ""), ("C", "")]
+
+
+def test_prices_are_written_with_ranges_of_times_and_numbers_but_not_of_texts(spark, warehouse):
+    warehouse.prices.replace(stored(spark, [{}, {"resource_name": "B"}, {"resource_name": None}]))
+    warehouse.published.replace(for_readers(warehouse.prices.read(), fuel_labels(spark, A="Coal")))
+    for table in (warehouse.prices, warehouse.published):
+        file = max(Path(table.path).rglob("*.parquet"))
+        columns = pq.read_metadata(file).row_group(0).to_dict()["columns"]
+        ranged = {one["path_in_schema"] for one in columns if one["is_stats_set"] and one["statistics"]["has_min_max"]}
+        assert ranged - {"row_id"} == {"time_interval", "marginal_price"}
+        assert rows_of(table.read().where("resource_name = 'B'"), "resource_name") == [("B",)]
+    assert rows_of(warehouse.prices.read().where("resource_name is null"), "row_id") == [(2,)]
+    assert rows_of(warehouse.prices.read().where("resource_name is not null"), "row_id") == [(0,), (1,)]
