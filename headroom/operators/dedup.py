@@ -1,11 +1,19 @@
 """Deterministic choice of rows per key."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from headroom.functions.text import ColumnOrName
+from headroom.functions.times import epoch_micros
+
+# For each type that has one, a whole number that is ordered as its values are.
+_ORDINALS = {"int": F.col, "bigint": F.col, "timestamp": F.unix_micros, "timestamp_ntz": epoch_micros}
+# So many bits fit into the 38 digits of a decimal.
+_RANK_BITS = 126
 
 
 def top_per_key(
@@ -23,3 +31,23 @@ def top_per_key(
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """One whole row per key: the first in ``order``, where ``dropDuplicates`` would keep any."""
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
+
+
+def latest_contenders(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
+    """A few whole rows per key, always including the one that is greatest in the columns ``recency``, nulls least.
+
+    ``first_per_key`` sorts all rows of a task, and so does an aggregate of structs or texts. This one is of numbers
+    and times alone, so a task holds just one row per group. Rows of a group agree in their texts and in the high bits
+    of ``recency``. The low bits, joined into one number, therefore rank them exactly.
+    """
+    types, n_bits = dict(rows.dtypes), _RANK_BITS // max(len(recency), 2)
+    ranked = [name for name in recency if types[name] in _ORDINALS]
+    ordinals = {f"_{name}": _ORDINALS[types[name]](name).cast("long") for name in ranked}
+    rank = F.lit(0).cast("decimal(38,0)")
+    for name in ordinals:
+        rank = rank * Decimal(2**n_bits) + F.coalesce(F.col(name).bitwiseAND(2**n_bits - 1), F.lit(0))
+    numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    carried = [*ranked, *(name for name in numbers if name not in (*keys, *recency))]
+    group = [*(name for name in rows.columns if name not in carried), *(F.shiftright(n, n_bits) for n in ordinals)]
+    groups = rows.withColumns(ordinals).withColumn("_rank", rank).groupBy(*group)
+    return groups.agg(*[F.max_by(name, "_rank").alias(name) for name in carried]).select(*rows.columns)

@@ -15,7 +15,7 @@ from headroom.functions.times import date_literal, duration, floor_time, hour_st
 from headroom.layouts import PRICE_KEY
 from headroom.market import SPIKE_PRICE
 from headroom.operators.cleaning import finite_lines
-from headroom.operators.dedup import first_per_key
+from headroom.operators.dedup import first_per_key, latest_contenders
 from headroom.operators.series import MARKET, SERIES, priced_rows
 from headroom.plans.ingest import append_unseen
 from headroom.runtime import cached
@@ -76,11 +76,15 @@ def stream_latest_prices(lines: DataFrame, checkpoint_dir: str, board: Table) ->
         *SERIES, "time_interval", "marginal_price", "region_name", "fetched_at", "line_id"
     )
     board.ensure(quotes.schema)
+    recency = ["time_interval", "fetched_at", "line_id"]
 
     def newest(candidates: DataFrame) -> DataFrame:
-        return first_per_key(candidates, SERIES, [F.desc("time_interval"), F.desc("fetched_at"), F.desc("line_id")])
+        return first_per_key(candidates, SERIES, [F.desc(name) for name in recency])
 
-    drain(quotes, checkpoint_dir, lambda batch, tag: _merge_into(board, batch, newest, tag))
+    def post(batch: DataFrame, tag: str) -> None:
+        _merge_into(board, latest_contenders(batch, SERIES, recency), newest, tag)
+
+    drain(quotes, checkpoint_dir, post)
 
 
 def stream_spike_alerts(

@@ -3,16 +3,18 @@
 import itertools
 import random
 import statistics
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from headroom.operators.dedup import first_per_key, latest_contenders
 from headroom.operators.graph import connected_components
 from headroom.operators.joins import BROADCAST_SETTING, Lookup, lookup_join, salted_join
 from headroom.operators.ordering import max_before, number_rows, sort_for_publish
 from headroom.operators.quantiles import exact_median, values_at_ranks
 from headroom.operators.similarity import near_matches
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, at, frame, rows_of
 
 
 def skewed_facts(spark, n_rows=3000):
@@ -133,3 +135,27 @@ def test_near_matches_equal_comparing_every_pair(spark):
     found = near_matches(*(frame(spark, "name string", list(zip(side))) for side in (texts, candidates)))
     assert len(expected) > 200
     assert rows_of(found) == sorted(expected)
+
+
+@pytest.mark.parametrize("fetch_type, id_type", [("timestamp_ntz", "long"), ("timestamp", "string")])
+def test_the_latest_row_of_each_key_is_among_its_contenders(spark, fetch_type, id_type):
+    edges = [-(2**42) - 1, -(2**42), -2, -1, 0, 1, 2**42 - 2, 2**42 - 1, 2**42]
+    clock_changes = ["2024-03-10 02:30", "2024-03-10 03:10", "2024-11-03 01:30"]
+    times = [None, *map(at, clock_changes), *(at("1970-01-01") + timedelta(microseconds=n) for n in edges)]
+    values = [[*times, datetime.min, datetime.max], times, [None, *edges, -(2**63), 2**63 - 1]]
+    chance, records = random.Random(0), []
+    for key in [None, *range(1000)]:
+        marks = list(itertools.product(*(chance.sample(choices, 2) for choices in values)))
+        records += [(key, *mark, chance.choice([None, *"aaa"]), chance.random()) for mark in chance.sample(marks, 5)]
+    schema = "key int, time timestamp_ntz, fetched timestamp_ntz, id long, region string, price double"
+    retyped = {"fetched": F.col("fetched").cast(fetch_type), "id": F.col("id").cast(id_type)}
+    rows, recency = frame(spark, schema, records * 2).withColumns(retyped), ["time", "fetched", "id"]
+    contenders, order = latest_contenders(rows, ["key"], recency), [F.desc(name) for name in recency]
+    assert contenders.dtypes == rows.dtypes and contenders.exceptAll(rows).isEmpty()
+    assert rows_of(first_per_key(contenders, ["key"], order)) == rows_of(first_per_key(rows, ["key"], order))
+
+
+def test_a_busy_key_has_one_contender(spark):
+    time = F.expr("timestamp_ntz'2024-04-02' + id % 1000 * interval 1 second")
+    rows = spark.range(100_000).withColumns({"key": F.lit("A"), "time": time, "price": -F.col("id")})
+    assert rows_of(latest_contenders(rows, ["key"], ["time", "id"]), "id", "price") == [(99_999, -99_999)]

@@ -1,10 +1,12 @@
 """What keeps the memory of a task and the shuffled bytes small as the tables grow."""
 
 import re
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -168,6 +170,17 @@ def test_deliveries_are_written_without_the_sort_of_a_partitioned_write(spark, m
     assert list(map(len, batches)) == sizes and sum(batches, []) == list(zip(arrivals))
 
 
+def test_a_longer_history_is_delivered_in_more_files_and_not_in_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    sizes = []
+
+    def count_by_file(batch, tag):
+        sizes.extend(n for _, n in rows_of(batch.groupBy(F.input_file_name()).count()))
+
+    replay(spark.range(0, 2_500_000, 1, 1), "id", partial(drain, handle=count_by_file), n_deliveries=1)
+    assert sizes == [1_000_000, 1_000_000, 500_000]
+
+
 def test_raw_lines_are_read_in_small_splits_and_the_session_is_left_alone(spark, tmp_path, configure):
     configure("spark.sql.files.minPartitionNum", "1")
     spark.range(0, 3_000_000, 1, 4).select(F.xxhash64("id").alias("n")).write.parquet(f"{tmp_path}/price_lines.parquet")
@@ -229,6 +242,14 @@ def test_the_board_takes_a_large_delivery_in_small_tasks(spark, warehouse, rows_
     assert rows_of(board.read(), "resource_name", "marginal_price") == [("A", 7.0), ("B", 8.0)]
 
 
+def test_lines_are_thinned_out_for_the_board_without_a_sort(spark, warehouse, written_plans):
+    lines, board = raw_lines(spark, ("A", "6"), ("A", "7"), ("B", "8")), warehouse.table("board")
+    replay(lines, "fetched_at", partial(monitors.stream_latest_prices, board=board))
+    before_the_shuffle = written_plans["board"].rpartition("- Exchange ")[2]
+    assert "HashAggregate" in before_the_shuffle and "Sort" not in before_the_shuffle
+    assert rows_of(board.read(), "resource_name", "marginal_price") == [("A", 7.0), ("B", 8.0)]
+
+
 def test_spike_alerts_take_a_large_delivery_in_small_tasks(spark, warehouse, rows_per_task):
     prices, alerts = stored(spark, [{"marginal_price": 5000.0 + n} for n in range(3)]), warehouse.table("alerts")
     assert rows_per_task(monitors.stream_spike_alerts, prices, alerts) == [1, 1, 1]
