@@ -61,6 +61,11 @@ def parse_timestamp(text: ColumnOrName) -> Column:
     return iso.try_cast("timestamp_ntz") + duration(timedelta(hours=12)) * half_days
 
 
+def date_text(text: ColumnOrName) -> Column:
+    """A text without its clock time. If ``parse_timestamp`` reads the whole, it reads this part as the same date."""
+    return F.substring_index(F.substring(strip_text(text), 1, len("yyyy-MM-dd")), " ", 1)
+
+
 def format_timestamp(time: ColumnOrName) -> Column:
     """Write a time as ``yyyy-MM-dd HH:mm:ss``, dropping any fraction."""
     return F.substring_index(as_column(time).cast("string"), ".", 1)

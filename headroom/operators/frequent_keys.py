@@ -2,10 +2,11 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headroom.functions.times import hour_start
+from headroom.operators.columns import named
 from headroom.operators.joins import Lookup
 
 Step = Callable[[DataFrame], DataFrame]
@@ -42,9 +43,22 @@ def by_frequency(
     return rare(few).unionByName(frequent(many))
 
 
-def sampled(rows: DataFrame) -> DataFrame:
-    """The rows from which ``per_price_key`` finds the crowded hours."""
-    return rows.sample(_SAMPLE, seed=0)
+def sampled(rows: DataFrame, also: Column | None = None) -> DataFrame:
+    """The rows from which ``per_price_key`` finds the crowded hours, and in the same pass all that meet ``also``."""
+    return rows.sample(_SAMPLE, seed=0) if also is None else rows.where(_is_drawn() | also)
+
+
+def sampled_with_values(rows: DataFrame, column: str) -> DataFrame:
+    """A sample like ``sampled``, and from the same pass a row for every value of ``column``, otherwise null."""
+    # Each row passes once without an id. A drawn one also passes with an id, which keeps exact copies apart.
+    ids = F.when(_is_drawn(), F.array(F.lit(None), F.monotonically_increasing_id()))
+    marked = rows.withColumn("_id", ids).withColumn("_id", F.explode_outer("_id"))
+    blanked = {name: F.when(F.col("_id").isNotNull(), named(name)) for name in rows.columns if name != column}
+    return marked.withColumns(blanked).distinct().drop("_id")
+
+
+def _is_drawn() -> Column:
+    return F.rand(seed=0) < _SAMPLE
 
 
 def per_price_key(

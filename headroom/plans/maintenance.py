@@ -1,22 +1,31 @@
 """Repairs that an append-only price table needs from time to time."""
 
 from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from headroom.layouts import PRICE_KEY
+from headroom.functions.times import date_text
+from headroom.layouts import PRICE_KEY, RAW_COLUMNS
 from headroom.operators.cleaning import comparable_keys, finite_lines, keyed_rows, standardize_prices
+from headroom.operators.columns import lowercase_columns, require_columns
 from headroom.operators.dedup import first_per_key
 from headroom.operators.filters import any_blank
-from headroom.operators.frequent_keys import by_frequency, per_price_key, sampled
+from headroom.operators.frequent_keys import by_frequency, per_price_key, sampled, sampled_with_values
 from headroom.operators.joins import lookup_join
 from headroom.operators.ordering import storage_order
+from headroom.runtime import checkpoint
 from headroom.sources.tables import KEPT_VERSIONS, Commit, DatedTable, Expired, Table
 
 
-def price_corrections(stored: DataFrame, lines: DataFrame) -> DataFrame:
-    """The stored rows whose price differs from the latest raw line of their key, with any ``row_id`` they have."""
+def price_corrections(
+    stored: DataFrame, lines: DataFrame, samples: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
+    """The stored rows whose price differs from the latest raw line of their key, with any ``row_id`` they have.
+
+    ``samples`` of the two inputs spare the pass that looks for crowded keys. They affect balance, never results.
+    """
     identity = [name for name in ("row_id", *PRICE_KEY) if name in stored.columns]
     price, is_line = F.col("marginal_price"), F.col("is_line")
     latest_first = [F.desc("is_line"), F.desc("fetched_at"), F.desc("line_id")]
@@ -40,17 +49,23 @@ def price_corrections(stored: DataFrame, lines: DataFrame) -> DataFrame:
         current = latest.select(*PRICE_KEY, price.alias("new_price"), "line_id")
         return changed(lookup_join(rows.where(~is_line).select(*identity, price), current, PRICE_KEY, "inner"))
 
-    return per_price_key(stacked(stored, lines), by_window, by_join, stacked(sampled(stored), sampled(lines)))
+    samples = samples or (sampled(stored), sampled(lines))
+    return per_price_key(stacked(stored, lines), by_window, by_join, stacked(*samples))
 
 
-def merge_price_corrections(prices: DatedTable, lines: DataFrame, corrections: Table) -> Commit:
+def merge_price_corrections(
+    prices: DatedTable, lines: DataFrame, corrections: Table, compacted: bool = False
+) -> Commit:
     """Apply the publisher's later corrections, which loads ignore, to the price table.
 
     The changes of this run replace ``corrections``, whose commit is returned. Only the dates that
     the lines speak of are read, and only those on which a price changes are rewritten.
+    A table that was just ``compacted`` has one row per key, so it is not searched for crowded ones.
     """
-    stored = prices.read_dates(prices.dates_of(standardize_prices(lines)))
-    commit = corrections.replace(price_corrections(stored, lines))
+    quoted_dates, line_sample = _dates_and_sample(prices, lines)
+    stored = prices.read_dates(quoted_dates)
+    stored_sample = stored.limit(0) if compacted else sampled(stored)
+    commit = corrections.replace(price_corrections(stored, lines, samples=(stored_sample, line_sample)))
     if commit.n_written:
         changes = corrections.read()
         dates = prices.dates_of(changes)
@@ -58,6 +73,14 @@ def merge_price_corrections(prices: DatedTable, lines: DataFrame, corrections: T
     return commit
 
 
+def _dates_and_sample(prices: DatedTable, lines: DataFrame) -> tuple[list[date], DataFrame]:
+    """All dates that the lines speak of and a sample of them, from one pass. Each spelling of a date is parsed once."""
+    raw = require_columns(lowercase_columns(lines), RAW_COLUMNS, "the raw lines")
+    dated = raw.select(*RAW_COLUMNS, "fetched_at", "line_id", date_text("time_interval").alias("day"))
+    sample = checkpoint(sampled_with_values(dated, "day"))
+    return prices.dates_of(standardize_prices(sample.withColumn("time_interval", F.col("day")))), sample
+
+
 def _corrected(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The stored rows at their new prices, still grouped by date. Only those that may change are shuffled.
 
@@ -82,12 +105,13 @@ def compact_prices(prices: Table, quarantine: Table) -> Commit:
     """
     stored = prices.read()
     is_keyless = F.col("time_interval").isNull() | any_blank(["resource_name", "commodity_type"])
-    quarantine.append(stored.where(is_keyless), tag=f"{prices.path}@{prices.latest_commit().version}")
+    picked = checkpoint(sampled(stored, also=is_keyless))
+    quarantine.append(picked.where(is_keyless), tag=f"{prices.path}@{prices.latest_commit().version}")
 
     def first_rows(rows: DataFrame, keys: Sequence[str] = PRICE_KEY) -> DataFrame:
         return first_per_key(rows, keys, storage_order(stored))
 
-    return prices.replace(per_price_key(keyed_rows(stored), first_rows, first_rows))
+    return prices.replace(per_price_key(keyed_rows(stored), first_rows, first_rows, keyed_rows(picked)))
 
 
 def expire_old_versions(tables: Iterable[Table], keep: int = KEPT_VERSIONS) -> Expired:

@@ -219,7 +219,8 @@ def expire_old_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     prices.replace(load(spark, data_dir, "stored_prices"))
     publish.run_enrich(prices.read(), books, warehouse, AS_OF)
     maintenance.compact_prices(prices, warehouse.table("keyless_prices"))
-    maintenance.merge_price_corrections(prices, load(spark, data_dir, "price_lines"), warehouse.table("corrections"))
+    corrections = warehouse.table("corrections")
+    maintenance.merge_price_corrections(prices, load(spark, data_dir, "price_lines"), corrections, compacted=True)
     publish.run_enrich(prices.read(), books, warehouse, AS_OF)
     maintenance.expire_old_versions([prices, warehouse.published], keep=1)
 
