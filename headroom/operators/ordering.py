log_daily_runs: publish in two passes instead of three

Symptom: Each publishing went over all history three times: to sample the ranges of its sort, to shuffle the rows, and to find the unmatched names in the table it had just written.
Evidence: At ten times sf0.1 the two runs read 35.2M rows in 29 file scans. Sampling and reading back took 19.3M of them.
Fix: One pass over just the times and names counts the rows per interval and lists the names. The sort's ranges, the labels in use and the unmatched report all come from it. Where one interval would make a task larger than an even share, the sampled sort stays.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2007 -> 1877 s, shuffle 5.96 -> 5.92 GB, spill 0.00 -> 0.00 GB, read 9.76 -> 8.56 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 377 -> 271 MB; at 6 GB of input CPU 9685 -> 7296 s, shuffle 41.38 -> 40.72 GB, spill 0.00 -> 0.00 GB, read 58.49 -> 54.52 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 338 -> 338 MB; with hot keys, at 1 GB of input CPU 2678 -> 2127 s, shuffle 5.69 -> 5.65 GB, spill 0.00 -> 0.00 GB, read 8.84 -> 7.68 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 377 -> 271 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from headroom.functions.text import ColumnOrName, or_empty
 from headroom.functions.times import parse_timestamp
 from headroom.operators.joins import lookup_join
+from headroom.operators.periods import PERIOD, Periods
 from headroom.runtime import scratch_table
 
 
@@ -49,11 +50,20 @@ def sort_for_publish(rows: DataFrame, then_by: Sequence[ColumnOrName] = ()) -> D
 
 
 def sort_then_widen(
-    rows: DataFrame, order: Sequence[ColumnOrName], widen: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    order: Sequence[ColumnOrName],
+    widen: Callable[[DataFrame], DataFrame],
+    periods: Periods | None = None,
 ) -> DataFrame:
-    """``widen(rows)`` in sorted order, with only the narrow rows sampled and shuffled. ``widen`` must not shuffle."""
-    dealt = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source")
-    return widen(dealt.drop("_source")).sortWithinPartitions(*order)
+    """``widen(rows)`` in sorted order, with only the narrow rows sampled and shuffled. ``widen`` must not shuffle.
+
+    If ``order`` begins with the time, nulls last, the rows' ``periods`` spare the pass that samples them.
+    """
+    if periods:
+        dealt = periods.deal(periods.mark(rows)).drop(PERIOD)
+    else:
+        dealt = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source").drop("_source")
+    return widen(dealt).sortWithinPartitions(*order)
 
 
 def first_n_sorted(rows: DataFrame, column: str, n: int) -> DataFrame:

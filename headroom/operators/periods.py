@@ -8,18 +8,32 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from headroom.functions.text import tidy_text
 from headroom.functions.times import timestamp_literal
 from headroom.market import INTERVAL
-from headroom.runtime import checkpoint, measured_checkpoint, shuffle_partitions
+from headroom.runtime import measured_checkpoint, shuffle_partitions, small_tasks
 
 PERIOD = "_period"
 # A period ends with the market interval in which it reaches this many rows.
 PERIOD_ROWS = 500_000
+# So few rows are not worth sharing among tasks, however many shuffle partitions the session has.
+_FEW_ROWS = 50_000
 # One count per interval passes through a window and a broadcast. These are the intervals of over nine years.
 _MAX_INTERVALS = 1_000_000
 _ALL_KEYS_SETTING = "spark.sql.requireAllClusterKeysForDistribution"
 
 
+@dataclass(frozen=True)
+class Census:
+    """A price table's tidied ``names``, one row per spelling, and the ``counts`` of its rows per market interval."""
+
+    names: DataFrame
+    counts: DataFrame
+    n_intervals: int
+    n_rows: int
+    n_busiest: int
+
+
 @dataclass(frozen=True)
 class Periods:
     """The period of each market interval of a table, numbered from 0 in order of time. Missing times come last."""
@@ -49,25 +63,52 @@ class PeriodLookup:
         return dealt.join(self.rows.hint("shuffle_hash"), self.keys, how)
 
 
-def cut_into_periods(prices: DataFrame) -> Periods | None:
+def take_census(prices: DataFrame) -> Census:
+    """Read the times and names of the prices once. Only zone-free timestamps are counted into intervals."""
+    is_timed = dict(prices.dtypes).get("time_interval") == "timestamp_ntz"
+    interval = _interval_start() if is_timed else timestamp_literal(None)
+    groupings = [["resource_name"], ["_interval"]] if is_timed else [["resource_name"]]
+    narrow = prices.select("resource_name", interval.alias("_interval"))
+    is_interval = F.col("_interval").isNotNull()
+    n_prices = F.when(is_interval, F.col("count"))
+    with small_tasks(prices.sparkSession):
+        groups, sizes = measured_checkpoint(
+            narrow.groupingSets(groupings, *narrow.columns).count(),
+            F.array(F.count(n_prices), F.sum(n_prices), F.max(n_prices)),
+        )
+    names = groups.where(~is_interval).select(tidy_text("resource_name").alias("resource_name"))
+    return Census(names, groups.where(is_interval).select("_interval", "count"), *(size or 0 for size in sizes))
+
+
+def cut_into_periods(prices: DataFrame, census: Census | None = None) -> Periods | None:
     """Periods with about equal numbers of prices, or ``None`` if time alone cannot share them out.
 
     That is so if one interval is too crowded for a task, if the times are not zone-free timestamps or
     are scattered over too many intervals, and if the session would shuffle dealt rows again for a join.
     """
     spark = prices.sparkSession
-    if dict(prices.dtypes).get("time_interval") != "timestamp_ntz" or spark.conf.get(_ALL_KEYS_SETTING) != "false":
+    if spark.conf.get(_ALL_KEYS_SETTING) != "false":
         return None
-    counts, (n_intervals, n_rows, n_busiest) = measured_checkpoint(
-        prices.select(_interval_start().alias("_interval")).groupBy("_interval").count(),
-        F.array(F.count("*"), F.sum("count"), F.max("count")),
-    )
-    if not n_rows or n_intervals > _MAX_INTERVALS or n_busiest > max(PERIOD_ROWS, n_rows / shuffle_partitions(spark)):
+    census = census or take_census(prices)
+    is_crowded = census.n_busiest > max(PERIOD_ROWS, census.n_rows / shuffle_partitions(spark))
+    return None if is_crowded else _periods(census, PERIOD_ROWS)
+
+
+def periods_for_sorting(census: Census) -> Periods | None:
+    """Periods of which none outgrows an even share of a range sort, or ``None`` if time alone cannot ensure that."""
+    share = max(_FEW_ROWS, census.n_rows // shuffle_partitions(census.counts.sparkSession))
+    # A period may run over by one interval.
+    size = share - census.n_busiest
+    return None if size < census.n_busiest else _periods(census, min(PERIOD_ROWS, size))
+
+
+def _periods(census: Census, max_size: int) -> Periods | None:
+    if not census.n_rows or census.n_intervals > _MAX_INTERVALS:
         return None
-    size = min(PERIOD_ROWS, math.ceil(n_rows / spark.sparkContext.defaultParallelism))
+    size = min(max_size, math.ceil(census.n_rows / census.counts.sparkSession.sparkContext.defaultParallelism))
     n_earlier = F.sum("count").over(Window.orderBy("_interval")) - F.col("count")
-    intervals = counts.select("_interval", F.floor(n_earlier / size).cast("int").alias(PERIOD))
-    return Periods(checkpoint(intervals), math.ceil(n_rows / size))
+    intervals = census.counts.select("_interval", F.floor(n_earlier / size).cast("int").alias(PERIOD))
+    return Periods(intervals, math.ceil(census.n_rows / size))
 
 
 def _interval_start() -> Column:

@@ -28,7 +28,7 @@ from headroom.operators.ordering import (
     sort_then_widen,
     storage_order,
 )
-from headroom.operators.periods import PERIOD, cut_into_periods
+from headroom.operators.periods import PERIOD, Census, cut_into_periods, periods_for_sorting, take_census
 from headroom.plans.warehouse import Warehouse
 from headroom.runtime import measured_checkpoint
 from headroom.sources.workbooks import best_tabs, load_dimension, rejected_workbooks, workbook_verdicts
@@ -89,9 +89,13 @@ def run_enrich(
     """
     require_columns(prices, REQUIRED_PRICE_COLUMNS, "the price table")
     published, labels = warehouse.published, resource_labels(load_lookup(books, warehouse))
-    commit = published.commit_tagged(tag) or published.replace(for_readers(prices, labels), tag)
+    if commit := published.commit_tagged(tag):
+        names = published.read()
+    else:
+        census = take_census(prices)
+        commit, names = published.replace(for_readers(prices, labels, census), tag), census.names
 
-    unmatched = unlabelled_names(published.read(), labels).orderBy("resource_name")
+    unmatched = unlabelled_names(names, labels).orderBy("resource_name")
     n_unmatched = warehouse.unmatched.replace(unmatched, tag).n_written
     preview = first_n_sorted(warehouse.unmatched.read(), "resource_name", PREVIEW_SIZE)
     report = PublishReport(labels.n_rows, commit.n_written, n_unmatched, [name for (name,) in preview.collect()])
@@ -101,19 +105,22 @@ def run_enrich(
     return report
 
 
-def for_readers(prices: DataFrame, labels: Lookup) -> DataFrame:
+def for_readers(prices: DataFrame, labels: Lookup, census: Census | None = None) -> DataFrame:
     """The prices labelled, sorted and under their display headings.
 
     Labels join after the one shuffle of the prices: by broadcast, or else each period gets those it needs.
     Only prices that cannot be cut into periods are shuffled twice to meet a large lookup.
+    A ``census`` of the prices spares the passes that find their names and share them out.
     """
     if not labels.is_small:
-        labels = labels_in_use(prices, labels)
+        census = census or take_census(prices)
+        labels = labels_in_use(census.names, labels)
     if labels.is_small:
         tidied = prices.withColumn("resource_name", tidy_text("resource_name"))
         order = [*publish_order(prices), *storage_order(prices)]
-        ordered = sort_then_widen(tidied, order, lambda rows: publishable_prices(rows, labels))
-    elif periods := cut_into_periods(prices):
+        periods = periods_for_sorting(census) if census else None
+        ordered = sort_then_widen(tidied, order, lambda rows: publishable_prices(rows, labels), periods)
+    elif periods := cut_into_periods(prices, census):
         labelled = publishable_prices(periods.deal(periods.mark(prices)), labels_by_period(prices, labels, periods))
         ordered = labelled.drop(PERIOD).sortWithinPartitions(*publish_order(prices), *storage_order(prices))
     else:

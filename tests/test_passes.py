@@ -8,11 +8,14 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from headroom.functions.times import date_text, parse_timestamp
-from headroom.layouts import RAW_COLUMNS
+from headroom.layouts import LOOKUP_COLUMNS, RAW_COLUMNS
+from headroom.operators import periods
 from headroom.operators.frequent_keys import CROWDED_ROWS
 from headroom.plans import maintenance
-from tests.support import at, frame, on, plan_of, rows_of, stored, values_of
+from headroom.plans.publish import read_published_in_order, run_enrich
+from tests.support import at, frame, on, plan_of, rows_of, stored, values_of, workbook
 
+RUN_TIME = at("2024-04-30 23:00")
 LINE_SCHEMA = ", ".join(["line_id long, fetched_at timestamp_ntz", *(f"{name} string" for name in RAW_COLUMNS)])
 
 
@@ -31,6 +34,11 @@ def plans(spark, configure, monkeypatch):
     return noted
 
 
+@pytest.fixture
+def books(spark):
+    return workbook(spark, [list(LOOKUP_COLUMNS), ["a", *"PULFO"]])
+
+
 def scans_by_table(plans, warehouse):
     scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line]
     return Counter(line.partition(f"{warehouse.root}/")[2].partition("/")[0] for line in scans)
@@ -107,3 +115,44 @@ def test_a_mass_of_copied_lines_counts_as_a_crowded_key(spark, warehouse, plans)
     maintenance.merge_price_corrections(warehouse.prices, copies, warehouse.table("corrections"))
     assert any("WindowGroupLimit" in plan for plan in plans)
     assert rows_of(warehouse.prices.read(), "marginal_price") == [(7.0,)]
+
+
+def test_one_narrow_pass_serves_the_sort_and_the_unmatched_report(spark, warehouse, books, plans, join_strategy):
+    warehouse.prices.replace(stored(spark, [{}, {"resource_name": "B"}]))
+    assert run_enrich(warehouse.prices.read(), books, warehouse, RUN_TIME).preview == ["B"]
+    scans = scans_by_table(plans, warehouse)
+    assert (scans["prices"], scans["published"]) == ({"broadcast": 2, "salted": 3}[join_strategy], 0)
+    assert not any("rangepartitioning(time_interval" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("time_type", ["timestamp_ntz", "string"])
+def test_odd_rows_are_published_in_order_and_reported_once(spark, warehouse, books, time_type):
+    times = [*map(at, ["1969-12-31 23:59:59", "2024-03-10 02:30", "2024-03-10 02:31", "9999-12-31 23:59"]), None]
+    in_order = [(time, name) for time in times for name in (None, "A", "B ", " a") for _ in range(2)]
+    prices = stored(spark, [{"row_id": 0, "time_interval": t, "resource_name": name} for t, name in in_order[::-1]])
+    prices = prices.withColumn("time_interval", F.col("time_interval").cast(time_type))
+    assert run_enrich(prices, books, warehouse, RUN_TIME).preview == ["", "B"]
+    assert rows_of(read_published_in_order(warehouse), "position", "time_interval", "resource_name") == [
+        (position, str(time) if time and time_type == "string" else time, (name or "").strip())
+        for position, (time, name) in enumerate(in_order, 1)
+    ]
+
+
+@pytest.mark.parametrize("names, unmatched", [([], []), (["A", "B", " B", "b"], ["B", "b"])])
+def test_only_priced_names_are_reported(spark, warehouse, books, names, unmatched):
+    report = run_enrich(stored(spark, [{"resource_name": name} for name in names]), books, warehouse, RUN_TIME)
+    assert (report.n_rows, report.preview) == (len(names), unmatched)
+
+
+@pytest.mark.parametrize("n_untimed", [400, 2400])
+def test_a_crowded_time_does_not_make_a_large_task(spark, monkeypatch, n_untimed):
+    monkeypatch.setattr(periods, "_FEW_ROWS", 1)
+    time = F.when(F.col("row_id") >= n_untimed, F.expr("timestamp_ntz'2024-04-02' + row_id * interval 1 minute"))
+    rows = spark.range(4000).toDF("row_id").crossJoin(stored(spark, [{}]).drop("row_id"))
+    prices = rows.withColumn("time_interval", time)
+    cut = periods.periods_for_sorting(periods.take_census(prices))
+    if n_untimed > 1000:
+        assert cut is None
+    else:
+        sizes = [n for _, n in rows_of(cut.deal(cut.mark(prices)).groupBy(F.spark_partition_id()).count())]
+        assert sum(sizes) == 4000 and max(sizes) <= 1000
