@@ -30,7 +30,7 @@ from headroom.operators.ordering import (
 )
 from headroom.operators.periods import PERIOD, Census, cut_into_periods, periods_for_sorting, take_census
 from headroom.plans.warehouse import Warehouse
-from headroom.runtime import measured_checkpoint
+from headroom.runtime import checkpoint, measured_checkpoint
 from headroom.sources.workbooks import best_tabs, load_dimension, rejected_workbooks, workbook_verdicts
 
 logger = logging.getLogger(__name__)
@@ -64,7 +64,7 @@ class PublishReport:
 
 def load_lookup(books: DataFrame, warehouse: Warehouse, required: bool = True) -> DataFrame:
     """The resource dimension of all usable workbooks. The others go to ``rejected_workbooks``."""
-    tabs = best_tabs(books)
+    tabs = checkpoint(best_tabs(books))
     verdicts, n_usable = measured_checkpoint(workbook_verdicts(tabs), F.count_if(F.col("verdict") == "ok"))
     rejected = rejected_workbooks(verdicts)
     if required and not n_usable:

@@ -12,8 +12,9 @@ from headroom.layouts import LOOKUP_COLUMNS, RAW_COLUMNS
 from headroom.operators import periods
 from headroom.operators.frequent_keys import CROWDED_ROWS
 from headroom.plans import maintenance
-from headroom.plans.publish import read_published_in_order, run_enrich
-from tests.support import at, frame, on, plan_of, rows_of, stored, values_of, workbook
+from headroom.plans.publish import load_lookup, read_published_in_order, run_enrich
+from headroom.plans.refresh import daily_refresh
+from tests.support import at, download_log, frame, on, plan_of, rows_of, stored, values_of, workbook
 
 RUN_TIME = at("2024-04-30 23:00")
 LINE_SCHEMA = ", ".join(["line_id long, fetched_at timestamp_ntz", *(f"{name} string" for name in RAW_COLUMNS)])
@@ -156,3 +157,23 @@ def test_a_crowded_time_does_not_make_a_large_task(spark, monkeypatch, n_untimed
     else:
         sizes = [n for _, n in rows_of(cut.deal(cut.mark(prices)).groupBy(F.spark_partition_id()).count())]
         assert sum(sizes) == 4000 and max(sizes) <= 1000
+
+
+@pytest.mark.parametrize("stopped_at", ["published", "unmatched_resources"])
+def test_a_restart_picks_the_lookup_tabs_once(spark, warehouse, books, plans, stop_before_commit, stopped_at):
+    warehouse.prices.replace(stored(spark, [{}, {"resource_name": "B"}, {"resource_name": None}]))
+    job = (download_log(spark, []), on_disk(warehouse, "books", books), warehouse, RUN_TIME)
+    stop_before_commit(stopped_at)
+    with pytest.raises(InterruptedError):
+        daily_refresh(*job, run_id="today")
+    plans.clear()
+    report = daily_refresh(*job, run_id="today").publishing
+    assert scans_by_table(plans, warehouse)["books"] == 2
+    assert (report.n_lookup, report.n_rows, report.preview) == (1, 3, ["", "B"])
+
+
+def test_blank_and_repeated_rows_do_not_change_the_lookup(spark, warehouse, join_strategy):
+    books = workbook(spark, [["Notes"]], [list(LOOKUP_COLUMNS), [], [None, "P"], ["a", None, *"ULFO"], ["A", "later"]])
+    dimension = load_lookup(books.union(books), warehouse)
+    assert rows_of(dimension, "resource_key", "plant_name", "fuel") == [("A", "", "F")]
+    assert warehouse.table("rejected_workbooks").read().isEmpty()
