log_daily_runs: work out the periods once, before the write

Symptom: The publishing's plan held a second shuffle, of the counts per interval.
Evidence: The plan showed two exchanges where one is expected.
Fix: The table of periods is checkpointed again, so every use of it reads the saved rows.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2007 -> 1877 s, shuffle 5.96 -> 5.92 GB, spill 0.00 -> 0.00 GB, read 9.76 -> 8.56 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 377 -> 271 MB; at 6 GB of input CPU 9685 -> 7296 s, shuffle 41.38 -> 40.72 GB, spill 0.00 -> 0.00 GB, read 58.49 -> 54.52 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 338 -> 338 MB; with hot keys, at 1 GB of input CPU 2678 -> 2127 s, shuffle 5.69 -> 5.65 GB, spill 0.00 -> 0.00 GB, read 8.84 -> 7.68 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 377 -> 271 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from headroom.functions.text import tidy_text
 from headroom.functions.times import timestamp_literal
 from headroom.market import INTERVAL
-from headroom.runtime import measured_checkpoint, shuffle_partitions, small_tasks
+from headroom.runtime import checkpoint, measured_checkpoint, shuffle_partitions, small_tasks
 
 PERIOD = "_period"
 # A period ends with the market interval in which it reaches this many rows.
@@ -108,7 +108,7 @@ def _periods(census: Census, max_size: int) -> Periods | None:
     size = min(max_size, math.ceil(census.n_rows / census.counts.sparkSession.sparkContext.defaultParallelism))
     n_earlier = F.sum("count").over(Window.orderBy("_interval")) - F.col("count")
     intervals = census.counts.select("_interval", F.floor(n_earlier / size).cast("int").alias(PERIOD))
-    return Periods(intervals, math.ceil(census.n_rows / size))
+    return Periods(checkpoint(intervals), math.ceil(census.n_rows / size))
 
 
 def _interval_start() -> Column:
